@@ -35,9 +35,12 @@ class RetrievalModel:
 
     @classmethod
     def of_vectors(
-        cls, items: DataFrame, users: DataFrame | None = None, params: AlsParams = AlsParams()
+        cls, items: DataFrame, users: DataFrame | None = None, params: AlsParams | None = None
     ) -> RetrievalModel:
         """Serving folds users in from their history, so user vectors are optional."""
+        if params is None:
+            first = items.select(F.size("factors")).first()
+            params = AlsParams() if first is None else AlsParams(n_factors=first[0])
         factors = F.col("factors").cast("array<float>")
         if users is None:
             users = items.withColumnRenamed("item_id", "user_id").limit(0)

@@ -4,3 +4,32 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Queries that run a job
 in a scratch folder, which lasts as long as the application. A ``*_SQL`` constant states the same
 result in DuckDB SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ingest",
+    "history",
+    "features",
+    "retrieval",
+    "ranking",
+    "serving",
+    "evaluation",
+    "monitoring",
+    "streams",
+)
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name, whichever topic it belongs to."""
+    for topic in TOPICS:
+        module = import_module(f"{__name__}.{topic}")
+        found = getattr(module, name, None)
+        if not name.startswith("_") and getattr(found, "__module__", None) == module.__name__:
+            return found
+    raise ValueError(f"there is no query named {name!r}")
