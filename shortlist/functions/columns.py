@@ -1,20 +1,25 @@
-"""Constants in expressions."""
+"""Small helpers for building expressions."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
-def array_literal(values: Sequence, data_type: ArrayType | str) -> Column:
+def array_literal(values: Iterable, data_type: ArrayType | str) -> Column:
     """A typed constant array, possibly empty or of structs, sent to the JVM in one call."""
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Spark would otherwise recompute ``value`` for each turn of a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots, spaces or quotes."""
     return F.col("`" + name.replace("`", "``") + "`")

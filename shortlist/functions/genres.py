@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shortlist.functions.columns import evaluated_once
+
 GENRE_PREFIX = "genre_"
 
 
@@ -16,7 +18,7 @@ def genre_tokens(genres: Column | str = "genres") -> Column:
 
 def multi_hot(tokens: Column, vocabulary: Column) -> Column:
     """One 0/1 flag per vocabulary entry; all zeros if ``tokens`` is null."""
-    return F.transform(
-        vocabulary,
-        lambda entry: F.coalesce(F.array_contains(tokens, entry), F.lit(False)).cast("tinyint"),
+    return evaluated_once(
+        F.coalesce(tokens, F.array()),
+        lambda own: F.transform(vocabulary, lambda entry: F.array_contains(own, entry).cast("byte")),
     )

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
 
 
 def discount(position: Column) -> Column:

@@ -12,7 +12,7 @@ import numpy as np
 
 from shortlist.kernels.arrays import slices, starts_of
 
-VALUES_AT_ONCE = 2**17
+VALUES_AT_ONCE = 2**15
 
 
 class Solution(NamedTuple):
@@ -44,7 +44,7 @@ def solve_histories(
         for part in slices(len(alike), max(1, VALUES_AT_ONCE // (length * width))):
             rows = alike[part]
             cells = starts[rows, None] + np.arange(length)
-            y, r = rotated[positions[cells]], strengths[cells]
+            y, r = rotated.take(positions[cells], axis=0), strengths[cells]
             factors[rows] = _solve_stack(y, r, spectrum + regularisation * length)
             fitted = (y @ factors[rows, :, None])[..., 0]
             seen_loss[rows] = ((1 + r) * (1 - fitted) ** 2).sum(axis=1)

@@ -8,27 +8,33 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from shortlist.kernels.arrays import scramble, slices, to_matrix
+from shortlist.kernels.arrays import scramble, slices
 
 PAIRS_AT_ONCE = 4096
 
 
 @dataclass
 class Resident:
-    """``matrix[i]`` is the vector of ``ids[i]``; ids ascend, so position order is id order."""
+    """``stored[i]`` is the vector of ``ids[i]``; ids ascend, so position order is id order."""
 
     ids: np.ndarray
-    matrix: np.ndarray
+    stored: np.ndarray
 
     @classmethod
     def of_table(cls, table: pa.Table, width: int) -> Resident:
         ids = table["id"].to_numpy()
+        values = table["factors"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         order = np.argsort(ids)
-        return cls(ids[order], to_matrix(table["factors"].combine_chunks(), width)[order])
+        return cls(ids[order], values.reshape(len(ids), width)[order])
 
     @property
     def width(self) -> int:
-        return self.matrix.shape[1]
+        return self.stored.shape[1]
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """The vectors in double precision, whatever they travelled as."""
+        return self.stored.astype(np.float64, copy=False)
 
     @cached_property
     def gram(self) -> np.ndarray:

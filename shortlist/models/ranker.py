@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
 from shortlist.kernels.forest import Node, Tree
 from shortlist.sources import files, versions
 from shortlist.sources.tables import SCHEMAS

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import workers
+from shortlist.functions.vectors import is_non_zero
 from shortlist.kernels import selection
 from shortlist.kernels.arrays import from_ragged, owners_of, slices, to_matrix, to_ragged
 from shortlist.kernels.resident import Resident
@@ -102,7 +103,7 @@ class ClusteredIndex:
             return pa.record_batch({"budget": np.concatenate(budgets)})
 
         # Every target scores the same for a zero vector, so any list is right for it.
-        telling = queries.where(F.exists("factors", lambda value: value != 0))
+        telling = queries.where(is_non_zero("factors"))
         fraction = min(1.0, CALIBRATION_QUERIES / max(telling.count(), 1))
         sample = telling.where(F.pmod(F.xxhash64("id"), F.lit(2**52)) < fraction * 2**52)
         its_pairs = lookup(excluded, sample.select("id"), "id", "left_semi")

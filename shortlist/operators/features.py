@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortlist import settings
 from shortlist.functions.genres import GENRE_PREFIX, genre_tokens, multi_hot
-from shortlist.functions.literals import array_literal, column_named
+from shortlist.functions.columns import array_literal, column_named
 from shortlist.operators.ordering import count_before
 from shortlist.operators.skew import lookup
 from shortlist.operators.splits import Splits
@@ -48,8 +48,7 @@ class GenreEncoding:
             return cls._by_join(catalog)
         constant = array_literal(genres, "array<string>")
         vocabulary = spark.range(0, 1, 1, 1).select(F.posexplode(constant).alias("idx", "genre"))
-        tokens = catalog.select("item_id", genre_tokens().alias("tokens"))
-        flags = tokens.select("item_id", multi_hot(F.col("tokens"), constant).alias("genre_flags"))
+        flags = catalog.select("item_id", multi_hot(genre_tokens(), constant).alias("genre_flags"))
         return cls(vocabulary.select("genre", "idx"), flags, len(genres))
 
     @classmethod

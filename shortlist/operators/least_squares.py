@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import settings, workers
@@ -45,9 +45,13 @@ def fold_in(cells: DataFrame, fixed: VectorTable, regularisation: float) -> Data
     """
     if not fixed.fits:
         return SplitHistories(cells, fixed.width).solve(fixed, regularisation)
-    known = fixed.rows.select(F.col("id").alias("partner_id"), F.lit(True).alias("has_vector"))
-    marked = cells.join(F.broadcast(known), "partner_id", "left")
-    histories = _pack(spread_by(marked, "id"), ["id"], F.col("has_vector"))
+    # The table's measured size bounds both this broadcast and each history. Partners outside it
+    # could be any number, so they are summed into one row per id first.
+    known = F.broadcast(fixed.rows.select(F.col("id").alias("partner_id")))
+    usable = cells.join(known, "partner_id", "left_semi")
+    others = cells.join(known, "partner_id", "left_anti").groupBy("id")
+    rest = others.agg(F.sum("strength").alias("strength"))
+    histories = _pack(spread_by(usable.unionByName(rest, allowMissingColumns=True), "id"), ["id"])
     return _solve_step(None, regularisation, "partner_ids").with_broadcast(histories, fixed)
 
 
@@ -106,9 +110,9 @@ class SplitHistories:
         return mixed.where("piece < 0").drop("piece", "moments").unionByName(long)
 
 
-def _pack(cells: DataFrame, key: Sequence[str], usable: Column | None = None) -> DataFrame:
-    cell = F.struct("partner_id", "strength")
-    history = F.sort_array(F.collect_list(cell if usable is None else F.when(usable, cell)))
+def _pack(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    cell = F.when(F.isnotnull("partner_id"), F.struct("partner_id", "strength"))
+    history = F.collect_list(cell)
     packed = cells.groupBy(*key).agg(F.sum("strength").alias("events"), history.alias("history"))
     return packed.selectExpr(
         *key, "events", "history.partner_id AS partner_ids", "history.strength AS strengths"
@@ -116,11 +120,16 @@ def _pack(cells: DataFrame, key: Sequence[str], usable: Column | None = None) ->
 
 
 def _unpack(batch: pa.RecordBatch, fixed: Resident) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ragged lengths, vector positions and strengths of the partners that have a vector."""
+    """Ragged lengths, vector positions and strengths of the partners that have a vector.
+
+    They are put in id order, so that rounding does not depend on how the rows arrived.
+    """
     lengths, partner_ids = to_ragged(batch["partner_ids"])
     found, positions = fixed.locate(partner_ids)
     strengths = to_ragged(batch["strengths"])[1][found].astype(np.float64)
-    return np.bincount(owners_of(lengths)[found], minlength=len(lengths)), positions, strengths
+    owners = owners_of(lengths)[found]
+    order = np.argsort(owners * len(fixed.ids) + positions)
+    return np.bincount(owners, minlength=len(lengths)), positions[order], strengths[order]
 
 
 def _columns(solution: kernel.Solution) -> dict[str, object]:

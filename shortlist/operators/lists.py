@@ -41,7 +41,7 @@ def clean_lists(lists: DataFrame, splits: Splits, k: int) -> DataFrame:
     """Keep each list's first ``k`` train items that its user, if ``known``, has not seen."""
     users = splits.user_activity().select("user_id", F.lit(True).alias("known"))
     marked = lookup(lists.select("list_id", "user_id"), users, "user_id").fillna(False, ["known"])
-    entries = list_entries(lists.select("list_id", "user_id", "item_ids").dropna(subset="user_id"))
+    entries = list_entries(lists.where("user_id IS NOT NULL"))
     trained = lookup(entries, splits.item_popularity(), "item_id", "left_semi")
     kept = (
         without_seen(trained, splits)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.genres import GENRE_PREFIX
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
 from shortlist.operators.features import NUMERIC_FEATURES, Examples, distinct_genres
 from shortlist.operators.lists import ranked_rows
 from shortlist.operators.requests import DEFAULT_CANDIDATES, DEFAULT_K

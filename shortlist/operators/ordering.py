@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shortlist import settings
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
 
 SAMPLES_PER_CUT = 32
 

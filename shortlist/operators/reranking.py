@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shortlist import workers
 from shortlist.functions.genres import GENRE_PREFIX, genre_tokens, multi_hot
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
 from shortlist.kernels.arrays import from_ragged, places_of, sort_within, to_ragged
 from shortlist.kernels.forest import Forest
 from shortlist.kernels.resident import Resident

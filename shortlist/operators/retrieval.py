@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.columns import evaluated_once
+from shortlist.functions.vectors import is_non_zero, squared_norm
 from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix, to_ragged
 from shortlist.kernels.resident import Resident
 from shortlist.models.retrieval import AlsParams, RetrievalModel
@@ -18,7 +20,7 @@ from shortlist.operators.lists import ranked_rows, without_seen
 from shortlist.operators.search import build_index
 from shortlist.operators.skew import lookup, never_broadcast, spread_by
 from shortlist.operators.splits import Splits
-from shortlist.operators.vectors import VectorStep, VectorTable, apply_to_lists, squared_norm
+from shortlist.operators.vectors import VectorStep, VectorTable, apply_to_lists
 from shortlist.sources.scratch import materialize
 
 TIE_DECIMALS = 9
@@ -152,9 +154,11 @@ def fitted_candidates(model: RetrievalModel, cells: DataFrame, depth: int) -> Da
 
 def item_neighbours(item_vectors: DataFrame, k: int) -> DataFrame:
     """``item_id, rank_no, neighbour_id, cosine``. Zero vectors have no direction and no part."""
-    sized = item_vectors.withColumn("norm", F.sqrt(squared_norm("factors"))).where("norm > 0")
-    unit = F.transform("factors", lambda value: value.cast("double") / F.col("norm"))
-    units = VectorTable.load(sized.withColumn("factors", unit), "item_id")
+    unit = evaluated_once(
+        F.sqrt(squared_norm("factors")), lambda norm: F.transform("factors", lambda x: x / norm)
+    )
+    directed = item_vectors.where(is_non_zero("factors")).withColumn("factors", unit)
+    units = VectorTable.load(directed, "item_id")
     itself = units.rows.selectExpr("id", "id AS partner_id")
     hits = build_index(units).nearest(units.rows, itself, k, TIE_DECIMALS)
     lists = hits.withColumnRenamed("id", "item_id")

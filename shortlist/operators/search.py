@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import settings
-from shortlist.functions.literals import array_literal
+from shortlist.functions.columns import array_literal
+from shortlist.functions.vectors import dot, squared_norm
 from shortlist.kernels import selection
 from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix
 from shortlist.kernels.resident import Resident
 from shortlist.operators.lists import collect_in_order, ranked_rows
 from shortlist.operators.ordering import count_before, top_per_group
 from shortlist.operators.skew import lookup, never_broadcast, spread_by
-from shortlist.operators.vectors import VectorStep, VectorTable, squared_norm, vector_capacity
+from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import materialize
 
 HITS = "target_ids array<long>, scores array<double>"
@@ -176,8 +177,7 @@ class ShardedIndex:
         return merge_hits(queries, hits, depth, decimals, keep)
 
     def count_ahead(self, queries: DataFrame, excluded: DataFrame, key: Sequence[str]) -> DataFrame:
-        products = F.zip_with("factors", "mark_factors", lambda x, y: x.cast("double") * y)
-        bar = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        bar = dot("factors", "mark_factors")
         bounded = queries.withColumns({"bar": bar, "norm": F.sqrt(squared_norm("factors"))})
         floor = F.col("bar") - selection.ROUNDING_SLACK * (1 + F.abs("bar"))
         promising = F.filter(

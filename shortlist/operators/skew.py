@@ -21,9 +21,12 @@ def lookup(
     table that shuffle.
     """
     keys = [on] if isinstance(on, str) else on
-    copies = {f"_{key}": F.col(key).bitwiseOR(F.lit(0)) for key in keys}
-    same = [F.col(key) == F.col(f"_{key}") for key in keys]
-    return rows.join(table.withColumns(copies).drop(*keys), same, how).drop(*copies)
+    # A copy that could be null would get a filter of its own pushed into the table's scan, and
+    # Spark would then no longer share that scan's shuffle with other readers.
+    copies = {f"_{key}": F.expr(f"coalesce({key}, 0) | 0") for key in keys}
+    keyed = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumns(copies)
+    same = F.expr(" AND ".join(f"{key} = _{key}" for key in keys))
+    return rows.join(keyed.drop(*keys), same, how).drop(*copies)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,10 +32,6 @@ def vector_capacity(spark: SparkSession, width: int) -> int:
     return max(1, settings.broadcast_bytes(spark) // (8 * (width + 1)))
 
 
-def squared_norm(vector: Column | str) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-
-
 @dataclass(frozen=True)
 class VectorTable:
     """Rows of ``id, factors`` with their measured size; ``shared`` is set if they fit a worker."""
@@ -54,8 +50,9 @@ class VectorTable:
 
     @classmethod
     def compute(cls, rows: DataFrame, count: int, width: int) -> VectorTable:
-        """Evaluate ``id, factors`` of a known size once: into a broadcast, or else a table."""
-        rows = rows.select("id", "factors")
+        """Evaluate ``id, factors`` of a known size once, in single precision: into a broadcast
+        if they fit, or else into a table."""
+        rows = rows.selectExpr("id", "CAST(factors AS array<float>) AS factors")
         if count > vector_capacity(rows.sparkSession, width):
             rows = materialize(rows, "vectors")
         return cls._share_if_small(rows, count, width)
@@ -83,8 +80,7 @@ class VectorTable:
                 total += vectors.T @ vectors
             yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
-        workers.ship_package(self.rows.sparkSession)
-        parts = self.rows.select("factors").mapInArrow(partial_sum, "entry long, value double")
+        parts = workers.map_partitions(self.rows, partial_sum, "entry long, value double")
         entries = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
         return entries.sort_by("entry")["value"].to_numpy().reshape(width, width)
 

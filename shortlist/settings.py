@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shortlist.broadcastBytes"
 BLOCK_ROWS = "spark.shortlist.blockRows"
+LEAST_BLOCK_SHARE = 1 / 16
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -25,6 +28,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def block_count(spark: SparkSession, rows: int) -> int:
-    """How many blocks keep every core busy and hold about ``block_rows`` rows each at most."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, -(-rows // (cores * block_rows(spark))))
+    """How many blocks of at most about ``block_rows`` rows to use, in whole waves of tasks.
+
+    A small input is spread over fewer cores, as a tiny block costs more to launch than to run.
+    """
+    cores, needed = spark.sparkContext.defaultParallelism, rows / block_rows(spark)
+    in_waves = cores * math.ceil(needed / cores)
+    return max(2, min(in_waves, math.ceil(needed / LEAST_BLOCK_SHARE)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.operators.recommender import RESPONSE_SCHEMA
+from shortlist.operators.recommender import RESPONSE_SCHEMA, Recommender
 from shortlist.operators.requests import REQUEST_FIELDS, check_requests
 from shortlist.operators.skew import lookup
 from shortlist.plans.serving import load_recommender
@@ -30,13 +30,19 @@ def serve_requests(
 ) -> StreamingQuery:
     """Answer arriving Parquet files of requests, with models and features loaded once."""
     recommender = load_recommender(spark, models_dir, data_dir)
-    responses = response_table(spark, responses_dir)
+    return answer_stream(arriving(spark, requests_dir, "requests"), recommender, responses_dir, run)
 
-    def answer(requests: DataFrame, label: str) -> None:
-        responses.apply(recommender.respond(requests), label)
 
-    requests = arriving(spark, requests_dir, "requests").select(*REQUEST_FIELDS)
-    return run.start(first_arrivals(requests), answer, "update")
+def answer_stream(
+    requests: DataFrame, recommender: Recommender, responses_dir: str, run: Run
+) -> StreamingQuery:
+    """Append one response per distinct request of any stream to the response table."""
+    responses = response_table(requests.sparkSession, responses_dir)
+
+    def answer(batch: DataFrame, label: str) -> None:
+        responses.apply(recommender.respond(batch), label)
+
+    return run.start(first_arrivals(requests.select(*REQUEST_FIELDS)), answer, "update")
 
 
 def hourly_table(spark: SparkSession, folder: str) -> StoredTable:

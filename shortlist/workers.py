@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import gc
 import io
 import threading
 import zipfile
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 from shortlist.sources import files
 from shortlist.sources.scratch import new_folder, release_with_scope
 
+Batches = Iterator[pa.RecordBatch]
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -48,13 +52,28 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return shared
 
 
+def map_partitions(
+    rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Apply ``kernel`` to the Arrow batches of each partition."""
+    ship_package(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        _settle_worker()
+        return kernel(batches)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
     """Apply ``kernel`` to each Arrow batch on its own."""
-    ship_package(rows.sparkSession)
+    return map_partitions(rows, lambda batches: map(kernel, filter(len, batches)), schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (kernel(batch) for batch in batches if batch.num_rows)
 
-    return rows.mapInArrow(apply, schema)
+@functools.cache
+def _settle_worker() -> None:
+    # Spark runs a full garbage collection after every task, and walking the imported modules
+    # takes longer than a short task itself. Freezing them once takes them out of that walk.
+    gc.freeze()

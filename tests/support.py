@@ -1,13 +1,20 @@
-"""Comparing results, running DuckDB SQL and changing session settings for one test."""
+"""Comparing results, running DuckDB SQL, changing session settings and stopping jobs midway."""
 
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shortlist.sources import files
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
 
 def rows_of(result) -> list[tuple]:
     if isinstance(result, DataFrame):
@@ -64,6 +71,30 @@ def session_settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def stopping_before_commit(where: str):
+    """Stop a job once it has written its data, but before it commits to a path holding ``where``."""
+    write = files.write_bytes
+
+    def guarded(spark, path, content):
+        if "/_commits/" in path and where in path:
+            raise Stop
+        write(spark, path, content)
+
+    return mock.patch.object(files, "write_bytes", guarded)
+
+
+def stopping_after_commit():
+    """Stop a job right after its first commit."""
+    write = files.write_bytes
+
+    def guarded(spark, path, content):
+        write(spark, path, content)
+        if "/_commits/" in path:
+            raise Stop
+
+    return mock.patch.object(files, "write_bytes", guarded)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     result.collect()
