@@ -20,6 +20,16 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact integer division that rounds down, also below zero."""
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+
+
+def next_whole_second(moment: Column | str) -> Column:
+    """A timestamp in seconds since 1970, rounded up."""
+    return -floor_div(-F.unix_micros(moment), 1_000_000)
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots, spaces or quotes."""
     return F.col("`" + name.replace("`", "``") + "`")

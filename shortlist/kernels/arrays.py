@@ -51,7 +51,12 @@ def sort_within(lengths: np.ndarray, key: np.ndarray, tie_break: np.ndarray) ->
     order, starts = np.empty(len(key), np.int64), starts_of(lengths)
     for length in np.unique(lengths[lengths > 0]):
         cells = starts[lengths == length, None] + np.arange(length)
-        order[cells] = cells[:, :1] + np.lexsort((tie_break[cells], key[cells]), axis=1)
+        # The unstable sort is several times faster, and enough for lists without ties.
+        ranked = cells[:, :1] + np.argsort(key[cells], axis=1)
+        tied = (np.diff(key[ranked], axis=1) == 0).any(axis=1)
+        again = cells[tied]
+        ranked[tied] = again[:, :1] + np.lexsort((tie_break[again], key[again]), axis=1)
+        order[cells] = ranked
     return order
 
 

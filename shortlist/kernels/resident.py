@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shortlist.kernels.arrays import scramble, slices
+from shortlist.kernels.arrays import slices
 
-PAIRS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1024
+BAND_SIZE = 4096
+TINY = 1e-150
+
+
+class Band(NamedTuple):
+    """The positions of vectors of similar norm, and those vectors over the ``longest`` norm."""
+
+    members: np.ndarray
+    scaled: np.ndarray
+    longest: float
 
 
 @dataclass
@@ -32,13 +43,28 @@ class Resident:
         return self.stored.shape[1]
 
     @cached_property
-    def matrix(self) -> np.ndarray:
-        """The vectors in double precision, whatever they travelled as."""
-        return self.stored.astype(np.float64, copy=False)
+    def gram(self) -> np.ndarray:
+        exact = self.stored.astype(np.float64, copy=False)
+        return exact.T @ exact
 
     @cached_property
-    def gram(self) -> np.ndarray:
-        return self.matrix.T @ self.matrix
+    def bands(self) -> list[Band]:
+        """All the vectors in single precision, longest first."""
+        norms = np.sqrt(np.einsum("ij,ij->i", self.stored, self.stored, dtype=np.float64))
+        order, bands = np.argsort(-norms, kind="stable"), []
+        for members in (order[part] for part in slices(len(order), BAND_SIZE)):
+            longest = max(norms[members[0]], TINY)
+            bands.append(Band(members, (self.at(members) / longest).astype(np.float32), longest))
+        return bands
+
+    @cached_property
+    def band_places(self) -> np.ndarray:
+        """Each vector's place in the bands laid end to end."""
+        return np.argsort(np.concatenate([[], *(band.members for band in self.bands)]))
+
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """These vectors in double precision, whatever they travelled as."""
+        return self.stored.take(positions, axis=0).astype(np.float64, copy=False)
 
     def locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A mask of the ids that are here, and the positions of those."""
@@ -50,35 +76,21 @@ class Resident:
     def columns_for(self, ids: np.ndarray) -> np.ndarray:
         """One row per vector axis with the values of ``ids``; zeros for ids that are not here."""
         found, positions = self.locate(ids)
-        at = np.full(len(ids), len(self.ids))
-        at[found] = positions
-        return self._padded_columns.take(at, axis=1)
-
-    def score_all(self, queries: np.ndarray) -> np.ndarray:
-        """Every query's dot product with every vector; equal vectors get equal scores."""
-        scores = queries @ self.matrix.T
-        copies, originals = self._copies
-        scores[:, copies] = scores[:, originals]
-        return scores
+        places = np.full(len(ids), len(self.ids))
+        places[found] = positions
+        return self._padded_columns.take(places, axis=1)
 
     def score_pairs(self, queries: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """``queries[rows[i]] . matrix[at[i]]``, with the same rounding in every task."""
+        """Each of ``queries[rows]`` times the vector ``at`` beside it.
+
+        Unlike a matrix product, this rounds equal pairs equally wherever they stand, so equal
+        vectors tie exactly.
+        """
         scores = np.empty(len(rows))
         for part in slices(len(rows), PAIRS_AT_ONCE):
-            scores[part] = (queries[rows[part]] * self.matrix[at[part]]).sum(axis=1)
+            scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), self.at(at[part]))
         return scores
 
     @cached_property
     def _padded_columns(self) -> np.ndarray:
-        return np.ascontiguousarray(np.vstack([self.matrix, np.zeros(self.width)]).T)
-
-    @cached_property
-    def _copies(self) -> tuple[np.ndarray, np.ndarray]:
-        # A matrix product may round a column differently depending on where it stands,
-        # which would order equal vectors by noise rather than by id.
-        salted = self.matrix.view(np.uint64) + np.arange(self.width, dtype=np.uint64)
-        prints = scramble(salted).sum(axis=1)
-        _, first, inverse = np.unique(prints, return_index=True, return_inverse=True)
-        originals = first[inverse]
-        copies = np.flatnonzero(originals != np.arange(len(prints)))
-        return copies, originals[copies]
+        return np.ascontiguousarray(np.vstack([self.stored, np.zeros(self.width)]).T)

@@ -1,55 +1,70 @@
-"""Picking the best targets of a batch of queries, one cache-sized tile of scores at a time."""
+"""Exact ranking of the targets at hand for a batch of queries.
+
+Targets are screened in single precision, a cache-sized tile at a time and longest first, until
+none that is left could matter. Only those within the rounding error of mattering are then scored
+in double precision, and those scores alone decide the result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shortlist.kernels.arrays import owners_of, slices, to_ragged
-from shortlist.kernels.resident import Resident
+from shortlist.kernels.arrays import owners_of, places_of, slices, sort_within, to_ragged
+from shortlist.kernels.resident import BAND_SIZE, TINY, Resident
+
+QUERIES_PER_TILE = 128
+
+
+class Hits(NamedTuple):
+    """Parallel arrays of query number, target position and score."""
+
+    rows: np.ndarray
+    positions: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence[Hits]) -> Hits:
+        nothing = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts)))
+
+    def best(self, depths: np.ndarray, decimals: int | None = None) -> Hits:
+        """Each query's first hits, by score (rounded to ``decimals`` if given), then position."""
+        keys = self.scores if decimals is None else np.rint(self.scores * 10.0**decimals)
+        lengths = np.bincount(self.rows, minlength=len(depths))
+        by_row = np.argsort(self.rows, kind="stable")
+        order = by_row[sort_within(lengths, -keys[by_row], self.positions[by_row])]
+        kept = order[places_of(lengths) < np.repeat(depths, lengths)]
+        return Hits(*(values[kept] for values in self))
 
-SCORES_PER_TILE = 2**18
-LEAST_QUERIES_PER_TILE = 16
-ROUNDING_SLACK = 1e-9
+
+class Tile(NamedTuple):
+    """Query i scores ``rough[i, j] * scale[i]`` on ``members[j]``, give or take ``error[i]``."""
+
+    members: np.ndarray
+    rough: np.ndarray
+    scale: np.ndarray
+    error: np.ndarray
+
+    def above(self, bars: np.ndarray) -> np.ndarray:
+        return self.rough > np.clip(bars / self.scale, -2, 2).astype(np.float32)[:, None]
+
+    def rescore(self, chosen: np.ndarray, queries: np.ndarray, targets: Resident) -> Hits:
+        rows, columns = np.divmod(np.flatnonzero(chosen), len(self.members))
+        positions = self.members[columns]
+        return Hits(rows, positions, targets.score_pairs(queries, rows, positions))
 
 
 def excluded_cells(excluded: pa.ListArray, targets: Resident) -> tuple[np.ndarray, np.ndarray]:
-    """The query numbers, ascending, and target positions of the pairs that are ruled out."""
+    """The query numbers and target positions of the pairs that are ruled out."""
     lengths, ids = to_ragged(excluded)
     found, positions = targets.locate(ids)
     return owners_of(lengths)[found], positions
 
 
-def score_tiles(
-    queries: np.ndarray, excluded: pa.ListArray, targets: Resident
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Scores of consecutive queries against all targets; excluded pairs score minus infinity."""
-    rows, positions = excluded_cells(excluded, targets)
-    size = max(LEAST_QUERIES_PER_TILE, SCORES_PER_TILE // max(len(targets.ids), 1))
-    for tile in slices(len(queries), size):
-        scores = targets.score_all(queries[tile])
-        cells = slice(*np.searchsorted(rows, [tile.start, tile.stop]))
-        scores[rows[cells] - tile.start, positions[cells]] = -np.inf
-        yield tile, scores
-
-
-def best_columns(keys: np.ndarray, depth: int) -> np.ndarray:
-    """The columns of each row's ``depth`` greatest keys, best first; ties go to the left."""
-    count, width = keys.shape
-    if depth >= width:
-        return np.argsort(-keys, axis=1, kind="stable")
-    least = np.partition(keys, width - depth, axis=1)[:, width - depth, None]
-    chosen = keys >= least
-    surplus = np.count_nonzero(chosen, axis=1) - depth
-    for row in np.flatnonzero(surplus):
-        chosen[row, np.flatnonzero(keys[row] == least[row])[-surplus[row] :]] = False
-    columns = (np.flatnonzero(chosen) % width).reshape(count, depth)
-    order = np.argsort(-np.take_along_axis(keys, columns, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1)
-
-
 def best_targets(
     queries: np.ndarray,
     excluded: pa.ListArray,
@@ -57,17 +72,14 @@ def best_targets(
     depths: np.ndarray,
     decimals: int | None,
     floors: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ragged lengths, positions and scores of each query's best targets above its floor."""
-    parts = []
-    for tile, scores in score_tiles(queries, excluded, targets):
-        keys = scores if decimals is None else np.rint(scores * 10.0**decimals)
-        columns = best_columns(keys, depths[tile].max())
-        best = np.take_along_axis(scores, columns, axis=1)
-        kept = (best > floors[tile, None]) & (np.arange(best.shape[1]) < depths[tile, None])
-        parts.append((kept.sum(axis=1), columns[kept], best[kept]))
-    lengths, positions, scores = (np.concatenate(arrays) for arrays in zip(*parts))
-    return lengths, positions, scores
+) -> Hits:
+    """Each query's best targets in order. Those that score below its floor may be left out."""
+    found = []
+    for part in slices(len(queries), QUERIES_PER_TILE):
+        own = queries[part], excluded[part], targets, depths[part], decimals, floors[part].copy()
+        hits = _best_of_tile(*own)
+        found.append(hits._replace(rows=hits.rows + part.start))
+    return Hits.joined(found)
 
 
 def targets_ahead(
@@ -78,14 +90,54 @@ def targets_ahead(
     marks: np.ndarray,
 ) -> np.ndarray:
     """How many targets each query ranks before its marked vector: by score, then by id."""
-    ahead = np.empty(len(queries), np.int64)
-    bars = (queries * marks).sum(axis=1)
-    slack = ROUNDING_SLACK * (1 + np.abs(bars))
-    for tile, scores in score_tiles(queries, excluded, targets):
-        clear = scores > (bars + slack)[tile, None]
-        rows, positions = np.nonzero((scores >= (bars - slack)[tile, None]) & ~clear)
-        lead = targets.score_pairs(queries[tile], rows, positions) - bars[tile][rows]
-        wins = (lead > 0) | ((lead == 0) & (targets.ids[positions] < mark_ids[tile][rows]))
-        close = np.bincount(rows[wins], minlength=len(scores))
-        ahead[tile] = np.count_nonzero(clear, axis=1) + close
+    ahead, all_bars = np.zeros(len(queries), np.int64), np.einsum("ij,ij->i", queries, marks)
+    for part in slices(len(queries), QUERIES_PER_TILE):
+        bars, ids = all_bars[part], mark_ids[part]
+        for tile in _tiles(queries[part], excluded[part], targets, bars):
+            clear = tile.above(bars + tile.error)
+            close = tile.rescore(tile.above(bars - tile.error) & ~clear, queries[part], targets)
+            lead = close.scores - bars[close.rows]
+            wins = (lead > 0) | ((lead == 0) & (targets.ids[close.positions] < ids[close.rows]))
+            ahead[part] += clear.sum(axis=1) + np.bincount(close.rows[wins], minlength=len(bars))
     return ahead
+
+
+def _best_of_tile(
+    queries: np.ndarray,
+    excluded: pa.ListArray,
+    targets: Resident,
+    depths: np.ndarray,
+    decimals: int | None,
+    floors: np.ndarray,
+) -> Hits:
+    depth, tie_width, pool = depths.max(), 0.0 if decimals is None else 10.0**-decimals, []
+    for tile in _tiles(queries, excluded, targets, floors):
+        if not pool and len(tile.members) > depth:
+            last = np.partition(tile.rough, -depth, axis=1)[:, -depth] * tile.scale
+            np.maximum(floors, last - tile.error - tie_width, out=floors)
+        pool.append(tile.rescore(tile.above(floors - tile.error), queries, targets))
+        if sum(len(hits.rows) for hits in pool) > 2 * depth * len(queries):
+            best = Hits.joined(pool).best(depths, decimals)
+            lengths, pool = np.bincount(best.rows, minlength=len(queries)), [best]
+            full = lengths == depths
+            last = best.scores[np.cumsum(lengths)[full] - 1]
+            floors[full] = np.maximum(floors[full], last - tie_width)
+    return Hits.joined(pool).best(depths, decimals)
+
+
+def _tiles(
+    queries: np.ndarray, excluded: pa.ListArray, targets: Resident, floors: np.ndarray
+) -> Iterator[Tile]:
+    """Tiles for as long as some query could reach its floor, which the caller may raise."""
+    norms = np.maximum(np.linalg.norm(queries, axis=1), TINY)
+    units = (queries / norms[:, None]).astype(np.float32)
+    rows, positions = excluded_cells(excluded, targets)
+    band_nos, columns = np.divmod(targets.band_places[positions], BAND_SIZE)
+    for band_no, band in enumerate(targets.bands):
+        scale = norms * band.longest
+        error = scale * (targets.width + 4) * float(np.finfo(np.float32).eps)
+        if (scale + error < floors).all():
+            return
+        rough, here = units @ band.scaled.T, band_nos == band_no
+        rough[rows[here], columns[here]] = -np.inf
+        yield Tile(band.members, rough, scale, error)

@@ -9,7 +9,7 @@ recall against exact search. Returned scores are true dot products.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +22,20 @@ from pyspark.sql import functions as F
 from shortlist import workers
 from shortlist.functions.vectors import is_non_zero
 from shortlist.kernels import selection
-from shortlist.kernels.arrays import from_ragged, owners_of, slices, to_matrix, to_ragged
+from shortlist.kernels.arrays import from_ragged, owners_of, places_of, slices, to_matrix, to_ragged
 from shortlist.kernels.resident import Resident
 from shortlist.operators.lists import collect_in_order
-from shortlist.operators.search import HITS, Shards, build_index, merge_hits, nearest_step
+from shortlist.operators.search import (
+    HITS,
+    Shards,
+    build_index,
+    hit_columns,
+    merge_hits,
+    nearest_step,
+    shard_size,
+)
 from shortlist.operators.skew import lookup
-from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
+from shortlist.operators.vectors import VectorStep, VectorTable
 from shortlist.sources.scratch import materialize
 
 CLUSTERS_PER_ROOT = 3
@@ -47,7 +55,7 @@ class Clusters:
     def opened_before(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cluster, how many targets the query meets before that cluster."""
         norms = np.linalg.norm(queries, axis=1, keepdims=True)
-        order = np.argsort(-(queries @ self.means.matrix.T + norms * self.spreads), axis=1)
+        order = np.argsort(-(queries @ self.means.stored.T + norms * self.spreads), axis=1)
         before = np.empty_like(order)
         sizes = self.sizes[order]
         np.put_along_axis(before, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
@@ -66,7 +74,7 @@ class ClusteredIndex:
     def __init__(self, targets: VectorTable, seed: int = 42):
         spark = targets.rows.sparkSession
         self._targets = targets
-        self._capacity = vector_capacity(spark, targets.width)
+        self._capacity = shard_size(spark, targets.width)
         wanted = min(CLUSTERS_PER_ROOT * math.isqrt(targets.count), self._capacity)
         means = KMeans(
             k=max(2, wanted),
@@ -137,19 +145,17 @@ class ClusteredIndex:
     ) -> DataFrame:
         clusters = self._clusters
         homes = self._rows.select("id", "cluster").toArrow().sort_by("id")["cluster"].to_numpy()
-        members = workers.share(queries.sparkSession, np.argsort(homes, kind="stable"))
+        layout = workers.share(queries.sparkSession, _Membership(homes))
 
         def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
-            known, parts = clusters.value, []
-            groups = np.split(members.value, np.cumsum(known.sizes)[:-1])
+            known, found = clusters.value, []
             wanted = budget + batch["partners"].to_numpy()
             for tile, vectors in known.tiles(batch, wanted.max() + known.sizes.max()):
-                before = known.opened_before(vectors)
-                opened = before < wanted[tile, None]
-                scores, positions = _score_opened(vectors, targets, groups, before, opened)
-                parts.append(_best(scores, positions, batch["partner_ids"][tile], targets, depth))
-            lengths, ids, best = (np.concatenate(arrays) for arrays in zip(*parts))
-            return {"target_ids": from_ragged(lengths, ids), "scores": from_ragged(lengths, best)}
+                before, seen = known.opened_before(vectors), batch["partner_ids"][tile]
+                offsets = np.where(before < wanted[tile, None], before, -1)
+                hits = layout.value.best_opened(vectors, seen, targets, offsets, depth)
+                found.append(hits._replace(rows=hits.rows + tile.start))
+            return hit_columns(selection.Hits.joined(found), batch.num_rows, targets)
 
         prepared = build_index(self._targets).with_exclusions(queries, excluded)
         return VectorStep(search, HITS, ["id"]).with_broadcast(prepared, self._targets)
@@ -188,35 +194,38 @@ class ClusteredIndex:
         return merge_hits(queries.select("id"), hits, depth, None, ())
 
 
-def _score_opened(
-    queries: np.ndarray,
-    targets: Resident,
-    groups: Sequence[np.ndarray],
-    before: np.ndarray,
-    opened: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's scores and target positions, cluster after cluster, padded to one width."""
-    width = (opened @ np.array([len(members) for members in groups])).max()
-    scores = np.full((len(queries), width), -np.inf)
-    positions = np.zeros(scores.shape, np.int64)
-    for cluster, members in enumerate(groups):
-        rows = np.flatnonzero(opened[:, cluster])
-        places = rows[:, None], before[rows, cluster, None] + np.arange(len(members))
-        scores[places] = queries[rows] @ targets.matrix[members].T
-        positions[places] = members
-    return scores, positions
-
-
-def _best(
-    scores: np.ndarray, positions: np.ndarray, excluded: pa.ListArray, targets: Resident, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ragged lengths, ids and scores of the best targets that are not excluded."""
-    rows, ruled_out = selection.excluded_cells(excluded, targets)
-    stride = len(targets.ids)
-    pairs = np.arange(len(scores))[:, None] * stride + positions
-    scores[np.isin(pairs, rows * stride + ruled_out)] = -np.inf
-    columns = selection.best_columns(scores, depth)
-    best, chosen = (np.take_along_axis(values, columns, axis=1) for values in (scores, positions))
-    chosen = np.take_along_axis(chosen, np.lexsort((chosen, -best), axis=1), axis=1)
-    kept = best > -np.inf
-    return kept.sum(axis=1), targets.ids[chosen[kept]], best[kept]
+class _Membership:
+    """Where each broadcast target lies: its cluster's number, and its place in that cluster."""
+
+    def __init__(self, homes: np.ndarray):
+        _, self.cluster, self.sizes = np.unique(homes, return_inverse=True, return_counts=True)
+        order = np.argsort(homes, kind="stable")
+        self.members = np.split(order, np.cumsum(self.sizes)[:-1])
+        self.place = np.empty_like(order)
+        self.place[order] = places_of(self.sizes)
+
+    def best_opened(
+        self,
+        queries: np.ndarray,
+        excluded: pa.ListArray,
+        targets: Resident,
+        offsets: np.ndarray,
+        depth: int,
+    ) -> selection.Hits:
+        """``offsets`` says where a cluster starts in a query's row of scores; -1 if unopened."""
+        width = max(((offsets >= 0) @ self.sizes).max(), depth)
+        scores = np.full((len(queries), width), -np.inf)
+        positions = np.empty(scores.shape, np.int32)
+        for cluster, members in enumerate(self.members):
+            rows = np.flatnonzero(offsets[:, cluster] >= 0)
+            cells = (rows * width + offsets[rows, cluster])[:, None] + np.arange(len(members))
+            scores.flat[cells] = queries[rows] @ targets.at(members).T
+            positions.flat[cells] = members
+        rows, ruled_out = selection.excluded_cells(excluded, targets)
+        starts = offsets[rows, self.cluster[ruled_out]]
+        scores.flat[(rows * width + starts + self.place[ruled_out])[starts >= 0]] = -np.inf
+
+        last = np.partition(scores, -depth, axis=1)[:, -depth, None]
+        cells = np.flatnonzero((scores >= last) & (scores > -np.inf))
+        hits = selection.Hits(cells // width, positions.take(cells), scores.take(cells))
+        return hits.best(np.full(len(queries), depth))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.columns import floor_div, next_whole_second
 from shortlist.operators.ordering import count_before
 from shortlist.operators.skew import lookup, repeat_rows
 from shortlist.sources.scratch import materialize
 
 EVENT_KEY = ("user_id", "item_id", "rated_at")
+IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY)
 SECONDS_PER_DAY = 86_400
 
 
 def complete_events(log: DataFrame) -> DataFrame:
     """The rows that say who rated what and when. Repeats are kept."""
-    return log.where(" AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY))
+    return log.where(IS_COMPLETE)
 
 
 def to_implicit(events: DataFrame) -> DataFrame:
@@ -44,37 +46,30 @@ def latest_ratings(log: DataFrame) -> DataFrame:
 
 def audit_loads(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per UTC load day, the rows that are incomplete, resent, late or of an unlisted item."""
-    # Decimals keep this exact for any event time that fits 64 bits.
-    loaded = F.unix_micros("loaded_at").cast("decimal(20,0)") / 1_000_000
-    marked = log.select(
-        *EVENT_KEY,
-        F.date_from_unix_date(F.floor(F.floor(loaded) / SECONDS_PER_DAY)).alias("load_day"),
-        (F.ceil(loaded).cast("long") - SECONDS_PER_DAY > F.col("rated_at")).alias("is_late"),
+    load_day = F.date_from_unix_date(floor_div(F.unix_seconds("loaded_at"), SECONDS_PER_DAY))
+    is_late = next_whole_second("loaded_at") - SECONDS_PER_DAY > F.col("rated_at")
+    marked = log.select(*EVENT_KEY, load_day.alias("load_day"), is_late.alias("is_late"))
+    per_item = marked.groupBy("load_day", "item_id").agg(
+        F.count("*").alias("loaded"),
+        F.expr(f"count_if({IS_COMPLETE}) AS complete"),
+        F.expr(f"count_if({IS_COMPLETE} AND is_late) AS late"),
     )
     listed = catalog.select("item_id", F.lit(True).alias("listed"))
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in EVENT_KEY))
-    faults = (
-        lookup(marked, listed, "item_id")
-        .groupBy("load_day")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~complete).alias("incomplete"),
-            F.count_if(complete & F.col("is_late")).alias("late"),
-            F.count_if(complete & F.col("listed").isNull()).alias("uncatalogued"),
-        )
-    )
     first_loads = (
         complete_events(marked)
         .groupBy(*EVENT_KEY)
         .agg(F.min("load_day").alias("load_day"))
-        .groupBy("load_day")
-        .agg(F.count("*").alias("firsts"))
+        .select("load_day", F.lit(True).alias("is_first"))
     )
-    return faults.join(first_loads, "load_day", "left").selectExpr(
-        "load_day",
-        "row_count",
-        "incomplete",
-        "row_count - incomplete - coalesce(firsts, 0) AS resent",
-        "late",
-        "uncatalogued",
+    return (
+        lookup(per_item, listed, "item_id")
+        .unionByName(first_loads, allowMissingColumns=True)
+        .groupBy("load_day")
+        .agg(
+            F.expr("sum(loaded) AS row_count"),
+            F.expr("sum(loaded - complete) AS incomplete"),
+            F.expr("sum(complete) - count(is_first) AS resent"),
+            F.expr("sum(late) AS late"),
+            F.expr("sum(IF(listed, 0, complete)) AS uncatalogued"),
+        )
     )

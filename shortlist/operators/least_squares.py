@@ -84,7 +84,7 @@ class SplitHistories:
             "piece", F.coalesce(F.pmod(F.xxhash64("partner_id"), "pieces"), F.lit(-1))
         )
         key = ["id", "piece"]
-        self._layout = RoutedLists.lay_out(_pack(pieces, key), key, "partner_ids", width)
+        self._layout = RoutedLists.lay_out(_pack(spread_by(pieces, *key), key), key, "partner_ids", width)
 
     def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
         gram = fixed.gram
@@ -142,7 +142,7 @@ def _solve_step(gram: np.ndarray | None, regularisation: float, *keeps: str) ->
     def solve(batch: pa.RecordBatch, fixed: Resident) -> dict[str, object]:
         total = fixed.gram if gram is None else gram
         histories = _unpack(batch, fixed)
-        return _columns(kernel.solve_histories(*histories, fixed.matrix, total, regularisation))
+        return _columns(kernel.solve_histories(*histories, fixed.stored, total, regularisation))
 
     return VectorStep(solve, SOLUTION, ["id", "events", *keeps])
 
@@ -156,10 +156,10 @@ def _solve_or_reduce_step(gram: np.ndarray, regularisation: float) -> VectorStep
         moments = [None] * len(lengths)
         for row in np.flatnonzero(~whole):
             cells = slice(ends[row] - lengths[row], ends[row])
-            moments[row] = kernel.history_moments(fixed.matrix[positions[cells]], strengths[cells])
+            moments[row] = kernel.history_moments(fixed.at(positions[cells]), strengths[cells])
         kept = np.repeat(whole, lengths)
         solution = kernel.solve_histories(
-            lengths * whole, positions[kept], strengths[kept], fixed.matrix, gram, regularisation
+            lengths * whole, positions[kept], strengths[kept], fixed.stored, gram, regularisation
         )
         return {**_columns(solution), "moments": pa.array(moments, pa.list_(pa.float64()))}
 

@@ -41,7 +41,7 @@ class Retriever:
     """Item vectors, loaded once. Users are folded in from ``cells``, their current history."""
 
     def __init__(self, item_vectors: DataFrame, regularisation: float = AlsParams.regularisation):
-        self.items = VectorTable.load(item_vectors, "item_id")
+        self.items = VectorTable.load(item_vectors, "item_id", AlsParams.n_factors)
         self._regularisation = regularisation
         self._index = build_index(self.items)
 
@@ -107,9 +107,8 @@ class Retriever:
         key = ["split_name", "id"]
         users = materialize(self._fold_in(splits.cells), "users")
         vectors = self.items.rows.selectExpr("id AS item_id", "factors AS mark_factors")
-        marks = lookup(
-            without_seen(splits.holdouts, splits), never_broadcast(vectors), "item_id", "inner"
-        ).withColumnsRenamed({"user_id": "id", "item_id": "mark_id"})
+        marks = lookup(without_seen(splits.holdouts, splits), vectors, "item_id", "inner")
+        marks = marks.withColumnsRenamed({"user_id": "id", "item_id": "mark_id"})
         queries = spread_by(users, "id").join(never_broadcast(marks), "id")
         ahead = self._index.count_ahead(queries, user_cells(splits.cells), key)
         held = splits.holdouts.withColumnRenamed("user_id", "id")

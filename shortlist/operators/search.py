@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist import settings
 from shortlist.functions.columns import array_literal
 from shortlist.functions.vectors import dot, squared_norm
 from shortlist.kernels import selection
-from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix
+from shortlist.kernels.arrays import from_ragged, to_matrix
 from shortlist.kernels.resident import Resident
 from shortlist.operators.lists import collect_in_order, ranked_rows
 from shortlist.operators.ordering import count_before, top_per_group
@@ -27,6 +27,11 @@ from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import materialize
 
 HITS = "target_ids array<long>, scores array<double>"
+ROUNDING_SLACK = 1e-9
+
+
+def shard_size(spark: SparkSession, width: int) -> int:
+    return min(settings.block_rows(spark), vector_capacity(spark, width))
 
 
 def build_index(targets: VectorTable) -> BroadcastIndex | ShardedIndex:
@@ -88,18 +93,17 @@ class Shards:
         A shard's visitors are hashed into as many bounded blocks as they need, and the shard is
         copied once per block, so a popular shard is served by many tasks.
         """
-        block_size = min(
-            settings.block_rows(visits.sparkSession),
-            vector_capacity(visits.sparkSession, self.width),
-        )
-        demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        demand = materialize(demand, "demand")
+        spark = visits.sparkSession
+        per_shard = materialize(visits.groupBy("shard").count(), "demand")
+        even_share = (per_shard.agg(F.sum("count")).first()[0] or 1) / settings.task_count(spark)
+        block_size = max(1, min(even_share, shard_size(spark, self.width)))
+        demand = per_shard.select("shard", F.ceil(F.col("count") / block_size).alias("blocks"))
         visitors = (
             lookup(visits, demand, "shard", "inner")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
             .join(never_broadcast(exclusions), ["id", "shard"], "left")
         )
-        copies = lookup(never_broadcast(self.rows), demand, "shard", "inner").withColumn(
+        copies = lookup(self.rows, demand, "shard", "inner").withColumn(
             "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
         )
         return step.by_block(visitors, copies, ["shard", "block"], self.width)
@@ -136,10 +140,10 @@ class ShardedIndex:
     """
 
     def __init__(self, targets: VectorTable):
-        capacity = vector_capacity(targets.rows.sparkSession, targets.width)
+        size = shard_size(targets.rows.sparkSession, targets.width)
         sized = targets.rows.withColumn("shortness", -F.sqrt(squared_norm("factors")))
         placed = count_before(materialize(sized, "norms"), [], ["shortness", "id"], "place")
-        sharded = placed.selectExpr("id", "factors", "shortness", f"place div {capacity} AS shard")
+        sharded = placed.selectExpr("id", "factors", "shortness", f"place div {size} AS shard")
         rows = materialize(sharded, "shards")
         self._shards = Shards(rows.drop("shortness"), targets.width)
         longest = rows.groupBy("shard").agg(-F.min("shortness"))
@@ -163,7 +167,7 @@ class ShardedIndex:
 
         last_place = (F.col("depth") if "depth" in carried else F.lit(depth)) - 1
         last_score = F.get("scores", last_place)
-        slack = selection.ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
+        slack = ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
         floor = F.coalesce(last_score - slack * (1 + F.abs(last_score)), F.lit(-np.inf))
         promising = F.filter(
             array_literal(self._longest[1:], "array<double>"),
@@ -179,7 +183,7 @@ class ShardedIndex:
     def count_ahead(self, queries: DataFrame, excluded: DataFrame, key: Sequence[str]) -> DataFrame:
         bar = dot("factors", "mark_factors")
         bounded = queries.withColumns({"bar": bar, "norm": F.sqrt(squared_norm("factors"))})
-        floor = F.col("bar") - selection.ROUNDING_SLACK * (1 + F.abs("bar"))
+        floor = F.col("bar") - ROUNDING_SLACK * (1 + F.abs("bar"))
         promising = F.filter(
             array_literal(self._longest, "array<double>"),
             lambda longest: longest * F.col("norm") >= floor,
@@ -197,25 +201,26 @@ def nearest_step(depth: int, decimals: int | None, keeps: Sequence[str]) -> Vect
 
     def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
         names, count = batch.schema.names, batch.num_rows
-        one_shard_of_many = "floor" in names
         depths = batch["depth"].to_numpy() if "depth" in names else np.full(count, depth)
-        floors = batch["floor"].to_numpy() if one_shard_of_many else np.full(count, -np.inf)
+        floors = batch["floor"].to_numpy() if "floor" in names else np.full(count, -np.inf)
         queries = np.zeros((count, targets.width))
         if len(targets.ids):
             queries = to_matrix(batch["factors"], targets.width)
-        lengths, positions, scores = selection.best_targets(
-            queries, batch["partner_ids"], targets, depths, decimals, floors
-        )
-        if one_shard_of_many:
-            scores = targets.score_pairs(queries, owners_of(lengths), positions)
-        return {
-            "target_ids": from_ragged(lengths, targets.ids[positions]),
-            "scores": from_ragged(lengths, scores),
-        }
+        excluded = batch["partner_ids"]
+        hits = selection.best_targets(queries, excluded, targets, depths, decimals, floors)
+        return hit_columns(hits, count, targets)
 
     return VectorStep(search, HITS, keeps)
 
 
+def hit_columns(hits: selection.Hits, queries: int, targets: Resident) -> dict[str, pa.Array]:
+    lengths = np.bincount(hits.rows, minlength=queries)
+    return {
+        "target_ids": from_ragged(lengths, targets.ids[hits.positions]),
+        "scores": from_ragged(lengths, hits.scores),
+    }
+
+
 def _ahead_step(keeps: Sequence[str]) -> VectorStep:
     def count(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
         queries = to_matrix(batch["factors"], targets.width)

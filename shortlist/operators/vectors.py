@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from shortlist import settings, workers
 from shortlist.kernels.arrays import single_batch, slices, to_matrix
 from shortlist.kernels.resident import Resident
-from shortlist.operators.skew import lookup, never_broadcast
+from shortlist.operators.skew import lookup, spread_by
 from shortlist.sources.scratch import materialize
 
 ENTRIES_AT_ONCE = 2**15
@@ -42,11 +42,11 @@ class VectorTable:
     shared: Broadcast | None
 
     @classmethod
-    def load(cls, rows: DataFrame, id_column: str = "id") -> VectorTable:
+    def load(cls, rows: DataFrame, id_column: str = "id", width_if_empty: int = 1) -> VectorTable:
         """Measure a stored table with a ``factors`` column, and broadcast it if it fits."""
         rows = rows.select(F.col(id_column).alias("id"), "factors")
         count, width = rows.agg(F.count("*"), F.max(F.size("factors"))).first()
-        return cls._share_if_small(rows, count, width or 0)
+        return cls._share_if_small(rows, count, width or width_if_empty)
 
     @classmethod
     def compute(cls, rows: DataFrame, count: int, width: int) -> VectorTable:
@@ -127,9 +127,11 @@ class VectorStep:
 
         workers.ship_package(rows.sparkSession)
         # Fresh names keep the two sides apart when one is derived from the other.
-        routed = vectors.select("id", "factors", *(F.col(c).alias(f"to_{c}") for c in block))
-        sides = rows.groupBy(*block).cogroup(routed.groupBy(*(f"to_{c}" for c in block)))
-        return sides.applyInArrow(apply, schema)
+        address = [f"to_{name}" for name in block]
+        routed = vectors.select("id", "factors", *block).toDF("id", "factors", *address)
+        left = spread_by(rows, *block).groupBy(*block)
+        right = spread_by(routed, *address).groupBy(*address)
+        return left.cogroup(right).applyInArrow(apply, schema)
 
     def _schema(self, rows: DataFrame) -> StructType:
         types = dict(rows.dtypes)
@@ -159,7 +161,7 @@ class RoutedLists:
         return cls(blocked, materialize(routes, "routes"))
 
     def apply(self, step: VectorStep, table: VectorTable) -> DataFrame:
-        vectors = lookup(self.routes, never_broadcast(table.rows), "id", "inner")
+        vectors = lookup(self.routes, table.rows, "id", "inner")
         return step.by_block(self.lists, vectors, ["_block"], table.width)
 
 

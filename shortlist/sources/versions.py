@@ -76,6 +76,8 @@ def publish(
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet with the schema beside it, so that even an empty table reads back."""
+    if partition_by:
+        rows = rows.select(*rows.drop(*partition_by).columns, *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
     files.write_json(rows.sparkSession, f"{path}/_schema.json", rows.schema.jsonValue())
 

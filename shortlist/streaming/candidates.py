@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.operators.events import complete_events
 from shortlist.operators.retrieval import Retriever
-from shortlist.operators.skew import lookup
+from shortlist.operators.skew import lookup, spread_by
 from shortlist.operators.splits import count_cells
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run
@@ -32,7 +32,8 @@ def track_candidates(
     def refresh(events: DataFrame, label: str) -> None:
         history.apply(count_cells(events), label)
         theirs = lookup(history.read(), events.select("user_id").distinct(), "user_id", "left_semi")
-        cells = theirs.groupBy("user_id", "item_id").agg(F.sum("strength").alias("strength"))
+        pairs = spread_by(theirs, "user_id", "item_id").groupBy("user_id", "item_id")
+        cells = pairs.agg(F.sum("strength").alias("strength"))
         lists.apply(retriever.candidates(cells, depth), label)
 
     return run.start(complete_events(ratings).select("user_id", "item_id"), refresh)

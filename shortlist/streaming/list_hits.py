@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.functions.columns import floor_div, next_whole_second
 from shortlist.operators.events import EVENT_KEY, SECONDS_PER_DAY, complete_events
 from shortlist.operators.lists import list_entries
 from shortlist.operators.skew import lookup, never_broadcast
@@ -33,13 +34,13 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
     hits = hit_table(spark, folder)
 
     # Ratings fall on whole seconds, so a list's day opens at the next whole second.
-    opens = -_floor_div(-F.unix_micros("shown_at"), 1_000_000)
+    opens = next_whole_second("shown_at")
     shown = lists.where("user_id IS NOT NULL").select(
         "list_id", "recommender", "user_id", "item_ids", opens.alias("opens")
     )
-    shown = shown.withColumn("day", _floor_div(F.col("opens"), SECONDS_PER_DAY))
+    shown = shown.withColumn("day", floor_div(F.col("opens"), SECONDS_PER_DAY))
     rated = complete_events(ratings).select(
-        *EVENT_KEY, _floor_div(F.col("rated_at"), SECONDS_PER_DAY).alias("day")
+        *EVENT_KEY, floor_div(F.col("rated_at"), SECONDS_PER_DAY).alias("day")
     )
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -75,10 +76,6 @@ def match_lists(shown: DataFrame, rated: DataFrame) -> DataFrame:
     )
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
-
-
 def _near(rows: DataFrame, days: list[int], offsets: tuple[int, ...]) -> DataFrame:
     """The rows at these offsets from ``days``, or all rows if the days were too many to list."""
     if len(days) > MAX_LISTED_DAYS:
