@@ -25,7 +25,8 @@ from shortlist.session import build_session
 from shortlist.sources import text
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming import candidates, features, ingest, list_hits, requests
-from shortlist.streaming.batches import Run, arriving
+from shortlist.streaming.batches import Run, arriving, await_all
+from shortlist.streaming.retraining import LiveModels
 
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], object]
@@ -89,7 +90,8 @@ def train_retrieval(spark: SparkSession, args: Args):
 def retrain_retrieval(spark: SparkSession, args: Args):
     """Continue the saved retrieval model on the current train split."""
     saved = RetrievalModel.load(spark, args.retrieval)
-    return retrieval.retrain_retrieval(splits.load_splits(spark, args.splits), saved, args.retrieval)
+    history = splits.load_splits(spark, args.splits)
+    return retrieval.retrain_retrieval(history, saved, args.retrieval)
 
 
 @command("splits catalog retrieval tables", TableParams)
@@ -115,14 +117,16 @@ def train_ranker_until_no_gain(spark: SparkSession, args: Args):
 @command("tables ranker", BoostingParams)
 def extend_ranker(spark: SparkSession, args: Args):
     """Add trees to the saved ranker."""
-    saved, val = Ranker.load(spark, args.ranker), ranking.load_examples(spark, args.tables).split(VAL)
+    saved = Ranker.load(spark, args.ranker)
+    val = ranking.load_examples(spark, args.tables).split(VAL)
     boosting.extend_ranker(saved, val, chosen(BoostingParams, args)).save(args.ranker)
 
 
 @command("tables ranker")
 def refit_ranker(spark: SparkSession, args: Args):
     """Learn the saved ranker's leaf values again."""
-    saved, val = Ranker.load(spark, args.ranker), ranking.load_examples(spark, args.tables).split(VAL)
+    saved = Ranker.load(spark, args.ranker)
+    val = ranking.load_examples(spark, args.tables).split(VAL)
     boosting.refit_leaves(saved, val).save(args.ranker)
 
 
@@ -219,6 +223,21 @@ def stream_hits(spark: SparkSession, args: Args):
     return list_hits.track_hits(*streams, args.output, chosen(Run, args))
 
 
+@command("history ratings requests catalog models work checkpoint_dir", Run, BoostingParams)
+def stream_retrain(spark: SparkSession, args: Args):
+    """Answer arriving requests while both models are retrained on arriving ratings."""
+    live = LiveModels(spark, args.work, upserts.load_catalog(spark, args.catalog))
+    live.begin(spark.read.parquet(args.history), *serving.load_models(spark, args.models))
+    serving_run, training_run = (
+        Run(f"{args.checkpoint_dir}/{name}", args.interval) for name in ("serving", "training")
+    )
+    ratings = arriving(spark, args.ratings, "ratings")
+    await_all(
+        live.serve(arriving(spark, args.requests, "requests"), serving_run),
+        live.retrain(ratings, training_run, chosen(BoostingParams, args)),
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shortlist", description="Two-stage recommendations on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -21,7 +21,7 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards minus infinity."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 

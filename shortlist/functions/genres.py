@@ -20,5 +20,5 @@ def multi_hot(tokens: Column, vocabulary: Column) -> Column:
     """One 0/1 flag per vocabulary entry; all zeros if ``tokens`` is null."""
     return evaluated_once(
         F.coalesce(tokens, F.array()),
-        lambda own: F.transform(vocabulary, lambda entry: F.array_contains(own, entry).cast("byte")),
+        lambda own: F.transform(vocabulary, lambda word: F.array_contains(own, word).cast("byte")),
     )

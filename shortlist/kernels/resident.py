@@ -83,8 +83,8 @@ class Resident:
     def score_pairs(self, queries: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Each of ``queries[rows]`` times the vector ``at`` beside it.
 
-        Unlike a matrix product, this rounds equal pairs equally wherever they stand, so equal
-        vectors tie exactly.
+        Unlike a matrix product, this gives equal pairs equal results wherever they stand, so
+        equal vectors tie exactly.
         """
         scores = np.empty(len(rows))
         for part in slices(len(rows), PAIRS_AT_ONCE):

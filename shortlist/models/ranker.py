@@ -57,7 +57,9 @@ class Ranker:
         return cls(nodes, feature_order(features))
 
     @classmethod
-    def of_trees(cls, spark: SparkSession, trees: Sequence[Tree], features: Sequence[str]) -> Ranker:
+    def of_trees(
+        cls, spark: SparkSession, trees: Sequence[Tree], features: Sequence[str]
+    ) -> Ranker:
         schema = StructType.fromDDL(SCHEMAS["ranker_nodes"])
         rows = [
             {"tree_no": tree_no, "node_no": node_no, **node._asdict()}

@@ -85,7 +85,8 @@ class ClusteredIndex:
         )
         points = targets.rows.withColumn("features", array_to_vector("factors"))
         assigned = means.fit(points).transform(points)
-        self._rows = materialize(assigned.selectExpr("id", "factors", "bigint(cluster)"), "clusters")
+        rows = assigned.select("id", "factors", F.col("cluster").cast("long"))
+        self._rows = materialize(rows, "clusters")
         self._clusters = workers.share(spark, self._describe_clusters())
 
     def nearest(

@@ -84,7 +84,8 @@ class SplitHistories:
             "piece", F.coalesce(F.pmod(F.xxhash64("partner_id"), "pieces"), F.lit(-1))
         )
         key = ["id", "piece"]
-        self._layout = RoutedLists.lay_out(_pack(spread_by(pieces, *key), key), key, "partner_ids", width)
+        lists = _pack(spread_by(pieces, *key), key)
+        self._layout = RoutedLists.lay_out(lists, key, "partner_ids", width)
 
     def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
         gram = fixed.gram

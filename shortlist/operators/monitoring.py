@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.functions.genres import GENRE_PREFIX
 from shortlist.functions.columns import array_literal
+from shortlist.functions.genres import GENRE_PREFIX
 from shortlist.operators.features import NUMERIC_FEATURES, Examples, distinct_genres
 from shortlist.operators.lists import ranked_rows
 from shortlist.operators.requests import DEFAULT_CANDIDATES, DEFAULT_K
@@ -24,7 +24,8 @@ def bundle_findings(
     """``finding, subject, train_rows``: where the saved models and today's data disagree."""
     vectors = item_vectors.select("item_id", F.forall("factors", lambda x: x == 0).alias("is_zero"))
     listed = catalog.select("item_id", F.lit(True).alias("listed"))
-    items = splits.item_popularity().join(vectors.join(listed, "item_id", "left"), "item_id", "full")
+    in_model = vectors.join(listed, "item_id", "left")
+    items = splits.item_popularity().join(in_model, "item_id", "full")
     has_vector = F.isnotnull("is_zero")
     findings = F.array(
         F.when(~has_vector, "no_vector"),
@@ -107,7 +108,8 @@ def coverage(lists: DataFrame, catalog: DataFrame, splits: Splits, k: int = DEFA
     """Per recommender, how much of the catalog its first ``k`` places show, and how unevenly."""
     catalog_size = catalog.count()
     items = catalog.select("item_id").join(splits.item_popularity(), "item_id", "left").fillna(0)
-    entries = lists.select("recommender", F.explode_outer(F.slice("item_ids", 1, k)).alias("item_id"))
+    shown = F.explode_outer(F.slice("item_ids", 1, k))
+    entries = lists.select("recommender", shown.alias("item_id"))
     per_item = lookup(entries.groupBy("recommender", "item_id").count(), items, "item_id")
 
     # Items shown equally often form one level. A recommender has at most sqrt(2 x exposures) of

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import workers
-from shortlist.functions.genres import GENRE_PREFIX, genre_tokens, multi_hot
 from shortlist.functions.columns import array_literal
+from shortlist.functions.genres import GENRE_PREFIX, genre_tokens, multi_hot
 from shortlist.kernels.arrays import from_ragged, places_of, sort_within, to_ragged
 from shortlist.kernels.forest import Forest
 from shortlist.kernels.resident import Resident
@@ -68,8 +68,12 @@ class Reranker:
             places, ranked = places_of(lengths), sort_within(lengths, -preds, item_ids)
             if k is not None:
                 ranked, lengths = ranked[places < k], np.minimum(lengths, k)
-            given_places = places.astype(np.int32) + 1
-            arrays = dict(item_ids=item_ids, als_scores=als_scores, preds=preds, places=given_places)
+            arrays = {
+                "item_ids": item_ids,
+                "als_scores": als_scores,
+                "preds": preds,
+                "places": places.astype(np.int32) + 1,
+            }
             return {name: from_ragged(lengths, values[ranked]) for name, values in arrays.items()}
 
         step = VectorStep(order, RERANKED, key, sized_by="item_ids")

@@ -62,7 +62,8 @@ class BroadcastIndex:
 
     def count_ahead(self, queries: DataFrame, excluded: DataFrame, key: Sequence[str]) -> DataFrame:
         """``key`` and ``ahead``: the targets ranked before ``mark_id`` with ``mark_factors``."""
-        return _ahead_step(key).with_broadcast(self.with_exclusions(queries, excluded), self.targets)
+        step = _ahead_step(key)
+        return step.with_broadcast(self.with_exclusions(queries, excluded), self.targets)
 
     def with_exclusions(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
         """Add ``partner_ids`` unless present. It lists targets only, so it fits a worker too."""

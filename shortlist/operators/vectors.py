@@ -109,8 +109,8 @@ class VectorStep:
 
     def with_broadcast(self, rows: DataFrame, table: VectorTable) -> DataFrame:
         """Run against the whole of a table that fits; nothing is shuffled."""
-        shared = table.shared
-        return workers.map_batches(rows, lambda batch: self(batch, shared.value), self._schema(rows))
+        shared, schema = table.shared, self._schema(rows)
+        return workers.map_batches(rows, lambda batch: self(batch, shared.value), schema)
 
     def by_block(
         self, rows: DataFrame, vectors: DataFrame, block: Sequence[str], width: int

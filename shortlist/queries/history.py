@@ -24,7 +24,7 @@ FROM complete
 
 
 def point_in_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event with the popularity and activity known just before it, so none leaks the future."""
+    """Each event with the popularity and activity known just before it: no leak of the future."""
     return events.counts_before_event(inputs.events(spark, data_dir).select(*events.EVENT_KEY))
 
 

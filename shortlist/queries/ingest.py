@@ -55,7 +55,8 @@ WITH {EVENTS} SELECT user_id, item_id, rating, rated_at, 1::DOUBLE AS implicit F
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating files turned into stored train, val and test tables, as read back."""
     folder = scratch_folder(spark, "splits")
-    splits.prepare_splits(spark, inputs.text_files(spark, data_dir, "rating_lines", "raw_line"), folder)
+    ratings_dir = inputs.text_files(spark, data_dir, "rating_lines", "raw_line")
+    splits.prepare_splits(spark, ratings_dir, folder)
     return splits.load_split_rows(spark, folder)
 
 
@@ -106,7 +107,9 @@ FROM labelled GROUP BY split_name
 """
 
 
-def update_splits(spark: SparkSession, data_dir: str, start: str = inputs.DELIVERY_START) -> DataFrame:
+def update_splits(
+    spark: SparkSession, data_dir: str, start: str = inputs.DELIVERY_START
+) -> DataFrame:
     """Splits of the events loaded before ``start``, after merging in those loaded since."""
     log, folder = inputs.events(spark, data_dir).drop("rating"), scratch_folder(spark, "splits")
     splits.store_splits(log.where(~inputs.is_arrival(start)), folder)

@@ -14,7 +14,8 @@ from shortlist.sources.tables import load_table
 
 def ratings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the faults in the log that would distort splits and features."""
-    return audit_loads(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "movies"))
+    log, catalog = (load_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    return audit_loads(log, catalog)
 
 
 LOAD_FAULTS_SQL = """
@@ -34,7 +35,8 @@ FROM marked GROUP BY load_day
 
 def model_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the saved models disagree with the current train split and catalog."""
-    tables = (load_table(spark, data_dir, name) for name in ("movies", "item_factors", "ranker_features"))
+    names = ("movies", "item_factors", "ranker_features")
+    tables = (load_table(spark, data_dir, name) for name in names)
     return monitoring.bundle_findings(inputs.splits(spark, data_dir), *tables)
 
 
@@ -84,7 +86,9 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATALOG_COVERAGE_SQL = f"""
 WITH {SPLITS}, {ENTRIES},
-shown AS (SELECT recommender, item_id, count(*) AS c FROM entries WHERE entry_no <= 10 GROUP BY ALL),
+shown AS (
+    SELECT recommender, item_id, count(*) AS c FROM entries WHERE entry_no <= 10 GROUP BY ALL
+),
 shelves AS (
     SELECT recommender, unnest((SELECT list(item_id) FROM movies)) AS item_id
     FROM (SELECT DISTINCT recommender FROM ranked_lists)

@@ -14,8 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # List aggregates here have many small groups; the default falls back to a sort after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Training runs hundreds of short Python stages, and loopback TCP delays each of them.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Python workers free and take the same buffers batch after batch; let them keep the memory.
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
 }
 
 

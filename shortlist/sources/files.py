@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,7 +35,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    statuses = system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # One string, '{path,path}', crosses from the JVM rather than several calls per name.
+    joined = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{joined[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:])
 
 
 def describe_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
@@ -66,17 +74,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-class OwnedFolder:
-    """A folder that did not exist until this object made it, and so is safe to remove."""
+class TemporaryFolder:
+    """A folder that did not exist until this object made it; it goes at the latest with the JVM."""
 
     def __init__(self, spark: SparkSession, path: str):
         if exists(spark, path):
             raise FileExistsError(path)
         self.path = make_folder(spark, path)
         self._system, self._location = _locate(spark, self.path)
+        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
-
-    def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._location)
+        self._system.cancelDeleteOnExit(self._location)

@@ -6,23 +6,22 @@ Scratch data lasts until the enclosing ``scratch_scope`` ends, or else until the
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.sources.files import OwnedFolder
+from shortlist.sources.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="shortlist-")
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,14 +30,17 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_root()
+    if is_single_machine(spark):
+        return machine_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def new_folder(spark: SparkSession, label: str) -> OwnedFolder:
-    """A fresh folder under the shared root; the caller decides when it goes."""
-    return OwnedFolder(spark, f"{shared_root(spark)}/shortlist-{label}-{uuid.uuid4().hex}")
+def machine_root() -> str:
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def new_folder(spark: SparkSession, root: str, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{root}/shortlist-{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -55,18 +57,16 @@ def scratch_scope() -> Iterator[ExitStack]:
             _scope.reset(token)
 
 
-def release_with_scope(release: Callable[[], object]) -> bool:
-    """Run ``release`` when the enclosing scope ends; false if there is no such scope."""
+def release_with_scope(release: Callable[[], object]) -> None:
+    """Run ``release`` when the enclosing scope ends, if there is one."""
     resources = _scope.get()
     if resources is not None:
         resources.callback(release)
-    return resources is not None
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    folder = new_folder(spark, label)
-    if not release_with_scope(folder.remove):
-        folder.remove_at_exit()
+    folder = new_folder(spark, shared_root(spark), label)
+    release_with_scope(folder.remove)
     return folder.path
 
 

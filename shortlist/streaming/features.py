@@ -38,7 +38,9 @@ def track_counts(ratings: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
 
 def holdout_table(spark: SparkSession, folder: str) -> StoredTable:
-    schema = "user_id long, train_rows long, val_item long, val_at long, test_item long, test_at long"
+    schema = (
+        "user_id long, train_rows long, val_item long, val_at long, test_item long, test_at long"
+    )
     return StoredTable(spark, folder, ["user_id"], schema)
 
 
@@ -86,7 +88,8 @@ def track_weekly_charts(ratings: DataFrame, folder: str, run: Run, k: int = 10)
     )
 
     def merge(changed: DataFrame, label: str) -> None:
-        stored = table.read().join(changed.select("week_start").distinct(), "week_start", "left_semi")
+        weeks = changed.select("week_start").distinct()
+        stored = table.read().join(weeks, "week_start", "left_semi")
         pool = changed.unionByName(stored.drop("rank_no")).groupBy("week_start", "item_id")
         current = pool.agg(F.max("events").alias("events"))
         chart = top_per_group(current, ["week_start"], [F.desc("events"), "item_id"], k)

@@ -11,7 +11,9 @@ from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run
 
 
-def ingest_ratings(lines: DataFrame, events_dir: str, quarantine_dir: str, run: Run) -> StreamingQuery:
+def ingest_ratings(
+    lines: DataFrame, events_dir: str, quarantine_dir: str, run: Run
+) -> StreamingQuery:
     """Each line lands exactly once: typed in the event table, or with its origin in quarantine."""
     events = StoredTable(lines.sparkSession, events_dir)
     quarantine = StoredTable(lines.sparkSession, quarantine_dir)

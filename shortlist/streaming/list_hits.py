@@ -49,10 +49,9 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
         all_lists.apply(new_lists.sortWithinPartitions("day"), label)
         all_ratings.apply(new_ratings.sortWithinPartitions("day"), label)
         touched = [row.day for row in batch.select("day").distinct().take(MAX_LISTED_DAYS + 1)]
-        found = match_lists(
-            _near(all_lists.read(), touched, (-1, 0)), _near(all_ratings.read(), touched, (-1, 0, 1))
-        )
-        found = materialize(found, "hits")
+        open_lists = _near(all_lists.read(), touched, (-1, 0))
+        their_ratings = _near(all_ratings.read(), touched, (-1, 0, 1))
+        found = materialize(match_lists(open_lists, their_ratings), "hits")
         hits.apply(found.join(hits.read(), found.columns, "left_anti"), label)
 
     return run.start(shown.unionByName(rated, allowMissingColumns=True), merge)
@@ -71,7 +70,9 @@ def match_lists(shown: DataFrame, rated: DataFrame) -> DataFrame:
     return (
         lookup(entries, never_broadcast(times), ["user_id", "item_id", "day"], "inner")
         .groupBy("list_id", "item_id", "recommender")
-        .agg(F.min("entry_no").alias("entry_no"), F.min(F.array_min(in_time)).alias("first_rated_at"))
+        .agg(
+            F.min("entry_no").alias("entry_no"), F.min(F.array_min(in_time)).alias("first_rated_at")
+        )
         .where("first_rated_at IS NOT NULL")
     )
 

@@ -16,8 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shortlist.sources import files
-from shortlist.sources.scratch import new_folder, release_with_scope
+from shortlist.sources import files, scratch
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,8 +35,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = new_folder(spark, "code")
-        folder.remove_at_exit()
+        local = scratch.is_single_machine(spark)
+        root = scratch.machine_root() if local else scratch.shared_root(spark)
+        folder = scratch.new_folder(spark, root, "code")
         path = f"{folder.path}/{Path(folder.path).name}.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
@@ -48,7 +48,7 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value whose size the caller has checked, for the enclosing scratch scope."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(value)
-    release_with_scope(shared.destroy)
+    scratch.release_with_scope(shared.destroy)
     return shared
 
 

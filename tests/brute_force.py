@@ -63,7 +63,9 @@ def lambdas(label: np.ndarray, score: np.ndarray) -> np.ndarray:
 
 def grouped_lambdas(rows: list[dict], scores: np.ndarray) -> np.ndarray:
     groups, result = defaultdict(list), np.zeros((3, len(rows)))
-    for at in sorted(range(len(rows)), key=lambda at: (rows[at]["item_id"], rows[at]["example_id"])):
+    for at in sorted(
+        range(len(rows)), key=lambda at: (rows[at]["item_id"], rows[at]["example_id"])
+    ):
         groups[rows[at]["user_id"]].append(at)
     labels = np.array([row["label"] == 1 for row in rows])
     for members in groups.values():
@@ -129,7 +131,9 @@ class BruteForce:
 
     @cached_property
     def users(self) -> dict[int, np.ndarray]:
-        return {user: best_vector(self.vectors, self.counts(seen)) for user, seen in self.train.items()}
+        return {
+            user: best_vector(self.vectors, self.counts(seen)) for user, seen in self.train.items()
+        }
 
     def unseen_by_score(self, vector: np.ndarray, seen) -> list[tuple[int, float]]:
         scored = zip(self.items, (self.vectors * vector).sum(axis=1).tolist())
@@ -137,7 +141,9 @@ class BruteForce:
 
     @cached_property
     def candidates(self) -> dict[int, list[tuple[int, float]]]:
-        return {user: self.unseen_by_score(x, self.train[user])[:500] for user, x in self.users.items()}
+        return {
+            user: self.unseen_by_score(x, self.train[user])[:500] for user, x in self.users.items()
+        }
 
     def features(self, user: int, item: int, score: float) -> dict:
         flags = {f"genre_{genre}": 1 for genre in self.genres.get(item, ())}
@@ -148,7 +154,10 @@ class BruteForce:
         return sum(leaf_of(tree, features)["leaf_value"] for tree in self.trees)
 
     def reranked(self, user: int, candidates) -> list[tuple[int, float, float]]:
-        scored = [(item, score, self.predict(self.features(user, item, score))) for item, score in candidates]
+        scored = [
+            (item, score, self.predict(self.features(user, item, score)))
+            for item, score in candidates
+        ]
         return sorted(scored, key=lambda row: (-row[2], row[0]))
 
     def quality(self, lists: dict[int, list], ks) -> list[tuple]:
@@ -204,7 +213,8 @@ class BruteForce:
 
     def similar_items(self):
         norms = np.linalg.norm(self.vectors, axis=1)
-        ids, units = np.array(self.items)[norms > 0], self.vectors[norms > 0] / norms[norms > 0, None]
+        ids = np.array(self.items)[norms > 0]
+        units = self.vectors[norms > 0] / norms[norms > 0, None]
         for item, unit in zip(ids.tolist(), units):
             cosines = units @ unit
             order = np.argsort(-cosines.round(9), kind="stable")
@@ -215,7 +225,8 @@ class BruteForce:
         for user, vector in self.users.items():
             ranked = [item for item, _ in self.unseen_by_score(vector, self.train[user])]
             for name, item in self.held[user].items():
-                yield name, user, item, len(ranked), ranked.index(item) + 1 if item in ranked else None
+                rank = ranked.index(item) + 1 if item in ranked else None
+                yield name, user, item, len(ranked), rank
 
     def als_warm_start(self):
         saved, counts, losses = dict(zip(self.items, self.vectors)), self.train_matrix(), []
@@ -279,11 +290,15 @@ class BruteForce:
                 scores = dict(self.unseen_by_score(self.users[user], ()))
                 items = set(row["item_ids"] or ()) - {None} - set(self.train[user])
                 ranked = self.reranked(user, [(item, scores.get(item, 0.0)) for item in items])
-                yield from ((row["list_id"], rank, *best) for rank, best in enumerate(ranked[:10], 1))
+                yield from (
+                    (row["list_id"], rank, *best) for rank, best in enumerate(ranked[:10], 1)
+                )
 
     def feature_drift(self):
         trained = [row for row in self.examples("val") if row["als_score"] != 0]
-        served = [self.features(user, item, score) for user, _, item, score in self.retrieve_candidates()]
+        served = [
+            self.features(user, item, score) for user, _, item, score in self.retrieve_candidates()
+        ]
         for name in self.feature_names:
             sides = [[row.get(name, 0) for row in rows] for rows in (trained, served)]
             yield name, *(measure(values) for values in sides for measure in (np.mean, np.std))
@@ -293,7 +308,8 @@ class BruteForce:
         uses = Counter(node["feature_name"] for tree in self.trees for node in tree.values())
         base = group_ndcg(rows, map(self.predict, rows))
         for name in self.feature_names:
-            yield name, uses[name], base, group_ndcg(rows, (self.predict(row | {name: 0}) for row in rows))
+            scores = (self.predict(row | {name: 0}) for row in rows)
+            yield name, uses[name], base, group_ndcg(rows, scores)
 
     def ranker_refit_leaves(self):
         val = self.examples("val")

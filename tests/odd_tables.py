@@ -99,7 +99,9 @@ def _ratings(random) -> pa.Table:
         return user, item, stars, start + day * 86_400, YEAR_START + timedelta(day, delay)
 
     pool = ITEMS[:40] * 4 + ITEMS + WITHOUT_VECTOR * 3
-    rows = [event(user, item) for user in USERS for item in _pick(random, pool, random.integers(3, 25))]
+    rows = [
+        event(user, item) for user in USERS for item in _pick(random, pool, random.integers(3, 25))
+    ]
     rows += [event(user, WITHOUT_VECTOR[0], 0) for user in USERS]
     rows += [event(HOT_USER, item) for item in _pick(random, pool, 300)]
     rows += [event(HOT_USER, 3, 364)] * 120
@@ -107,12 +109,16 @@ def _ratings(random) -> pa.Table:
     rows += [event(SEEN_ALL_USER, 1, 6), event(SEEN_ALL_USER, 950, 7)]
     rows += [event(NO_VECTOR_USER, item, day) for day, item in enumerate([900, 901, 4, 902])]
     rows += [event(user, item, item) for user in TWIN_USERS for item in (1, 2, 5, 20, 31)]
-    rows += [event(13, 1), event(14, 1, 3), event(14, 2, 3), *(event(15, i, 350) for i in (1, 2, 3))]
+    rows += [
+        event(13, 1), event(14, 1, 3), event(14, 2, 3), *(event(15, i, 350) for i in (1, 2, 3))
+    ]
     rows += rows[:30]
     rows += [(20, 1, 2.0, 0, YEAR_START), (20, 2, 2.0, -700_000, YEAR_START)]
     rows += [(None, 1, 1.0, 5, YEAR_START), (20, None, 1.0, 5, YEAR_START)]
     rows += [(16, 1, 1.0, None, YEAR_START - timedelta(400))]
-    return _table(rows, user_id=LONG, item_id=LONG, rating=pa.float64(), rated_at=LONG, loaded_at=MOMENT)
+    return _table(
+        rows, user_id=LONG, item_id=LONG, rating=pa.float64(), rated_at=LONG, loaded_at=MOMENT
+    )
 
 
 def _rating_lines(random, ratings: pa.Table) -> pa.Table:
@@ -147,7 +153,9 @@ def _requests(random) -> pa.Table:
         for number, user in enumerate(users * 3)
     ]
     types = {"k": pa.int32(), "n_candidates": pa.int32()}
-    return _table(rows + rows[:9] + [rows[0]] * 40, request_id=LONG, received_at=MOMENT, user_id=LONG, **types)
+    return _table(
+        rows + rows[:9] + [rows[0]] * 40, request_id=LONG, received_at=MOMENT, user_id=LONG, **types
+    )
 
 
 def _lists(random, ratings: pa.Table) -> pa.Table:
@@ -158,7 +166,9 @@ def _lists(random, ratings: pa.Table) -> pa.Table:
         shown = datetime.fromtimestamp(event["rated_at"] - lead, timezone.utc)
         items = _pick(random, entries + [event["item_id"]] * 5, _pick(random, [3, 15, 60, 260]))
         wanted = _pick(random, entries, _pick(random, [0, 1, 4, 70]))
-        rows.append((number, _pick(random, ["a", "a", "b"]), event["user_id"], shown, items, wanted))
+        rows.append(
+            (number, _pick(random, ["a", "a", "b"]), event["user_id"], shown, items, wanted)
+        )
     oddities = [
         ("a", None, [1, 2], [2]),
         ("a", 555, [1, 1], [1]),
@@ -171,7 +181,9 @@ def _lists(random, ratings: pa.Table) -> pa.Table:
     for number, (name, user, items, wanted) in enumerate(oddities, 1000):
         rows.append((number, name, user, YEAR_START, items, wanted))
     arrays = {"item_ids": IDS, "relevant_ids": IDS}
-    return _table(rows, list_id=LONG, recommender=pa.string(), user_id=LONG, shown_at=MOMENT, **arrays)
+    return _table(
+        rows, list_id=LONG, recommender=pa.string(), user_id=LONG, shown_at=MOMENT, **arrays
+    )
 
 
 def _examples(random) -> pa.Table:
@@ -182,7 +194,9 @@ def _examples(random) -> pa.Table:
             for item in _pick(random, ITEMS[: 2 * size], size):
                 score, spy = _pick(random, [0.0, 0.1, round(random.normal(), 2)]), item % 2
                 label = int(random.random() < 0.05 + 0.4 * spy)
-                rows.append((split_name, user, item, label, score, item % 9, size, spy, item % 3 // 2))
+                rows.append(
+                    (split_name, user, item, label, score, item % 9, size, spy, item % 3 // 2)
+                )
         rows += [(split_name, 99, item, 1, 0.5, 1, 1, 0, 0) for item in (1, 1, 2)]
     ids = dict.fromkeys(["user_id", "item_id", "label"], LONG)
     features = {"als_score": pa.float64(), "item_pop": LONG, "user_act": LONG}
@@ -207,7 +221,8 @@ def _nodes(random) -> pa.Table:
         while len(open_nodes) < leaves:
             name, left = _pick(random, FEATURES), 2 * len(tests) + 1
             threshold = _pick(random, cuts.get(name, [0.0, 0.5]))
-            tests[open_nodes.pop(random.integers(len(open_nodes)))] = name, threshold, left, left + 1
+            parent = open_nodes.pop(random.integers(len(open_nodes)))
+            tests[parent] = name, threshold, left, left + 1
             open_nodes += [left, left + 1]
         rows += [(tree_no, number, False, *test, 0.0) for number, test in tests.items()]
         rows += [

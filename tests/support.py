@@ -34,7 +34,9 @@ def _sort_key(value):
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return len(left) == len(right) and all(
+            _close(*pair, tolerance) for pair in zip(left, right)
+        )
     if isinstance(left, float) and right is not None:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
@@ -72,7 +74,7 @@ def session_settings(spark, values: dict[str, str]):
 
 
 def stopping_before_commit(where: str):
-    """Stop a job once it has written its data, but before it commits to a path holding ``where``."""
+    """Stop a job after it has written data, before it commits to a path holding ``where``."""
     write = files.write_bytes
 
     def guarded(spark, path, content):

@@ -44,7 +44,9 @@ def test_bootstrap_intervals_match_the_normal_ones_and_repeat(spark, folder, req
             values[row["recommender"]].append(ndcg(row["item_ids"] or [], truth, 20))
 
     rows = rows_of(evaluation.metric_intervals(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], [(k, len(v), np.mean(v)) for k, v in values.items()])
+    assert_same_rows(
+        [row[:3] for row in rows], [(k, len(v), np.mean(v)) for k, v in values.items()]
+    )
     for name, count, mean, low, high in rows:
         assert min(values[name]) <= low <= high <= max(values[name])
         if np.count_nonzero(values[name]) >= 30:

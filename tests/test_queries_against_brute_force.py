@@ -50,7 +50,9 @@ def test_query_equals_brute_force(spark, data_dir, expected, query):
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
-def test_result_is_the_same_without_any_broadcast(spark, odd_dir, odd_expected, tight_limits, query):
+def test_result_is_the_same_without_any_broadcast(
+    spark, odd_dir, odd_expected, tight_limits, query
+):
     assert_same_rows(query(spark, odd_dir), getattr(odd_expected, query.__name__)(), 1e-7)
 
 
@@ -67,7 +69,9 @@ def check_approximate_candidates(result, expected):
         true_scores = dict(exact)
         assert all(abs(score - true_scores[item]) < 1e-9 for item, score in found)
         if found:
-            shares.append(np.mean([true_scores[item] >= exact[len(found) - 1][1] for item, _ in found]))
+            shares.append(
+                np.mean([true_scores[item] >= exact[len(found) - 1][1] for item, _ in found])
+            )
     assert np.mean(shares) >= 0.9
 
 
@@ -110,7 +114,9 @@ def test_ranker_tables_hold_candidates_negatives_and_features(spark, data_dir, e
         assert row["label"] == (item == expected.held[user][name])
         assert row["item_pop"] == expected.popularity[item]
         assert (row["user_act"], row["qid"]) == (len(expected.history[user]) - 2, user)
-        assert row["genre_flags"] == [genre in expected.genres.get(item, ()) for genre in vocabulary]
+        assert row["genre_flags"] == [
+            genre in expected.genres.get(item, ()) for genre in vocabulary
+        ]
         if row["origin"] == "candidate":
             candidates[name].append((user, row["slot"], item, row["als_score"]))
         else:

@@ -102,7 +102,8 @@ def test_early_stopping_keeps_the_earliest_best_on_users_set_aside(spark, odd_di
 
     lots = sorted(set(rows_of(val.rows.selectExpr("xxhash64(42, user_id)", "user_id"))))
     aside = {user for _, user in lots[: round(len(lots) / 5)]}
-    rows, trees = [row for row in odd_expected.examples("val") if row["user_id"] in aside], node_dicts(ranker)
+    rows = [row for row in odd_expected.examples("val") if row["user_id"] in aside]
+    trees = node_dicts(ranker)
     scores = [sum(leaf_of(tree, row)["leaf_value"] for tree in trees) for row in rows]
     assert max(curve) == pytest.approx(group_ndcg(rows, scores))
 

@@ -44,7 +44,9 @@ def test_count_before_equals_counting_by_hand(spark, keys, only_marked):
     result = count_before(table, keys, ["value"], "n", F.col("marked") if only_marked else None)
 
     counted = [row for row in rows if row[2] or not only_marked]
-    peers = {name: sorted(row[1] for row in counted if row[0] == name or not keys) for name in names}
+    peers = {
+        name: sorted(row[1] for row in counted if row[0] == name or not keys) for name in names
+    }
     assert_same_rows(result, [(*row, bisect_left(peers[row[0]], row[1])) for row in rows])
 
 
@@ -57,7 +59,9 @@ def test_count_before_spreads_a_hot_group_even_of_copies(spark, many_tasks, hot_
 
 
 def test_lookup_splits_a_hot_id_against_a_fresh_aggregate(spark, many_tasks):
-    rows = spark.range(0, 200_000, 1, 16).selectExpr("IF(id % 3 = 0, 7, id) AS key", "xxhash64(id) x")
+    rows = spark.range(0, 200_000, 1, 16).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS key", "xxhash64(id) x"
+    )
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",

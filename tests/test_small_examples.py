@@ -44,7 +44,9 @@ def retriever(spark):
 
 
 def stump(feature: str, threshold: float, low: float, high: float) -> dict[int, Node]:
-    return {0: Node(False, feature, threshold, 1, 2), 1: Node(leaf_value=low), 2: Node(leaf_value=high)}
+    return {
+        0: Node(False, feature, threshold, 1, 2), 1: Node(leaf_value=low), 2: Node(leaf_value=high)
+    }
 
 
 def test_a_tie_in_time_goes_to_the_larger_item_and_short_histories_have_no_train(splits):
@@ -55,7 +57,9 @@ def test_a_tie_in_time_goes_to_the_larger_item_and_short_histories_have_no_train
 
 def test_fold_in(splits, retriever):
     vectors = [(1, [0.402336, 0.499676]), (2, [0.727802, 0.252305]), (5, [-0.215054, 0.634921])]
-    assert_same_rows(retriever.user_vectors(splits.cells).select("user_id", "factors"), vectors, 1e-6)
+    assert_same_rows(
+        retriever.user_vectors(splits.cells).select("user_id", "factors"), vectors, 1e-6
+    )
 
 
 def test_held_out_items_beyond_reach_count_as_misses(splits, retriever):
@@ -73,7 +77,9 @@ def test_responses(spark, splits, retriever):
     ranker = Ranker.of_trees(spark, trees, ["als_score", "genre_Sci-Fi"])
     catalog = spark.createDataFrame(list(GENRES.items()), "item_id long, genres string")
     asked = [(0, 1, 2, None), (1, 2, 2, None), (2, 5, None, None), (3, 3, 10, 50), (4, 1, 51, 50)]
-    requests = spark.createDataFrame(asked, "request_id long, user_id long, k int, n_candidates int")
+    requests = spark.createDataFrame(
+        asked, "request_id long, user_id long, k int, n_candidates int"
+    )
     responses = [
         (0, 1, 2, [50, 30], None, 4, 2),
         (1, 2, 2, [20, 50], None, 4, 2),
@@ -88,16 +94,22 @@ def test_list_metrics_skip_empty_truth_and_score_repeats_only_in_ndcg(spark):
     cases = [([1, 2, 3], truth) for truth in ([1], [2], [1, 3, 9], [1, 2, 3, 4])]
     cases += [([1, 2, 3, 4], [4]), ([], [1]), ([1], [])]
     rows = [("mixed", *case) for case in cases] + [("repeat", [1, 1], [1]), ("none", [1], None)]
-    lists = spark.createDataFrame(rows, "name string, item_ids array<long>, relevant_ids array<long>")
+    lists = spark.createDataFrame(
+        rows, "name string, item_ids array<long>, relevant_ids array<long>"
+    )
     means = list_metrics(lists, "name", {"recall": metrics.recall, "ndcg": metrics.ndcg}, [3])
-    wanted = [("mixed", 3, 6, 0.569444, 0.555808), ("repeat", 3, 1, 1, 1.63093), ("none", 3, 0, 0, 0)]
+    wanted = [
+        ("mixed", 3, 6, 0.569444, 0.555808), ("repeat", 3, 1, 1, 1.63093), ("none", 3, 0, 0, 0)
+    ]
     assert_same_rows(means, wanted, 1e-6)
 
 
 def test_gradients_at_equal_scores(spark):
     rows = [(1, item, item, int(item == 2), 0.0) for item in (1, 2, 3)]
     schema = "user_id long, example_id long, item_id long, label long, score double"
-    wanted = [(1, 1, 1, -0.184535, 0.092268), (1, 2, 2, 0.25, 0.125), (1, 3, 3, -0.065465, 0.032732)]
+    wanted = [
+        (1, 1, 1, -0.184535, 0.092268), (1, 2, 2, 0.25, 0.125), (1, 3, 3, -0.065465, 0.032732)
+    ]
     assert_same_rows(lambda_gradients(spark.createDataFrame(rows, schema)), wanted, 1e-6)
 
 

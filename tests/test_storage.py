@@ -41,7 +41,9 @@ def test_upserts_replace_whole_keys_once_also_across_compaction(spark, tmp_path,
     monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
     table = StoredTable(spark, str(tmp_path), ["key"], SCHEMA)
     assert table.read().count() == 0
-    changes = {"a": [(1, "x"), (1, "y"), (2, "x")], "b": [(1, None), (3, "z")], "c": [], "d": [(3, "w")]}
+    changes = {
+        "a": [(1, "x"), (1, "y"), (2, "x")], "b": [(1, None), (3, "z")], "c": [], "d": [(3, "w")]
+    }
     for label in "abacbda":
         table.apply(spark.createDataFrame(changes[label], SCHEMA), label)
     assert_same_rows(table.read(), [(1, None), (2, "x"), (3, "w")])
@@ -73,7 +75,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        files.OwnedFolder(spark, str(tmp_path))
+        files.TemporaryFolder(spark, str(tmp_path))
 
 
 def test_text_lines_sort_in_file_order_however_the_files_are_cut(spark, tmp_path):
