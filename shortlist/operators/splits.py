@@ -18,24 +18,22 @@ HOLDOUTS = (VAL, TEST)
 TIME_ORDER = ("rated_at", "item_id")
 
 
-def last_two(events: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def last_two(events: DataFrame) -> DataFrame:
     """The held-out rows with their ``split_name``. Other columns break remaining ties."""
-    rest = [name for name in events.columns if name not in ("user_id", *order)]
-    latest = top_per_group(events, ["user_id"], [F.desc(name) for name in (*order, *rest)], 2)
+    rest = [name for name in events.columns if name not in ("user_id", *TIME_ORDER)]
+    latest = top_per_group(events, ["user_id"], [F.desc(name) for name in (*TIME_ORDER, *rest)], 2)
     split_name = F.when(F.col("rank_no") == 1, TEST).otherwise(VAL)
     return latest.withColumn("split_name", split_name).drop("rank_no")
 
 
-def split_by_time(events: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """Add ``split_name`` to every event.
+def train_events(events: DataFrame, held: DataFrame) -> DataFrame:
+    """The events minus the held-out ones, counted as a multiset.
 
-    Train is the log minus the held-out rows, counted as a multiset. That shuffles by whole rows
-    rather than by user, so no user's history has to pass through one task.
+    This shuffles by whole rows rather than by user, so no history has to pass through one task.
+    Unlike ``exceptAll``, it also spreads out a mass of identical rows.
     """
-    held = last_two(events, order)
     left = _signed(events, held).groupBy(*events.columns).agg(F.sum("strength").alias("copies"))
-    train = repeat_rows(left, "copies").drop("copy_no").withColumn("split_name", F.lit(TRAIN))
-    return train.unionByName(held)
+    return repeat_rows(left, "copies").drop("copy_no")
 
 
 def _signed(events: DataFrame, held: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.operators import events, indexing, monitoring
-from shortlist.operators.splits import TRAIN, split_by_time
+from shortlist.operators.splits import last_two, train_events
 from shortlist.queries import inputs
 from shortlist.queries.shared_sql import EVENTS, SPLITS
 
@@ -121,5 +121,5 @@ FROM labelled GROUP BY user_id
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct train users per item, which one busy account can't inflate."""
-    rows = split_by_time(inputs.events(spark, data_dir).select(*events.EVENT_KEY))
-    return monitoring.estimate_reach(rows.where(rows.split_name == TRAIN))
+    log = inputs.events(spark, data_dir).select(*events.EVENT_KEY)
+    return monitoring.estimate_reach(train_events(log, last_two(log)))

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from shortlist.sources.scratch import is_single_machine
+
+# Streams keep a row per user, item or request, which on a cluster outgrows the executors' heaps.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,4 +33,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if not is_single_machine(spark) and spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ON_DISK_STATE)
+    return spark

@@ -79,7 +79,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     if partition_by:
         rows = rows.select(*rows.drop(*partition_by).columns, *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
-    files.write_json(rows.sparkSession, f"{path}/_schema.json", rows.schema.jsonValue())
+    _write_schema(rows, path)
+
+
+def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
+    """The layout of ``partitionBy`` from one pass per value; for rows that cost more to sort than
+    to compute again."""
+    data = rows.drop(column).columns
+    for value in values:
+        rows.where(rows[column] == value).select(*data).write.parquet(f"{path}/{column}={value}")
+    _write_schema(rows.select(*data, column), path)
 
 
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
@@ -89,3 +98,7 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
         return spark.read.parquet(*paths)
     schema = StructType.fromJson(files.read_json(spark, schema_path))
     return spark.read.schema(schema).parquet(*paths)
+
+
+def _write_schema(rows: DataFrame, path: str) -> None:
+    files.write_json(rows.sparkSession, f"{path}/_schema.json", rows.schema.jsonValue())

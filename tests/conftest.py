@@ -9,18 +9,20 @@ from tests import odd_tables
 from tests.brute_force import BruteForce
 from tests.support import session_settings
 
+QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="built,sf0.001",
         help="comma-separated folders under TEST_DATA_DIR; 'built' is the tests' own odd tables",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables").split(",")
+        default = getattr(metafunc.module, "DEFAULT_TABLES", "built")
+        names = (metafunc.config.getoption("tables") or default).split(",")
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
@@ -33,7 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.python.unix.domain.socket.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
