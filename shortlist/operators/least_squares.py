@@ -38,21 +38,36 @@ def item_cells(cells: DataFrame) -> DataFrame:
 
 
 def fold_in(cells: DataFrame, fixed: VectorTable, regularisation: float) -> DataFrame:
-    """Solve every id of ``cells`` once. Partners without a vector are ignored.
+    """Solve every id of ``cells`` once. Partners without a vector are ignored."""
+    if fixed.fits:
+        return solve_step(regularisation).with_broadcast(histories_within(cells, fixed), fixed)
+    return SplitHistories(cells, fixed.width).solve(fixed, regularisation)
 
-    If ``fixed`` fits a worker, the result also carries ``partner_ids``, which spares a search
-    that excludes them a second shuffle.
+
+def histories_within(cells: DataFrame, fixed: VectorTable) -> DataFrame:
+    """``id, events, partner_ids, strengths`` against a table that fits a worker.
+
+    The table's measured size bounds each history. Partners outside it could be any number, so
+    they are summed into one row per id before the shuffle.
     """
-    if not fixed.fits:
-        return SplitHistories(cells, fixed.width).solve(fixed, regularisation)
-    # The table's measured size bounds both this broadcast and each history. Partners outside it
-    # could be any number, so they are summed into one row per id first.
     known = F.broadcast(fixed.rows.select(F.col("id").alias("partner_id")))
     usable = cells.join(known, "partner_id", "left_semi")
     others = cells.join(known, "partner_id", "left_anti").groupBy("id")
     rest = others.agg(F.sum("strength").alias("strength"))
-    histories = _pack(spread_by(usable.unionByName(rest, allowMissingColumns=True), "id"), ["id"])
-    return _solve_step(None, regularisation, "partner_ids").with_broadcast(histories, fixed)
+    return _pack(spread_by(usable.unionByName(rest, allowMissingColumns=True), "id"), ["id"])
+
+
+def solve_step(
+    regularisation: float, gram: np.ndarray | None = None, keeps: Sequence[str] = ("id", "events")
+) -> VectorStep:
+    """Solve packed histories. Without ``gram``, the vectors at hand are the whole table."""
+
+    def solve(batch: pa.RecordBatch, fixed: Resident) -> dict[str, object]:
+        total = fixed.gram if gram is None else gram
+        histories = _unpack(batch, fixed)
+        return _columns(kernel.solve_histories(*histories, fixed.stored, total, regularisation))
+
+    return VectorStep(solve, SOLUTION, keeps)
 
 
 class WholeHistories:
@@ -63,7 +78,7 @@ class WholeHistories:
         release_with_scope(self._rows.unpersist)
 
     def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
-        return _solve_step(None, regularisation).with_broadcast(self._rows, fixed)
+        return solve_step(regularisation).with_broadcast(self._rows, fixed)
 
 
 class SplitHistories:
@@ -90,7 +105,7 @@ class SplitHistories:
     def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
         gram = fixed.gram
         if not self._any_long:
-            return self._layout.apply(_solve_step(gram, regularisation), fixed)
+            return self._layout.apply(solve_step(regularisation, gram), fixed)
         step = _solve_or_reduce_step(gram, regularisation)
         mixed = materialize(self._layout.apply(step, fixed), "solved")
         moments = (
@@ -137,17 +152,6 @@ def _columns(solution: kernel.Solution) -> dict[str, object]:
     return {**solution._asdict(), "factors": from_matrix(solution.factors)}
 
 
-def _solve_step(gram: np.ndarray | None, regularisation: float, *keeps: str) -> VectorStep:
-    """Without ``gram``, the vectors at hand are the whole table."""
-
-    def solve(batch: pa.RecordBatch, fixed: Resident) -> dict[str, object]:
-        total = fixed.gram if gram is None else gram
-        histories = _unpack(batch, fixed)
-        return _columns(kernel.solve_histories(*histories, fixed.stored, total, regularisation))
-
-    return VectorStep(solve, SOLUTION, ["id", "events", *keeps])
-
-
 def _solve_or_reduce_step(gram: np.ndarray, regularisation: float) -> VectorStep:
     """Solve whole histories; give the pieces of long ones their ``moments`` instead."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,19 @@ from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix, to_ragge
 from shortlist.kernels.resident import Resident
 from shortlist.models.retrieval import AlsParams, RetrievalModel
 from shortlist.operators.clustered_search import ClusteredIndex
-from shortlist.operators.least_squares import fold_in, item_cells, user_cells
+from shortlist.operators.least_squares import (
+    fold_in,
+    histories_within,
+    item_cells,
+    solve_step,
+    user_cells,
+)
 from shortlist.operators.lists import ranked_rows, without_seen
-from shortlist.operators.search import build_index
-from shortlist.operators.skew import lookup, never_broadcast, spread_by
+from shortlist.operators.search import build_index, nearest_step
+from shortlist.operators.skew import lookup, never_broadcast
 from shortlist.operators.splits import Splits
 from shortlist.operators.vectors import VectorStep, VectorTable, apply_to_lists
-from shortlist.sources.scratch import materialize
+from shortlist.sources.scratch import materialize, on_first_use
 
 TIE_DECIMALS = 9
 CANDIDATE_NAMES = {
@@ -43,7 +50,7 @@ class Retriever:
     def __init__(self, item_vectors: DataFrame, regularisation: float = AlsParams.regularisation):
         self.items = VectorTable.load(item_vectors, "item_id", AlsParams.n_factors)
         self._regularisation = regularisation
-        self._index = build_index(self.items)
+        self._index = on_first_use(partial(build_index, self.items))
 
     @classmethod
     def of_model(cls, model: RetrievalModel) -> Retriever:
@@ -52,7 +59,7 @@ class Retriever:
     def user_vectors(self, cells: DataFrame) -> DataFrame:
         """``user_id, user_act, history_items, factors`` and the three parts of the user's loss."""
         names = {"id": "user_id", "events": "user_act", "partners": "history_items"}
-        return self._fold_in(cells).drop("partner_ids").withColumnsRenamed(names)
+        return self._fold_in(cells).withColumnsRenamed(names)
 
     def candidates(
         self, cells: DataFrame, depth: int, wanted: DataFrame | None = None
@@ -62,13 +69,23 @@ class Retriever:
         ``wanted`` (``user_id, depth``) limits the work to these users, each to a depth of their
         own of at most ``depth``.
         """
-        if wanted is None:
-            users = self._fold_in(cells)
-        else:
+        if wanted is not None:
             cells = lookup(cells, wanted, "user_id", "left_semi")
-            depths = wanted.withColumnRenamed("user_id", "id")
-            users = self._fold_in(cells).join(depths, "id", "left")
-        hits = self._index.nearest(users, user_cells(cells), depth, keep=["events"])
+
+        def with_depths(users: DataFrame) -> DataFrame:
+            if wanted is None:
+                return users
+            return users.join(wanted.withColumnRenamed("user_id", "id"), "id", "left")
+
+        if self.items.fits:
+            # A history gives both the vector and what to exclude, so one shuffle serves both.
+            histories = with_depths(histories_within(user_cells(cells), self.items))
+            solve = solve_step(self._regularisation, keeps=histories.columns)
+            step = solve.then(nearest_step(depth, None, ["id", "events"]))
+            hits = step.with_broadcast(histories, self.items)
+        else:
+            users = with_depths(self._fold_in(cells))
+            hits = self._index().nearest(users, user_cells(cells), depth, keep=["events"])
         return hits.withColumnsRenamed(CANDIDATE_NAMES)
 
     def approximate_candidates(
@@ -109,8 +126,8 @@ class Retriever:
         vectors = self.items.rows.selectExpr("id AS item_id", "factors AS mark_factors")
         marks = lookup(without_seen(splits.holdouts, splits), vectors, "item_id", "inner")
         marks = marks.withColumnsRenamed({"user_id": "id", "item_id": "mark_id"})
-        queries = spread_by(users, "id").join(never_broadcast(marks), "id")
-        ahead = self._index.count_ahead(queries, user_cells(splits.cells), key)
+        queries = users.join(never_broadcast(marks), "id")
+        ahead = self._index().count_ahead(queries, user_cells(splits.cells), key)
         held = splits.holdouts.withColumnRenamed("user_id", "id")
         return (
             held.join(users.select("id", "partners"), "id")

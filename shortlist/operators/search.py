@@ -66,9 +66,7 @@ class BroadcastIndex:
         return step.with_broadcast(self.with_exclusions(queries, excluded), self.targets)
 
     def with_exclusions(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
-        """Add ``partner_ids`` unless present. It lists targets only, so it fits a worker too."""
-        if "partner_ids" in queries.columns:
-            return queries
+        """Add ``partner_ids``, which lists only targets and so fits a worker too."""
         target_ids = self.targets.rows.select(F.col("id").alias("partner_id"))
         pairs = spread_by(excluded.join(F.broadcast(target_ids), "partner_id", "left_semi"), "id")
         lists = pairs.groupBy("id").agg(F.collect_list("partner_id").alias("partner_ids"))

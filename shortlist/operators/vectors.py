@@ -7,7 +7,7 @@ distributed: rows are grouped into blocks, and each block is sent just its vecto
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -107,6 +107,14 @@ class VectorStep:
             results.append(pa.record_batch({**kept, **self.compute(part, vectors)}))
         return pa.concat_batches(results)
 
+    def then(self, following: VectorStep) -> VectorStep:
+        """Both steps on the same vectors in one visit to Python."""
+
+        def both(batch: pa.RecordBatch, vectors: Resident) -> Mapping[str, object]:
+            return following.compute(self(batch, vectors), vectors)
+
+        return replace(following, compute=both)
+
     def with_broadcast(self, rows: DataFrame, table: VectorTable) -> DataFrame:
         """Run against the whole of a table that fits; nothing is shuffled."""
         shared, schema = table.shared, self._schema(rows)

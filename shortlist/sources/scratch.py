@@ -6,17 +6,21 @@ Scratch data lasts until the enclosing ``scratch_scope`` ends, or else until the
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.sources.files import TemporaryFolder
 
+T = TypeVar("T")
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -64,6 +68,11 @@ def release_with_scope(release: Callable[[], object]) -> None:
         resources.callback(release)
 
 
+def on_first_use(make: Callable[[], T]) -> Callable[[], T]:
+    """Put off ``make`` until it is needed, but let its scratch data belong to the present scope."""
+    return functools.cache(functools.partial(copy_context().run, make))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = new_folder(spark, shared_root(spark), label)
     release_with_scope(folder.remove)

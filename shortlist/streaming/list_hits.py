@@ -48,17 +48,19 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
         new_ratings = batch.where("list_id IS NULL").select(*rated.columns)
         all_lists.apply(new_lists.sortWithinPartitions("day"), label)
         all_ratings.apply(new_ratings.sortWithinPartitions("day"), label)
-        touched = [row.day for row in batch.select("day").distinct().take(MAX_LISTED_DAYS + 1)]
-        open_lists = _near(all_lists.read(), touched, (-1, 0))
-        their_ratings = _near(all_ratings.read(), touched, (-1, 0, 1))
-        found = materialize(match_lists(open_lists, their_ratings), "hits")
-        hits.apply(found.join(hits.read(), found.columns, "left_anti"), label)
+        of_new_lists = _matches(new_lists, _near(all_ratings.read(), new_lists, (0, 1)))
+        of_new_ratings = _matches(_near(all_lists.read(), new_ratings, (-1, 0)), new_ratings)
+        found = materialize(of_new_lists.unionByName(of_new_ratings), "hits")
+        known = hits.read().join(found, list(hits.key), "left_semi")
+        merged = found.unionByName(known).groupBy("list_id", "item_id", "recommender")
+        earliest = (F.min(name).alias(name) for name in ("entry_no", "first_rated_at"))
+        hits.apply(merged.agg(*earliest), label)
 
     return run.start(shown.unionByName(rated, allowMissingColumns=True), merge)
 
 
-def match_lists(shown: DataFrame, rated: DataFrame) -> DataFrame:
-    """The hits among lists and ratings that carry their ``day``.
+def _matches(shown: DataFrame, rated: DataFrame) -> DataFrame:
+    """The list entries that one of these ratings followed in time, with the first to do so.
 
     A pair's rating times are gathered per day, at most 86,400 of them, so an entry meets two rows
     however often the item was listed or rated.
@@ -67,19 +69,18 @@ def match_lists(shown: DataFrame, rated: DataFrame) -> DataFrame:
     entries = list_entries(shown).withColumn("day", F.expr("explode(array(day, day + 1))"))
     opens = F.col("opens")
     in_time = F.filter("times", lambda at: (at >= opens) & (at < opens + SECONDS_PER_DAY))
+    first = F.array_min(in_time).alias("first_rated_at")
     return (
         lookup(entries, never_broadcast(times), ["user_id", "item_id", "day"], "inner")
-        .groupBy("list_id", "item_id", "recommender")
-        .agg(
-            F.min("entry_no").alias("entry_no"), F.min(F.array_min(in_time)).alias("first_rated_at")
-        )
+        .select("list_id", "item_id", "recommender", "entry_no", first)
         .where("first_rated_at IS NOT NULL")
     )
 
 
-def _near(rows: DataFrame, days: list[int], offsets: tuple[int, ...]) -> DataFrame:
-    """The rows at these offsets from ``days``, or all rows if the days were too many to list."""
+def _near(rows: DataFrame, arrivals: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
+    """The rows at these offsets from the arrivals' days, or all if those are too many to list."""
+    days = arrivals.select("day").distinct().take(MAX_LISTED_DAYS + 1)
     if len(days) > MAX_LISTED_DAYS:
         return rows
-    wanted = sorted({day + offset for day in days for offset in offsets})
+    wanted = sorted({row.day + offset for row in days for offset in offsets})
     return rows.where(f"day IN ({', '.join(map(str, wanted)) or 'NULL'})")

@@ -9,7 +9,22 @@ from tests import odd_tables
 from tests.brute_force import BruteForce
 from tests.support import session_settings
 
-QUICK_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+# Inputs are tiny, so the session is set up to start each query quickly rather than to run it fast.
+QUICK_START = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def pytest_addoption(parser):
@@ -32,14 +47,8 @@ def spark(tmp_path_factory):
         "shortlist-tests",
         "local[4]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            **QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.python.unix.domain.socket.enabled": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the session's zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

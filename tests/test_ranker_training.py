@@ -74,6 +74,19 @@ def test_the_same_trees_grow_when_a_group_is_scattered(spark, odd_dir, request):
     assert_same_rows(boosting.fit_ranker(val, params).nodes, whole)
 
 
+def test_losing_every_cached_block_changes_nothing(spark, odd_dir, monkeypatch):
+    val, add = inputs.examples(spark, odd_dir).split("val"), training_blocks.TrainingBlocks.add
+    undisturbed = rows_of(boosting.fit_ranker(val, SMALL).nodes)
+
+    def add_and_lose_cache(blocks, tree):
+        add(blocks, tree)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(training_blocks, "TREES_PER_REWRITE", 2)
+    monkeypatch.setattr(training_blocks.TrainingBlocks, "add", add_and_lose_cache)
+    assert_same_rows(boosting.fit_ranker(val, SMALL).nodes, undisturbed)
+
+
 def test_full_training_beats_the_retrieval_order(spark, learnable_dir):
     result = ranking.train_ranker_model(spark, learnable_dir)
     trained, retrieved = ndcg_on_test(result, learnable_dir, "pred", "als_score")
