@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,13 +41,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{joined[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:])
 
 
-def describe_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
-    """The URI, size and modification time of every file at or under a path."""
-    system, location = _locate(spark, path)
-    statuses = system.listFiles(location, True)
-    while statuses.hasNext():
-        status = statuses.next()
-        yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+def signature(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and modification times of the files under a path; reads none."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
