@@ -40,6 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def machine_root() -> str:
+    """This machine's temporary folder; only for sessions that have no other machine."""
     return Path(tempfile.gettempdir()).as_uri()
 
 
@@ -48,17 +49,20 @@ def new_folder(spark: SparkSession, root: str, label: str) -> TemporaryFolder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[ExitStack]:
-    """Release the scratch folders and broadcasts made inside the block when it ends.
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders, caches and broadcasts made inside the block when it ends."""
+    with ExitStack() as resources, owned_by(resources):
+        yield
 
-    Calling ``pop_all()`` on the yielded stack hands them to the caller instead.
-    """
-    with ExitStack() as resources:
-        token = _scope.set(resources)
-        try:
-            yield resources
-        finally:
-            _scope.reset(token)
+
+@contextmanager
+def owned_by(resources: ExitStack) -> Iterator[None]:
+    """Keep what is made inside the block until ``resources`` is closed."""
+    token = _scope.set(resources)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
 
 
 def release_with_scope(release: Callable[[], object]) -> None:
@@ -97,9 +101,9 @@ class Generations:
 
     @contextmanager
     def step(self) -> Iterator[None]:
-        with scratch_scope() as resources:
+        self._live.append(ExitStack())
+        with owned_by(self._live[-1]):
             yield
-            self._live.append(resources.pop_all())
         while len(self._live) > self._keep:
             self._live.pop(0).close()
 

@@ -67,6 +67,17 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not written.exists()
 
 
+def test_a_loop_keeps_only_its_latest_steps_also_what_they_make_later(spark):
+    with scratch.scratch_scope():
+        generations, folders = scratch.Generations(keep=2), []
+        for _ in range(3):
+            with generations.step():
+                make = scratch.on_first_use(lambda: scratch.scratch_folder(spark, "step"))
+            folders.append(make())
+        assert [files.exists(spark, folder) for folder in folders] == [False, True, True]
+    assert not any(files.exists(spark, folder) for folder in folders)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
