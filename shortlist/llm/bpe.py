@@ -41,7 +41,8 @@ def encode(documents: DataFrame, ranks_path: str, and_decode: bool = False) -> D
     ``and_decode`` adds ``decoded``, as ``decode`` would, without a second trip through Python.
     There are no special tokens. Null and empty texts have no ids, and texts of any length are
     encoded whole. Each row is encoded on its own, whatever its id. Other columns are ignored, and
-    no documents give no rows. Nothing is shuffled.
+    no documents give no rows. Nothing is shuffled. Which of the newest Unicode characters count
+    as letters depends on the version of the ``regex`` package.
     """
     ranks = share_vocabulary(documents.sparkSession, ranks_path)
 

@@ -32,7 +32,7 @@ def assign_shards(
     documents: DataFrame,
     shards: int,
     tokens: Column | None = None,
-    weights: tuple[float, float, float] = (4.0, 1.0, 1.0),
+    weights: tuple[float, float, float] = (100.0, 10.0, 1.0),
     carry: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``tokens``, ``shard``, ``slot`` and the ``carry`` columns.
