@@ -35,8 +35,8 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.25
+    max_word_distance: float = 0.2
     guard_chars: int = 100
     guard_words: int = 30
     noise_allowance: float = 2.0
