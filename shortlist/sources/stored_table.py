@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist import settings
 from shortlist.sources import versions
+from shortlist.sources.versions import Version
 
-COMPACT_AFTER = 32
+FOLD_EVERY = 8
+BLOCKS_PER_BUCKET = 16
+MAX_BUCKET_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -20,59 +23,96 @@ class StoredTable:
 
     With a ``key``, a change replaces all the earlier rows of the keys it holds; keys are never
     null. Without one, changes are appended. ``schema`` lets the table be read before any write.
+
+    Every eight changes are folded into one version, every eight of those again, and so on. So n
+    changes leave O(log n) live folders, and a row is rewritten O(log n) times. Bases and folded
+    versions are hashed on ``bucket_by``, a key column if there is a key, into as many buckets as
+    their size calls for.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
     schema: str | None = None
+    bucket_by: str | None = None
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those in the buckets of the ``bucket_by`` values of ``near``."""
         live = versions.live_versions(self.spark, self.folder)
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been stored in {self.folder}")
             return self._no_rows()
-        if not self.key:
-            return versions.read_parquet(self.spark, *(version.path for version in live))
-        parts = [self._read_part(version) for version in live]
-        rows = parts[-1]
-        if len(parts) > 1:
-            rows = self._still_current(parts[:-1], parts[1:]).unionByName(rows)
-        return rows.drop("_version")
+        return self._merged(live, F.lit(True) if near is None else self._in_buckets_of(near))
 
     def has(self, label: str) -> bool:
-        return versions.is_published(self.spark, self.folder, label)
+        return label in versions.applied_changes(self.spark, self.folder)
 
     def replace(self, rows: DataFrame, label: str = "run") -> None:
-        with versions.publish(self.spark, self.folder, label) as path:
-            versions.write_parquet(rows, path)
+        """Start afresh from ``rows``; any earlier change can then be applied again."""
+        self._publish_in_buckets(rows, label, versions.FULL)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         """Append or upsert ``rows``, unless a change with this ``label`` is already in."""
-        if self.has(label):
+        applied = versions.applied_changes(self.spark, self.folder)
+        if label in applied:
             return
         with versions.publish(self.spark, self.folder, label, versions.CHANGE) as path:
             versions.write_parquet(rows, path)
-        if self.key and len(versions.live_versions(self.spark, self.folder)) > COMPACT_AFTER:
-            self.compact()
+        count, newest = len(applied) + 1, 1
+        while count % FOLD_EVERY == 0:
+            count, newest = count // FOLD_EVERY, newest + FOLD_EVERY - 1
+        if newest > 1:
+            self._fold(versions.live_versions(self.spark, self.folder)[-newest:])
 
     def compact(self) -> None:
-        """Fold the changes into a new base."""
-        self.replace(self.read(), "compacted")
+        """Fold the base and all changes into one version."""
+        self._fold(versions.live_versions(self.spark, self.folder))
+
+    def _fold(self, newest: list[Version]) -> None:
+        if len(newest) > 1:
+            rows = self._merged(newest, F.lit(True))
+            self._publish_in_buckets(rows, str(newest[0].number), versions.FOLDED)
 
     def _no_rows(self) -> DataFrame:
         nothing = F.lit(None).cast(f"struct<{self.schema}>")
         return self.spark.range(1).limit(0).select(nothing.alias("row")).select("row.*")
 
-    def _read_part(self, version: versions.Version) -> DataFrame:
-        rows = versions.read_parquet(self.spark, version.path)
-        return rows.withColumn("_version", F.lit(version.number))
+    def _merged(self, live: list[Version], wanted_files: Column) -> DataFrame:
+        def scan(some: list[Version]) -> DataFrame:
+            paths = (version.path for version in some)
+            rows = versions.read_parquet(self.spark, *paths, recursiveFileLookup=True)
+            return rows.where(wanted_files).withColumn("_version", versions.number_of_file())
 
-    def _still_current(self, older: list[DataFrame], newer: list[DataFrame]) -> DataFrame:
+        if not self.key or len(live) == 1:
+            return scan(live).drop("_version")
         # Only the changed keys are aggregated, so a large base is not shuffled for a small change.
-        changed = reduce(DataFrame.unionByName, newer).groupBy(*self.key)
-        latest = changed.agg(F.max("_version").alias("_version")).alias("latest")
+        latest = scan(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_version"))
         same_key = " AND ".join(f"old.{name} = latest.{name}" for name in self.key)
         replaced = F.expr(f"{same_key} AND old._version < latest._version")
-        return reduce(DataFrame.unionByName, older).alias("old").join(latest, replaced, "left_anti")
+        current = scan(live).alias("old").join(latest.alias("latest"), replaced, "left_anti")
+        return current.drop("_version")
+
+    def _publish_in_buckets(self, rows: DataFrame, label: str, kind: str) -> None:
+        bucket_rows = BLOCKS_PER_BUCKET * settings.block_rows(self.spark)
+        bits = (rows.count() // bucket_rows).bit_length() if self.bucket_by else 0
+        with versions.publish(self.spark, self.folder, label, kind) as path:
+            if not bits:
+                versions.write_parquet(rows, path)
+                return
+            bucket = F.shiftright(self._finest_bucket(), max(MAX_BUCKET_BITS - bits, 0))
+            gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+            gathered.write.partitionBy("_bucket").parquet(path)
+            versions.write_schema(rows, path)
+
+    def _finest_bucket(self) -> Column:
+        """Buckets are numbered like a heap: bucket b of one size is 2b and 2b + 1 of the next."""
+        lot = F.xxhash64(F.col(self.bucket_by).cast("string"))
+        return F.pmod(lot, F.lit(2**MAX_BUCKET_BITS)) + 2**MAX_BUCKET_BITS
+
+    def _in_buckets_of(self, near: DataFrame) -> Column:
+        """A test on file paths alone, which Spark applies before it opens any file."""
+        finest = near.select(self._finest_bucket()).distinct().toArrow()[0].to_pylist()
+        touched = {1, *(bucket >> bits for bucket in finest for bits in range(MAX_BUCKET_BITS))}
+        named = r"nullif(regexp_extract(_metadata.file_path, '/_bucket=([0-9]+)/[^/]*$'), '')"
+        return F.expr(f"coalesce(int({named}), 1) IN ({', '.join(map(str, sorted(touched)))})")

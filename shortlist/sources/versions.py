@@ -13,13 +13,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortlist.sources import files
 
 FULL = "full"
 CHANGE = "change"
+# Stands for the live versions from the one whose number is its label.
+FOLDED = "folded"
 
 
 class Version(NamedTuple):
@@ -39,16 +42,31 @@ def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def live_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The latest full version and the changes made since; older ones can be archived."""
-    versions = committed_versions(spark, folder)
-    start = max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
-    return versions[start:]
+    """The versions that make up the current result; all others can be archived."""
+    live: list[Version] = []
+    for version in _since_last_full(spark, folder):
+        while version.kind == FOLDED and live and live[-1].number >= int(version.label):
+            live.pop()
+        live.append(version)
+    return live
+
+
+def applied_changes(spark: SparkSession, folder: str) -> list[str]:
+    """The labels of the changes in the current result. Only a full version resets them."""
+    return [version.label for version in _since_last_full(spark, folder) if version.kind == CHANGE]
 
 
 def is_published(spark: SparkSession, folder: str, label: str) -> bool:
+    """Whether a version ever had this label, even if another has replaced it."""
     return any(version.label == label for version in committed_versions(spark, folder))
 
 
+def number_of_file() -> Column:
+    """In a scan of several versions, the number of the one that a row comes from."""
+    folder = r"/([0-9]+)-[^/]*(?:/[^/]*=[^/]*)*/[^/]*$"
+    return F.regexp_extract("_metadata.file_path", folder, 1).cast("long")
+
+
 def current_path(spark: SparkSession, folder: str) -> str:
     """Where the latest result lies. A folder without versions stands for itself."""
     versions = committed_versions(spark, folder)
@@ -79,7 +97,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     if partition_by:
         rows = rows.select(*rows.drop(*partition_by).columns, *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
-    _write_schema(rows, path)
+    write_schema(rows, path)
 
 
 def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
@@ -88,17 +106,23 @@ def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[s
     data = rows.drop(column).columns
     for value in values:
         rows.where(rows[column] == value).select(*data).write.parquet(f"{path}/{column}={value}")
-    _write_schema(rows.select(*data, column), path)
+    write_schema(rows.select(*data, column), path)
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, *paths: str, **options: object) -> DataFrame:
     """Scan folders of one schema, written by ``write_parquet`` or by anything else."""
     schema_path = f"{paths[0]}/_schema.json"
     if not files.exists(spark, schema_path):
-        return spark.read.parquet(*paths)
+        return spark.read.parquet(*paths, **options)
     schema = StructType.fromJson(files.read_json(spark, schema_path))
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths, **options)
 
 
-def _write_schema(rows: DataFrame, path: str) -> None:
+def write_schema(rows: DataFrame, path: str) -> None:
     files.write_json(rows.sparkSession, f"{path}/_schema.json", rows.schema.jsonValue())
+
+
+def _since_last_full(spark: SparkSession, folder: str) -> list[Version]:
+    versions = committed_versions(spark, folder)
+    start = max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
+    return versions[start:]

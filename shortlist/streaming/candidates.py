@@ -26,12 +26,13 @@ def track_candidates(
 
     History is a table rather than streaming state, as one user's may not fit one task.
     """
-    history = StoredTable(ratings.sparkSession, f"{folder}/history")
+    history = StoredTable(ratings.sparkSession, f"{folder}/history", bucket_by="user_id")
     lists = candidate_table(ratings.sparkSession, folder)
 
     def refresh(events: DataFrame, label: str) -> None:
         history.apply(count_cells(events), label)
-        theirs = lookup(history.read(), events.select("user_id").distinct(), "user_id", "left_semi")
+        users = events.select("user_id").distinct()
+        theirs = lookup(history.read(near=events), users, "user_id", "left_semi")
         pairs = spread_by(theirs, "user_id", "item_id").groupBy("user_id", "item_id")
         cells = pairs.agg(F.sum("strength").alias("strength"))
         lists.apply(retriever.candidates(cells, depth), label)

@@ -41,7 +41,7 @@ def holdout_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = (
         "user_id long, train_rows long, val_item long, val_at long, test_item long, test_at long"
     )
-    return StoredTable(spark, folder, ["user_id"], schema)
+    return StoredTable(spark, folder, ["user_id"], schema, bucket_by="user_id")
 
 
 def track_holdouts(ratings: DataFrame, folder: str, run: Run) -> StreamingQuery:
@@ -50,7 +50,7 @@ def track_holdouts(ratings: DataFrame, folder: str, run: Run) -> StreamingQuery:
 
     def merge(events: DataFrame, label: str) -> None:
         arrived = events.groupBy("user_id").agg(F.count("*").alias("seen"))
-        stored = table.read().join(arrived, "user_id", "left_semi")
+        stored = table.read(near=events).join(arrived, "user_id", "left_semi")
         former = stored.selectExpr(
             "user_id", "stack(2, val_item, val_at, test_item, test_at) AS (item_id, rated_at)"
         )

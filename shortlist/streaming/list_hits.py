@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.functions.columns import floor_div, next_whole_second
-from shortlist.operators.events import EVENT_KEY, SECONDS_PER_DAY, complete_events
-from shortlist.operators.lists import list_entries
-from shortlist.operators.skew import lookup, never_broadcast
+from shortlist.operators.hits import rated_by_day, shown_by_day, timely_hits
 from shortlist.sources.scratch import materialize
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run
 
-MAX_LISTED_DAYS = 1000
-
 
 def hit_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = "list_id long, item_id long, recommender string, entry_no int, first_rated_at long"
-    return StoredTable(spark, f"{folder}/hits", ["list_id", "item_id"], schema)
+    return StoredTable(spark, f"{folder}/hits", ["list_id", "item_id"], schema, "list_id")
 
 
 def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> StreamingQuery:
@@ -28,30 +23,20 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
     Either side may come first and nothing is too late, so a stream-stream join could never drop
     state. Both sides are kept as tables instead, and a batch reads just the days it touches.
     """
-    spark = lists.sparkSession
-    all_lists = StoredTable(spark, f"{folder}/lists")
-    all_ratings = StoredTable(spark, f"{folder}/ratings")
+    spark, shown, rated = lists.sparkSession, shown_by_day(lists), rated_by_day(ratings)
+    all_lists = StoredTable(spark, f"{folder}/lists", bucket_by="day")
+    all_ratings = StoredTable(spark, f"{folder}/ratings", bucket_by="day")
     hits = hit_table(spark, folder)
 
-    # Ratings fall on whole seconds, so a list's day opens at the next whole second.
-    opens = next_whole_second("shown_at")
-    shown = lists.where("user_id IS NOT NULL").select(
-        "list_id", "recommender", "user_id", "item_ids", opens.alias("opens")
-    )
-    shown = shown.withColumn("day", floor_div(F.col("opens"), SECONDS_PER_DAY))
-    rated = complete_events(ratings).select(
-        *EVENT_KEY, floor_div(F.col("rated_at"), SECONDS_PER_DAY).alias("day")
-    )
-
     def merge(batch: DataFrame, label: str) -> None:
         new_lists = batch.where("list_id IS NOT NULL").select(*shown.columns)
         new_ratings = batch.where("list_id IS NULL").select(*rated.columns)
-        all_lists.apply(new_lists.sortWithinPartitions("day"), label)
-        all_ratings.apply(new_ratings.sortWithinPartitions("day"), label)
-        of_new_lists = _matches(new_lists, _near(all_ratings.read(), new_lists, (0, 1)))
-        of_new_ratings = _matches(_near(all_lists.read(), new_ratings, (-1, 0)), new_ratings)
+        all_lists.apply(new_lists, label)
+        all_ratings.apply(new_ratings, label)
+        of_new_lists = timely_hits(new_lists, _near(all_ratings, new_lists, 1))
+        of_new_ratings = timely_hits(_near(all_lists, new_ratings, -1), new_ratings)
         found = materialize(of_new_lists.unionByName(of_new_ratings), "hits")
-        known = hits.read().join(found, list(hits.key), "left_semi")
+        known = hits.read(near=found).join(found, list(hits.key), "left_semi")
         merged = found.unionByName(known).groupBy("list_id", "item_id", "recommender")
         earliest = (F.min(name).alias(name) for name in ("entry_no", "first_rated_at"))
         hits.apply(merged.agg(*earliest), label)
@@ -59,28 +44,7 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
     return run.start(shown.unionByName(rated, allowMissingColumns=True), merge)
 
 
-def _matches(shown: DataFrame, rated: DataFrame) -> DataFrame:
-    """The list entries that one of these ratings followed in time, with the first to do so.
-
-    A pair's rating times are gathered per day, at most 86,400 of them, so an entry meets two rows
-    however often the item was listed or rated.
-    """
-    times = rated.groupBy("user_id", "item_id", "day").agg(F.collect_set("rated_at").alias("times"))
-    entries = list_entries(shown).withColumn("day", F.expr("explode(array(day, day + 1))"))
-    opens = F.col("opens")
-    in_time = F.filter("times", lambda at: (at >= opens) & (at < opens + SECONDS_PER_DAY))
-    first = F.array_min(in_time).alias("first_rated_at")
-    return (
-        lookup(entries, never_broadcast(times), ["user_id", "item_id", "day"], "inner")
-        .select("list_id", "item_id", "recommender", "entry_no", first)
-        .where("first_rated_at IS NOT NULL")
-    )
-
-
-def _near(rows: DataFrame, arrivals: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
-    """The rows at these offsets from the arrivals' days, or all if those are too many to list."""
-    days = arrivals.select("day").distinct().take(MAX_LISTED_DAYS + 1)
-    if len(days) > MAX_LISTED_DAYS:
-        return rows
-    wanted = sorted({row.day + offset for row in days for offset in offsets})
-    return rows.where(f"day IN ({', '.join(map(str, wanted)) or 'NULL'})")
+def _near(table: StoredTable, arrivals: DataFrame, offset: int) -> DataFrame:
+    """The table's rows on the arrivals' days, and ``offset`` days from those."""
+    days = arrivals.selectExpr(f"explode(array(day, day + {offset})) AS day").distinct()
+    return table.read(near=days).join(days, "day", "left_semi")

@@ -35,9 +35,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        local = scratch.is_single_machine(spark)
-        root = scratch.machine_root() if local else scratch.shared_root(spark)
-        folder = scratch.new_folder(spark, root, "code")
+        folder = scratch.new_folder(spark, scratch.shared_root(spark), "code")
         path = f"{folder.path}/{Path(folder.path).name}.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)

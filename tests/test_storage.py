@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from shortlist import settings, workers
 from shortlist.sources import files, scratch, stored_table, text, versions
 from shortlist.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, rows_of, session_settings
@@ -38,7 +39,7 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_once_also_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(stored_table, "FOLD_EVERY", 3)
     table = StoredTable(spark, str(tmp_path), ["key"], SCHEMA)
     assert table.read().count() == 0
     changes = {
@@ -50,6 +51,38 @@ def test_upserts_replace_whole_keys_once_also_across_compaction(spark, tmp_path,
     assert len(versions.live_versions(spark, table.folder)) == 2
 
 
+def test_a_new_base_forgets_the_changes_but_compaction_does_not(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.replace(spark.range(1))
+        table.apply(spark.range(1, 2), "run")
+        table.compact()
+        table.apply(spark.range(1, 2), "run")
+        assert_same_rows(table.read(), [(0,), (1,)])
+        assert len(versions.live_versions(spark, table.folder)) == 1
+
+
+@pytest.mark.parametrize("key", [["key"], []], ids=["upserts", "appends"])
+def test_after_many_batches_a_read_opens_only_the_buckets_it_needs(spark, tmp_path, key):
+    table, wanted = StoredTable(spark, str(tmp_path), key, bucket_by="key"), []
+    with session_settings(spark, {settings.BLOCK_ROWS: "4"}):
+        for batch in range(41):
+            rows = spark.range(50 * batch, 50 * batch + 60, 1, 1)
+            table.apply(rows.selectExpr("id AS key", f"'{batch}' AS value"), f"batch{batch}")
+            wanted = [row for row in wanted if not key or row[0] < 50 * batch]
+            wanted += [(50 * batch + at, str(batch)) for at in range(60)]
+    assert len(versions.live_versions(spark, table.folder)) == 6
+    assert_same_rows(table.read(), wanted)
+
+    near = table.read(near=spark.sql("SELECT 805 AS key"))
+    assert_same_rows(near.where("key = 805"), [row for row in wanted if row[0] == 805])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near.collect()
+    scans = near._jdf.queryExecution().executedPlan().collectLeaves()
+    assert scans.size() == 1 + len(key)
+    assert scans.head().metrics().apply("numFiles").value() == 6 < len(near.inputFiles()) / 5
+
+
 def test_appends_keep_equal_rows_but_not_a_repeated_label(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -78,6 +111,11 @@ def test_a_loop_keeps_only_its_latest_steps_also_what_they_make_later(spark):
     assert not any(files.exists(spark, folder) for folder in folders)
 
 
+def test_the_code_archive_lies_in_the_shared_folder(spark):
+    workers.ship_package(spark)
+    assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("shortlist-code-*/*.zip"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
