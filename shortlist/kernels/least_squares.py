@@ -71,13 +71,19 @@ def history_moments(y: np.ndarray, r: np.ndarray) -> np.ndarray:
     return np.stack([extended.T @ extended, extended.T @ (extended * r[:, None])]).ravel()
 
 
+def systems_of(moments: np.ndarray, gram: np.ndarray, regularisation: float) -> np.ndarray:
+    """The matrix on the left of each history's equation, from its summed ``history_moments``."""
+    width = len(gram)
+    plain, weighted = moments.reshape(-1, 2, width + 1, width + 1).swapaxes(0, 1)
+    return gram + weighted[:, :-1, :-1] + regularisation * plain[:, -1:, -1:] * np.eye(width)
+
+
 def solve_moments(moments: np.ndarray, gram: np.ndarray, regularisation: float) -> Solution:
     """Solve histories that are known only by their summed ``history_moments``."""
     count, width = len(moments), len(gram)
     plain, weighted = moments.reshape(count, 2, width + 1, width + 1).swapaxes(0, 1)
     both, lengths = plain + weighted, plain[:, -1, -1]
-    ridge = regularisation * lengths[:, None, None] * np.eye(width)
-    factors = np.linalg.solve(gram + weighted[:, :-1, :-1] + ridge, both[:, :-1, -1:])[..., 0]
+    factors = np.linalg.solve(systems_of(moments, gram, regularisation), both[:, :-1, -1:])[..., 0]
     error = np.column_stack([-factors, np.ones(count)])
     seen_loss = np.einsum("ni,nij,nj->n", error, both, error)
     seen_squares = np.einsum("ni,nij,nj->n", factors, plain[:, :-1, :-1], factors)

@@ -17,6 +17,7 @@ from shortlist.kernels.arrays import owners_of, places_of, slices, sort_within,
 from shortlist.kernels.resident import BAND_SIZE, TINY, Resident
 
 QUERIES_PER_TILE = 128
+SCORES_AT_ONCE = 2**19
 
 
 class Hits(NamedTuple):
@@ -82,6 +83,41 @@ def best_targets(
     return Hits.joined(found)
 
 
+def best_in_groups(
+    queries: np.ndarray,
+    excluded: pa.ListArray,
+    targets: Resident,
+    groups: Sequence[np.ndarray],
+    opened: np.ndarray,
+    depths: np.ndarray,
+    floors: np.ndarray,
+) -> Hits:
+    """Like ``best_targets``, but query j sees positions ``groups[i]`` only if ``opened[i, j]``."""
+    sizes = np.array([len(members) for members in groups])
+    barred_rows, positions = excluded_cells(excluded, targets)
+    barred = np.argsort(np.concatenate(groups))[positions]
+    barred_groups, barred_places = owners_of(sizes)[barred], places_of(sizes)[barred]
+    by_group = np.argsort(barred_groups)
+    bounds = np.searchsorted(barred_groups[by_group], np.arange(len(groups) + 1))
+    pool, pooled = [], 0
+    for group in np.flatnonzero(opened.any(axis=1)):
+        rows, members = np.flatnonzero(opened[group]), groups[group]
+        own, vectors = by_group[bounds[group] : bounds[group + 1]], targets.at(members)
+        for part in (
+            rows[run] for run in slices(len(rows), max(1, SCORES_AT_ONCE // len(members)))
+        ):
+            wanted = queries[part] @ vectors.T >= floors[part, None]
+            here = own[np.isin(barred_rows[own], part, kind="table")]
+            wanted[np.searchsorted(part, barred_rows[here]), barred_places[here]] = False
+            row, place = np.divmod(np.flatnonzero(wanted), len(members))
+            pairs = part[row], members[place]
+            pool.append(Hits(*pairs, targets.score_pairs(queries, *pairs)))
+            pooled += len(row)
+            if pooled > 4 * depths.sum():
+                pool, pooled = [Hits.joined(pool).best(depths)], 0
+    return Hits.joined(pool).best(depths)
+
+
 def targets_ahead(
     queries: np.ndarray,
     excluded: pa.ListArray,

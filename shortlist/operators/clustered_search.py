@@ -1,9 +1,12 @@
 """Approximate search: a query scores only the clusters of targets that look best to it.
 
-Targets are grouped by k-means. A query ranks the clusters by the score of their mean plus one
-standard deviation, and opens them in that order until it has a budget of eligible targets. The
-budget is measured rather than guessed: it is what a sample of queries needs to reach the wanted
-recall against exact search. Returned scores are true dot products.
+Targets are grouped by k-means. A query ranks the clusters by their prospect, the score of their
+mean plus one standard deviation, and opens them in that order until it has a budget of eligible
+targets. The budget is measured rather than guessed: it is what a sample of queries needs to reach
+the wanted recall against exact search. Returned scores are true dot products.
+
+Many clusters share a shard, and shards meet packed blocks of queries as in exact search. A first
+wave opens each query's few best clusters, which sets the floor for the second.
 """
 
 from __future__ import annotations
@@ -11,37 +14,33 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import workers
 from shortlist.functions.vectors import is_non_zero
 from shortlist.kernels import selection
-from shortlist.kernels.arrays import from_ragged, owners_of, places_of, slices, to_matrix, to_ragged
+from shortlist.kernels.arrays import from_matrix, owners_of, slices, to_matrix, to_ragged
 from shortlist.kernels.resident import Resident
 from shortlist.operators.lists import collect_in_order
-from shortlist.operators.search import (
-    HITS,
-    Shards,
-    build_index,
-    hit_columns,
-    merge_hits,
-    nearest_step,
-    shard_size,
-)
+from shortlist.operators.ordering import count_before
+from shortlist.operators.search import Index, hit_rows, merge_wave, with_empty_lists
 from shortlist.operators.skew import lookup
-from shortlist.operators.vectors import VectorStep, VectorTable
+from shortlist.operators.tiles import Shards
+from shortlist.operators.vectors import VectorTable, vector_capacity
 from shortlist.sources.scratch import materialize
 
 CLUSTERS_PER_ROOT = 3
-CLUSTERING_STEPS = 3
+CLUSTERING_STEPS = 4
+SAMPLES_PER_CLUSTER = 24
 CALIBRATION_QUERIES = 512
 SCORES_AT_ONCE = 2**21
+QUERIES_PER_SWEEP = 2**13
 
 
 @dataclass(frozen=True)
@@ -52,52 +51,63 @@ class Clusters:
     spreads: np.ndarray
     sizes: np.ndarray
 
-    def opened_before(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cluster, how many targets the query meets before that cluster."""
-        norms = np.linalg.norm(queries, axis=1, keepdims=True)
-        order = np.argsort(-(queries @ self.means.stored.T + norms * self.spreads), axis=1)
-        before = np.empty_like(order)
-        sizes = self.sizes[order]
-        np.put_along_axis(before, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
-        return before
-
-    def tiles(self, batch: pa.RecordBatch, reach: int = 0) -> Iterator[tuple[slice, np.ndarray]]:
-        """The batch's query vectors, in parts small enough for ``reach`` scores per query."""
+    def prospects(
+        self, queries: np.ndarray, chosen: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """Any list is right for a zero vector, so it looks in one fixed direction."""
+        aimed = np.where(queries.any(axis=1, keepdims=True), queries, 1.0)
+        units = aimed / np.linalg.norm(aimed, axis=1, keepdims=True)
+        return units @ self.means.stored[chosen].T + self.spreads[chosen]
+
+    def in_order(self, batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a bounded run of queries at a time, their prospects and the clusters best first."""
         queries = to_matrix(batch["factors"], self.means.width)
-        size = max(1, SCORES_AT_ONCE // max(len(self.sizes), reach))
-        return ((tile, queries[tile]) for tile in slices(len(queries), size))
+        for run in slices(len(queries), max(1, SCORES_AT_ONCE // len(self.sizes))):
+            prospects = self.prospects(queries[run])
+            yield run, prospects, np.argsort(-prospects, axis=1)
 
 
 class ClusteredIndex:
     """Queries are rows of ``id, factors, partners``; the last counts their excluded targets."""
 
-    def __init__(self, targets: VectorTable, seed: int = 42):
-        spark = targets.rows.sparkSession
-        self._targets = targets
-        self._capacity = shard_size(spark, targets.width)
-        wanted = min(CLUSTERS_PER_ROOT * math.isqrt(targets.count), self._capacity)
-        means = KMeans(
-            k=max(2, wanted),
-            maxIter=CLUSTERING_STEPS,
-            initMode="random",
-            seed=seed,
-            predictionCol="cluster",
+    def __init__(self, targets: VectorTable, exact: Index, seed: int = 42):
+        spark, width = targets.rows.sparkSession, targets.width
+        capacity, self._exact = vector_capacity(spark, width), exact
+        centres = workers.share(spark, _fit_centres(targets, capacity, seed))
+
+        def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
+            homes = _nearest_centres(to_matrix(batch["factors"], width), centres.value)
+            return batch.append_column("cluster", pa.array(homes))
+
+        schema = f"{targets.rows.schema.toDDL()}, cluster long"
+        rows = materialize(workers.map_batches(targets.rows, assign, schema), "clusters")
+        placed = count_before(rows, [], ["cluster", "id"], "place")
+        self._shards = Shards(
+            placed.selectExpr(*rows.columns, f"place div {capacity} shard"), width
         )
-        points = targets.rows.withColumn("features", array_to_vector("factors"))
-        assigned = means.fit(points).transform(points)
-        rows = assigned.select("id", "factors", F.col("cluster").cast("long"))
-        self._rows = materialize(rows, "clusters")
-        self._clusters = workers.share(spark, self._describe_clusters())
+        self._last_shard = (targets.count - 1) // capacity
+        self._clusters = workers.share(spark, _describe_clusters(rows, width))
 
     def nearest(
         self, queries: DataFrame, excluded: DataFrame, depth: int, recall: float = 0.95
     ) -> DataFrame:
         """``id, target_ids, scores``, holding about ``recall`` of the exact lists' targets."""
-        queries = materialize(queries, "queries")
+        queries = materialize(queries.select("id", "factors", "partners"), "queries")
         budget = max(depth, self.calibrate(queries, excluded, depth, recall))
-        if self._targets.fits:
-            return self._search_broadcast(queries, excluded, depth, budget)
-        return self._search_shards(queries, excluded, depth, budget)
+        cut_off = partial(_with_cutoffs, self._clusters, [min(3 * depth, budget), budget])
+        aimed = workers.map_batches(
+            queries, cut_off, f"{queries.schema.toDDL()}, cutoffs array<double>"
+        )
+        tiling = self._shards.tiling(aimed, excluded, depth)
+        tiles = tiling.queries.select("block").distinct().withColumn(
+            "shard", F.expr(f"explode(sequence(0L, {self._last_shard}L))")
+        )
+        lists = with_empty_lists(tiling.queries, depth)
+        for wave in range(2):
+            asking = lists.drop("target_ids", "scores")
+            found = tiling.run(partial(_open_clusters, self._clusters, wave), asking, tiles)
+            lists = merge_wave(tiling, lists, found, None)
+        return lists.select("id", "target_ids", "scores")
 
     def calibrate(self, queries: DataFrame, excluded: DataFrame, depth: int, recall: float) -> int:
         """The eligible targets per query that must be scored to reach ``recall``."""
@@ -105,128 +115,101 @@ class ClusteredIndex:
 
         def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
             budgets, known = [], clusters.value
-            for tile, vectors in known.tiles(batch):
-                lengths, homes = to_ragged(batch["clusters"][tile])
-                spare = known.opened_before(vectors) - batch["partners"][tile].to_numpy()[:, None]
+            for run, _, order in known.in_order(batch):
+                before, sizes = np.empty_like(order), known.sizes[order]
+                np.put_along_axis(before, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
+                lengths, homes = to_ragged(batch["clusters"][run])
+                spare = before - batch["partners"][run].to_numpy()[:, None]
                 budgets.append(spare[owners_of(lengths), known.means.locate(homes)[1]] + 1)
             return pa.record_batch({"budget": np.concatenate(budgets)})
 
-        # Every target scores the same for a zero vector, so any list is right for it.
         telling = queries.where(is_non_zero("factors"))
         fraction = min(1.0, CALIBRATION_QUERIES / max(telling.count(), 1))
         sample = telling.where(F.pmod(F.xxhash64("id"), F.lit(2**52)) < fraction * 2**52)
         its_pairs = lookup(excluded, sample.select("id"), "id", "left_semi")
-        exact = build_index(self._targets).nearest(sample, its_pairs, depth)
-        homes = self._rows.select(F.col("id").alias("target_id"), "cluster")
+        exact = self._exact.nearest(sample, its_pairs, depth)
+        homes = self._shards.rows.select(F.col("id").alias("target_id"), "cluster")
         found = exact.select("id", F.explode("target_ids").alias("target_id"))
         lists = lookup(found, homes, "target_id").groupBy("id")
-        cases = lists.agg(F.collect_list("cluster").alias("clusters")).join(
-            sample.select("id", "factors", "partners"), "id"
-        )
+        cases = lists.agg(F.collect_list("cluster").alias("clusters")).join(sample, "id")
         budgets = workers.map_batches(cases, needed, "budget long")
         return budgets.agg(F.percentile_approx("budget", recall)).first()[0] or 0
 
-    def _describe_clusters(self) -> Clusters:
-        per_axis = (
-            self._rows.select("cluster", F.posexplode("factors").alias("axis", "value"))
-            .groupBy("cluster", "axis")
-            .agg(F.expr("avg(value) mean"), F.expr("var_pop(value) variance"), F.expr("count(1) n"))
-        )
-        summary = per_axis.groupBy(F.col("cluster").alias("id")).agg(
-            collect_in_order("axis", "mean").alias("factors"),
-            F.sqrt(F.avg("variance")).alias("spread"),
-            F.max("n").alias("size"),
-        )
-        table = summary.toArrow().sort_by("id")
-        means = Resident.of_table(table, self._targets.width)
-        return Clusters(means, table["spread"].to_numpy(), table["size"].to_numpy())
 
-    def _search_broadcast(
-        self, queries: DataFrame, excluded: DataFrame, depth: int, budget: int
-    ) -> DataFrame:
-        clusters = self._clusters
-        homes = self._rows.select("id", "cluster").toArrow().sort_by("id")["cluster"].to_numpy()
-        layout = workers.share(queries.sparkSession, _Membership(homes))
-
-        def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
-            known, found = clusters.value, []
-            wanted = budget + batch["partners"].to_numpy()
-            for tile, vectors in known.tiles(batch, wanted.max() + known.sizes.max()):
-                before, seen = known.opened_before(vectors), batch["partner_ids"][tile]
-                offsets = np.where(before < wanted[tile, None], before, -1)
-                hits = layout.value.best_opened(vectors, seen, targets, offsets, depth)
-                found.append(hits._replace(rows=hits.rows + tile.start))
-            return hit_columns(selection.Hits.joined(found), batch.num_rows, targets)
-
-        prepared = build_index(self._targets).with_exclusions(queries, excluded)
-        return VectorStep(search, HITS, ["id"]).with_broadcast(prepared, self._targets)
-
-    def _search_shards(
-        self, queries: DataFrame, excluded: DataFrame, depth: int, budget: int
-    ) -> DataFrame:
-        clusters = self._clusters
-
-        def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
-            chosen, known = [], clusters.value
-            wanted = budget + batch["partners"].to_numpy()
-            for tile, vectors in known.tiles(batch):
-                opened = known.opened_before(vectors) < wanted[tile, None]
-                chosen.append(from_ragged(opened.sum(axis=1), known.means.ids[opened.nonzero()[1]]))
-            return batch.drop_columns("partners").append_column("opened", pa.concat_arrays(chosen))
-
-        # A cluster that is too large for one worker, such as a mass of copies, is several shards.
-        sizes = self._rows.groupBy("cluster").agg(F.ceil(F.count("*") / self._capacity).alias("n"))
-        shard = F.shiftleft("cluster", 32) + F.col("part")
-        parts = sizes.selectExpr("cluster", "explode(sequence(0L, n - 1)) AS part")
-        rows = lookup(self._rows, sizes, "cluster").withColumn("part", F.expr("pmod(hash(id), n)"))
-        sharded = materialize(rows.select("id", "factors", shard.alias("shard")), "shards")
-        shards = Shards(sharded, self._targets.width)
-
-        asked = queries.selectExpr("id", "CAST(factors AS array<double>) AS factors", "partners")
-        chosen = workers.map_batches(
-            asked, choose, "id long, factors array<double>, opened array<long>"
-        )
-        opened = materialize(chosen, "opened").withColumn("cluster", F.explode("opened"))
-        visits = lookup(opened, parts, "cluster", "inner").select(
-            "id", "factors", shard.alias("shard"), F.lit(-np.inf).alias("floor")
+def _fit_centres(targets: VectorTable, capacity: int, seed: int) -> np.ndarray:
+    """Lloyd's algorithm on a sample no larger than a broadcast."""
+    count = min(CLUSTERS_PER_ROOT * math.isqrt(targets.count), capacity, targets.count)
+    wanted = min(SAMPLES_PER_CLUSTER * count, capacity)
+    lots = targets.rows.withColumn(
+        "lot", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(targets.count))
+    )
+    sample = lots.where(F.col("lot") < wanted + 64).orderBy("lot", "id").limit(wanted).toArrow()
+    points = to_matrix(sample["factors"].combine_chunks(), targets.width)
+    centres = points[:count].copy()
+    for _ in range(CLUSTERING_STEPS):
+        homes = _nearest_centres(points, centres)
+        sums, sizes = np.zeros_like(centres), np.bincount(homes, minlength=len(centres))[:, None]
+        np.add.at(sums, homes, points)
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
+    return centres
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    points, centres = points.astype(np.float32), centres.astype(np.float32)
+    handicaps = (centres**2).sum(axis=1) / 2
+    runs = slices(len(points), max(1, SCORES_AT_ONCE // len(centres)))
+    return np.concatenate([(points[run] @ centres.T - handicaps).argmax(axis=1) for run in runs])
+
+
+def _describe_clusters(rows: DataFrame, width: int) -> Clusters:
+    per_axis = (
+        rows.select("cluster", F.posexplode("factors").alias("axis", "value"))
+        .groupBy("cluster", "axis")
+        .agg(F.expr("avg(value) mean"), F.expr("var_pop(value) variance"), F.expr("count(1) n"))
+    )
+    summary = per_axis.groupBy(F.col("cluster").alias("id")).agg(
+        collect_in_order("axis", "mean").alias("factors"),
+        F.sqrt(F.avg("variance")).alias("spread"),
+        F.max("n").alias("size"),
+    )
+    table = summary.toArrow().sort_by("id")
+    means = Resident.of_table(table, width)
+    return Clusters(means, table["spread"].to_numpy(), table["size"].to_numpy())
+
+
+def _with_cutoffs(clusters: Broadcast, budgets: list[int], batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A wave opens the clusters whose prospects lie between its cutoff and the next."""
+    known, cutoffs = clusters.value, np.full((len(batch), 1 + len(budgets)), np.inf)
+    for run, prospects, order in known.in_order(batch):
+        eligible = np.cumsum(
+            known.sizes[order], axis=1
+        ) - batch["partners"][run].to_numpy()[:, None]
+        queries = np.arange(len(order))
+        for wave, budget in enumerate(budgets, 1):
+            last = order[queries, (eligible[:, :-1] < budget).sum(axis=1)]
+            # Just below the last cluster's prospect, however a shard's product rounds it.
+            cutoffs[run, wave] = prospects[queries, last] - 1e-9 * (
+                1 + np.abs(prospects).max(axis=1)
+            )
+    return batch.append_column("cutoffs", from_matrix(cutoffs))
+
+
+def _open_clusters(
+    clusters: Broadcast, wave: int, block: pa.RecordBatch, shard: pa.Table
+) -> pa.RecordBatch:
+    known, found = clusters.value, []
+    targets = Resident.of_table(shard, known.means.width)
+    homes = shard["cluster"].to_numpy()[np.argsort(shard["id"].to_numpy())]
+    present, sizes = np.unique(homes, return_counts=True)
+    members = np.split(np.argsort(homes, kind="stable"), np.cumsum(sizes)[:-1])
+    for run in slices(len(block), QUERIES_PER_SWEEP):
+        part = block[run]
+        queries, cutoffs = to_matrix(part["factors"], targets.width), to_matrix(part["cutoffs"], 3)
+        prospects = known.prospects(queries, known.means.locate(present)[1]).T
+        opened = (prospects < cutoffs[:, wave]) & (prospects >= cutoffs[:, wave + 1])
+        limits = (part[name].to_numpy() for name in ("depth", "floor"))
+        hits = selection.best_in_groups(
+            queries, part["partner_ids"], targets, members, opened, *limits
         )
-        step = nearest_step(depth, None, ["id"])
-        hits = shards.visit(step, visits, shards.group_exclusions(excluded))
-        return merge_hits(queries.select("id"), hits, depth, None, ())
-
-
-class _Membership:
-    """Where each broadcast target lies: its cluster's number, and its place in that cluster."""
-
-    def __init__(self, homes: np.ndarray):
-        _, self.cluster, self.sizes = np.unique(homes, return_inverse=True, return_counts=True)
-        order = np.argsort(homes, kind="stable")
-        self.members = np.split(order, np.cumsum(self.sizes)[:-1])
-        self.place = np.empty_like(order)
-        self.place[order] = places_of(self.sizes)
-
-    def best_opened(
-        self,
-        queries: np.ndarray,
-        excluded: pa.ListArray,
-        targets: Resident,
-        offsets: np.ndarray,
-        depth: int,
-    ) -> selection.Hits:
-        """``offsets`` says where a cluster starts in a query's row of scores; -1 if unopened."""
-        width = max(((offsets >= 0) @ self.sizes).max(), depth)
-        scores = np.full((len(queries), width), -np.inf)
-        positions = np.empty(scores.shape, np.int32)
-        for cluster, members in enumerate(self.members):
-            rows = np.flatnonzero(offsets[:, cluster] >= 0)
-            cells = (rows * width + offsets[rows, cluster])[:, None] + np.arange(len(members))
-            scores.flat[cells] = queries[rows] @ targets.at(members).T
-            positions.flat[cells] = members
-        rows, ruled_out = selection.excluded_cells(excluded, targets)
-        starts = offsets[rows, self.cluster[ruled_out]]
-        scores.flat[(rows * width + starts + self.place[ruled_out])[starts >= 0]] = -np.inf
-
-        last = np.partition(scores, -depth, axis=1)[:, -depth, None]
-        cells = np.flatnonzero((scores >= last) & (scores > -np.inf))
-        hits = selection.Hits(cells // width, positions.take(cells), scores.take(cells))
-        return hits.best(np.full(len(queries), depth))
+        found.append(hits._replace(rows=hits.rows + run.start))
+    return hit_rows(selection.Hits.joined(found), block, targets)

@@ -8,7 +8,9 @@ parts of its loss, ``seen_loss``, ``unseen_loss`` and ``penalty``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,8 @@ from shortlist import settings, workers
 from shortlist.kernels import least_squares as kernel
 from shortlist.kernels.arrays import from_matrix, owners_of, to_matrix, to_ragged
 from shortlist.kernels.resident import Resident
-from shortlist.operators.lists import collect_in_order
 from shortlist.operators.skew import lookup, spread_by
-from shortlist.operators.vectors import RoutedLists, VectorStep, VectorTable
+from shortlist.operators.vectors import RoutedLists, VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import materialize, release_with_scope
 
 SOLUTION = (
@@ -41,7 +42,7 @@ def fold_in(cells: DataFrame, fixed: VectorTable, regularisation: float) -> Data
     """Solve every id of ``cells`` once. Partners without a vector are ignored."""
     if fixed.fits:
         return solve_step(regularisation).with_broadcast(histories_within(cells, fixed), fixed)
-    return SplitHistories(cells, fixed.width).solve(fixed, regularisation)
+    return Histories(cells, fixed.width, fixed.count).solve(fixed, regularisation)
 
 
 def histories_within(cells: DataFrame, fixed: VectorTable) -> DataFrame:
@@ -54,7 +55,9 @@ def histories_within(cells: DataFrame, fixed: VectorTable) -> DataFrame:
     usable = cells.join(known, "partner_id", "left_semi")
     others = cells.join(known, "partner_id", "left_anti").groupBy("id")
     rest = others.agg(F.sum("strength").alias("strength"))
-    return _pack(spread_by(usable.unionByName(rest, allowMissingColumns=True), "id"), ["id"])
+    return pack_histories(
+        spread_by(usable.unionByName(rest, allowMissingColumns=True), "id"), ["id"]
+    )
 
 
 def solve_step(
@@ -70,63 +73,96 @@ def solve_step(
     return VectorStep(solve, SOLUTION, keeps)
 
 
-class WholeHistories:
-    """Cached histories whose partners all fit a worker, which bounds each history's length too."""
-
-    def __init__(self, cells: DataFrame, blocks: int):
-        self._rows = _pack(cells.repartition(blocks, "id"), ["id"]).persist()
-        release_with_scope(self._rows.unpersist)
-
-    def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
-        return solve_step(regularisation).with_broadcast(self._rows, fixed)
-
-
-class SplitHistories:
-    """Histories of any length against partners of any number.
+class Histories:
+    """Histories of any length, laid out to meet vectors for up to ``partners`` partners.
 
-    A history longer than a block is cut into pieces. Each piece is reduced to its moments where
-    its vectors are, and the moments are summed, so no task sees all of a hot user or item.
+    A long history is cut by a hash of the partner into pieces of at most about a block. All long
+    histories are cut alike and their like pieces lie together, so a partner's vector travels once
+    for many of them. A piece is reduced to its moments there, and the moments are summed. With
+    ``reuse`` the layout is cached, and solving again shuffles no history.
     """
 
-    def __init__(self, cells: DataFrame, width: int):
-        limit = settings.block_rows(cells.sparkSession)
-        sizes = cells.groupBy("id").agg(
-            F.ceil(F.count("*") / limit).alias("pieces"), F.sum("strength").alias("events")
-        )
-        self._long = materialize(sizes.where("pieces > 1"), "long-histories")
-        self._any_long = not self._long.isEmpty()
-        pieces = lookup(cells, self._long.drop("events"), "id").withColumn(
-            "piece", F.coalesce(F.pmod(F.xxhash64("partner_id"), "pieces"), F.lit(-1))
+    def __init__(self, cells: DataFrame, width: int, partners: int, reuse: bool = False):
+        spark, self._reuse = cells.sparkSession, reuse
+        self._fits = partners <= vector_capacity(spark, width)
+        limit = settings.block_rows(spark)
+        pieces = -(-max(partners, 1) // min(limit, vector_capacity(spark, width)))
+        if not self._fits:
+            # From here on, a history's moments are smaller than its partners' vectors.
+            limit = min(limit, pieces * _moment_bytes(width) // (2 * width))
+        sizes = cells.groupBy("id").count()
+        is_long = F.col("count") > limit
+        total, long_ids = sizes.agg(F.sum("count"), F.count_if(is_long)).first()
+        self._blocks, self._long = settings.block_count(spark, total or 0), None
+        if long_ids:
+            long = materialize(sizes.where(is_long), "long-histories")
+            long_cells = long.agg(F.sum("count")).first()[0]
+            size = long_ids * _moment_bytes(width) + 16 * long_cells // pieces
+            lanes = -(-size // settings.broadcast_bytes(spark))
+            block = F.col("piece") * lanes + F.pmod(F.xxhash64("id"), F.lit(lanes))
+            cut = lookup(cells, long, "id", "left_semi")
+            self._long = self._lay_out(
+                cut.withColumn("piece", F.pmod(F.xxhash64("partner_id"), F.lit(pieces))),
+                ["id", "piece"],
+                lambda lists: RoutedLists.in_blocks(
+                    materialize(lists, "pieces"), block, "partner_ids"
+                ),
+            )
+            cells = lookup(cells, long, "id", "left_anti")
+        self._whole = self._lay_out(
+            cells, ["id"], lambda lists: RoutedLists.lay_out(lists, ["id"], "partner_ids", width)
         )
-        key = ["id", "piece"]
-        lists = _pack(spread_by(pieces, *key), key)
-        self._layout = RoutedLists.lay_out(lists, key, "partner_ids", width)
 
     def solve(self, fixed: VectorTable, regularisation: float) -> DataFrame:
-        gram = fixed.gram
-        if not self._any_long:
-            return self._layout.apply(solve_step(regularisation, gram), fixed)
-        step = _solve_or_reduce_step(gram, regularisation)
-        mixed = materialize(self._layout.apply(step, fixed), "solved")
-        moments = (
-            mixed.select("id", F.posexplode("moments").alias("entry", "value"))
-            .groupBy("id", "entry")
-            .agg(F.sum("value").alias("value"))
-            .groupBy("id")
-            .agg(collect_in_order("entry", "value").alias("moments"))
-            .join(self._long.drop("pieces"), "id")
-        )
+        gram = None if self._fits and not self._long else fixed.gram
+        whole = self._whole(solve_step(regularisation, gram), fixed)
+        if not self._long:
+            return whole
 
         def solve_long(batch: pa.RecordBatch) -> pa.RecordBatch:
             summed = to_matrix(batch["moments"], 2 * (len(gram) + 1) ** 2)
             solution = _columns(kernel.solve_moments(summed, gram, regularisation))
             return pa.record_batch({"id": batch["id"], "events": batch["events"], **solution})
 
-        long = workers.map_batches(moments, solve_long, f"id long, events long, {SOLUTION}")
-        return mixed.where("piece < 0").drop("piece", "moments").unionByName(long)
+        moments = sum_moments(self._long(MOMENTS_STEP, fixed))
+        return whole.union(
+            workers.map_batches(moments, solve_long, f"id long, events long, {SOLUTION}")
+        )
+
+    def _lay_out(
+        self, cells: DataFrame, key: Sequence[str], route: Callable[[DataFrame], RoutedLists]
+    ) -> Callable[[VectorStep, VectorTable], DataFrame]:
+        lists = pack_histories(cells.repartition(self._blocks, *key), key)
+        if not self._fits:
+            layout = route(lists)
+            return (layout.cached() if self._reuse else layout).apply
+        if self._reuse:
+            release_with_scope(lists.persist().unpersist)
+        return lambda step, fixed: step.with_broadcast(lists, fixed)
 
 
-def _pack(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+def sum_moments(pieces: DataFrame) -> DataFrame:
+    """Add up ``events`` and ``moments`` per ``id``, holding one batch of pieces at a time."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for key, own in groupby(rows, itemgetter(0)):
+            events, moments = 0, 0.0
+            for _, more, part in own:
+                events, moments = events + more.as_py(), moments + part.values.to_numpy()
+            yield pa.record_batch({"id": [key], "events": [events], "moments": [moments]})
+
+    in_order = spread_by(pieces.select("id", "events", "moments"), "id").sortWithinPartitions("id")
+    return workers.map_partitions(in_order, add, "id long, events long, moments array<double>")
+
+
+def each_history(batch: pa.RecordBatch, fixed: Resident) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per packed history, its partners' positions among ``fixed`` and their strengths."""
+    lengths, *columns = _unpack(batch, fixed)
+    return zip(*(np.split(values, np.cumsum(lengths)[:-1]) for values in columns))
+
+
+def pack_histories(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     cell = F.when(F.isnotnull("partner_id"), F.struct("partner_id", "strength"))
     history = F.collect_list(cell)
     packed = cells.groupBy(*key).agg(F.sum("strength").alias("events"), history.alias("history"))
@@ -152,20 +188,13 @@ def _columns(solution: kernel.Solution) -> dict[str, object]:
     return {**solution._asdict(), "factors": from_matrix(solution.factors)}
 
 
-def _solve_or_reduce_step(gram: np.ndarray, regularisation: float) -> VectorStep:
-    """Solve whole histories; give the pieces of long ones their ``moments`` instead."""
+def _moment_bytes(width: int) -> int:
+    return 16 * (width + 1) ** 2
+
+
+def _reduce(batch: pa.RecordBatch, fixed: Resident) -> dict[str, object]:
+    moments = [kernel.history_moments(fixed.at(at), r) for at, r in each_history(batch, fixed)]
+    return {"moments": pa.array(moments, pa.list_(pa.float64()))}
 
-    def solve(batch: pa.RecordBatch, fixed: Resident) -> dict[str, object]:
-        lengths, positions, strengths = _unpack(batch, fixed)
-        whole, ends = batch["piece"].to_numpy() < 0, np.cumsum(lengths)
-        moments = [None] * len(lengths)
-        for row in np.flatnonzero(~whole):
-            cells = slice(ends[row] - lengths[row], ends[row])
-            moments[row] = kernel.history_moments(fixed.at(positions[cells]), strengths[cells])
-        kept = np.repeat(whole, lengths)
-        solution = kernel.solve_histories(
-            lengths * whole, positions[kept], strengths[kept], fixed.stored, gram, regularisation
-        )
-        return {**_columns(solution), "moments": pa.array(moments, pa.list_(pa.float64()))}
 
-    return VectorStep(solve, f"{SOLUTION}, moments array<double>", ["id", "piece", "events"])
+MOMENTS_STEP = VectorStep(_reduce, "moments array<double>", ["id", "events"])

@@ -13,6 +13,7 @@ from shortlist import settings
 from shortlist.functions.columns import array_literal
 
 SAMPLES_PER_CUT = 32
+MAX_CUTS = 2047
 
 
 def top_per_group(
@@ -36,11 +37,11 @@ def count_before(
 ) -> DataFrame:
     """Add ``name``: how many rows with the same ``keys`` sort strictly earlier by ``order``.
 
-    If ``counted`` is given, only the rows for which it holds are counted. A plain window would
+    ``counted``, a condition or a whole number, says how often each row counts. A plain window would
     sort a hot group, or with no keys the whole table, in one task. Here sampled cut points divide
     the sort order into pieces of similar size; each piece is counted on its own and then shifted
-    by the rows of its group in earlier pieces. The sample only balances the work. ``rows`` is
-    shuffled once but scanned four times, so it should be a stored table.
+    by the rows of its group in earlier pieces. The sample only balances the work, and its size is
+    bounded. ``rows`` is shuffled once but scanned four times, so it should be a stored table.
     """
     cuts = _cut_points(rows.select(*keys, *order))
     cut_array = array_literal(cuts, ArrayType(rows.select(*keys, *order).schema))
@@ -53,7 +54,7 @@ def count_before(
             return F.lit(True)
         return F.struct(*keys) == F.struct(*(cut[key].alias(key) for key in keys))
 
-    weight = F.lit(1) if counted is None else F.when(counted, 1).otherwise(0)
+    weight = F.lit(1) if counted is None else F.coalesce(counted.cast("long"), F.lit(0))
     spills_over = on_cut | shares_keys_with(F.get(cut_array, passed))
     tails = pieces.groupBy("_piece").agg(F.sum(F.when(spills_over, weight).otherwise(0)))
     offsets = _carried_counts(cuts, keys, dict(tails.collect()))
@@ -74,12 +75,12 @@ def count_before(
 
 
 def _cut_points(places: DataFrame) -> list[dict]:
-    """About two sorted, distinct rows of ``places`` per task."""
-    wanted = 2 * settings.task_count(places.sparkSession) * SAMPLES_PER_CUT
+    """About two sorted, distinct rows of ``places`` per task, up to ``MAX_CUTS``."""
+    wanted = min(2 * settings.task_count(places.sparkSession), MAX_CUTS) * SAMPLES_PER_CUT
     sample = places.sample(fraction=min(1.0, wanted / max(places.count(), 1)), seed=0)
     ordered = F.sort_array(F.collect_list(F.struct("*")))
     spaced = F.filter(ordered, lambda _, at: at % SAMPLES_PER_CUT == SAMPLES_PER_CUT - 1)
-    return json.loads(sample.agg(F.to_json(F.array_distinct(spaced))).first()[0])
+    return json.loads(sample.agg(F.to_json(F.array_distinct(spaced))).first()[0])[:MAX_CUTS]
 
 
 def _assign_pieces(rows: DataFrame, place: Column, cut_array: Column, cuts: int) -> DataFrame:

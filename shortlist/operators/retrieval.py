@@ -49,7 +49,7 @@ class Retriever:
 
     def __init__(self, item_vectors: DataFrame, regularisation: float = AlsParams.regularisation):
         self.items = VectorTable.load(item_vectors, "item_id", AlsParams.n_factors)
-        self._regularisation = regularisation
+        self.regularisation = regularisation
         self._index = on_first_use(partial(build_index, self.items))
 
     @classmethod
@@ -80,7 +80,7 @@ class Retriever:
         if self.items.fits:
             # A history gives both the vector and what to exclude, so one shuffle serves both.
             histories = with_depths(histories_within(user_cells(cells), self.items))
-            solve = solve_step(self._regularisation, keeps=histories.columns)
+            solve = solve_step(self.regularisation, keeps=histories.columns)
             step = solve.then(nearest_step(depth, None, ["id", "events"]))
             hits = step.with_broadcast(histories, self.items)
         else:
@@ -94,7 +94,7 @@ class Retriever:
         """``user_id, item_ids, als_scores`` from scoring only part of the catalog per user."""
         if self.items.count <= depth:
             return self.candidates(cells, depth).drop("user_act")
-        index = ClusteredIndex(self.items)
+        index = ClusteredIndex(self.items, self._index())
         hits = index.nearest(self._fold_in(cells), user_cells(cells), depth, recall)
         return hits.withColumnsRenamed(CANDIDATE_NAMES)
 
@@ -144,7 +144,7 @@ class Retriever:
     def new_item_vectors(self, cells: DataFrame) -> DataFrame:
         """``item_id, raters, factors`` for the rated items that have no vector yet."""
         new = lookup(item_cells(cells), self.items.rows.select("id"), "id", "left_anti")
-        solved = fold_in(new, self._user_table(cells), self._regularisation)
+        solved = fold_in(new, self._user_table(cells), self.regularisation)
         return solved.selectExpr("id AS item_id", "partners AS raters", "factors")
 
     def audiences(self, cells: DataFrame, size: int) -> DataFrame:
@@ -155,7 +155,7 @@ class Retriever:
         return ranked_rows(lists, "item_id", user_id="target_ids", als_score="scores")
 
     def _fold_in(self, cells: DataFrame) -> DataFrame:
-        return fold_in(user_cells(cells), self.items, self._regularisation)
+        return fold_in(user_cells(cells), self.items, self.regularisation)
 
     def _user_table(self, cells: DataFrame) -> VectorTable:
         return VectorTable.load(materialize(self._fold_in(cells).select("id", "factors"), "users"))

@@ -8,33 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist import settings
-from shortlist.functions.columns import array_literal
+from shortlist import workers
 from shortlist.functions.vectors import dot, squared_norm
 from shortlist.kernels import selection
-from shortlist.kernels.arrays import from_ragged, to_matrix
-from shortlist.kernels.resident import Resident
-from shortlist.operators.lists import collect_in_order, ranked_rows
-from shortlist.operators.ordering import count_before, top_per_group
-from shortlist.operators.skew import lookup, never_broadcast, spread_by
+from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix, to_ragged
+from shortlist.kernels.resident import TINY, Resident
+from shortlist.operators.ordering import count_before
+from shortlist.operators.skew import never_broadcast, spread_by
+from shortlist.operators.tiles import Shards, Tiling
 from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
-from shortlist.sources.scratch import materialize
+from shortlist.sources.scratch import Generations, materialize
 
 HITS = "target_ids array<long>, scores array<double>"
 ROUNDING_SLACK = 1e-9
+WAVE_GROWTH = 8
 
 
-def shard_size(spark: SparkSession, width: int) -> int:
-    return min(settings.block_rows(spark), vector_capacity(spark, width))
-
-
-def build_index(targets: VectorTable) -> BroadcastIndex | ShardedIndex:
+def build_index(targets: VectorTable) -> Index:
     return BroadcastIndex(targets) if targets.fits else ShardedIndex(targets)
 
 
@@ -73,80 +71,23 @@ class BroadcastIndex:
         return spread_by(queries, "id").join(never_broadcast(lists), "id", "left")
 
 
-@dataclass(frozen=True)
-class Shards:
-    """Stored ``id, factors, shard`` rows, where each shard fits a worker."""
-
-    rows: DataFrame
-    width: int
-
-    def group_exclusions(self, excluded: DataFrame) -> DataFrame:
-        """``id, shard, partner_ids``; a list is no longer than its shard."""
-        homes = self.rows.select(F.col("id").alias("partner_id"), "shard")
-        grouped = lookup(excluded, homes, "partner_id", "inner").groupBy("id", "shard")
-        return grouped.agg(F.collect_list("partner_id").alias("partner_ids"))
-
-    def visit(self, step: VectorStep, visits: DataFrame, exclusions: DataFrame) -> DataFrame:
-        """Run ``step`` on each row of ``visits`` against the shard it names.
-
-        A shard's visitors are hashed into as many bounded blocks as they need, and the shard is
-        copied once per block, so a popular shard is served by many tasks.
-        """
-        spark = visits.sparkSession
-        per_shard = materialize(visits.groupBy("shard").count(), "demand")
-        even_share = (per_shard.agg(F.sum("count")).first()[0] or 1) / settings.task_count(spark)
-        block_size = max(1, min(even_share, shard_size(spark, self.width)))
-        demand = per_shard.select("shard", F.ceil(F.col("count") / block_size).alias("blocks"))
-        visitors = (
-            lookup(visits, demand, "shard", "inner")
-            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-            .join(never_broadcast(exclusions), ["id", "shard"], "left")
-        )
-        copies = lookup(self.rows, demand, "shard", "inner").withColumn(
-            "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-        )
-        return step.by_block(visitors, copies, ["shard", "block"], self.width)
-
-
-def merge_hits(
-    queries: DataFrame, hits: DataFrame, depth: int, decimals: int | None, keep: Sequence[str]
-) -> DataFrame:
-    """Merge each query's lists from several shards into one."""
-    rows = ranked_rows(hits, "id", target_id="target_ids", score="scores").drop("rank_no")
-    key = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
-    merged = (
-        top_per_group(rows, ["id"], [key.desc(), "target_id"], depth)
-        .groupBy("id")
-        .agg(
-            collect_in_order("rank_no", "target_id").alias("target_ids"),
-            collect_in_order("rank_no", "score").alias("scores"),
-        )
-    )
-    wanted = F.col("depth") if "depth" in queries.columns else F.lit(depth)
-    lists = (
-        F.slice(F.coalesce(name, F.array()), 1, wanted).alias(name)
-        for name in ("target_ids", "scores")
-    )
-    return queries.join(never_broadcast(merged), "id", "left").select("id", *keep, *lists)
-
-
 class ShardedIndex:
     """Targets of any number, in shards of falling norm; the methods match ``BroadcastIndex``.
 
-    A query first meets the longest vectors, which sets a floor for its list. As no dot product
-    exceeds the product of the norms, it then visits only the shards that could beat that floor,
-    and they return only the targets that do (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015).
+    Packed blocks of queries meet the shards in waves of growing size. After each wave a query
+    keeps its best targets so far, and the last of them is the floor that later shards must beat to
+    report anything. No dot product exceeds the product of the norms, so a block also skips the
+    shards that are too short for all its floors (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015).
     """
 
     def __init__(self, targets: VectorTable):
-        size = shard_size(targets.rows.sparkSession, targets.width)
+        size = vector_capacity(targets.rows.sparkSession, targets.width)
         sized = targets.rows.withColumn("shortness", -F.sqrt(squared_norm("factors")))
         placed = count_before(materialize(sized, "norms"), [], ["shortness", "id"], "place")
         sharded = placed.selectExpr("id", "factors", "shortness", f"place div {size} AS shard")
-        rows = materialize(sharded, "shards")
-        self._shards = Shards(rows.drop("shortness"), targets.width)
-        longest = rows.groupBy("shard").agg(-F.min("shortness"))
-        self._longest = [norm for _, norm in sorted(longest.collect())]
+        self._shards, self._count = Shards(sharded, targets.width), -(-targets.count // size)
+        longest = self._shards.rows.groupBy("shard").agg((-F.min("shortness")).alias("longest"))
+        self._longest = materialize(longest, "shard-norms")
 
     def nearest(
         self,
@@ -157,67 +98,132 @@ class ShardedIndex:
         keep: Sequence[str] = (),
     ) -> DataFrame:
         carried = ["id", "factors", *({"depth"} & set(queries.columns))]
-        queries = materialize(queries.select(*carried, *keep), "queries")
-        exclusions = materialize(self._shards.group_exclusions(excluded), "exclusions")
-
-        opening = queries.selectExpr(*carried, "0L AS shard", "double('-inf') AS floor")
-        step = nearest_step(depth, decimals, carried)
-        first = materialize(self._shards.visit(step, opening, exclusions), "first-hits")
-
-        last_place = (F.col("depth") if "depth" in carried else F.lit(depth)) - 1
-        last_score = F.get("scores", last_place)
-        slack = ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
-        floor = F.coalesce(last_score - slack * (1 + F.abs(last_score)), F.lit(-np.inf))
-        promising = F.filter(
-            array_literal(self._longest[1:], "array<double>"),
-            lambda longest: longest * F.col("norm") >= F.col("floor"),
-        )
-        later = first.select(
-            *carried, floor.alias("floor"), F.sqrt(squared_norm("factors")).alias("norm")
-        ).withColumn("shard", F.explode(F.transform(promising, lambda _, at: at.cast("long") + 1)))
-        rest = self._shards.visit(nearest_step(depth, decimals, ["id"]), later, exclusions)
-        hits = first.select(*rest.columns).unionByName(rest)
-        return merge_hits(queries, hits, depth, decimals, keep)
+        tiling = self._shards.tiling(queries.select(*carried, *keep), excluded, depth)
+        search = partial(_search_shard, self._shards.width, decimals)
+        lists, waves, wave = with_empty_lists(tiling.queries, depth), Generations(), range(1)
+        while wave:
+            with waves.step():
+                asking = lists.select("block", "id", "factors", "depth", "floor")
+                found = tiling.run(search, asking, self._promising(lists, wave))
+                lists = merge_wave(tiling, lists, found, decimals)
+            wave = range(wave.stop, min(WAVE_GROWTH * wave.stop, self._count))
+        return lists.select("id", *keep, "target_ids", "scores")
 
     def count_ahead(self, queries: DataFrame, excluded: DataFrame, key: Sequence[str]) -> DataFrame:
+        step, width = _ahead_step(["query_no"]), self._shards.width
         bar = dot("factors", "mark_factors")
-        bounded = queries.withColumns({"bar": bar, "norm": F.sqrt(squared_norm("factors"))})
-        floor = F.col("bar") - ROUNDING_SLACK * (1 + F.abs("bar"))
-        promising = F.filter(
-            array_literal(self._longest, "array<double>"),
-            lambda longest: longest * F.col("norm") >= floor,
+        marked = queries.select(*{*key, "id"}, "factors", "mark_id", "mark_factors").withColumns(
+            {
+                "floor": bar - ROUNDING_SLACK * (1 + F.abs(bar)),
+                "query_no": F.monotonically_increasing_id(),
+                "ahead": F.lit(0).cast("long"),
+            }
+        )
+        tiling = self._shards.tiling(marked, excluded, 1)
+        counts = tiling.run(
+            lambda block, shard: step(block, Resident.of_table(shard, width)),
+            tiling.queries,
+            self._promising(tiling.queries, range(self._count)),
         )
-        visits = materialize(bounded, "queries").withColumn(
-            "shard", F.explode(F.transform(promising, lambda _, at: at.cast("long")))
+        return tiling.fold(_add_counts, tiling.queries, counts).select(*key, "ahead")
+
+    def _promising(self, queries: DataFrame, shards: range) -> DataFrame:
+        """The tiles in which some query could reach its floor."""
+        needed = F.col("floor") / F.greatest(F.sqrt(squared_norm("factors")), F.lit(TINY))
+        blocks = queries.groupBy("block").agg(F.min(needed).alias("needed"))
+        tiles = blocks.withColumn(
+            "shard", F.expr(f"explode(sequence({shards[0]}L, {shards[-1]}L))")
         )
-        exclusions = self._shards.group_exclusions(excluded)
-        counts = self._shards.visit(_ahead_step(key), visits, exclusions)
-        return counts.groupBy(*key).agg(F.sum("ahead").alias("ahead"))
+        return tiles.join(self._longest, "shard").where("longest >= needed")
+
+
+Index = BroadcastIndex | ShardedIndex
+
+
+def with_empty_lists(queries: DataFrame, depth: int) -> DataFrame:
+    return queries.withColumns(
+        {
+            "depth": F.col("depth") if "depth" in queries.columns else F.lit(depth),
+            "floor": F.lit(-np.inf),
+            "target_ids": F.array().cast("array<long>"),
+            "scores": F.array().cast("array<double>"),
+        }
+    )
+
+
+def merge_wave(
+    tiling: Tiling, lists: DataFrame, found: DataFrame, decimals: int | None
+) -> DataFrame:
+    """Store the queries with a wave's ``hit_rows`` merged into their lists, and raised floors."""
+    return materialize(tiling.fold(partial(_merge_hits, decimals), lists, found), "lists")
+
+
+def hit_rows(hits: selection.Hits, block: pa.RecordBatch, targets: Resident) -> pa.RecordBatch:
+    columns = [block["id"].take(hits.rows), targets.ids[hits.positions], hits.scores]
+    return pa.record_batch(columns, ["id", "target_id", "score"])
 
 
 def nearest_step(depth: int, decimals: int | None, keeps: Sequence[str]) -> VectorStep:
-    """Find each query's best targets at hand. Visits to a shard bring a ``floor`` column."""
+    """Find each query's best targets at hand."""
 
     def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
-        names, count = batch.schema.names, batch.num_rows
-        depths = batch["depth"].to_numpy() if "depth" in names else np.full(count, depth)
-        floors = batch["floor"].to_numpy() if "floor" in names else np.full(count, -np.inf)
-        queries = np.zeros((count, targets.width))
-        if len(targets.ids):
-            queries = to_matrix(batch["factors"], targets.width)
-        excluded = batch["partner_ids"]
-        hits = selection.best_targets(queries, excluded, targets, depths, decimals, floors)
-        return hit_columns(hits, count, targets)
+        hits = _best_at_hand(batch, targets, depth, decimals)
+        lengths = np.bincount(hits.rows, minlength=len(batch))
+        return {
+            "target_ids": from_ragged(lengths, targets.ids[hits.positions]),
+            "scores": from_ragged(lengths, hits.scores),
+        }
 
     return VectorStep(search, HITS, keeps)
 
 
-def hit_columns(hits: selection.Hits, queries: int, targets: Resident) -> dict[str, pa.Array]:
-    lengths = np.bincount(hits.rows, minlength=queries)
-    return {
-        "target_ids": from_ragged(lengths, targets.ids[hits.positions]),
-        "scores": from_ragged(lengths, hits.scores),
-    }
+def _best_at_hand(
+    batch: pa.RecordBatch, targets: Resident, depth: int, decimals: int | None
+) -> selection.Hits:
+    names, count = batch.schema.names, batch.num_rows
+    depths = batch["depth"].to_numpy() if "depth" in names else np.full(count, depth)
+    floors = batch["floor"].to_numpy() if "floor" in names else np.full(count, -np.inf)
+    queries = np.zeros((count, targets.width))
+    if len(targets.ids):
+        queries = to_matrix(batch["factors"], targets.width)
+    return selection.best_targets(queries, batch["partner_ids"], targets, depths, decimals, floors)
+
+
+def _search_shard(
+    width: int, decimals: int | None, block: pa.RecordBatch, shard: pa.Table
+) -> pa.RecordBatch:
+    targets = Resident.of_table(shard, width)
+    return hit_rows(_best_at_hand(block, targets, 0, decimals), block, targets)
+
+
+def _merge_hits(
+    decimals: int | None, block: pa.RecordBatch, found: workers.Batches
+) -> pa.RecordBatch:
+    """Here ids take the place of positions, which sort alike."""
+    lengths, target_ids = to_ragged(block["target_ids"])
+    best = selection.Hits(owners_of(lengths), target_ids, to_ragged(block["scores"])[1])
+    depths = block["depth"].to_numpy()
+    for hits in filter(len, found):
+        columns = pc.index_in(hits["id"], block["id"]), hits["target_id"], hits["score"]
+        more = selection.Hits(*(column.to_numpy() for column in columns))
+        best = selection.Hits.joined([best, more]).best(depths, decimals)
+    lengths, floors = np.bincount(best.rows, minlength=len(block)), np.full(len(block), -np.inf)
+    last = best.scores[np.cumsum(lengths)[lengths == depths] - 1]
+    slack = ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
+    floors[lengths == depths] = last - slack * (1 + np.abs(last))
+    lists = (from_ragged(lengths, values) for values in (best.positions, best.scores))
+    return _with_columns(block, floor=floors, **dict(zip(("target_ids", "scores"), lists)))
+
+
+def _add_counts(block: pa.RecordBatch, found: workers.Batches) -> pa.RecordBatch:
+    ahead = np.zeros(len(block), np.int64)
+    for counts in found:
+        ahead[pc.index_in(counts["query_no"], block["query_no"])] += counts["ahead"].to_numpy()
+    return _with_columns(block, ahead=ahead)
+
+
+def _with_columns(batch: pa.RecordBatch, **columns: object) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 
 
 def _ahead_step(keeps: Sequence[str]) -> VectorStep:

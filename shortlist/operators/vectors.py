@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from shortlist import settings, workers
 from shortlist.kernels.arrays import single_batch, slices, to_matrix
 from shortlist.kernels.resident import Resident
-from shortlist.operators.skew import lookup, spread_by
-from shortlist.sources.scratch import materialize
+from shortlist.operators.skew import never_broadcast, spread_by
+from shortlist.sources.scratch import materialize, release_with_scope
 
 ENTRIES_AT_ONCE = 2**15
 
@@ -123,7 +123,7 @@ class VectorStep:
     def by_block(
         self, rows: DataFrame, vectors: DataFrame, block: Sequence[str], width: int
     ) -> DataFrame:
-        """Run each block of ``rows`` against the ``vectors`` that carry the same block columns."""
+        """Run each block of ``rows``, already spread by block, against the ``vectors`` for it."""
         schema = self._schema(rows)
         arrow_schema = to_arrow_schema(schema)
 
@@ -137,9 +137,8 @@ class VectorStep:
         # Fresh names keep the two sides apart when one is derived from the other.
         address = [f"to_{name}" for name in block]
         routed = vectors.select("id", "factors", *block).toDF("id", "factors", *address)
-        left = spread_by(rows, *block).groupBy(*block)
         right = spread_by(routed, *address).groupBy(*address)
-        return left.cogroup(right).applyInArrow(apply, schema)
+        return rows.groupBy(*block).cogroup(right).applyInArrow(apply, schema)
 
     def _schema(self, rows: DataFrame) -> StructType:
         types = dict(rows.dtypes)
@@ -152,7 +151,8 @@ class RoutedLists:
     """Rows that each name a bounded list of ids, laid out to meet a table that does not fit.
 
     ``routes`` says which block needs which id, so a vector travels once per block however many
-    of the block's rows name it. The layout can be reused while the vectors change.
+    of the block's rows name it. Both are spread as ``apply`` needs them, so once they are
+    ``cached`` only vectors are shuffled.
     """
 
     lists: DataFrame
@@ -164,12 +164,27 @@ class RoutedLists:
         stored = materialize(lists, "lists")
         entries = stored.agg(F.sum(F.size(ids) + 1)).first()[0] or 0
         blocks = max(settings.task_count(spark), -(-entries // vector_capacity(spark, width)))
-        blocked = stored.withColumn("_block", F.pmod(F.xxhash64(*key), F.lit(blocks)))
+        return cls.in_blocks(stored, F.pmod(F.xxhash64(*key), F.lit(blocks)), ids)
+
+    @classmethod
+    def in_blocks(cls, stored: DataFrame, block: Column, ids: str) -> RoutedLists:
+        blocked = stored.withColumn("_block", block)
         routes = blocked.select("_block", F.explode(ids).alias("id")).distinct()
-        return cls(blocked, materialize(routes, "routes"))
+        return cls(spread_by(blocked, "_block"), spread_by(materialize(routes, "routes"), "id"))
+
+    def cached(self) -> RoutedLists:
+        lists = self.lists.sortWithinPartitions("_block").persist()
+        routes = self.routes.sortWithinPartitions("id").persist()
+        release_with_scope(lists.unpersist)
+        release_with_scope(routes.unpersist)
+        # The planner trusts a cache's partitioning only once the cache is filled.
+        for rows in (lists, routes):
+            rows.count()
+        return RoutedLists(lists, routes)
 
     def apply(self, step: VectorStep, table: VectorTable) -> DataFrame:
-        vectors = lookup(self.routes, table.rows, "id", "inner")
+        # An id has at most one route per block, so no id is hot.
+        vectors = self.routes.join(never_broadcast(table.rows), "id")
         return step.by_block(self.lists, vectors, ["_block"], table.width)
 
 

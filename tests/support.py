@@ -101,3 +101,12 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle that is planned outside of caches."""
+    with session_settings(result.sparkSession, {"spark.sql.exchange.reuse": "false"}):
+        nodes = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return [list(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Exchange"]

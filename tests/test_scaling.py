@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist import settings
+from shortlist.operators import ordering
+from shortlist.operators.least_squares import Histories, user_cells
 from shortlist.operators.ordering import count_before
 from shortlist.operators.skew import lookup, repeat_rows
+from shortlist.operators.tiles import Shards, pack
 from shortlist.operators.vectors import VectorTable
-from shortlist.queries import evaluation, features, history, monitoring, retrieval
+from shortlist.queries import evaluation, features, history, inputs, monitoring, retrieval
+from shortlist.sources.scratch import scratch_scope
 from shortlist.sources.tables import load_table
-from tests.support import assert_same_rows, executed_plan, session_settings
+from tests import odd_tables
+from tests.support import assert_same_rows, executed_plan, session_settings, shuffled_columns
 
 
 def largest_task_share(rows) -> float:
@@ -58,6 +63,12 @@ def test_count_before_spreads_a_hot_group_even_of_copies(spark, many_tasks, hot_
     assert largest_task_share(count_before(rows, ["key"], ["value"], "n")) < 0.15
 
 
+def test_count_before_takes_a_bounded_sample_however_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_CUTS", 7)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100000"}):
+        assert 4 <= len(ordering._cut_points(spark.range(50_000))) <= 7
+
+
 def test_lookup_splits_a_hot_id_against_a_fresh_aggregate(spark, many_tasks):
     rows = spark.range(0, 200_000, 1, 16).selectExpr(
         "IF(id % 3 = 0, 7, id) AS key", "xxhash64(id) x"
@@ -94,6 +105,29 @@ def test_vectors_are_broadcast_only_within_the_limit(spark, odd_dir, request):
     assert not VectorTable.load(vectors, "item_id").fits
 
 
+def test_a_sweep_shuffles_vectors_and_moments_but_no_history(spark, odd_dir, tight_limits):
+    cells = user_cells(inputs.splits(spark, odd_dir).materialized().cells)
+    items = VectorTable.load(load_table(spark, odd_dir, "item_factors"), "item_id")
+    with scratch_scope():
+        solved = Histories(cells, items.width, items.count, reuse=True).solve(items, 0.05)
+        moved = shuffled_columns(solved)
+    assert sorted(moved) == [
+        ["id", "events", "moments"], *[["id", "factors"]] * 2, *[["id", "factors", "to__block"]] * 2
+    ]
+
+
+def test_queries_meet_shards_in_packed_blocks(spark, odd_dir, tight_limits):
+    items = load_table(spark, odd_dir, "item_factors").selectExpr("item_id AS id", "factors")
+    shards = Shards(items.withColumn("shard", F.expr("pmod(id, 3)")), odd_tables.FACTORS)
+    with session_settings(spark, {settings.BROADCAST_BYTES: "1000000"}):
+        tiling = shards.tiling(items, items.selectExpr("id", "id AS partner_id"), 10)
+    tiles = tiling.queries.selectExpr("block", "explode(array(0L, 1L, 2L)) AS shard").distinct()
+    assert pack(tiling.queries, "block").count() == spark.sparkContext.defaultParallelism
+    results = tiling.run(lambda block, shard: block.select(["id"]), tiling.queries, tiles)
+    assert not any("factors" in columns for columns in shuffled_columns(results))
+    assert results.count() == tiles.count()
+
+
 def test_holdouts_are_cut_before_the_shuffle_and_the_scan_is_pruned(spark, odd_dir):
     plan = executed_plan(history.item_popularity(spark, odd_dir))
     assert "row_number(), 2, Partial" in plan
