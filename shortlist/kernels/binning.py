@@ -54,6 +54,11 @@ class Binning:
         """Every ``slot, threshold`` that a tree could test, bundle after bundle."""
         return [(slot, float(edge)) for slot in self._places for edge in self.edges[slot]]
 
+    @cached_property
+    def tests(self) -> list[tuple[slice, np.ndarray]]:
+        """``at_most`` for each of the splits."""
+        return [self.at_most(*split) for split in self.splits]
+
     def left_sums(
         self, codes: np.ndarray, leaves: np.ndarray, leaf_count: int, weights: Sequence[np.ndarray]
     ) -> np.ndarray:
@@ -71,9 +76,8 @@ class Binning:
 
     @cached_property
     def _goes_left(self) -> list[np.ndarray]:
-        tests = [self.at_most(*split) for split in self.splits]
         return [
-            np.array([left for at, left in tests if at == span], np.float64)
+            np.array([left for at, left in self.tests if at == span], np.float64)
             .reshape(-1, span.stop - span.start)
             .T
             for span in self.spans

@@ -47,6 +47,11 @@ class LeafTable(NamedTuple):
         values[np.divmod(np.arange(len(leaf_values)), WORD_BITS)] = leaf_values
         return cls(masks, values)
 
+    @classmethod
+    def of_tree(cls, tree: Tree, binning: Binning, features: Sequence[str]) -> LeafTable:
+        masks, leaves = leaf_masks(tree, binning, features)
+        return cls.of_leaves(masks, [tree[node_no].leaf_value for node_no in leaves])
+
     @classmethod
     def joined(cls, tables: Sequence[LeafTable]) -> LeafTable:
         return cls(np.hstack([t.masks for t in tables]), np.vstack([t.values for t in tables]))
@@ -69,6 +74,20 @@ def reached_bits(masks: np.ndarray, binning: Binning, codes: np.ndarray) -> np.n
     return np.bitwise_count(alive)
 
 
+def leaf_numbers(masks: np.ndarray, binning: Binning, codes: np.ndarray) -> np.ndarray:
+    """Per row, which of one tree's masked leaves it reaches; -1 if it is none of them."""
+    bits = reached_bits(masks, binning, codes)
+    lowest = bits.min(axis=1)
+    return np.where(lowest < WORD_BITS, bits.argmin(axis=1) * WORD_BITS + lowest, -1)
+
+
+def pack_masks(allowed: Sequence[np.ndarray]) -> np.ndarray:
+    """Masks with one bit for each of the given sets of allowed codes."""
+    bits = np.zeros((len(allowed[0]), -(-len(allowed) // WORD_BITS) * WORD_BITS), bool)
+    bits[:, : len(allowed)] = np.transpose(allowed)
+    return np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+
 def binning_of(trees: Sequence[Tree], features: Sequence[str]) -> Binning:
     thresholds = {name: set() for name in features}
     for tree in trees:
@@ -95,9 +114,7 @@ def leaf_masks(
             narrowed = codes.copy()
             narrowed[span] &= passes
             pending.append((child, narrowed))
-    bits = np.zeros((binning.size, -(-len(leaves) // WORD_BITS) * WORD_BITS), bool)
-    bits[:, : len(leaves)] = np.transpose(allowed)
-    return np.packbits(bits, axis=1, bitorder="little").view("<u8"), leaves
+    return pack_masks(allowed), leaves
 
 
 class Forest:
@@ -106,10 +123,8 @@ class Forest:
     def __init__(self, trees: Sequence[Tree], features: Sequence[str]):
         self._runs = []
         for run in slices(len(trees), TREES_PER_TABLE):
-            binning, tables = binning_of(trees[run], features), []
-            for tree in trees[run]:
-                masks, leaves = leaf_masks(tree, binning, features)
-                tables.append(LeafTable.of_leaves(masks, [tree[no].leaf_value for no in leaves]))
+            binning = binning_of(trees[run], features)
+            tables = [LeafTable.of_tree(tree, binning, features) for tree in trees[run]]
             self._runs.append((binning, LeafTable.joined(tables)))
 
     def scores(self, columns: Sequence[np.ndarray], count: int) -> np.ndarray:

@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shortlist import settings
 from shortlist.functions.columns import array_literal
 from shortlist.kernels.forest import Node, Tree
 from shortlist.sources import files, versions
 from shortlist.sources.tables import SCHEMAS
 
 # A ranker's size follows from its settings, not from the data: 500 trees of 63 leaves are 62,500
-# nodes. Every worker holds the whole model, so one that is far beyond that is refused.
-MAX_MODEL_ROWS = 500_000
+# nodes. Every worker holds the whole model, so a larger one must fit the broadcast limit.
+USUAL_MODEL_ROWS = 2**16
+BYTES_PER_NODE = 256
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``row_fraction`` and ``feature_fraction`` are drawn anew for each tree."""
+    """``row_fraction`` and ``feature_fraction`` are drawn anew for each tree.
+
+    A split must gain over ``min_gain`` and leave the least rows and hessian on both its sides.
+    """
 
     trees: int = 500
     learning_rate: float = 0.05
@@ -35,14 +40,18 @@ class BoostingParams:
     seed: int = 42
     leaf_penalty: float = 1.0
     max_bins: int = 64
+    min_leaf_hessian: float = 1e-3
+    min_gain: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not 2 <= self.max_leaves <= 64:
-            raise ValueError(f"max_leaves must be 2 to 64, not {self.max_leaves}")
+        if min(self.max_leaves, self.max_bins) < 2:
+            raise ValueError(f"a split takes two leaves and two bins: {self}")
         if not (0 < self.row_fraction <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError(f"fractions must be above 0 and at most 1: {self}")
-        if min(self.trees, self.min_leaf_rows, self.leaf_penalty, self.max_bins - 1) <= 0:
-            raise ValueError(f"trees, leaf rows, penalty and bins must be positive: {self}")
+        if min(self.trees, self.min_leaf_rows, self.min_leaf_hessian) <= 0:
+            raise ValueError(f"trees and a leaf's rows and hessian must be positive: {self}")
+        if min(self.leaf_penalty, self.min_gain) < 0:
+            raise ValueError(f"the penalty and the least gain can't be negative: {self}")
 
 
 @dataclass(frozen=True)
@@ -112,7 +121,8 @@ def feature_order(features: DataFrame) -> list[str]:
 
 
 def _fetch(rows: DataFrame) -> pa.Table:
-    table = rows.limit(MAX_MODEL_ROWS + 1).toArrow()
-    if table.num_rows > MAX_MODEL_ROWS:
-        raise ValueError(f"a ranker may have at most {MAX_MODEL_ROWS:,} nodes or features")
+    limit = max(USUAL_MODEL_ROWS, settings.broadcast_bytes(rows.sparkSession) // BYTES_PER_NODE)
+    table = rows.limit(limit + 1).toArrow()
+    if table.num_rows > limit:
+        raise ValueError(f"raise {settings.BROADCAST_BYTES} for a ranker of over {limit:,} nodes")
     return table

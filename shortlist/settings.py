@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.shortlist.broadcastBytes"
 BLOCK_ROWS = "spark.shortlist.blockRows"
+FINISH_ROWS = "spark.shortlist.finishRows"
 LEAST_BLOCK_SHARE = 1 / 16
 
 
@@ -21,6 +22,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, str(2**16)))
 
 
+def finish_rows(spark: SparkSession) -> int:
+    """The most rows, of about 22 bytes each, from which a tree's last nodes are grown in memory."""
+    return int(spark.conf.get(FINISH_ROWS, str(4 * block_rows(spark))))
+
+
 def task_count(spark: SparkSession) -> int:
     """The width of stages whose cost is arithmetic, which must not be coalesced by input size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
