@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,9 +56,25 @@ class IdMaps:
         """Add ``<kind>_id`` for ``<kind>_idx``; rows with an unmapped index are left out."""
         return lookup(rows, self.side(kind), f"{kind}_idx", "inner")
 
+    def decode_lists(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``item_id`` to scored lists, given as rows of ``key, entry_no, item_idx, als_score``.
+
+        Entries with an unmapped index drop out, and ``rank_no`` numbers the rest without gaps.
+        """
+        mapped = materialize(self.decode(entries, ITEM), "decoded")
+        return count_before(mapped, key, ["entry_no"], "before").selectExpr(
+            *key, "int(before + 1) AS rank_no", "entry_no", "item_idx", "item_id", "als_score"
+        )
+
 
 def coordinate_matrix(splits: Splits, maps: IdMaps) -> DataFrame:
-    """The sparse train matrix, one row per non-zero cell. Repeated events add up."""
-    return maps.encode(splits.cells).select(
-        "user_idx", "item_idx", "user_id", "item_id", F.col("strength").cast("double")
+    """The sparse train matrix, one row per non-zero cell, with its indices decoded back to ids.
+
+    Repeated events add up.
+    """
+    maps = IdMaps(materialize(maps.table, "id-maps"))
+    matrix = maps.encode(splits.cells).select(
+        "user_idx", "item_idx", F.col("strength").cast("double")
     )
+    decoded = maps.decode(maps.decode(matrix, USER), ITEM)
+    return decoded.select("user_idx", "item_idx", "user_id", "item_id", "strength")

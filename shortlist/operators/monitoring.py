@@ -16,6 +16,7 @@ from shortlist.operators.reranking import item_feature_names, item_features
 from shortlist.operators.retrieval import Retriever
 from shortlist.operators.skew import lookup, never_broadcast
 from shortlist.operators.splits import VAL, Splits
+from shortlist.sources.scratch import materialize
 
 
 def bundle_findings(
@@ -85,12 +86,28 @@ def compare_features(
     for at, name in enumerate(item_feature_names(features)):
         known[name] = F.coalesce(F.col("factors")[at], zero), zero
 
-    def pooled(mean: Column, variance: Column) -> tuple[Column, Column]:
-        first, second = (F.sum(F.col("n") * x) / F.sum("n") for x in (mean, variance + mean * mean))
-        return first, F.sqrt(F.abs(second - first * first))
-
-    served = {name: pooled(*known.get(name, (zero, zero))) for name in features}
-    serve_side = _profile(per_item.join(table, "item_id", "left"), served, "serve")
+    moments = [known.get(name, (zero, zero)) for name in features]
+    means, variances = (
+        F.array(*(pair[at] for pair in moments)).cast("array<double>") for at in (0, 1)
+    )
+    items = per_item.join(table, "item_id", "left").select(
+        "n", means.alias("m"), variances.alias("v")
+    )
+    items = materialize(items, "item-moments")
+
+    def average(value: Column) -> Column:
+        return F.sum(F.col("n") * value) / F.sum("n")
+
+    # Variances are pooled around the overall mean, so large, nearly equal values lose no precision.
+    mean, variance = F.col("m"), F.col("v")
+    _, *centres = items.agg(
+        F.count("*"), *(average(mean[at]) for at in range(len(features)))
+    ).first()
+    served = {
+        name: (average(mean[at]), F.sqrt(average(variance[at] + (mean[at] - centre) ** 2)))
+        for at, (name, centre) in enumerate(zip(features, centres))
+    }
+    serve_side = _profile(items, served, "serve")
     return train_side.join(serve_side, "feature_name")
 
 

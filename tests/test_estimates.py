@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shortlist.kernels.resampling import poisson_draws
 from shortlist.operators.monitoring import estimate_reach
 from shortlist.queries import evaluation, features, history
 from tests.brute_force import BruteForce, ndcg
@@ -36,6 +37,14 @@ def test_percentiles_are_within_a_thousandth_of_the_rows(spark, data_dir, expect
         assert (values.searchsorted(estimates, "right") >= (shares - 0.001) * len(values) - 1).all()
 
 
+def test_hashed_draws_have_the_mean_and_variance_of_poisson():
+    means = np.array([1, 1, 7, 10**9])
+    draws = poisson_draws(means, np.arange(4, dtype=np.uint64) << 40, 50_000)
+    assert draws.mean(axis=1) == pytest.approx(means, rel=0.02)
+    assert draws.var(axis=1) == pytest.approx(means, rel=0.03)
+    assert abs(np.corrcoef(draws[:2])[0, 1]) < 0.02
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "learnable_dir"])
 def test_bootstrap_intervals_match_the_normal_ones_and_repeat(spark, folder, request):
     data_dir, values = request.getfixturevalue(folder), defaultdict(list)
