@@ -151,6 +151,20 @@ def recommend_all(spark: SparkSession, args: Args):
     serving.store_recommendations(recommender, args.output)
 
 
+@command("models data output")
+def explain_all(spark: SparkSession, args: Args):
+    """Store every known user's top ten with the history items behind each entry."""
+    serving.store_explanations(serving.load_recommender(spark, args.models, args.data), args.output)
+
+
+@command("lists events catalog retrieval output")
+def backfill_lists(spark: SparkSession, args: Args):
+    """Turn shown lists into labelled ranker rows, with features as of each showing."""
+    ranking.backfill_lists(
+        spark, args.lists, args.events, args.catalog, args.retrieval, args.output
+    )
+
+
 @command("events models data output delivery")
 def refresh_recommendations(spark: SparkSession, args: Args):
     """Replace the stored top ten of the users in a Parquet delivery of events."""

@@ -40,7 +40,7 @@ def answer_stream(
     responses = response_table(requests.sparkSession, responses_dir)
 
     def answer(batch: DataFrame, label: str) -> None:
-        responses.apply(recommender.respond(batch), label)
+        responses.apply(recommender.respond_to_few(batch), label)
 
     return run.start(first_arrivals(requests.select(*REQUEST_FIELDS)), answer, "update")
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -88,6 +89,40 @@ def leaf_of(tree: dict, features: dict) -> dict:
     return node
 
 
+def best_first_tree(
+    columns: dict[str, np.ndarray], weights, bins: int, min_rows: int, penalty: float, leaves=63
+) -> dict[int, dict]:
+    """Tries every threshold of every feature on the rows of every leaf."""
+    (gradient, hessian), count = weights, len(weights[0])
+    ranks = [math.ceil(i * count / bins) - 1 for i in range(1, bins)]
+    tests = [
+        (name, x) for name, values in columns.items() for x in np.unique(np.sort(values)[ranks])
+    ]
+
+    def fit(rows):
+        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + penalty)
+
+    def add_leaf(rows):
+        node_no, curvature = len(tree), hessian[rows].sum() + penalty
+        value = 0.05 * gradient[rows].sum() / curvature if curvature else 0.0
+        tree[node_no] = {"row_count": len(rows), "is_leaf": True, "leaf_value": value}
+        for name, threshold in tests:
+            sides = rows[columns[name][rows] <= threshold], rows[columns[name][rows] > threshold]
+            if all(len(side) >= min_rows and hessian[side].sum() >= 0.001 for side in sides):
+                options.append((sum(map(fit, sides)) - fit(rows), node_no, name, threshold, sides))
+        return node_no
+
+    tree, options = {}, []
+    add_leaf(np.arange(count))
+    while len(tree) < 2 * leaves - 1 and (top := max((o[0] for o in options), default=0)) > 1e-6:
+        gain, node_no, name, threshold, sides = next(o for o in options if o[0] >= top * (1 - 1e-9))
+        options[:] = [option for option in options if option[1] != node_no]
+        split = {"feature_name": name, "threshold": float(threshold), "gain": gain}
+        children = dict(zip(("left_no", "right_no"), map(add_leaf, sides)))
+        tree[node_no] |= {"is_leaf": False, "leaf_value": None, **split, **children}
+    return tree
+
+
 class BruteForce:
     """Methods named after a query return that query's rows."""
 
@@ -321,3 +356,87 @@ class BruteForce:
             gradient, hessian = (np.bincount(leaves[: len(val)], w, max(tree) + 1) for w in weights)
             scores += (0.05 * gradient / (hessian + 1))[leaves]
         return [(row["example_id"], row["split_name"], score) for row, score in zip(rows, scores)]
+
+    @cached_property
+    def slots(self) -> list[str]:
+        return [
+            row["feature_name"]
+            for row in sorted(self.table("ranker_features"), key=lambda row: row["slot"])
+        ]
+
+    def ranker_grow_tree(self):
+        rows = self.examples("val")
+        columns = {name: np.array([row.get(name, 0) for row in rows]) for name in self.slots}
+        weights = grouped_lambdas(rows, np.array(list(map(self.predict, rows))))[1:]
+        fields = "row_count feature_name threshold gain left_no right_no leaf_value".split()
+        for node_no, node in best_first_tree(columns, weights, 255, 50, 0.0).items():
+            yield node_no, *map(node.get, fields)
+
+    def shapley_values(self, row: dict) -> tuple[float, list[float]]:
+        """From the worth of every set of features."""
+        val, names = self.examples("val"), self.slots
+        columns = {name: np.array([other.get(name, 0) for other in val]) for name in names}
+
+        def worth(tree, node, reaching, known):
+            if node["is_leaf"]:
+                return node["leaf_value"]
+            left = columns[node["feature_name"]] <= node["threshold"]
+            share = (reaching & left).sum() / reaching.sum() if reaching.any() else 0.5
+            if node["feature_name"] in known:
+                share = float(row.get(node["feature_name"], 0) <= node["threshold"])
+            sides = (share, "left_no", left), (1 - share, "right_no", ~left)
+            return sum(
+                w * worth(tree, tree[node[no]], reaching & side, known)
+                for w, no, side in sides
+                if w
+            )
+
+        everyone = np.ones(len(val), bool)
+        sets = (frozenset(known) for n in range(len(names) + 1) for known in combinations(names, n))
+        v = {
+            known: sum(worth(tree, tree[0], everyone, known) for tree in self.trees)
+            for known in sets
+        }
+        return v[frozenset()], [
+            sum(
+                (v[known | {name}] - v[known]) / (
+                    len(names) * math.comb(len(names) - 1, len(known))
+                )
+                for known in v
+                if name not in known
+            )
+            for name in names
+        ]
+
+    def explain_recommendations(self):
+        for user, ranked in self.recommended.items():
+            counts = self.counts(self.train[user])
+            ridge = 0.05 * np.count_nonzero(counts) * np.eye(self.vectors.shape[1])
+            system = self.vectors.T * (1 + counts) @ self.vectors + ridge
+            for rank, (item, score, _) in enumerate(ranked[:10], 1):
+                direction = np.linalg.solve(system, self.vectors[self.items.index(item)])
+                terms = (1 + counts) * (self.vectors @ direction)
+                best = sorted(np.flatnonzero(counts), key=lambda at: -round(terms[at], 9))[:3]
+                for reason_no, at in enumerate(best, 1):
+                    yield user, rank, item, score, reason_no, self.items[at], terms[at]
+
+    def backfill_shown_lists(self):
+        vocabulary = sorted(set().union(*self.genres.values()))
+        for shown in (row for row in self.table("ranked_lists") if row["user_id"] is not None):
+            user, listed, moment = shown["user_id"], shown["item_ids"] or [], shown["shown_at"]
+            now = moment.timestamp()
+            past = [
+                row for row in self.events if row["rated_at"] < now and row["loaded_at"] < moment
+            ]
+            popularity = Counter(row["item_id"] for row in past)
+            own = Counter(row["item_id"] for row in past if row["user_id"] == user)
+            scores = dict(
+                zip(self.items, self.vectors @ best_vector(self.vectors, self.counts(own)))
+            )
+            soon = (row for row in self.events if 0 <= row["rated_at"] - now < 86_400)
+            hits = {row["item_id"] for row in soon if row["user_id"] == user}
+            for item in set(listed) - {None}:
+                flags = [int(genre in self.genres.get(item, ())) for genre in vocabulary]
+                features = scores.get(item, 0.0), popularity[item], own.total(), flags
+                entry = shown["list_id"], item, user, listed.index(item) + 1
+                yield *entry, int(item in hits), *features

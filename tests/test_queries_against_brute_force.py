@@ -24,7 +24,10 @@ EXACT = [
     evaluation.evaluate_reranking_gain,
     evaluation.ranker_feature_ablation,
     ranking.ranker_refit_leaves,
+    ranking.ranker_grow_tree,
+    ranking.backfill_shown_lists,
     monitoring.feature_drift,
+    serving.explain_recommendations,
     serving.recommend_requests,
     serving.recommend_all_users,
     serving.refresh_recommendations,
@@ -41,6 +44,8 @@ SIZE_DEPENDENT = [
     evaluation.holdout_rank,
     serving.recommend_requests,
     serving.rerank_lists,
+    serving.explain_recommendations,
+    ranking.backfill_shown_lists,
 ]
 
 
@@ -56,6 +61,16 @@ def test_result_is_the_same_without_any_broadcast(
     assert_same_rows(query(spark, odd_dir), getattr(odd_expected, query.__name__)(), 1e-7)
 
 
+def test_contributions_are_the_shapley_values(spark, odd_dir, odd_expected):
+    found = {row[0]: row[1:] for row in rows_of(ranking.ranker_contributions(spark, odd_dir))}
+    examples = odd_expected.table("ranker_examples")
+    assert len(found) == len(examples)
+    assert all(base + sum(shares) == pytest.approx(pred) for pred, base, shares in found.values())
+    for row in examples[:: len(examples) // 12]:
+        wanted = odd_expected.predict(row), *odd_expected.shapley_values(row)
+        assert_same_rows([found[row["example_id"]]], [wanted])
+
+
 def check_approximate_candidates(result, expected):
     lists = defaultdict(list)
     for user, rank, item, score in sorted(rows_of(result)):

@@ -1,6 +1,8 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,12 +10,14 @@ from hypothesis import strategies as st
 from shortlist.kernels.lambdarank import rank_and_weigh
 from shortlist.models.ranker import BoostingParams, Ranker
 from shortlist.operators import boosting, training_blocks
+from shortlist.operators.features import Examples
 from shortlist.plans import ranking as jobs
 from shortlist.queries import inputs, ranking
+from shortlist.settings import BLOCK_ROWS, FINISH_ROWS
 from shortlist.sources.tables import table_path
 from tests import brute_force
 from tests.brute_force import BruteForce, group_ndcg, grouped_lambdas, leaf_of, trees_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 SMALL = BoostingParams(trees=7, max_leaves=7, min_leaf_rows=20)
 
@@ -66,6 +70,52 @@ def test_every_leaf_is_the_newton_step_after_the_trees_before_it(
         scores += [tree[leaf]["leaf_value"] for leaf in leaves]
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {BLOCK_ROWS: "512"}, {FINISH_ROWS: "0"}],
+    ids=["in memory", "scattered groups", "histograms only"],
+)
+def test_trees_are_those_of_a_brute_force_learner_under_any_layout(spark, limits):
+    # Users 0 and 1 hold large groups, the first of them without a positive.
+    random, count = np.random.default_rng(0), 3000
+    users = np.r_[np.zeros(900, int), np.ones(600, int), random.integers(2, 80, count - 1500)]
+    columns = {"a": random.normal(size=count), "b": random.integers(9, size=count), "c": users % 2}
+    labels = (users > 0) & (np.sin(4 * columns["a"]) + random.normal(size=count) > 1.2)
+    keys = {
+        "example_id": range(count), "user_id": users, "item_id": random.integers(99, size=count)
+    }
+    table = pa.table(keys | {"label": labels.astype(int)} | columns)
+    params = replace(ranking.PLAIN_TREE, trees=2, min_leaf_rows=15, max_bins=64, leaf_penalty=0.1)
+    with session_settings(spark, limits):
+        examples = Examples.of_table(spark.createDataFrame(table).repartition(7 if limits else 1))
+        trees = node_dicts(boosting.fit_ranker(examples, params))
+
+    rows, scores = table.to_pylist(), np.zeros(count)
+    for tree in trees:
+        wanted = brute_force.best_first_tree(
+            columns, grouped_lambdas(rows, scores)[1:], 64, 15, 0.1
+        )
+        depths = {0: 0}
+        assert len(tree) == len(wanted) == 2 * 63 - 1
+        for node_no, node in wanted.items():
+            inner = ["feature_name", "threshold", "left_no", "right_no"]
+            fields = ["leaf_value"] if node["is_leaf"] else inner
+            assert_same_rows([map(tree[node_no].get, fields)], [map(node.get, fields)])
+            depths |= {node[side]: depths[node_no] + 1 for side in inner[2:] if side in node}
+        assert max(depths.values()) > 6
+        scores += [leaf_of(tree, row)["leaf_value"] for row in rows]
+
+
+def test_sampled_trees_of_many_leaves_do_not_depend_on_the_layout(spark, learnable_dir):
+    val = inputs.examples(spark, learnable_dir).split("val")
+    params = BoostingParams(trees=2, max_leaves=100, min_leaf_rows=10, leaf_penalty=0.1)
+    plain = rows_of(boosting.fit_ranker(val, params).nodes)
+    assert len(plain) == 2 * 199
+    with session_settings(spark, {FINISH_ROWS: "3000"}):
+        moved = val.with_rows(val.rows.repartition(7))
+        assert_same_rows(boosting.fit_ranker(moved, params).nodes, plain)
+
+
 def test_the_same_trees_grow_when_a_group_is_scattered(spark, odd_dir, request):
     val = inputs.examples(spark, odd_dir).split("val")
     params = BoostingParams(trees=2, max_leaves=4, max_bins=1024)
@@ -144,6 +194,6 @@ def test_rows_without_a_positive_give_flat_trees(spark, odd_dir):
 
 
 def test_bad_parameters_are_refused():
-    for bad in ({"max_leaves": 65}, {"row_fraction": 0.0}, {"trees": 0}):
+    for bad in ({"max_leaves": 1}, {"row_fraction": 0.0}, {"trees": 0}):
         with pytest.raises(ValueError):
             BoostingParams(**bad)
