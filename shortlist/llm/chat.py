@@ -59,7 +59,9 @@ def rotate_perspectives(
         template.defused(whole_text()).alias("text"),
     )
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    dialogues = _into_parts(turns, max_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    dialogues = _into_parts(turns, max_turns).groupBy("conv_id", "part").agg(
+        in_order.alias("turns")
+    )
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     views = dialogues.withColumn("participant", F.explode(participants))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("participant"), template))
@@ -92,7 +94,9 @@ def _message(turn: Column, participant: Column, template: ChatTemplate) -> Colum
         .when(turn["speaker"] == SYSTEM, SYSTEM)
         .otherwise(F.concat(F.lit(template.other_header), turn["speaker"]))
     )
-    parts = [F.lit(template.opener), header, F.lit("\n"), turn["text"], F.lit(f"{template.closer}\n")]
+    parts = [
+        F.lit(template.opener), header, F.lit("\n"), turn["text"], F.lit(f"{template.closer}\n")
+    ]
     return F.struct(F.concat(*parts).alias("text"), is_own.alias("is_own"))
 
 

@@ -55,12 +55,13 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files behind them at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(DROP_SHUFFLE_FILES)
+    if conf.get(DROP_SHUFFLE_FILES) == "true":
+        return scratch.materialize(rows, label)
     conf.set(DROP_SHUFFLE_FILES, "true")
     try:
         return scratch.materialize(rows, label)
     finally:
-        conf.set(DROP_SHUFFLE_FILES, before)
+        conf.set(DROP_SHUFFLE_FILES, "false")
 
 
 def store_result(make: Callable[[], DataFrame], label: str) -> DataFrame:

@@ -73,7 +73,9 @@ def fit_trigram_model(labelled: DataFrame, rows_per_language: int = 20_000) -> T
     Rows are drawn by a hash of their text. Those without a language are skipped; with none at all,
     the model finds every text undetermined.
     """
-    rows = labelled.select(primary_language(F.col("lang")).alias("lang"), whole_text().alias("text"))
+    rows = labelled.select(
+        primary_language(F.col("lang")).alias("lang"), whole_text().alias("text")
+    )
     rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = store(rows.groupBy("lang").count(), "languages")
     if sizes.count() * 4 * 2**BUCKET_BITS > settings.broadcast_bytes(labelled.sparkSession):
@@ -165,9 +167,13 @@ def drop_unidentified(
     """
     documents = one_per_id(documents)
     verdicts = identify_languages(documents, model, ["doc_id", "lang"], rules=rules)
-    changes = verdicts.where("NOT (kept AND lang <=> language)").select("doc_id", "language", "kept")
+    changes = verdicts.where("NOT (kept AND lang <=> language)").select(
+        "doc_id", "language", "kept"
+    )
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(store(changes, "language-changes"), "doc_id", "left").where("kept IS NOT FALSE")
+    rows = rows.join(store(changes, "language-changes"), "doc_id", "left").where(
+        "kept IS NOT FALSE"
+    )
     corrected = F.col("row").withField("lang", F.coalesce("language", "row.lang"))
     return rows.select(corrected.alias("row")).select("row.*")
 
@@ -186,7 +192,7 @@ def _votes_by_host(weighed: DataFrame, hypotheses: int) -> DataFrame:
 
 
 def _prior(hypothesis: int, hypotheses: int, strength: float) -> Column:
-    """Each level's share of votes, pulled towards the level above. A text's own vote is left out."""
+    """Each level's share of votes, without the text's own, pulled towards the level above."""
     own = F.col("vote").eqNullSafe(hypothesis).cast("int")
     prior = F.lit(1 / hypotheses)
     for level in ("corpus", *LEVELS):

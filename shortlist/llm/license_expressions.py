@@ -81,18 +81,24 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
 
 def _identify(identifier: str) -> Licence:
     name = identifier.lower().rstrip("+") + "-"
-    family = max((key for key in STRICTNESS if name.startswith(f"{key}-")), key=len, default="other")
+    family = max(
+        (key for key in STRICTNESS if name.startswith(f"{key}-")), key=len, default="other"
+    )
     return Licence(identifier, STRICTNESS.get(family, UNKNOWN), frozenset([family]))
 
 
 def _combine(left: Licence, operator: str, right: Licence) -> Licence:
     precedence = PRECEDENCE[operator]
-    sides = (side.text if side.precedence >= precedence else f"({side.text})" for side in (left, right))
+    sides = (
+        side.text if side.precedence >= precedence else f"({side.text})" for side in (left, right)
+    )
     text = f" {operator} ".join(sides)
     if operator != "WITH":
         strictness = (min if operator == "OR" else max)(left.strictness, right.strictness)
         return Licence(text, strictness, left.families | right.families, precedence)
     if left.precedence != IDENTIFIER or right.precedence != IDENTIFIER:
         raise ValueError("WITH joins one licence and one exception")
-    softened = TERMS[left.strictness] == "copyleft" and right.text.lower().startswith(LINKING_EXCEPTIONS)
+    softened = TERMS[left.strictness] == "copyleft" and right.text.lower().startswith(
+        LINKING_EXCEPTIONS
+    )
     return Licence(text, left.strictness - softened, left.families, precedence)

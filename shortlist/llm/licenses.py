@@ -48,7 +48,9 @@ NOTICE_PHRASES = {
     "this is free and unencumbered software": "unlicense",
 }
 # Words that make a licence named soon after them a grant rather than a passing mention.
-GRANT_PHRASES = ("available under", "distributed under", "licensed under", "released under", "terms of")
+GRANT_PHRASES = (
+    "available under", "distributed under", "licensed under", "released under", "terms of"
+)
 GRANT_REACH_WORDS = 6
 TAG_PHRASE = "spdx license identifier"
 # A tag's expression runs to the end of its line, or to whatever closes a comment or starts a tag.
@@ -99,7 +101,9 @@ def _scan(text: bytes) -> tuple:
     findings = []
     for word, phrase in hits:
         if phrase in NOTICE_PHRASES:
-            kind = "mention" if grants.isdisjoint(range(word - GRANT_REACH_WORDS, word)) else "grant"
+            kind = "mention" if grants.isdisjoint(
+                range(word - GRANT_REACH_WORDS, word)
+            ) else "grant"
             findings.append(Finding(word, phrase, NOTICE_PHRASES[phrase], kind))
     # Open licences commonly begin by reserving all rights, so that phrase counts only on its own.
     named = {finding.label for finding in findings}

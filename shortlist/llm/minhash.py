@@ -43,7 +43,7 @@ class ShingleSets:
         return cls(words, words.firsts, words.counts, width)
 
     def signatures(self, length: int, bits: int = 16) -> np.ndarray:
-        """Per set, the lowest ``bits`` bits of its minimum under each of ``length`` permutations."""
+        """Per set, the low ``bits`` bits of its minimum under each of ``length`` permutations."""
         values = self._hashes.astype(np.uint32)
         minima = [
             self._reduce(np.minimum, values * factor)

@@ -36,7 +36,9 @@ class HammingIndex:
 
     def __post_init__(self) -> None:
         if not (self.chunks > 0 and 0 <= self.errors < self.width and 1 <= self.bits <= 16):
-            raise ValueError(f"need chunks, fewer errors than their width, and 1 to 16 bits: {self}")
+            raise ValueError(
+                f"need chunks, fewer errors than their width, and 1 to 16 bits: {self}"
+            )
 
     @classmethod
     def for_similarity(cls, threshold: float, miss_chance: float = 5e-5) -> HammingIndex:

@@ -112,7 +112,9 @@ def judge_quality(
 
     def strays(distance: str, histogram: str, limit: float) -> Column:
         noise = F.try_divide(F.size(histogram) - 1, 8 * math.log(2) * _total(F.col(histogram)))
-        return F.coalesce(F.col(distance) ** 2 > limit**2 + rules.noise_allowance * noise, F.lit(False))
+        return F.coalesce(
+            F.col(distance) ** 2 > limit**2 + rules.noise_allowance * noise, F.lit(False)
+        )
 
     dropped = (
         F.col("base_failed")
@@ -138,7 +140,9 @@ def js_distance(counts: Column, reference: Column) -> Column:
 
     def shares(histogram: Column) -> Column:
         return evaluated_once(
-            _total(histogram), lambda total: F.transform(histogram, lambda n: F.try_divide(n, total))
+            _total(histogram), lambda total: F.transform(
+                histogram, lambda n: F.try_divide(n, total)
+            )
         )
 
     def gain(own: Column, other: Column) -> Column:
@@ -179,7 +183,9 @@ def _character_counts(text: Column) -> Column:
 
     def counts(rest: Column) -> Column:
         spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        rarer = [F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in RARER_CLASSES]
+        rarer = [
+            F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in RARER_CLASSES
+        ]
         named = F.array(spaces, F.length(text) - F.length(rest) - spaces, *rarer)
         return _with_remainder(named, F.length(text))
 

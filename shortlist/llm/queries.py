@@ -38,7 +38,9 @@ BASE_PHRASES = ("apache license", "cc by", "gnu general public license", "mit li
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     cleaned = remove_repeated_passages(load_table(spark, data_dir, "documents"))
-    removed_bytes = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["begin"])
+    removed_bytes = F.aggregate(
+        "removed", F.lit(0), lambda n, span: n + span["end"] - span["begin"]
+    )
     return cleaned.select(
         "doc_id",
         F.size("removed").alias("n_removed"),
@@ -50,7 +52,7 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names, where the common ones stand, and the terms in force."""
+    """The licences that each document names, where the common ones stand, and their terms."""
 
     def listed(labels: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -35,7 +35,7 @@ def assign_shards(
     weights: tuple[float, float, float] = (100.0, 10.0, 1.0),
     carry: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``tokens``, ``shard``, ``slot`` and the ``carry`` columns.
+    """Per document: ``doc_id``, ``size``, ``tokens``, ``shard``, ``slot`` and those in ``carry``.
 
     ``size`` is the text's UTF-8 bytes plus 16. ``tokens`` counts a row's tokens, by default its
     words. ``weights`` say how much evenness in bytes, tokens and rows matters. ``slot`` numbers a

@@ -51,7 +51,7 @@ NOT_PROSE = (
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """From ``page_id``, ``url`` and ``html``: the first two, the ``declared`` tag and the ``text``."""
+    """From ``page_id``, ``url`` and ``html``: the first two, the ``declared`` tag and ``text``."""
     html = whole_text("html")
     tags = (F.regexp_extract(html, pattern, 1) for pattern in (ROOT_LANGUAGE, META_LANGUAGE))
     return pages.select(

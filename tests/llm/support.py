@@ -54,7 +54,9 @@ def prose(seed, count):
 
 def edited(words, seed, changes):
     words = list(words)
-    for at, word in zip(random.Random(seed).sample(range(len(words)), changes), prose(f"e{seed}", 99)):
+    for at, word in zip(
+        random.Random(seed).sample(range(len(words)), changes), prose(f"e{seed}", 99)
+    ):
         words[at] = word
     return words
 

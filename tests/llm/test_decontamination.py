@@ -3,7 +3,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shortlist.llm import queries
-from shortlist.llm.decontamination import LeakRules, PieceIndex, drop_leaks, edit_distances, find_leaks
+from shortlist.llm.decontamination import (
+    LeakRules,
+    PieceIndex,
+    drop_leaks,
+    edit_distances,
+    find_leaks,
+)
 from shortlist.settings import BROADCAST_BYTES
 from shortlist.sources.tables import load_table
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose

@@ -103,7 +103,9 @@ def test_round_trip_query(spark, small_dir, by_ranks):
     found = by_id(queries.bpe_round_trip(spark, small_dir))
     for row in load_table(spark, small_dir, "documents").collect():
         ids = by_ranks(row.text)
-        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), row.text)]
+        digests = [
+            hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), row.text)
+        ]
         assert list(found[row.doc_id].values()) == [row.doc_id, len(ids), *digests]
 
 
@@ -166,6 +168,8 @@ def test_token_store_query(spark, small_dir, by_tokenizer):
     found, start = by_id(queries.stored_tokens(spark, small_dir)), 0
     for row in load_table(spark, small_dir, "documents").orderBy("doc_id").collect():
         ids = np.array([*by_tokenizer(row.text), 2], "<u4")
-        assert list(found.pop(row.doc_id).values()) == [row.doc_id, start, len(ids), zlib.crc32(ids)]
+        assert list(found.pop(row.doc_id).values()) == [
+            row.doc_id, start, len(ids), zlib.crc32(ids)
+        ]
         start += len(ids)
     assert not found

@@ -21,7 +21,11 @@ BASE_LABELS = {
         ("MIT or GPL-2.0+", "MIT OR GPL-2.0+", "permissive"),
         ("MIT OR Apache-2.0 AND GPL-3.0", None, "permissive"),
         ("(MIT OR Apache-2.0) AND GPL-3.0", None, "copyleft"),
-        ("((MIT)) AND (GPL-2.0 WITH GCC-exception-2.0)", "MIT AND GPL-2.0 WITH GCC-exception-2.0", "weak-copyleft"),
+        (
+            "((MIT)) AND (GPL-2.0 WITH GCC-exception-2.0)",
+            "MIT AND GPL-2.0 WITH GCC-exception-2.0",
+            "weak-copyleft",
+        ),
         ("GPL-2.0 WITH Font-exception-2.0", None, "copyleft"),
         ("CC-BY-NC-SA-4.0", None, "restricted"),
         ("CC0-1.0 AND LicenseRef-own", None, "unknown"),
@@ -36,7 +40,17 @@ def test_expressions(expression, tidied, terms):
 
 @pytest.mark.parametrize(
     "expression",
-    ["", "MIT OR", "AND MIT", "MIT ISC", "(MIT", "MIT)", "()", "(MIT OR ISC) WITH x", "A WITH b WITH c"],
+    [
+        "",
+        "MIT OR",
+        "AND MIT",
+        "MIT ISC",
+        "(MIT",
+        "MIT)",
+        "()",
+        "(MIT OR ISC) WITH x",
+        "A WITH b WITH c",
+    ],
 )
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
@@ -74,7 +88,9 @@ def test_report_equals_a_search_at_every_word(spark, small_dir, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(queries.license_report(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        words = re.findall(
+            r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()
+        )
         hits = [
             (at, label)
             for phrase, label in BASE_LABELS.items()

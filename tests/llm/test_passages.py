@@ -71,7 +71,9 @@ def test_pasted_and_edited_paragraphs_go_and_nothing_else(spark):
     assert all(found[at]["removed"] == [] for at in untouched)
     spans = word_spans(texts[1])
     assert found[1]["removed"] == [{"begin": spans[31][0], "end": spans[80][1], "source_doc_id": 0}]
-    assert [span["source_doc_id"] for span in found[5]["removed"] + found[9]["removed"]] == [4, 8, 0]
+    assert [
+        span["source_doc_id"] for span in found[5]["removed"] + found[9]["removed"]
+    ] == [4, 8, 0]
 
 
 def test_query_equals_brute_force(spark, small_dir):

@@ -9,7 +9,9 @@ from tests.llm.support import by_id, documents
 def invented(seed, count):
     """Words of a language made up for the test."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(["ka", "lo", "mi", "tur", "en"], k=4)) for _ in range(count))
+    return " ".join(
+        "".join(draw.choices(["ka", "lo", "mi", "tur", "en"], k=4)) for _ in range(count)
+    )
 
 
 def write_benchmark(spark, folder, *texts):

@@ -32,12 +32,16 @@ def base_counts(text):
 
 def distance(one, other):
     p, q = (np.array(counts) / sum(counts) for counts in (one, other))
-    return np.sqrt(sum((x[x > 0] * np.log2(2 * x[x > 0] / (p + q)[x > 0])).sum() for x in (p, q)) / 2)
+    return np.sqrt(
+        sum((x[x > 0] * np.log2(2 * x[x > 0] / (p + q)[x > 0])).sum() for x in (p, q)) / 2
+    )
 
 
 def test_distance_of_histograms(spark):
     pairs = [([1, 2, 0], [2, 4, 0]), ([3, 0], [0, 5]), ([1, 2, 3], [5, 0, 1])]
-    table = spark.createDataFrame([*pairs, ([0, 0], [1, 1]), ([1], None)], "p array<long>, q array<long>")
+    table = spark.createDataFrame(
+        [*pairs, ([0, 0], [1, 1]), ([1], None)], "p array<long>, q array<long>"
+    )
     found = [row[0] for row in table.select(js_distance(F.col("p"), F.col("q"))).collect()]
     assert found == pytest.approx([0, 1, distance(*pairs[2]), None, None])
 
@@ -66,7 +70,9 @@ def test_query_equals_brute_force_without_python(spark, small_dir):
         for row, counts in own.items():
             assert list(found[row.doc_id].values())[1:7] == base_counts(row.text)
             tops = [[tally[word] for word in common] for tally in (counts, corpus)]
-            wanted = distance(*([*top, n.total() - sum(top)] for top, n in zip(tops, (counts, corpus))))
+            wanted = distance(
+                *([*top, n.total() - sum(top)] for top, n in zip(tops, (counts, corpus)))
+            )
             guarded = pytest.approx(wanted) if counts.total() >= 30 else None
             assert found[row.doc_id]["word_distance"] == guarded
 
