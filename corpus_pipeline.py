@@ -35,7 +35,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only in the first document that has it, and count ``n_chars`` anew."""
+    """Leave each long passage only in the first document that has it, and recount ``n_chars``."""
     return strip_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
