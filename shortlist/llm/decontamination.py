@@ -81,7 +81,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
 def drop_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents, one per id and with all their columns, in which ``find_leaks`` finds none."""
     documents = one_per_id(documents)
-    return without(documents, find_leaks(documents, items, rules).select("doc_id").distinct())
+    return without(documents, partial(find_leaks, documents, items, rules))
 
 
 def edit_distances(pattern: Sequence, text: Sequence) -> Iterator[int]:

@@ -30,7 +30,7 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:
-    """Make ``doc_id`` a key: rows without one go, and of a repeated id the first text stays.
+    """Make ``doc_id`` a key: rows without one go, and of a repeated id the least text stays.
 
     The ids are checked first, so a table that is keyed already does not have its texts shuffled.
     """
@@ -42,13 +42,13 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     return packed.withColumn("at", F.row_number().over(by_text)).where("at = 1").select("row.*")
 
 
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``unwanted``, with all their columns in order.
+def without(documents: DataFrame, find_unwanted: Callable[[], DataFrame]) -> DataFrame:
+    """The documents whose id is not among those found, with all their columns in order.
 
     The ids are stored first. Spark then knows their size, and leaves the texts in place if they
     are few enough to broadcast.
     """
-    ids = store(unwanted.select("doc_id"), "unwanted")
+    ids = store_result(lambda: find_unwanted().select("doc_id"), "unwanted")
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 

@@ -13,7 +13,7 @@ no known language, and takes all trigrams to be equally likely.
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -138,14 +138,7 @@ def identify_languages(
     weighed = store(weighed.withColumn("vote", vote), "language-evidence")
 
     rows = weighed.join(_votes_by_host(weighed, len(names)), "host")
-    scores = [
-        F.col("evidence")[at]
-        + F.when(F.col("declared") == name, math.log(rules.declared_odds)).otherwise(0.0)
-        + F.when(_suffix_suggests(name), math.log(rules.suffix_odds)).otherwise(0.0)
-        + F.log(_prior(at, len(names), rules.prior_strength))
-        for at, name in enumerate(names)
-    ]
-    rows = rows.withColumn("scores", F.array(*scores))
+    rows = rows.withColumn("scores", _log_posteriors(names, rules))
     language = F.when(has_letters, F.lit(names)[_best(F.col("scores"))]).otherwise(UNDETERMINED)
     confidence = F.when(has_letters, _top_chance(F.col("scores"))).otherwise(1.0)
     return rows.select(
@@ -191,19 +184,36 @@ def _votes_by_host(weighed: DataFrame, hypotheses: int) -> DataFrame:
     return store(votes.drop(*LEVELS[:-1]), "votes")
 
 
-def _prior(hypothesis: int, hypotheses: int, strength: float) -> Column:
+def _log_posteriors(names: list[str], rules: FusionRules) -> Column:
+    """One number per hypothesis, right up to a constant."""
+    by_suffix = F.from_json(F.lit(json.dumps(COUNTRY_LANGUAGES)), "map<string, array<string>>")
+
+    def with_origin(text_evidence: Column, at: Column) -> Column:
+        name = F.lit(names)[at]
+        declared = F.when(F.col("declared") == name, rules.declared_odds).otherwise(1.0)
+        suggested = F.array_contains(by_suffix[F.col("suffix")], name)
+        return text_evidence + F.log(declared * F.when(suggested, rules.suffix_odds).otherwise(1.0))
+
+    priors = _priors(len(names), rules.prior_strength)
+    return F.zip_with(F.transform("evidence", with_origin), priors, lambda log, p: log + F.log(p))
+
+
+def _priors(hypotheses: int, strength: float) -> Column:
     """Each level's share of votes, without the text's own, pulled towards the level above."""
-    own = F.col("vote").eqNullSafe(hypothesis).cast("int")
-    prior = F.lit(1 / hypotheses)
-    for level in ("corpus", *LEVELS):
-        votes = F.col(f"{level}_votes")
-        others = F.aggregate(votes, -F.col("vote").isNotNull().cast("long"), lambda n, m: n + m)
-        prior = (votes[hypothesis] - own + strength * prior) / (others + strength)
-    return prior
 
+    def without_own(votes: Column, at: Column) -> Column:
+        return votes - F.col("vote").eqNullSafe(at).cast("int")
+
+    def shares(weights: Column) -> Column:
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return evaluated_once(total, lambda whole: F.transform(weights, lambda own: own / whole))
 
-def _suffix_suggests(language: str) -> Column:
-    return F.col("suffix").isin([key for key, own in COUNTRY_LANGUAGES.items() if language in own])
+    priors = F.array_repeat(F.lit(1 / hypotheses), hypotheses)
+    for level in ("corpus", *LEVELS):
+        others = F.transform(f"{level}_votes", without_own)
+        weights = F.zip_with(others, priors, lambda votes, prior: votes + strength * prior)
+        priors = evaluated_once(weights, shares)
+    return priors
 
 
 def _best(scores: Column) -> Column:

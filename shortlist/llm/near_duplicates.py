@@ -90,8 +90,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
     documents = one_per_id(documents)
-    classes = _classes(ids_and_texts(documents), shingle_words, threshold, None)
-    return without(documents, classes.where("NOT kept"))
+    classify = partial(_classes, ids_and_texts(documents), shingle_words, threshold, None)
+    return without(documents, lambda: classify().where("NOT kept"))
 
 
 def _classes(

@@ -1,6 +1,7 @@
 """Quality rules: repetition, and how far a text's make-up strays from that of its language.
 
-Everything here is a Spark SQL expression. The texts are never shuffled and never reach Python.
+Everything here is a Spark SQL expression. The texts never reach Python, and they stay in place as
+long as the references fit the broadcast limit.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist import settings
 from shortlist.functions.columns import evaluated_once
 from shortlist.llm.documents import store, whole_text
 from shortlist.operators.ordering import top_per_group
@@ -88,6 +90,9 @@ def judge_quality(
     give no rows.
     """
     references = language_references(documents) if references is None else references
+    size = references.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= settings.broadcast_bytes(documents.sparkSession):
+        references = F.broadcast(references)
     texts = documents.select("doc_id", "lang", whole_text().alias("text"))
     # Spark never inlines a generator's output, so later steps and filters reuse these counts.
     counted = texts.join(references, "lang", "left").select(

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -123,7 +123,9 @@ class TokenStore:
                         while chunk := keys.read(8 * IDS_AT_ONCE):
                             yield pa.record_batch({"doc_id": np.frombuffer(chunk, "<i8")})
 
-        return workers.map_partitions(spark.range(len(self.shard_tokens)), list_shards, "doc_id long")
+        return workers.map_partitions(
+            spark.range(len(self.shard_tokens)), list_shards, "doc_id long"
+        )
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """For each row of ``keys`` whose ``doc_id`` is stored: that id, ``start`` and ``ids``.
@@ -132,30 +134,36 @@ class TokenStore:
         """
         keys = keys.select(F.col("doc_id").cast("long")).dropna()
         found = workers.map_partitions(_by_part(keys, len(self.part_keys)), self._locate, LOCATION)
-        in_file_order = found.repartitionById(len(self.shard_tokens), "shard").sortWithinPartitions("offset")
+        by_shard = found.repartitionById(len(self.shard_tokens), "shard")
+        in_file_order = by_shard.sortWithinPartitions("offset")
         return workers.map_partitions(
             in_file_order, self._read_payloads, "doc_id long, start long, ids array<int>"
         )
 
     def _locate(self, batches: workers.Batches) -> workers.Batches:
-        part = TaskContext.get().partitionId()
-        size = self.part_keys[part]
-        if not size:
-            return
+        index_of = lru_cache(maxsize=1)(self._load_index)
+        for batch in filter(len, batches):
+            pilots, slots = index_of(batch["part"][0].as_py())
+            keys, size = batch["doc_id"].to_numpy(), len(slots)
+            if size:
+                own_pilots = pilots[perfect_hash.buckets_of(keys, size)]
+                own = slots[perfect_hash.slots_of(keys, own_pilots, size)]
+                stored = own["fingerprint"] == perfect_hash.fingerprints_of(keys)
+                places = {name: own[name][stored] for name in PLACE}
+                yield pa.record_batch({"doc_id": keys[stored], **places})
+
+    def _load_index(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        if not (size := self.part_keys[part]):
+            return np.empty(0, perfect_hash.PILOT), np.empty(0, SLOT)
         with self._reading(f"{part}.index") as index:
             pilots = _read(index, perfect_hash.PILOT, 0, perfect_hash.bucket_count(size))
-            slots = _read(index, SLOT, 0, size, _pilot_bytes(size))
-        for batch in batches:
-            keys = batch["doc_id"].to_numpy()
-            own = slots[perfect_hash.slots_of(keys, pilots[perfect_hash.buckets_of(keys, size)], size)]
-            stored = own["fingerprint"] == perfect_hash.fingerprints_of(keys)
-            yield pa.record_batch({"doc_id": keys[stored], **{name: own[name][stored] for name in PLACE}})
+            return pilots, _read(index, SLOT, 0, size, _pilot_bytes(size))
 
     def _read_payloads(self, batches: workers.Batches) -> workers.Batches:
         """Documents that lie close together in a shard are fetched with one read."""
-        shard = TaskContext.get().partitionId()
-        before = sum(self.shard_tokens[:shard])
         for batch in filter(len, batches):
+            shard = batch["shard"][0].as_py()
+            before = sum(self.shard_tokens[:shard])
             offsets, lengths = batch["offset"].to_numpy(), batch["length"].to_numpy()
             steps = np.maximum(np.diff(offsets, append=offsets[-1]), lengths)
             with self._reading(f"{shard}.ids") as payload:
