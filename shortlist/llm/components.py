@@ -6,40 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm.documents import store
-from shortlist.operators.skew import lookup
 from shortlist.sources import scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links of ``node`` and ``root``, each node with the smallest node it can reach.
 
-    That smallest node itself gets no row. Rounds rewire the links until every component is a
-    star (Kiveris et al., 2014); their number grows with the logarithm of a component's size. A
-    round takes only minima and joins with one row per key, so a hub never fills one task.
+    Nodes without a link get no row. Rounds rewire the links until every component is a star
+    (Kiveris et al., 2014); their number grows with the logarithm of a component's size. A round
+    takes only minima and joins with one row per key, so a hub never fills one task.
     """
     links = links.where("node <> root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
     rounds = scratch.Generations()
-    while True:
+    with rounds.step():
+        nodes = _describe_nodes(links)
+    while not nodes.where("NOT in_star").isEmpty():
         with rounds.step():
-            rewired = store(_rewire(links), "links")
-        links = rewired.drop("moved")
-        if rewired.where("moved").isEmpty():
-            return links
+            links = store(_rewire(links, nodes.select("node", "lowest")), "links")
+            nodes = _describe_nodes(links)
+    return nodes.select("node", F.col("lowest").alias("root"))
 
 
-def _rewire(links: DataFrame) -> DataFrame:
+def _describe_nodes(links: DataFrame) -> DataFrame:
+    """Per node, the ``lowest`` of it and its neighbours, and whether it is just a hub or a leaf."""
+    ends = links.selectExpr("stack(2, node, root, root, root) AS (node, root)")
+    facts = F.min("root").alias("lowest"), (F.min("root") == F.max("root")).alias("in_star")
+    return store(ends.groupBy("node").agg(*facts), "nodes")
+
+
+def _rewire(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang a node's smaller neighbours on the smallest one, then skip one level of the tree."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    is_spare = F.col("root") != F.col("lowest")
-    hooked = lookup(links, lowest, "node", "inner").select(
-        F.when(is_spare, F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.col("lowest").alias("root"),
-        is_spare.alias("moved"),
-    )
-    return (
-        lookup(hooked, lowest.toDF("root", "above"), "root")
-        .groupBy("node", F.coalesce("above", "root").alias("root"))
-        .agg(F.max(F.col("moved") | F.col("above").isNotNull()).alias("moved"))
+    hooked = links.join(lowest, "node").selectExpr(
+        "IF(root = lowest, node, root) AS node", "lowest"
     )
+    return hooked.join(lowest.toDF("lowest", "root"), "lowest").select("node", "root").distinct()

@@ -3,8 +3,8 @@
 A task compares one bounded tile of members at a time and reports a spanning forest, one link per
 member at most. A group larger than a block is handled in two passes:
 
-1. It is cut into blocks that all hold the same few scouts. Members that reach the same scout are
-   connected whichever block they are in; the largest such class is the group's core.
+1. It is cut into blocks that all hold the same few scouts. Every block finds the same largest
+   class of linked scouts, and the members that reach it form the group's core.
 2. The members outside the core meet every block of the group. Pairs inside the core are skipped,
    as they can't change a component.
 
@@ -15,94 +15,109 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import workers
 from shortlist.llm.documents import runs_within, store
-from shortlist.operators.skew import lookup, spread_by
+from shortlist.operators.skew import spread_by
+
+# A block's worth of members, over this number, are a group's scouts.
+SCOUT_RARITY = 16
+FOREST = "group long, node long, load double, payload binary, root long, in_core boolean"
 
 # Given the payloads of some tiles, says for a tile's rows which two of them are linked.
 Judge = Callable[[pa.Array], Callable[[slice], np.ndarray]]
 
 
-def group_facts() -> list[Column]:
-    """The aggregates that members carry for their group. ``load`` is a member's share of a block."""
-    return [F.min("node").alias("first"), F.ceil(F.sum("load")).alias("blocks")]
+def planned(members: DataFrame) -> DataFrame:
+    """Add each group's ``first`` node and its ``blocks``; ``load`` is a member's share of one."""
+    members = store(members, "members")
+    facts = F.min("node").alias("first"), F.ceil(F.sum("load")).alias("blocks")
+    return members.join(store(members.groupBy("group").agg(*facts), "groups"), "group")
 
 
 def spanning_links(members: DataFrame, judge: Judge) -> DataFrame:
     """Links of ``node`` and ``root`` that connect whatever ``judge`` links within a ``group``.
 
-    ``members`` is a stored table of ``group``, ``node``, ``load``, ``payload`` and the columns of
-    ``group_facts``.
+    ``members`` are ``planned`` rows of ``group``, ``node`` and ``load``, with a ``payload``.
     """
     blocks, lot = F.col("blocks"), F.xxhash64("node")
-    is_scout = (F.col("node") == F.col("first")) | (blocks > 1) & (F.pmod(lot, 16 * blocks) == 0)
-    homes = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(lot, blocks))
+    home = F.pmod(lot, blocks)
+    is_scout = (F.col("node") == F.col("first")) | (F.pmod(lot, SCOUT_RARITY * blocks) == 0)
+    tiles = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
+    dealt = members.withColumn("tile", F.explode(tiles)).withColumns(
+        {"leads": is_scout & (blocks > 1), "again": (F.col("tile") == home) & (blocks > 1)}
     )
-    dealt = members.withColumn("tile", F.explode(homes))
-    within = store(_link_tiles(dealt, ~is_scout, judge), "block-links")
-    links, split = within.select("node", "root"), members.where(blocks > 1)
-    if split.isEmpty():
+    within = store(_link_tiles(dealt, judge), "block-links")
+    links, split = within.select("node", "root"), within.where("payload IS NOT NULL")
+    if split.where("NOT in_core").isEmpty():
         return links
-    across = _link_tiles(_tiles_around_core(split, within), ~F.col("in_core"), judge)
-    return links.unionByName(store(across.select("node", "root").distinct(), "tile-links"))
-
-
-def _tiles_around_core(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Deal members into tiles such that every two meet, unless both are in the core."""
-    links = lookup(links, members.select("group").distinct(), "group", "left_semi")
-    classes = links.groupBy("group", "root").count()
-    cores = classes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-    core = (
-        lookup(links, cores, ["group", "root"], "left_semi")
-        .select("group", F.explode(F.array("node", "root")).alias("node"))
-        .distinct()
-        .withColumn("in_core", F.lit(True))
-    )
-    marked = members.join(store(core, "cores"), ["group", "node"], "left")
-    marked, in_core = marked.fillna(False, ["in_core"]), F.col("in_core")
-    sizes = marked.groupBy("group").agg(
+    across = _link_tiles(_tiles_around_core(split), judge)
+    return links.union(store(across.select("node", "root"), "tile-links"))
+
+
+def _tiles_around_core(members: DataFrame) -> DataFrame:
+    """Deal members into tiles such that every two meet, unless both are in the core.
+
+    Each goes by the name of its root, and the core leads, so that only new links are reported.
+    """
+    in_core = F.col("in_core")
+    sizes = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(~in_core, F.col("load")))).alias("outer"),
-        F.greatest(F.ceil(F.sum(F.when(in_core, F.col("load")))), F.lit(1)).alias("inner"),
+        F.ceil(F.sum(F.when(in_core, F.col("load")))).alias("inner"),
     )
     # The outer blocks are numbered first. A tile is a pair of different blocks.
     outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
     own = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    tile = F.least(own, "other") * (outer + inner) + F.greatest(own, "other")
     return (
-        lookup(marked, sizes.where(outer > 0), "group", "inner")
+        members.join(store(sizes.where(outer > 0), "split-groups"), "group")
         .withColumn("other", F.explode(F.array_remove(others, own)))
-        .withColumn("tile", F.least(own, "other") * (outer + inner) + F.greatest(own, "other"))
+        .withColumns({"tile": tile, "node": F.col("root"), "leads": in_core, "again": F.lit(False)})
     )
 
 
-def _link_tiles(dealt: DataFrame, comes_later: Column, judge: Judge) -> DataFrame:
-    """Link each member to the first member of its tile that it can reach there."""
-    ordered = spread_by(dealt, "group", "tile").sortWithinPartitions(
-        "group", "tile", comes_later, "node"
+def _link_tiles(dealt: DataFrame, judge: Judge) -> DataFrame:
+    """Link each member to the first member of its tile that it can reach there.
+
+    A member that is needed ``again`` keeps its payload, and learns whether it is ``in_core``:
+    linked to the largest class that the tile's ``leads`` form among themselves.
+    """
+    rows = dealt.select(
+        "group", "tile", "leads", "again", "node", "load", F.col("payload").cast("binary")
     )
-    return workers.map_partitions(
-        ordered.select("group", "tile", "node", "load", "payload"),
-        partial(_forests, judge),
-        "group long, node long, root long",
+    ordered = spread_by(rows, "group", "tile").sortWithinPartitions(
+        "group", "tile", F.desc("leads"), "node"
     )
+    return workers.map_partitions(ordered, partial(_forests, judge), FOREST)
 
 
 def _forests(judge: Judge, batches: workers.Batches) -> workers.Batches:
     for rows, bounds in _whole_tiles(batches):
-        linked = judge(rows["payload"])
-        roots = np.concatenate(
-            [start + _first_reachable(linked(slice(start, stop))) for start, stop in pairwise(bounds)]
-        )
-        forest = rows.select(["group", "node"]).append_column("root", rows["node"].take(roots))
-        yield forest.filter(roots != np.arange(len(roots)))
+        links_within = judge(rows["payload"])
+        leads, again = (rows[name].to_numpy(zero_copy_only=False) for name in ("leads", "again"))
+        roots, in_core = np.empty(len(rows), np.int64), np.zeros(len(rows), bool)
+        for tile in starmap(slice, pairwise(bounds)):
+            linked = links_within(tile)
+            roots[tile] = tile.start + _first_reachable(linked)
+            if again[tile].any():
+                scouts = np.count_nonzero(leads[tile])
+                leader = np.bincount(_first_reachable(linked[:scouts, :scouts])).argmax()
+                in_core[tile] = roots[tile] == roots[tile][leader]
+        nodes = rows["node"].to_numpy()
+        forest = {
+            **{name: rows[name] for name in ("group", "node", "load")},
+            "payload": rows["payload"].take(pa.array(np.arange(len(rows)), mask=~again)),
+            "root": nodes[roots],
+            "in_core": in_core,
+        }
+        yield pa.record_batch(forest).filter(again | (nodes[roots] != nodes))
 
 
 def _whole_tiles(batches: workers.Batches) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

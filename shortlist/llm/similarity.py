@@ -19,9 +19,8 @@ from shortlist import settings, workers
 from shortlist.kernels.arrays import scramble
 from shortlist.llm.components import connected_components
 from shortlist.llm.documents import store, store_result, utf8
-from shortlist.llm.linking import group_facts, spanning_links
+from shortlist.llm.linking import planned, spanning_links
 from shortlist.llm.minhash import ShingleSets, odd_constants, to_signatures
-from shortlist.operators.skew import lookup
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -36,24 +35,19 @@ def neighbourhoods(sketches: DataFrame, masks: np.ndarray, max_distance: int) ->
     """
 
     def find() -> DataFrame:
-        members = store(_collisions(sketches, masks), "collisions")
+        members = _collisions(sketches, masks)
         roots = connected_components(spanning_links(members, partial(_close, max_distance)))
-        grouped = roots.select("node", "root").union(roots.select("root", "root").distinct())
         load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(_row_load(sketches.sparkSession)))
-        nodes = grouped.toDF("node", "group").join(
-            sketches.select("node", F.least(load, F.lit(1.0)).alias("load")), "node"
-        )
-        return lookup(nodes, nodes.groupBy("group").agg(*group_facts()), "group", "inner")
+        loads = sketches.select("node", F.least(load, F.lit(1.0)).alias("load"))
+        return planned(roots.toDF("node", "group").join(loads, "node"))
 
     return store_result(find, "neighbourhoods")
 
 
 def confirmed_clusters(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each ``node`` with the smallest ``root`` that a chain of similar texts leads to, if any."""
+    """Each ``node`` that has a similar text, with the smallest ``root`` that such links lead to."""
     judge = partial(_similar, shingle_words, Fraction(threshold).limit_denominator(10**6))
-    return store_result(
-        lambda: connected_components(spanning_links(store(members, "texts"), judge)), "clusters"
-    )
+    return store_result(lambda: connected_components(spanning_links(members, judge)), "clusters")
 
 
 def _row_load(spark: SparkSession) -> float:
@@ -62,25 +56,18 @@ def _row_load(spark: SparkSession) -> float:
 
 
 def _collisions(sketches: DataFrame, masks: np.ndarray) -> DataFrame:
-    """The members of buckets of two or more. Signatures are attached only to these."""
+    """The members of buckets of two or more. Signatures are attached only to these.
+
+    Close signatures meet in dozens of buckets, which mostly have the same first member. Such
+    buckets are searched as one group, so a signature travels only a few times.
+    """
     signatures = sketches.select("node", F.col("signature").alias("payload"))
-    keys = workers.map_batches(signatures, partial(_bucket_keys, masks), "group long, node long")
+    keys = workers.map_batches(signatures, partial(_bucket_keys, masks), "key long, node long")
+    buckets = keys.groupBy("key").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    shared = store(buckets.where("size > 1").drop("size"), "buckets").hint("shuffle_hash")
+    members = keys.join(shared, "key").select("group", "node").distinct()
     load = F.lit(_row_load(sketches.sparkSession))
-    # Close signatures meet in many buckets. Of buckets with the same members, one is enough.
-    buckets = (
-        keys.groupBy("group")
-        .agg(
-            F.min("node").alias("first"),
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("node")).alias("roll"),
-        )
-        .where("size > 1")
-        .groupBy("first", "size", "roll")
-        .agg(F.min("group").alias("group"))
-        .select("group", "first", F.ceil(F.col("size") * load).alias("blocks"))
-    )
-    members = keys.join(store(buckets, "buckets").hint("shuffle_hash"), "group")
-    return members.join(signatures, "node").withColumn("load", load)
+    return planned(members.withColumn("load", load)).join(signatures, "node")
 
 
 def _bucket_keys(masks: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,7 +76,7 @@ def _bucket_keys(masks: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     for places in masks.T:
         keys = scramble(keys + signatures[:, places])
     nodes = np.repeat(batch["node"].to_numpy(), len(masks))
-    return pa.record_batch({"group": keys.ravel().view(np.int64), "node": nodes})
+    return pa.record_batch({"key": keys.ravel().view(np.int64), "node": nodes})
 
 
 def _close(max_distance: int, payloads: pa.Array) -> Callable[[slice], np.ndarray]:
