@@ -40,13 +40,18 @@ def item_cells(cells: DataFrame) -> DataFrame:
 
 def fold_in(cells: DataFrame, fixed: VectorTable, regularisation: float) -> DataFrame:
     """Solve every id of ``cells`` once. Partners without a vector are ignored."""
-    if fixed.fits:
+    if bounds_histories(fixed):
         return solve_step(regularisation).with_broadcast(histories_within(cells, fixed), fixed)
     return Histories(cells, fixed.width, fixed.count).solve(fixed, regularisation)
 
 
+def bounds_histories(fixed: VectorTable) -> bool:
+    """Whether the table is broadcast, and so small that no history within it exceeds a block."""
+    return fixed.fits and fixed.count <= settings.block_rows(fixed.rows.sparkSession)
+
+
 def histories_within(cells: DataFrame, fixed: VectorTable) -> DataFrame:
-    """``id, events, partner_ids, strengths`` against a table that fits a worker.
+    """``id, events, partner_ids, strengths`` against a table that ``bounds_histories``.
 
     The table's measured size bounds each history. Partners outside it could be any number, so
     they are summed into one row per id before the shuffle.

@@ -17,6 +17,7 @@ from shortlist.kernels.resident import Resident
 from shortlist.models.retrieval import AlsParams, RetrievalModel
 from shortlist.operators.clustered_search import ClusteredIndex
 from shortlist.operators.least_squares import (
+    bounds_histories,
     fold_in,
     histories_within,
     item_cells,
@@ -77,7 +78,7 @@ class Retriever:
                 return users
             return users.join(wanted.withColumnRenamed("user_id", "id"), "id", "left")
 
-        if self.items.fits:
+        if bounds_histories(self.items):
             # A history gives both the vector and what to exclude, so one shuffle serves both.
             histories = with_depths(histories_within(user_cells(cells), self.items))
             solve = solve_step(self.regularisation, keeps=histories.columns)

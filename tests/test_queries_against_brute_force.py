@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from shortlist.queries import evaluation, features, monitoring, ranking, retrieval, serving, streams
-from tests.support import assert_same_rows, rows_of
+from shortlist.settings import BLOCK_ROWS
+from tests.support import assert_same_rows, rows_of, session_settings, shuffled_columns
 
 EXACT = [
     retrieval.als_fold_in,
@@ -61,6 +62,13 @@ def test_result_is_the_same_without_any_broadcast(
     assert_same_rows(query(spark, odd_dir), getattr(odd_expected, query.__name__)(), 1e-7)
 
 
+def test_long_histories_are_split_against_broadcast_vectors_too(spark, odd_dir, odd_expected):
+    with session_settings(spark, {BLOCK_ROWS: "24"}):
+        result = retrieval.retrieve_candidates(spark, odd_dir)
+        assert ["id", "events", "moments"] in shuffled_columns(result)
+        assert_same_rows(result, odd_expected.retrieve_candidates(), 1e-7)
+
+
 def test_contributions_are_the_shapley_values(spark, odd_dir, odd_expected):
     found = {row[0]: row[1:] for row in rows_of(ranking.ranker_contributions(spark, odd_dir))}
     examples = odd_expected.table("ranker_examples")
