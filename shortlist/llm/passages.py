@@ -6,7 +6,8 @@ Paragraphs come in two kinds, and both are hashed, joined where they collide, an
   edited copies. Collisions are verified by exact Jaccard similarity and clustered by components.
 - A *floating* paragraph is any ``min_words`` words in a row, since a passage is often pasted into
   the middle of a line or across several. It gets a single band, which finds every verbatim copy.
-  Neighbouring ones mostly share their MinHash, so a document sends one key per dozen words.
+  Neighbours with the same MinHash travel as one *run*, about one row per dozen words. Equal runs
+  are settled whole, and only the different versions of a run are compared paragraph by paragraph.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.columns import evaluated_once
+from shortlist.kernels.arrays import owners_of, to_ragged
 from shortlist.llm.documents import (
     ids_and_texts,
     map_texts,
@@ -37,7 +39,8 @@ from shortlist.llm.words import Words
 from shortlist.operators.skew import lookup
 
 WRITTEN = "doc_id long, begin int, end int, fingerprint binary, signature binary"
-FLOATING = "doc_id long, begin int, end int, band int, fingerprint long"
+FLOATING = "doc_id long, begin int, end int, band long, fingerprint long"
+SAME_WORDS = ["band", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class PassageRules:
     max_hashes: int = 64
 
     def bands(self) -> np.ndarray:
-        """The signature's places by band: the longest bands, and the fewest, that reach ``recall``."""
+        """Signature places by band: the longest bands, and the fewest, that reach ``recall``."""
         for rows in range(self.max_hashes, 0, -1):
             for bands in range(1, self.max_hashes // rows + 1):
                 if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
@@ -59,7 +62,7 @@ class PassageRules:
         raise ValueError(f"no banding reaches this recall: {self}")
 
     def max_distance(self) -> int:
-        """Colliding signatures further apart than this are a chance meeting, not worth verifying."""
+        """Colliding signatures further apart than this met by chance, and are not verified."""
         length, chance = self.bands().size, (1 - self.recall) / 10
         distances = range(length + 1)
         return next(at for at in distances if chance_beyond(at, length, self.threshold) <= chance)
@@ -72,7 +75,7 @@ def remove_repeated_passages(
 
     A paragraph goes if a document with a smaller id holds it too or, for a written paragraph,
     holds one of its cluster. Repeats within one document stay. Spans are merged and in order; each
-    has ``begin`` and ``end`` in UTF-8 bytes, and the smallest ``source_doc_id`` that it repeats.
+    has ``begin`` and ``end`` in UTF-8 bytes, and in ``source_doc_id`` a document it repeats.
     Words are compared with A-Z lower-cased, whatever white space parts them.
 
     Null, empty and short texts come back unchanged, and texts of any length are read whole. Null
@@ -84,7 +87,9 @@ def remove_repeated_passages(
     return marked.select("doc_id", _remaining_text().alias("text"), removed.alias("removed"))
 
 
-def strip_repeated_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
+def strip_repeated_passages(
+    documents: DataFrame, rules: PassageRules = PassageRules()
+) -> DataFrame:
     """``documents`` with all their columns and the texts of ``remove_repeated_passages``.
 
     A document that loses all its words goes.
@@ -107,14 +112,19 @@ def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
     members = neighbourhoods(distinct, rules.bands(), rules.max_distance())
     members = members.join(distinct.select("node", "doc_id", "begin", "bytes"), "node")
 
-    suspects = _suspects(texts, members, rules)
+    runs = store_result(lambda: _colliding_runs(texts, rules), "colliding-runs")
+    versions = store(runs.groupBy(*SAME_WORDS).agg(F.min("doc_id").alias("doc_id")), "versions")
+    equal_runs = runs.join(versions.withColumnRenamed("doc_id", "source_doc_id"), SAME_WORDS)
+
+    suspects = _suspects(texts, members, versions)
     payload = F.col("text").cast("binary").substr(F.col("begin") + 1, F.col("bytes"))
     members = suspects.join(members.hint("shuffle_hash"), "doc_id").select(
         "group", "node", "load", "first", "blocks", payload.alias("payload")
     )
     clusters = confirmed_clusters(members, rules.shingle_words, rules.threshold)
     floating = store_result(lambda: _repeated_floating(suspects, rules), "verbatim")
-    return _repeated_written(written, distinct, clusters).unionByName(floating)
+    verbatim = _later_copies(equal_runs).union(floating)
+    return _repeated_written(written, distinct, clusters).union(verbatim)
 
 
 def _distinct_paragraphs(written: DataFrame) -> DataFrame:
@@ -127,17 +137,16 @@ def _distinct_paragraphs(written: DataFrame) -> DataFrame:
     return store(numbered, "distinct-paragraphs")
 
 
-def _suspects(texts: DataFrame, members: DataFrame, rules: PassageRules) -> DataFrame:
-    """The texts with a colliding paragraph, and in ``bands`` the floating ones' colliding keys."""
+def _colliding_runs(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    runs = store(map_texts(texts, partial(_floating_runs, rules), FLOATING), "runs")
+    return runs.join(_shared(runs, ["band"]), "band", "left_semi")
 
-    def collide() -> DataFrame:
-        keys = map_texts(texts, partial(_floating_bands, rules), "doc_id long, band long")
-        keys = store(keys, "floating-bands")
-        colliding = keys.join(_shared(keys, ["band"]), "band", "left_semi")
-        wanted = colliding.unionByName(members.select("doc_id"), allowMissingColumns=True)
-        return wanted.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
 
-    wanted = store_result(collide, "suspect-ids")
+def _suspects(texts: DataFrame, members: DataFrame, versions: DataFrame) -> DataFrame:
+    """The texts to verify, and the ``bands`` under which each has one of several versions."""
+    contested = versions.join(_shared(versions, ["band"]), "band", "left_semi")
+    wanted = contested.unionByName(members.select("doc_id"), allowMissingColumns=True)
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
     return store(texts.join(wanted.hint("shuffle_hash"), "doc_id"), "suspects")
 
 
@@ -159,9 +168,8 @@ def _repeated_written(written: DataFrame, distinct: DataFrame, clusters: DataFra
 
 
 def _repeated_floating(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    floating = map_texts(suspects, partial(_colliding_floating, rules), FLOATING)
-    key = ["band", "fingerprint"]
-    return _later_copies(floating.join(_shared(floating, key), key))
+    floating = map_texts(suspects, partial(_contested_floating, rules), FLOATING)
+    return _later_copies(floating.join(_shared(floating, SAME_WORDS), SAME_WORDS))
 
 
 def _later_copies(paragraphs: DataFrame) -> DataFrame:
@@ -230,27 +238,39 @@ def _floating_paragraphs(words: Words, length: int) -> tuple[np.ndarray, np.ndar
     return firsts, minima[firsts].view(np.int64)
 
 
-def _floating_bands(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _floating_runs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(utf8(batch["text"]))
     firsts, bands = _floating_paragraphs(words, rules.min_words)
-    owners, is_new = words.owners[firsts], np.ones(len(firsts), bool)
-    is_new[1:] = (bands[1:] != bands[:-1]) | (owners[1:] != owners[:-1])
-    return pa.record_batch({"doc_id": batch["doc_id"].take(owners[is_new]), "band": bands[is_new]})
+    is_new = np.ones(len(firsts), bool)
+    is_new[1:] = (bands[1:] != bands[:-1]) | (np.diff(words.owners[firsts]) > 0)
+    lengths = np.diff(np.flatnonzero(is_new), append=len(firsts)) + rules.min_words - 1
+    return _floating_rows(batch, words, firsts[is_new], lengths, bands[is_new])
 
 
-def _colliding_floating(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Two of these are the same words if ``band`` and ``fingerprint``, 96 bits in all, agree."""
+def _contested_floating(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(utf8(batch["text"]))
     firsts, bands = _floating_paragraphs(words, rules.min_words)
-    collides = pc.is_in(bands, batch["bands"].flatten()).to_numpy(zero_copy_only=False)
-    firsts = firsts[collides]
-    begins, ends = words.byte_spans(firsts, rules.min_words)
+    counts, contested = to_ragged(batch["bands"])
+    # Adding a text's number to a band keeps one text's bands from matching another's.
+    wanted = pc.is_in(bands + words.owners[firsts], pa.array(contested + owners_of(counts)))
+    wanted = wanted.to_numpy(zero_copy_only=False)
+    return _floating_rows(batch, words, firsts[wanted], rules.min_words, bands[wanted])
+
+
+def _floating_rows(
+    batch: pa.RecordBatch,
+    words: Words,
+    firsts: np.ndarray,
+    lengths: np.ndarray | int,
+    bands: np.ndarray,
+) -> pa.RecordBatch:
+    begins, ends = words.byte_spans(firsts, lengths)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(words.owners[firsts]),
             "begin": begins,
             "end": ends,
-            "band": bands[collides].astype(np.int32),
-            "fingerprint": words.run_hashes(firsts, rules.min_words).view(np.int64),
+            "band": bands,
+            "fingerprint": words.run_hashes(firsts, lengths).view(np.int64),
         }
     )
