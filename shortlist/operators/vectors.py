@@ -71,6 +71,8 @@ class VectorTable:
     @cached_property
     def gram(self) -> np.ndarray:
         """The sum of the vectors' outer products; each task contributes one partial sum."""
+        if self.fits:
+            return self.shared.value.gram
         width = self.width
 
         def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

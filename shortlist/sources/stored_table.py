@@ -16,6 +16,14 @@ FOLD_EVERY = 8
 BLOCKS_PER_BUCKET = 16
 MAX_BUCKET_BITS = 16
 
+# A file lies in NUMBER-.../_bucket=N/, or straight in NUMBER-.../, which counts as bucket 1.
+_FROM_PARENT, _FROM_GRANDPARENT = (f"substring_index(_metadata.file_path, '/', -{n})" for n in "23")
+_IN_BUCKET = f"startswith({_FROM_PARENT}, '_bucket=')"
+BUCKET_OF_FILE = f"IF({_IN_BUCKET}, int(substr(substring_index({_FROM_PARENT}, '/', 1), 9)), 1)"
+VERSION_OF_FILE = (
+    f"bigint(substring_index(IF({_IN_BUCKET}, {_FROM_GRANDPARENT}, {_FROM_PARENT}), '-', 1))"
+)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -82,7 +90,7 @@ class StoredTable:
         def scan(some: list[Version]) -> DataFrame:
             paths = (version.path for version in some)
             rows = versions.read_parquet(self.spark, *paths, recursiveFileLookup=True)
-            return rows.where(wanted_files).withColumn("_version", versions.number_of_file())
+            return rows.where(wanted_files).withColumn("_version", F.expr(VERSION_OF_FILE))
 
         if not self.key or len(live) == 1:
             return scan(live).drop("_version")
@@ -114,5 +122,4 @@ class StoredTable:
         """A test on file paths alone, which Spark applies before it opens any file."""
         finest = near.select(self._finest_bucket()).distinct().toArrow()[0].to_pylist()
         touched = {1, *(bucket >> bits for bucket in finest for bits in range(MAX_BUCKET_BITS))}
-        named = r"nullif(regexp_extract(_metadata.file_path, '/_bucket=([0-9]+)/[^/]*$'), '')"
-        return F.expr(f"coalesce(int({named}), 1) IN ({', '.join(map(str, sorted(touched)))})")
+        return F.expr(f"{BUCKET_OF_FILE} IN ({', '.join(map(str, sorted(touched)))})")
