@@ -38,7 +38,7 @@ from shortlist.sources import files, scratch, versions
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("length", "<i4"), ("shard", "<i4")])
 PLACE = ("shard", "offset", "length")
 LOCATION = "doc_id long, shard int, offset long, length int"
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 2 * 2**20
 IDS_AT_ONCE = 2**20
 
 

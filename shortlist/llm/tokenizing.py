@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shortlist.kernels.arrays import from_ragged, slices, starts_of, to_ragged
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 WORDS_PER_CALL = 512
 
 
@@ -41,15 +41,13 @@ class BatchEncoder:
             return to_ragged(pa.array(lists, self._ids.type))
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-        # A space after a visible ASCII character always starts a new match of the split pattern.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 127)
-        # So does one after a character of two bytes from U+00C0 on, none of which is white space.
-        is_cut[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+        is_cut = _sure_boundaries(data)
         is_cut[0] = is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        lengths, ids = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        lengths, ids = self._look_up(
+            pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        )
         ids_before = np.concatenate([[0], np.cumsum(lengths)])
         return np.diff(ids_before[np.searchsorted(cuts, text_ends)], prepend=0), ids
 
@@ -86,6 +84,20 @@ def batch_encoder(definition: bytes) -> BatchEncoder:
     return BatchEncoder(definition)
 
 
+def _sure_boundaries(data: np.ndarray) -> np.ndarray:
+    """Byte offsets at which the split pattern starts a match, whatever else surrounds them."""
+    visible, is_cut = (data > ord(" ")) & (data < 127), np.zeros(len(data) + 1, bool)
+    # An ASCII letter, or the last byte of one of the small Latin letters from à to ö.
+    letter = (data | 32) - np.uint8(ord("a")) < 26
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0xA0) & (data[1:] <= 0xB6)
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    is_cut[1:-1] |= visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
+    # No character of two bytes from U+00C0 on is white space.
+    is_cut[2:-1] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[2:] == ord(" "))
+    return is_cut
+
+
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE, whose ids for a text are those of its words in turn."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
