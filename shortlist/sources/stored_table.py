@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist import settings
-from shortlist.sources import versions
+from shortlist.sources import files, versions
 from shortlist.sources.versions import Version
 
 FOLD_EVERY = 8
@@ -51,7 +51,7 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been stored in {self.folder}")
             return self._no_rows()
-        return self._merged(live, F.lit(True) if near is None else self._in_buckets_of(near))
+        return self._merged(live, F.lit(True) if near is None else self._files_near(near, live))
 
     def has(self, label: str) -> bool:
         return label in versions.applied_changes(self.spark, self.folder)
@@ -118,8 +118,12 @@ class StoredTable:
         lot = F.xxhash64(F.col(self.bucket_by).cast("string"))
         return F.pmod(lot, F.lit(2**MAX_BUCKET_BITS)) + 2**MAX_BUCKET_BITS
 
-    def _in_buckets_of(self, near: DataFrame) -> Column:
+    def _files_near(self, near: DataFrame, live: list[Version]) -> Column:
         """A test on file paths alone, which Spark applies before it opens any file."""
+        names = (name for version in live for name in files.list_names(self.spark, version.path))
+        stored = {int(name.partition("=")[2]) for name in names if name.startswith("_bucket=")}
+        if not stored:
+            return F.lit(True)
         finest = near.select(self._finest_bucket()).distinct().toArrow()[0].to_pylist()
-        touched = {1, *(bucket >> bits for bucket in finest for bits in range(MAX_BUCKET_BITS))}
-        return F.expr(f"{BUCKET_OF_FILE} IN ({', '.join(map(str, sorted(touched)))})")
+        touched = stored & {bucket >> bits for bucket in finest for bits in range(MAX_BUCKET_BITS)}
+        return F.expr(f"{BUCKET_OF_FILE} IN ({', '.join(map(str, [1, *sorted(touched)]))})")
