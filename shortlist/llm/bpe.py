@@ -3,7 +3,7 @@
 The tree has two storeys. Above, a text is halved wherever its middle falls, and a join splits the
 stretch around the seam again until it falls in step with the right half. Below, the bytes of each
 match of the split pattern are halved, and a join encodes a growing window around the seam again
-until the window's outer tokens stay as they were. Equal subtrees are worked out once per worker.
+until the tokens outside it provably stay as they are. A task remembers the subtrees it has met.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import workers
-from shortlist.kernels.arrays import from_ragged, to_ragged
+from shortlist.kernels.arrays import from_ragged
 from shortlist.llm.documents import ids_and_texts, map_texts
 from shortlist.llm.vocabulary import share_vocabulary
 
@@ -30,9 +30,11 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Text that follows can change the last two matches, as in "'" "l" + "l", and no earlier one.
 OPEN_PIECES = 2
 LEAF_CHARS = 2048
-LEAF_TOKENS = 2048
+LEAF_TOKENS = 4096
+LONGEST_MEMO_KEY = 48
 
-Tokens = tuple[int, ...]
+# Token ids as code points: strings are the quickest sequences to slice, join and look up.
+Tokens = str
 
 
 def encode(documents: DataFrame, ranks_path: str, and_decode: bool = False) -> DataFrame:
@@ -44,15 +46,14 @@ def encode(documents: DataFrame, ranks_path: str, and_decode: bool = False) -> D
     no documents give no rows. Nothing is shuffled. Which of the newest Unicode characters count
     as letters depends on the version of the ``regex`` package.
     """
-    ranks = share_vocabulary(documents.sparkSession, ranks_path)
+    task = _PerTask(share_vocabulary(documents.sparkSession, ranks_path))
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(ranks.value)
-        ids = [codec.encode(text) for text in batch["text"].to_pylist()]
+        ids = [task.codec.encode(text) for text in batch["text"].to_pylist()]
         lists = from_ragged(np.array([len(own) for own in ids]), np.concatenate(ids))
         columns = {"doc_id": batch["doc_id"], "ids": lists}
         if and_decode:
-            columns["decoded"] = _decode_lists(codec, lists)
+            columns["decoded"] = _decode_lists(task.codec, lists)
         return pa.record_batch(columns)
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
@@ -64,31 +65,36 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     A null list is empty and null ids are skipped. An id outside the vocabulary is an error.
     """
-    ranks = share_vocabulary(encoded.sparkSession, ranks_path)
+    task = _PerTask(share_vocabulary(encoded.sparkSession, ranks_path))
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
-        decoded = _decode_lists(_codec(ranks.value), batch["ids"])
+        decoded = _decode_lists(task.codec, batch["ids"])
         return pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.array_compact("ids").alias("ids"))
+    ids = F.coalesce(F.array_compact("ids"), F.array())
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
     return workers.map_batches(rows, kernel, "doc_id long, decoded binary")
 
 
 class Codec:
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS):
-        self._ranks, self._leaf_chars = ranks, leaf_chars
-        self._bytes = {rank: token for token, rank in ranks.items()}
-        self._pieces = _Memo(self._encode_piece, 400_000)
-        self._halves = _Memo(self._encode_bytes, 100_000)
+        self._leaf_chars = leaf_chars
+        self._tokens = {data: chr(rank) for data, rank in ranks.items()}
+        self._bytes = {token: data for data, token in self._tokens.items()}
+        by_id = map(self._bytes.get, map(chr, range(max(ranks.values()) + 1)))
+        self._bytes_by_id = pa.array(by_id, pa.large_binary())
+        self._pieces = _Memo(self._encode_piece, 500_000)
+        self._halves = _Memo(self._encode_bytes, 150_000)
         self._windows = _Memo(self._encode_again, 150_000)
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = self._split(text, 0, len(text))
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        tokens = "".join(map(self._pieces.__getitem__, self._split(text, 0, len(text))))
+        return np.frombuffer(np.array(tokens), np.int32, len(tokens))
 
-    def decode(self, ids: np.ndarray) -> bytes:
+    def decode(self, ids: pa.Array) -> bytes:
         if len(ids) <= LEAF_TOKENS:
-            return b"".join(map(self._bytes.__getitem__, ids.tolist()))
+            parts = self._bytes_by_id.take(ids)
+            return parts.buffers()[2][: parts.total_values_length].to_pybytes()
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
@@ -96,16 +102,18 @@ class Codec:
         """The encoding of two byte strings end to end, from the encoding of each.
 
         Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of
-        theirs. Neighbours within the window are, and so are those outside it. So once the window
-        keeps its first and its last token, the pairs across its edges are old ones, and the whole
-        is right.
+        theirs. Neighbours within the window are, and so are those outside it. So once the two
+        pairs across its edges are too, the whole is right.
         """
-        back = ahead = 1
+        back, ahead, encoded = 1, 1, self._windows
         while left and right:
             window = left[-back:] + right[:ahead]
-            mended = self._windows[window]
-            left_holds = back >= len(left) or mended[0] == window[0]
-            right_holds = ahead >= len(right) or mended[-1] == window[-1]
+            if (mended := encoded[window]) == window:
+                break
+            edge = left[-back - 1 : -back] + mended[0]
+            left_holds = back >= len(left) or encoded[edge] == edge
+            edge = mended[-1] + right[ahead : ahead + 1]
+            right_holds = ahead >= len(right) or encoded[edge] == edge
             if left_holds and right_holds:
                 return left[:-back] + mended + right[ahead:]
             back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
@@ -129,41 +137,40 @@ class Codec:
                 break
         return left + right[passed:]
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> Tokens:
         data = piece.encode()
-        tokens = (self._ranks[data],) if data in self._ranks else self._encode_bytes(data)
-        return array("i", tokens).tobytes()
+        return self._tokens.get(data) or self._encode_bytes(data)
 
     def _encode_bytes(self, data: bytes) -> Tokens:
         if len(data) == 1:
-            return (self._ranks[data],)
+            return self._tokens[data]
         middle = len(data) // 2
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def _encode_again(self, window: Tokens) -> Tokens:
         """Plain BPE of a window's bytes: merge the neighbours of lowest rank, leftmost first."""
-        data, rank_of = b"".join(map(self._bytes.__getitem__, window)), self._ranks.get
+        data, rank_of = b"".join(map(self._bytes.__getitem__, window)), self._tokens.get
         size = len(data)
-        # The part that starts at a byte ends at ``ends``; the part that ends there began at ``starts``.
+        # By byte offset: where the part that starts there ends, and where the one before it starts.
         ends, starts = [*range(1, size + 1), None], list(range(-1, size))
         pairs = ((rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
+        queue = sorted(pair for pair in pairs if pair[0])
         while queue:
             _, start, seam, end = heapq.heappop(queue)
             if ends[start] != seam or ends[seam] != end:
                 continue
             ends[start], ends[seam], starts[end] = end, None, start
-            if start and (rank := rank_of(data[starts[start] : end])) is not None:
+            if start and (rank := rank_of(data[starts[start] : end])):
                 heapq.heappush(queue, (rank, starts[start], start, end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
+            if end < size and (rank := rank_of(data[start : ends[end]])):
                 heapq.heappush(queue, (rank, start, end, ends[end]))
-        return tuple([self._ranks[data[start:end]] for start, end in enumerate(ends) if end])
+        return "".join([self._tokens[data[start:end]] for start, end in enumerate(ends) if end])
 
 
 class _Memo(dict):
-    """Results of ``compute`` for short keys. When full it starts afresh, which bounds its memory."""
+    """Results of ``compute`` for short keys. When full it forgets the newer, rarer half."""
 
-    LONGEST_KEY = 48
+    __slots__ = ("_capacity", "_compute")
 
     def __init__(self, compute: Callable, capacity: int):
         self._compute, self._capacity = compute, capacity
@@ -171,22 +178,29 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= self._capacity:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
+            for _ in range(self._capacity // 2):
+                self.popitem()
+        if len(key) <= LONGEST_MEMO_KEY:
             self[key] = value
         return value
 
 
-def parse_ranks(content: bytes) -> dict[bytes, int]:
-    lines = map(bytes.split, filter(None, content.splitlines()))
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+class _PerTask:
+    """Each task unpickles its own copy, so a worker does not carry the memos into later jobs."""
+
+    def __init__(self, vocabulary: Broadcast):
+        self._vocabulary = vocabulary
+
+    @functools.cached_property
+    def codec(self) -> Codec:
+        return Codec(parse_ranks(self._vocabulary.value))
 
 
 @functools.lru_cache(maxsize=1)
-def _codec(content: bytes) -> Codec:
-    return Codec(parse_ranks(content))
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    lines = map(bytes.split, filter(None, content.splitlines()))
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 def _decode_lists(codec: Codec, lists: pa.ListArray) -> pa.Array:
-    lengths, ids = to_ragged(lists)
-    return pa.array(map(codec.decode, np.split(ids, np.cumsum(lengths)[:-1])), pa.binary())
+    return pa.array((codec.decode(ids.values) for ids in lists), pa.binary())
