@@ -19,11 +19,17 @@ from shortlist.llm.documents import store, whole_text
 from shortlist.operators.ordering import top_per_group
 
 WINDOW_WORDS = 5
-SYMBOLS = "[#*$%&|<>]"
-# The classes besides spaces and small or caseless letters: capitals, digits, the punctuation of
-# prose, and other white space. Whatever is left is one more class.
-RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}。、，""", r"\s")
-CHARACTER_BINS = len(RARER_CLASSES) + 3
+# The character classes, in the order of a histogram. Whatever is left goes in one more bin.
+CLASSES = {
+    "spaces": " ",
+    "small_letters": r"\p{Ll}\p{Lo}\p{M}",
+    "capitals": r"\p{Lu}",
+    "digits": r"\p{N}",
+    "punctuation": r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}。、，""",
+    "symbols": "#*$%&|<>",
+    "other_white_space": r"\t-\r",
+}
+CHARACTER_BINS = len(CLASSES) + 1
 
 
 @dataclass(frozen=True)
@@ -102,6 +108,7 @@ def judge_quality(
         F.inline(F.array(_counts(F.col("text"), F.col("common_words")))),
     )
     n_words, n_chars = F.col("n_words"), _total(F.col("chars"))
+    in_class = {name: F.col("chars")[at] for at, name in enumerate(CLASSES)}
     measured = counted.withColumns(
         {
             "base_failed": (n_words < rules.min_words)
@@ -129,8 +136,8 @@ def judge_quality(
     return measured.select(
         "doc_id",
         "n_words",
-        "word_chars",
-        "n_symbols",
+        (n_chars - in_class["spaces"] - in_class["other_white_space"]).alias("word_chars"),
+        in_class["symbols"].alias("n_symbols"),
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
@@ -158,25 +165,19 @@ def js_distance(counts: Column, reference: Column) -> Column:
 
 
 def _counts(text: Column, common_words: Column) -> Column:
-    def from_words(words: Column, hashes: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))),
-            "n_repeat_words": _repeated_words(words, hashes),
-        }
+    """Words are compared by their 64-bit hashes."""
+
+    def from_hashes(hashes: Column) -> Column:
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         return F.struct(
-            *(count.cast("long").alias(name) for name, count in counts.items()),
+            F.size(hashes).cast("long").alias("n_words"),
+            _surplus(lines).cast("long").alias("n_dup_lines"),
+            _repeated_words(hashes).alias("n_repeat_words"),
             _character_counts(text).alias("chars"),
             _word_counts(hashes, common_words).alias("words"),
         )
 
-    def with_hashes(words: Column) -> Column:
-        hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return evaluated_once(hashes, lambda hashed: from_words(words, hashed))
-
-    return evaluated_once(_words(text), with_hashes)
+    return evaluated_once(F.transform(_words(text), lambda word: F.xxhash64(word)), from_hashes)
 
 
 def _words(text: Column) -> Column:
@@ -184,17 +185,23 @@ def _words(text: Column) -> Column:
 
 
 def _character_counts(text: Column) -> Column:
-    """Letters and spaces are taken out first, so that the other patterns see little text."""
+    """Spaces and a-z are taken out first, so that the slower patterns see little text."""
 
-    def counts(rest: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        rarer = [
-            F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in RARER_CLASSES
-        ]
-        named = F.array(spaces, F.length(text) - F.length(rest) - spaces, *rarer)
-        return _with_remainder(named, F.length(text))
+    def counts(unspaced: Column, rest: Column) -> Column:
+        found = {
+            name: F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
+            for name, members in CLASSES.items()
+        }
+        found["spaces"] = F.octet_length(text) - F.octet_length(unspaced)
+        found["small_letters"] += F.octet_length(unspaced) - F.octet_length(rest)
+        length = F.octet_length(text) - F.octet_length(rest) + F.length(rest)
+        return _with_remainder(F.array(*found.values()), length)
+
+    def without_letters(unspaced: Column) -> Column:
+        rest = F.regexp_replace(unspaced, "[a-z]+", "")
+        return evaluated_once(rest, lambda kept: counts(unspaced, kept))
 
-    return evaluated_once(F.regexp_replace(text, r"[a-z \p{Ll}\p{Lo}\p{M}]+", ""), counts)
+    return evaluated_once(F.replace(text, F.lit(" ")), without_letters)
 
 
 def _word_counts(hashes: Column, common_words: Column) -> Column:
@@ -204,9 +211,9 @@ def _word_counts(hashes: Column, common_words: Column) -> Column:
     return _with_remainder(F.transform(common_words, occurrences), F.size(hashes))
 
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorting brings equal windows together; it is skipped if no two even have the same hash."""
-    count = F.size(words) - (WINDOW_WORDS - 1)
+def _repeated_words(hashes: Column) -> Column:
+    """Sorting brings equal windows together; it is skipped if all windows differ."""
+    count = F.size(hashes) - (WINDOW_WORDS - 1)
 
     def window_hash(at: Column) -> Column:
         parts = (F.shiftleft(hashes[at + step], step) for step in range(WINDOW_WORDS))
@@ -214,11 +221,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
 
     def covered_words(windows: Column) -> Column:
         def if_repeated(window: Column, at: Column) -> Column:
-            def equals(other: Column) -> Column:
-                return (other["hash"] == window["hash"]) & (other["words"] == window["words"])
-
-            has_twin = equals(F.get(windows, at - 1)) | equals(F.get(windows, at + 1))
-            return F.when(has_twin, window["start"])
+            before, after = (F.get(windows, at + step)["hash"] for step in (-1, 1))
+            return F.when((before == window["hash"]) | (after == window["hash"]), window["start"])
 
         def new_words(starts: Column) -> Column:
             steps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
@@ -228,8 +232,7 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         return evaluated_once(starts, new_words)
 
     def window_at(hashed: Column, at: Column) -> Column:
-        own = F.array(*(words[at + step] for step in range(WINDOW_WORDS)))
-        return F.struct(hashed.alias("hash"), own.alias("words"), at.alias("start"))
+        return F.struct(hashed.alias("hash"), at.alias("start"))
 
     def from_hashes(window_hashes: Column) -> Column:
         exact = evaluated_once(F.sort_array(F.transform(window_hashes, window_at)), covered_words)
