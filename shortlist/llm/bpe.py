@@ -193,9 +193,6 @@ class _PerTask:
 
     @functools.cached_property
     def codec(self) -> Codec:
-        # The memos can't reuse the array memory that earlier tasks freed, so that goes back first.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
         return Codec(parse_ranks(self._vocabulary.value))
 
 
