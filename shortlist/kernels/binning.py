@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 
@@ -54,6 +55,11 @@ class Binning:
         """Every ``slot, threshold`` that a tree could test, bundle after bundle."""
         return [(slot, float(edge)) for slot in self._places for edge in self.edges[slot]]
 
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The feature of each of the splits."""
+        return np.array([slot for slot, _ in self.splits], np.intp)
+
     @cached_property
     def tests(self) -> list[tuple[slice, np.ndarray]]:
         """``at_most`` for each of the splits."""
@@ -67,13 +73,37 @@ class Binning:
         for bundle, span in enumerate(self.spans):
             size = span.stop - span.start
             cells = leaves * size + codes[bundle]
-            totals = [np.bincount(cells, weight, leaf_count * size) for weight in (None, *weights)]
-            histogram = np.array(totals, np.float64).reshape(len(totals), leaf_count, size)
+            histogram = _histogram(cells, weights, leaf_count, size)
             if not sums:
                 sums.append(histogram.sum(axis=2, keepdims=True))
             sums.append(histogram @ self._goes_left[bundle])
         return np.concatenate(sums, axis=2)
 
+    def joint_sums(
+        self, codes: np.ndarray, weights: Sequence[np.ndarray], splits: np.ndarray
+    ) -> np.ndarray:
+        """The row count and each weight's sum left of every two of the ascending ``splits``.
+
+        Place 0 stands for a split that all rows are left of. Only the upper triangle is filled.
+        """
+        sums, bundles, first, stop = np.zeros((1 + len(weights), *[1 + len(splits)] * 2)), [], 0, 0
+        for own_codes, goes_left in zip(codes, self._goes_left):
+            count = goes_left.shape[1]
+            left = goes_left[:, splits[(splits >= first) & (splits < first + count)] - first]
+            if not bundles:
+                left = np.column_stack([np.ones(len(left)), left])
+            places = slice(stop, stop + left.shape[1])
+            first, stop = first + count, places.stop
+            if left.size:
+                bundles.append((own_codes.astype(np.intp), left, places))
+        for cells, left, places in bundles:
+            sums[:, places, places] = left.T @ (_histogram(cells, weights, len(left), 1) * left)
+        for (rows, left, places), (columns, other_left, other_places) in combinations(bundles, 2):
+            cells = rows * len(other_left) + columns
+            histogram = _histogram(cells, weights, len(left), len(other_left))
+            sums[:, places, other_places] = left.T @ histogram @ other_left
+        return sums
+
     @cached_property
     def _goes_left(self) -> list[np.ndarray]:
         return [
@@ -82,3 +112,10 @@ class Binning:
             .T
             for span in self.spans
         ]
+
+
+def _histogram(
+    cells: np.ndarray, weights: Sequence[np.ndarray], rows: int, columns: int
+) -> np.ndarray:
+    totals = [np.bincount(cells, weight, rows * columns) for weight in (None, *weights)]
+    return np.array(totals, np.float64).reshape(len(totals), rows, columns)
