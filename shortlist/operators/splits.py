@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.operators.events import EVENT_KEY, complete_events
 from shortlist.operators.ordering import top_per_group
-from shortlist.operators.skew import lookup, repeat_rows
+from shortlist.operators.skew import lookup, repeat_rows, spread_by
 from shortlist.sources.scratch import materialize
+from shortlist.sources.stored_table import StoredTable
 
 TRAIN, VAL, TEST = "train", "val", "test"
 HOLDOUTS = (VAL, TEST)
@@ -50,18 +51,32 @@ def count_cells(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "item_id").agg(F.count("*").alias("strength"))
 
 
+def history_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Cells that are looked up by user. A pair has a row for each write that added to it."""
+    return StoredTable(spark, folder, bucket_by="user_id")
+
+
+def cells_of_users(histories: StoredTable, users: DataFrame) -> DataFrame:
+    """The cells of the users that ``users`` names, read from just their pages of the table."""
+    wanted = users.select("user_id").distinct()
+    theirs = lookup(histories.read(near=users), wanted, "user_id", "left_semi")
+    return _sum_by(spread_by(theirs, "user_id", "item_id"), ["user_id", "item_id"], "strength")
+
+
 @dataclass(frozen=True)
 class Splits:
     """What models and features need of the splits: train counts and the held-out items.
 
     ``cells`` has one row per train pair: ``user_id, item_id, strength``. ``tally`` has the same
     columns and the same sums without being grouped, which saves totals a shuffle. ``holdouts``
-    is ``split_name, user_id, item_id``, also for users without train rows.
+    is ``split_name, user_id, item_id``, also for users without train rows. ``histories`` is set
+    if the tally is stored as a ``history_table``.
     """
 
     cells: DataFrame
     tally: DataFrame
     holdouts: DataFrame
+    histories: StoredTable | None = None
 
     @classmethod
     def of_log(cls, log: DataFrame) -> Splits:
@@ -77,6 +92,15 @@ class Splits:
         held = rows.where(F.col("split_name") != TRAIN).select("split_name", "user_id", "item_id")
         return cls(count_cells(train), train.withColumn("strength", F.lit(1)), held)
 
+    @classmethod
+    def of_histories(cls, histories: StoredTable, holdouts: DataFrame) -> Splits:
+        tally = histories.read()
+        return cls(_sum_by(tally, ["user_id", "item_id"], "strength"), tally, holdouts, histories)
+
+    def cells_near(self, users: DataFrame) -> DataFrame:
+        """At least the cells of these users, and no others if they can be looked up."""
+        return self.cells if self.histories is None else cells_of_users(self.histories, users)
+
     def materialized(self) -> Splits:
         """The same splits computed once, for jobs that read them several times."""
         rows = self.cells.withColumn("split_name", F.lit(TRAIN))

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist import settings
-from shortlist.sources import files, versions
+from shortlist.sources import key_layout, versions
+from shortlist.sources.key_layout import KeyLayout
+from shortlist.sources.scratch import materialize, scratch_scope
 from shortlist.sources.versions import Version
 
 FOLD_EVERY = 8
-BLOCKS_PER_BUCKET = 16
-MAX_BUCKET_BITS = 16
-
-# A file lies in NUMBER-.../_bucket=N/, or straight in NUMBER-.../, which counts as bucket 1.
-_FROM_PARENT, _FROM_GRANDPARENT = (f"substring_index(_metadata.file_path, '/', -{n})" for n in "23")
-_IN_BUCKET = f"startswith({_FROM_PARENT}, '_bucket=')"
-BUCKET_OF_FILE = f"IF({_IN_BUCKET}, int(substr(substring_index({_FROM_PARENT}, '/', 1), 9)), 1)"
-VERSION_OF_FILE = (
-    f"bigint(substring_index(IF({_IN_BUCKET}, {_FROM_GRANDPARENT}, {_FROM_PARENT}), '-', 1))"
-)
 
 
 @dataclass(frozen=True)
@@ -33,64 +24,78 @@ class StoredTable:
     null. Without one, changes are appended. ``schema`` lets the table be read before any write.
 
     Every eight changes are folded into one version, every eight of those again, and so on. So n
-    changes leave O(log n) live folders, and a row is rewritten O(log n) times. Bases and folded
-    versions are hashed on ``bucket_by``, a key column if there is a key, into as many buckets as
-    their size calls for.
+    changes leave O(log n) live folders, and a row is rewritten O(log n) times. ``bucket_by`` names
+    the column, or columns, by which rows are looked up (see ``KeyLayout``); if there is a key, they
+    are part of it.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = ()
     schema: str | None = None
-    bucket_by: str | None = None
+    bucket_by: str | Sequence[str] = ()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or just those in the buckets of the ``bucket_by`` values of ``near``."""
+        """All rows, or only as many as it takes to cover the ``bucket_by`` values of ``near``."""
         live = versions.live_versions(self.spark, self.folder)
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been stored in {self.folder}")
             return self._no_rows()
-        return self._merged(live, F.lit(True) if near is None else self._files_near(near, live))
+        if near is None:
+            return self._merged(live)
+        return self._merged(live, self._layout.conditions(near, [version.path for version in live]))
 
     def has(self, label: str) -> bool:
         return label in versions.applied_changes(self.spark, self.folder)
 
     def replace(self, rows: DataFrame, label: str = "run") -> None:
         """Start afresh from ``rows``; any earlier change can then be applied again."""
-        self._publish_in_buckets(rows, label, versions.FULL)
+        self._publish(rows, label, versions.FULL)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         """Append or upsert ``rows``, unless a change with this ``label`` is already in."""
         applied = versions.applied_changes(self.spark, self.folder)
         if label in applied:
             return
-        with versions.publish(self.spark, self.folder, label, versions.CHANGE) as path:
-            versions.write_parquet(rows, path)
+        self._publish(rows, label, versions.CHANGE)
         count, newest = len(applied) + 1, 1
         while count % FOLD_EVERY == 0:
             count, newest = count // FOLD_EVERY, newest + FOLD_EVERY - 1
         if newest > 1:
             self._fold(versions.live_versions(self.spark, self.folder)[-newest:])
 
+    def mirror(self, parts: Mapping[str, DataFrame]) -> None:
+        """Hold the first of these labelled parts as the base and the others as its changes.
+
+        Parts that are already in are not computed, and the others only once.
+        """
+        (base, rows), *changes = parts.items()
+        if versions.base_label(self.spark, self.folder) != base:
+            with scratch_scope():
+                self.replace(materialize(rows, "base"), base)
+        for label, rows in changes:
+            self.apply(rows, label)
+
     def compact(self) -> None:
         """Fold the base and all changes into one version."""
         self._fold(versions.live_versions(self.spark, self.folder))
 
+    @property
+    def _layout(self) -> KeyLayout:
+        return KeyLayout([self.bucket_by] if isinstance(self.bucket_by, str) else self.bucket_by)
+
     def _fold(self, newest: list[Version]) -> None:
         if len(newest) > 1:
-            rows = self._merged(newest, F.lit(True))
-            self._publish_in_buckets(rows, str(newest[0].number), versions.FOLDED)
+            self._publish(self._merged(newest), str(newest[0].number), versions.FOLDED)
 
     def _no_rows(self) -> DataFrame:
         nothing = F.lit(None).cast(f"struct<{self.schema}>")
         return self.spark.range(1).limit(0).select(nothing.alias("row")).select("row.*")
 
-    def _merged(self, live: list[Version], wanted_files: Column) -> DataFrame:
+    def _merged(self, live: list[Version], conditions: Sequence[str] = ("true",)) -> DataFrame:
         def scan(some: list[Version]) -> DataFrame:
-            paths = (version.path for version in some)
-            rows = versions.read_parquet(self.spark, *paths, recursiveFileLookup=True)
-            return rows.where(wanted_files).withColumn("_version", F.expr(VERSION_OF_FILE))
+            return key_layout.scan(self.spark, [version.path for version in some], conditions)
 
         if not self.key or len(live) == 1:
             return scan(live).drop("_version")
@@ -101,29 +106,9 @@ class StoredTable:
         current = scan(live).alias("old").join(latest.alias("latest"), replaced, "left_anti")
         return current.drop("_version")
 
-    def _publish_in_buckets(self, rows: DataFrame, label: str, kind: str) -> None:
-        bucket_rows = BLOCKS_PER_BUCKET * settings.block_rows(self.spark)
-        bits = (rows.count() // bucket_rows).bit_length() if self.bucket_by else 0
+    def _publish(self, rows: DataFrame, label: str, kind: str) -> None:
         with versions.publish(self.spark, self.folder, label, kind) as path:
-            if not bits:
+            if self.bucket_by:
+                self._layout.write(rows, path, in_buckets=kind != versions.CHANGE)
+            else:
                 versions.write_parquet(rows, path)
-                return
-            bucket = F.shiftright(self._finest_bucket(), max(MAX_BUCKET_BITS - bits, 0))
-            gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-            gathered.write.partitionBy("_bucket").parquet(path)
-            versions.write_schema(rows, path)
-
-    def _finest_bucket(self) -> Column:
-        """Buckets are numbered like a heap: bucket b of one size is 2b and 2b + 1 of the next."""
-        lot = F.xxhash64(F.col(self.bucket_by).cast("string"))
-        return F.pmod(lot, F.lit(2**MAX_BUCKET_BITS)) + 2**MAX_BUCKET_BITS
-
-    def _files_near(self, near: DataFrame, live: list[Version]) -> Column:
-        """A test on file paths alone, which Spark applies before it opens any file."""
-        names = (name for version in live for name in files.list_names(self.spark, version.path))
-        stored = {int(name.partition("=")[2]) for name in names if name.startswith("_bucket=")}
-        if not stored:
-            return F.lit(True)
-        finest = near.select(self._finest_bucket()).distinct().toArrow()[0].to_pylist()
-        touched = stored & {bucket >> bits for bucket in finest for bits in range(MAX_BUCKET_BITS)}
-        return F.expr(f"{BUCKET_OF_FILE} IN ({', '.join(map(str, [1, *sorted(touched)]))})")

@@ -55,6 +55,11 @@ def applied_changes(spark: SparkSession, folder: str) -> list[str]:
     return [version.label for version in _since_last_full(spark, folder) if version.kind == CHANGE]
 
 
+def base_label(spark: SparkSession, folder: str) -> str | None:
+    """The label of the full version that the current result starts from, if there is one."""
+    return next((v.label for v in _since_last_full(spark, folder) if v.kind == FULL), None)
+
+
 def is_published(spark: SparkSession, folder: str, label: str) -> bool:
     """Whether a version ever had this label, even if another has replaced it."""
     return any(version.label == label for version in committed_versions(spark, folder))
@@ -104,11 +109,13 @@ def write_partitions(rows: DataFrame, path: str, column: str, values: Sequence[s
 
 def read_parquet(spark: SparkSession, *paths: str, **options: object) -> DataFrame:
     """Scan folders of one schema, written by ``write_parquet`` or by anything else."""
-    schema_path = f"{paths[0]}/_schema.json"
-    if not files.exists(spark, schema_path):
+    if not files.exists(spark, f"{paths[0]}/_schema.json"):
         return spark.read.parquet(*paths, **options)
-    schema = StructType.fromJson(files.read_json(spark, schema_path))
-    return spark.read.schema(schema).parquet(*paths, **options)
+    return spark.read.schema(read_schema(spark, paths[0])).parquet(*paths, **options)
+
+
+def read_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(files.read_json(spark, f"{path}/_schema.json"))
 
 
 def write_schema(rows: DataFrame, path: str) -> None:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.operators.events import complete_events
 from shortlist.operators.retrieval import Retriever
-from shortlist.operators.skew import lookup, spread_by
-from shortlist.operators.splits import count_cells
+from shortlist.operators.splits import cells_of_users, count_cells, history_table
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run
 
@@ -26,15 +24,11 @@ def track_candidates(
 
     History is a table rather than streaming state, as one user's may not fit one task.
     """
-    history = StoredTable(ratings.sparkSession, f"{folder}/history", bucket_by="user_id")
+    history = history_table(ratings.sparkSession, f"{folder}/history")
     lists = candidate_table(ratings.sparkSession, folder)
 
     def refresh(events: DataFrame, label: str) -> None:
         history.apply(count_cells(events), label)
-        users = events.select("user_id").distinct()
-        theirs = lookup(history.read(near=events), users, "user_id", "left_semi")
-        pairs = spread_by(theirs, "user_id", "item_id").groupBy("user_id", "item_id")
-        cells = pairs.agg(F.sum("strength").alias("strength"))
-        lists.apply(retriever.candidates(cells, depth), label)
+        lists.apply(retriever.candidates(cells_of_users(history, events), depth), label)
 
     return run.start(complete_events(ratings).select("user_id", "item_id"), refresh)

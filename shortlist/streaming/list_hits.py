@@ -11,6 +11,8 @@ from shortlist.sources.scratch import materialize
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run
 
+USER_DAY = ("day", "user_id")
+
 
 def hit_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = "list_id long, item_id long, recommender string, entry_no int, first_rated_at long"
@@ -21,11 +23,12 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
     """Keep each listed item that its user rated from ``shown_at`` until 24 hours later.
 
     Either side may come first and nothing is too late, so a stream-stream join could never drop
-    state. Both sides are kept as tables instead, and a batch reads just the days it touches.
+    state. Both sides are kept as tables instead. A batch reads just the days that it touches, and
+    of those just its users' pages if they are few.
     """
     spark, shown, rated = lists.sparkSession, shown_by_day(lists), rated_by_day(ratings)
-    all_lists = StoredTable(spark, f"{folder}/lists", bucket_by="day")
-    all_ratings = StoredTable(spark, f"{folder}/ratings", bucket_by="day")
+    all_lists = StoredTable(spark, f"{folder}/lists", bucket_by=USER_DAY)
+    all_ratings = StoredTable(spark, f"{folder}/ratings", bucket_by=USER_DAY)
     hits = hit_table(spark, folder)
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -45,6 +48,6 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
 
 
 def _near(table: StoredTable, arrivals: DataFrame, offset: int) -> DataFrame:
-    """The table's rows on the arrivals' days, and ``offset`` days from those."""
-    days = arrivals.selectExpr(f"explode(array(day, day + {offset})) AS day").distinct()
-    return table.read(near=days).join(days, "day", "left_semi")
+    """The rows of the arrivals' users on the same days, and ``offset`` days from those."""
+    days = arrivals.selectExpr("user_id", f"explode(array(day, day + {offset})) AS day")
+    return table.read(near=days).join(days.select("day").distinct(), "day", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlist.operators.recommender import RESPONSE_SCHEMA, Recommender
 from shortlist.operators.requests import REQUEST_FIELDS, check_requests
 from shortlist.operators.skew import lookup
-from shortlist.plans.serving import load_recommender
+from shortlist.plans.serving import load_stream_recommender
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run, arriving, first_arrivals
 
@@ -28,8 +28,12 @@ def serve_requests(
     responses_dir: str,
     run: Run,
 ) -> StreamingQuery:
-    """Answer arriving Parquet files of requests, with models and features loaded once."""
-    recommender = load_recommender(spark, models_dir, data_dir)
+    """Answer arriving Parquet files of requests, with models and features loaded once.
+
+    The job keeps its users' histories beside its progress, so a restart finds them laid out.
+    """
+    histories_dir = f"{run.checkpoint_dir}/histories"
+    recommender = load_stream_recommender(spark, models_dir, data_dir, histories_dir)
     return answer_stream(arriving(spark, requests_dir, "requests"), recommender, responses_dir, run)
 
 

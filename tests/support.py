@@ -110,3 +110,13 @@ def shuffled_columns(result: DataFrame) -> list[list[str]]:
     for node in nodes:
         nodes += [node.children().apply(at) for at in range(node.children().size())]
     return [list(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Exchange"]
+
+
+def scan_metric(result: DataFrame, name: str) -> int:
+    """Run ``result`` and add up one metric of its file scans, such as ``numOutputRows``."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.toArrow()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply(name).value() for scan in scans if "parquet" in scan.nodeName())
