@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import settings
 
+COPIES_PER_RELAY = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -29,6 +31,41 @@ def lookup(
     return rows.join(keyed.drop(*keys), same, how).drop(*copies)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt: Column) -> DataFrame:
+    """An inner join that splits a hot key itself, for a ``table`` whose rows are heavy.
+
+    Spark splits a partition by the bytes that go into a join, not by those that come out. Here
+    the whole number ``salt`` deals ``rows`` into lanes, and each lane gets its own copy of just
+    the table rows that it needs. ``rows`` is scanned twice.
+    """
+    laned = rows.withColumn("_lane", F.pmod(salt, F.lit(settings.task_count(rows.sparkSession))))
+    copies = laned.select(*on, "_lane").distinct().join(table, list(on))
+    return laned.join(never_broadcast(copies), [*on, "_lane"]).drop("_lane")
+
+
+def fan_out(rows: DataFrame, routes: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Join heavy ``rows`` to stored ``routes``, which name a ``task`` below ``tasks`` per copy.
+
+    In a plain join, the one task that holds a key would write all its copies. Here a row is passed
+    down a tree of relays, each of which makes a few copies and hands each a part of the routes,
+    until no holder has more than an even share of them.
+    """
+    route, own = F.struct(*routes.drop(key).columns), F.col("_routes")
+    in_order = F.sort_array(F.collect_list(F.struct("task", route.alias("route"))))["route"]
+    lists = routes.groupBy(key).agg(in_order.alias("_routes"))
+    total, longest = lists.agg(F.sum(F.size(own)), F.max(F.size(own))).first()
+    copies, share = rows.join(lists.hint("shuffle_hash"), key), max((total or 0) // tasks, 1)
+    while (longest or 0) > share:
+        longest = max(share, -(-longest // COPIES_PER_RELAY))
+        relays = min(tasks, -(-total // longest))
+        starts = F.sequence(F.lit(1), F.size(own), F.lit(longest))
+        parts = F.transform(starts, lambda start: F.slice(own, start, longest))
+        near = F.get(own, F.pmod(key, F.size(own)).cast("int"))["task"]
+        relay = F.floor(near.cast("long") * relays / tasks).cast("int")
+        copies = copies.withColumn("_routes", F.explode(parts)).repartitionById(relays, relay)
+    return copies.select(*rows.columns, F.inline(own))
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join side whose rows carry long arrays: Spark prices an array as a single value."""
     return table.hint("merge")

@@ -1,12 +1,16 @@
 """Pairing blocks of queries with shards of targets, both of a size that fits a worker.
 
-Vectors travel packed, thousands to a row, so the shuffle has no row per query and shard.
+Vectors travel packed, thousands to a row, so the shuffle has no row per query and shard. Every task
+gets an equal run of tiles in shard order. It holds one shard at a time while the blocks pass by, so
+a shard is copied once per task rather than once per block, and relays share that copying.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 
 from shortlist import settings, workers
 from shortlist.kernels.arrays import single_batch
-from shortlist.operators.skew import lookup, never_broadcast, spread_by
+from shortlist.operators.ordering import count_before
+from shortlist.operators.skew import fan_out, lookup, spread_by
 from shortlist.sources.scratch import materialize
 
 QUERIES, TARGETS, EXCLUSIONS = range(3)
 BYTES_PER_HIT = 32
 
+TileWork = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
+
 
 def to_payload(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
@@ -57,44 +64,26 @@ class Tiling:
     targets: DataFrame
     exclusions: DataFrame
 
-    def run(
-        self,
-        work: Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch],
-        queries: DataFrame,
-        tiles: DataFrame,
-    ) -> DataFrame:
+    def run(self, work: TileWork, queries: DataFrame, tiles: DataFrame) -> DataFrame:
         """``block`` and the packed result of ``work`` for each ``block, shard`` of ``tiles``.
 
         ``work`` gets the block's ``queries``, each with the ``partner_ids`` that it excludes from
         this shard, and the shard's rows.
         """
-
-        def visit(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-            def unpacked(kind: int) -> list[pa.RecordBatch]:
-                return [from_payload(p) for k, p in zip(kinds, parts["payload"]) if k == kind]
-
-            kinds = parts["kind"].to_pylist()
-            block = single_batch(pa.Table.from_batches(unpacked(QUERIES)))
-            excluded = pa.nulls(len(block), pa.list_(pa.int64()))
-            if EXCLUSIONS in kinds:
-                lists = pa.concat_batches(unpacked(EXCLUSIONS))
-                excluded = lists["partner_ids"].take(pc.index_in(block["id"], lists["id"]))
-            targets = pa.Table.from_batches(unpacked(TARGETS))
-            result = work(block.append_column("partner_ids", excluded), targets)
-            return pa.table({"block": [key[0]], "payload": [to_payload(result)]})
-
-        tiles = materialize(tiles.select("block", "shard"), "tiles")
+        tiles, tasks = _dealt_to_tasks(tiles)
+        shards = fan_out(self.targets, tiles.select("shard", "task").distinct(), "shard", tasks)
         sides = {
-            QUERIES: never_broadcast(pack(queries, "block")).join(tiles, "block"),
-            TARGETS: never_broadcast(self.targets).join(tiles, "shard"),
-            EXCLUSIONS: self.exclusions.join(tiles, ["block", "shard"], "left_semi"),
+            TARGETS: shards.withColumn("block", F.lit(-1)),
+            QUERIES: fan_out(pack(queries, "block"), tiles, "block", tasks),
+            EXCLUSIONS: self.exclusions.join(tiles.hint("shuffle_hash"), ["block", "shard"]),
         }
         tagged = [
-            side.select("block", "shard", F.lit(kind).alias("kind"), "payload")
+            side.select("task", "shard", "block", F.lit(kind).alias("kind"), "payload")
             for kind, side in sides.items()
         ]
-        parts = spread_by(tagged[0].union(tagged[1]).union(tagged[2]), "block", "shard")
-        return parts.groupBy("block", "shard").applyInArrow(visit, "block long, payload binary")
+        parts = tagged[0].union(tagged[1]).union(tagged[2]).repartitionById(tasks, "task")
+        in_order = parts.drop("task").sortWithinPartitions("shard", "block")
+        return workers.map_partitions(in_order, partial(_visit, work), "block long, payload binary")
 
     def fold(
         self,
@@ -146,3 +135,32 @@ class Shards:
         )
         exclusions = materialize(pack(lists, "block", "shard"), "exclusions")
         return Tiling(blocked, pack(self.rows, "shard"), exclusions)
+
+
+def _dealt_to_tasks(tiles: DataFrame) -> tuple[DataFrame, int]:
+    """Stored ``block, shard, task``, and the number of tasks."""
+    tiles = materialize(tiles.select("block", "shard"), "tiles")
+    count = max(tiles.count(), 1)
+    tasks = min(count, settings.task_count(tiles.sparkSession))
+    placed = count_before(tiles, [], ["shard", "block"], "place")
+    dealt = placed.selectExpr("block", "shard", f"int(place * {tasks} div {count}) AS task")
+    return materialize(dealt, "dealt-tiles"), tasks
+
+
+def _visit(work: TileWork, parts: workers.Batches) -> workers.Batches:
+    """Work through a task's tiles; each shard's rows come just ahead of its blocks."""
+    rows, targets = (row for batch in parts for row in zip(*batch.columns)), None
+    for (_, block_no), own in groupby(rows, itemgetter(0, 1)):
+        unpacked = defaultdict(list)
+        for *_, kind, payload in own:
+            unpacked[kind.as_py()].append(from_payload(payload))
+        if TARGETS in unpacked:
+            targets = pa.Table.from_batches(unpacked[TARGETS])
+            continue
+        block = single_batch(pa.Table.from_batches(unpacked[QUERIES]))
+        excluded = pa.nulls(len(block), pa.list_(pa.int64()))
+        if EXCLUSIONS in unpacked:
+            lists = pa.concat_batches(unpacked[EXCLUSIONS])
+            excluded = lists["partner_ids"].take(pc.index_in(block["id"], lists["id"]))
+        result = work(block.append_column("partner_ids", excluded), targets)
+        yield pa.record_batch({"block": [block_no], "payload": [to_payload(result)]})

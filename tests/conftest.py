@@ -98,3 +98,15 @@ def tight_limits(spark):
     }
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Wide stages that Spark neither merges nor spares by a broadcast, so that skew shows."""
+    wide = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, wide):
+        yield

@@ -4,6 +4,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shortlist import settings
@@ -25,17 +26,6 @@ def largest_task_share(rows) -> float:
     return np.bincount(tasks).max() / len(tasks)
 
 
-@pytest.fixture
-def many_tasks(spark):
-    wide = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, wide):
-        yield
-
-
 @pytest.mark.parametrize("keys", [[], ["key"]])
 @pytest.mark.parametrize("only_marked", [False, True])
 def test_count_before_equals_counting_by_hand(spark, keys, only_marked):
@@ -147,7 +137,15 @@ def test_holdouts_are_cut_before_the_shuffle_and_the_scan_is_pruned(spark, odd_d
     ],
     ids=lambda query: query.__name__,
 )
-def test_holdouts_are_found_once_and_nothing_is_cross_joined(spark, odd_dir, query):
-    plan = executed_plan(query(spark, odd_dir))
+def test_holdouts_are_found_once_and_nothing_is_cross_joined(spark, odd_dir, query, monkeypatch):
+    # The plans of the tables that a query stores on the way count as much as its final one.
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plan = "\n".join([executed_plan(query(spark, odd_dir)), *plans])
     assert plan.count("row_number(), 2, Partial") == 1
     assert not any(name in plan for name in ("Cartesian", "NestedLoop", "BatchEvalPython"))
