@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
 }
 
+# Texts fill Spark's default Arrow batch of 64 MiB, which a task holds several times off the heap.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+
 
 def build_session(
     name: str = "shortlist", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,3 +41,16 @@ def build_session(
     if not is_single_machine(spark) and spark.conf.get(STATE_STORE, None) is None:
         spark.conf.set(STATE_STORE, ON_DISK_STATE)
     return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, fill in those ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
