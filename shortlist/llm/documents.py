@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist import workers
+from shortlist import session, workers
 from shortlist.sources import scratch
 
 SLICE_BYTES = 2**20
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_STORING = {
+    **session.TEXT_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -53,16 +55,10 @@ def without(documents: DataFrame, find_unwanted: Callable[[], DataFrame]) -> Dat
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, options: Mapping[str, int] | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files behind them at once."""
-    conf = rows.sparkSession.conf
-    if conf.get(DROP_SHUFFLE_FILES) == "true":
-        return scratch.materialize(rows, label)
-    conf.set(DROP_SHUFFLE_FILES, "true")
-    try:
-        return scratch.materialize(rows, label)
-    finally:
-        conf.set(DROP_SHUFFLE_FILES, "false")
+    with session.defaults(rows.sparkSession, WHILE_STORING):
+        return scratch.materialize(rows, label, options=options)
 
 
 def store_result(make: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -87,20 +83,9 @@ def map_texts(
             for run in runs_within(sizes, slice_bytes):
                 yield kernel(batch[run])
 
-    prefer_small_batches(rows.sparkSession)
     return workers.map_partitions(rows, apply, schema)
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Hand rows to Python a few slices at a time, unless the session has a limit of its own.
-
-    Texts fill Spark's default batch of 64 MiB, which each task holds several times outside the
-    heap. Plans run later, so the limit stays set; it changes no result.
-    """
-    if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, str(4 * SLICE_BYTES))
-
-
 def runs_within(sizes: np.ndarray, budget: float) -> Iterator[slice]:
     """Cut a sequence into runs that exceed ``budget`` by less than their last element."""
     run_of = (np.cumsum(sizes) - sizes) // budget

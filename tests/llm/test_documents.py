@@ -1,39 +1,40 @@
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from shortlist import workers
-from shortlist.llm.documents import BATCH_BYTES, SLICE_BYTES, map_texts, prefer_small_batches
-
-
-@pytest.fixture
-def no_batch_limit(spark):
-    spark.conf.unset(BATCH_BYTES)
-    yield
-    spark.conf.unset(BATCH_BYTES)
+from shortlist.llm.documents import SLICE_BYTES, WHILE_STORING, map_texts, store
+from shortlist.session import TEXT_SETTINGS
+from tests.support import session_settings
 
 
 def texts_of(spark, count, size):
     return spark.range(0, count, 1, 1).select(F.repeat(F.lit("x"), size).alias("text"))
 
 
-def test_texts_reach_python_a_few_slices_at_a_time(spark, no_batch_limit):
-    prefer_small_batches(spark)
+def stored_batch_sizes(spark):
     sizes = workers.map_batches(
         texts_of(spark, 200, 100_000),
         lambda batch: pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]}),
         "rows long, bytes long",
-    ).collect()
+    )
+    return store(sizes, "sizes").collect()
+
+
+def test_texts_reach_python_a_few_slices_at_a_time(spark):
+    sizes = stored_batch_sizes(spark)
     assert sum(size.rows for size in sizes) == 200
     assert max(size.bytes for size in sizes) < 5 * SLICE_BYTES
 
 
-def test_a_text_larger_than_a_batch_stays_whole(spark, no_batch_limit):
+def test_a_text_larger_than_a_batch_stays_whole_and_the_session_as_it_was(spark):
+    before = spark.conf.getAll
     texts = map_texts(texts_of(spark, 2, 5 * SLICE_BYTES), lambda batch: batch, "text string")
-    assert texts.select(F.length("text")).collect() == [(5 * SLICE_BYTES,)] * 2
+    assert store(texts, "texts").select(F.length("text")).collect() == [(5 * SLICE_BYTES,)] * 2
+    assert spark.conf.getAll == before and not before.keys() & WHILE_STORING.keys()
 
 
-def test_a_limit_of_the_session_is_kept(spark, no_batch_limit):
-    spark.conf.set(BATCH_BYTES, "123456")
-    prefer_small_batches(spark)
-    assert spark.conf.get(BATCH_BYTES) == "123456"
+def test_a_limit_of_the_session_is_kept(spark):
+    own = dict.fromkeys(TEXT_SETTINGS, "123456")
+    with session_settings(spark, own):
+        assert max(size.rows for size in stored_batch_sizes(spark)) == 2
+        assert own.items() <= spark.conf.getAll.items()
