@@ -6,9 +6,11 @@ member at most. A group larger than a block is handled in two passes:
 1. It is cut into blocks that all hold the same few scouts. Every block finds the same largest
    class of linked scouts, and the members that reach it form the group's core.
 2. The members outside the core meet every block of the group. Pairs inside the core are skipped,
-   as they can't change a component.
+   as they can't change a component. If they are many, the group is first taken apart into smaller
+   ones by a filter that parts no linked pair.
 
-So no link is lost, and a flood of near copies costs time in proportion to its size.
+So no link is lost, and neither a flood of near copies nor a mass of pages built on one template
+costs more than in proportion to its size.
 """
 
 from __future__ import annotations
@@ -28,27 +30,33 @@ from shortlist.operators.skew import spread_by
 
 # A block's worth of members, over this number, are a group's scouts.
 SCOUT_RARITY = 16
+# Up to this many blocks outside the core, meeting every block is cheaper than regrouping.
+FEW_BLOCKS = 2
 FOREST = "group long, node long, load double, payload binary, root long, in_core boolean"
 
 # Given the payloads of some tiles, says for a tile's rows which two of them are linked.
 Judge = Callable[[pa.Array], Callable[[slice], np.ndarray]]
+# Takes members that each have a bounded ``block`` and the ``root`` they are known to reach.
+# Returns planned groups in which every two linked members with different roots meet.
+Regroup = Callable[[DataFrame], DataFrame]
 
 
 def planned(members: DataFrame) -> DataFrame:
-    """Add each group's ``first`` node and its ``blocks``; ``load`` is a member's share of one."""
+    """Add each group's number of ``blocks``; ``load`` is a member's share of one."""
     members = store(members, "members")
-    facts = F.min("node").alias("first"), F.ceil(F.sum("load")).alias("blocks")
-    return members.join(store(members.groupBy("group").agg(*facts), "groups"), "group")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    return members.join(store(sizes, "groups"), "group")
 
 
-def spanning_links(members: DataFrame, judge: Judge) -> DataFrame:
+def spanning_links(members: DataFrame, judge: Judge, regroup: Regroup | None = None) -> DataFrame:
     """Links of ``node`` and ``root`` that connect whatever ``judge`` links within a ``group``.
 
-    ``members`` are ``planned`` rows of ``group``, ``node`` and ``load``, with a ``payload``.
+    ``members`` are ``planned`` rows of ``group``, ``node`` and ``load``, with a ``payload``. A
+    group is named after one of its members, which is always a scout.
     """
     blocks, lot = F.col("blocks"), F.xxhash64("node")
     home = F.pmod(lot, blocks)
-    is_scout = (F.col("node") == F.col("first")) | (F.pmod(lot, SCOUT_RARITY * blocks) == 0)
+    is_scout = (F.col("node") == F.col("group")) | (F.pmod(lot, SCOUT_RARITY * blocks) == 0)
     tiles = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
     dealt = members.withColumn("tile", F.explode(tiles)).withColumns(
         {"leads": is_scout & (blocks > 1), "again": (F.col("tile") == home) & (blocks > 1)}
@@ -57,29 +65,40 @@ def spanning_links(members: DataFrame, judge: Judge) -> DataFrame:
     links, split = within.select("node", "root"), within.where("payload IS NOT NULL")
     if split.where("NOT in_core").isEmpty():
         return links
-    across = _link_tiles(_tiles_around_core(split), judge)
+    sizes = _unsettled_groups(split)
+    crowded = sizes.where(F.col("outer") > FEW_BLOCKS)
+    if regroup and not crowded.isEmpty():
+        block = F.xxhash64("group", F.pmod(lot, F.col("outer") + F.col("inner")))
+        smaller = regroup(split.join(crowded, "group").withColumn("block", block))
+        links = links.union(spanning_links(smaller, judge))
+        sizes = sizes.where(F.col("outer") <= FEW_BLOCKS)
+    across = _link_tiles(_tiles_around_core(split.join(sizes, "group")), judge)
     return links.union(store(across.select("node", "root"), "tile-links"))
 
 
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups with members outside the core: their ``outer`` and ``inner`` numbers of blocks."""
+    in_core = F.col("in_core")
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(~in_core, F.col("load")))).alias("outer"),
+        F.ceil(F.sum(F.when(in_core, F.col("load")))).alias("inner"),
+    )
+    return store(sizes.where(F.col("outer") > 0), "split-groups")
+
+
 def _tiles_around_core(members: DataFrame) -> DataFrame:
     """Deal members into tiles such that every two meet, unless both are in the core.
 
     Each goes by the name of its root, and the core leads, so that only new links are reported.
     """
     in_core = F.col("in_core")
-    sizes = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~in_core, F.col("load")))).alias("outer"),
-        F.ceil(F.sum(F.when(in_core, F.col("load")))).alias("inner"),
-    )
     # The outer blocks are numbered first. A tile is a pair of different blocks.
     outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
     own = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     tile = F.least(own, "other") * (outer + inner) + F.greatest(own, "other")
-    return (
-        members.join(store(sizes.where(outer > 0), "split-groups"), "group")
-        .withColumn("other", F.explode(F.array_remove(others, own)))
-        .withColumns({"tile": tile, "node": F.col("root"), "leads": in_core, "again": F.lit(False)})
+    return members.withColumn("other", F.explode(F.array_remove(others, own))).withColumns(
+        {"tile": tile, "node": F.col("root"), "leads": in_core, "again": F.lit(False)}
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
@@ -20,6 +22,7 @@ class ShingleSets:
     """One set for each run of words, given by its first word and its length.
 
     A run shorter than a shingle is one shingle, and a run of no words has the empty set.
+    ``hashes`` holds the sets end to end, each in ascending order.
     """
 
     def __init__(self, words: Words, firsts: np.ndarray, lengths: np.ndarray, width: int):
@@ -33,7 +36,7 @@ class ShingleSets:
         is_new = np.ones(len(hashes), bool)
         is_new[1:] = hashes[1:] != hashes[:-1]
         is_new[bounds[:-1][counts > 0]] = True
-        self._hashes = hashes[is_new]
+        self.hashes = hashes[is_new]
         self._bounds = bounds - np.searchsorted(np.flatnonzero(~is_new), bounds)
         self.sizes = np.diff(self._bounds)
 
@@ -44,7 +47,7 @@ class ShingleSets:
 
     def signatures(self, length: int, bits: int = 16) -> np.ndarray:
         """Per set, the low ``bits`` bits of its minimum under each of ``length`` permutations."""
-        values = self._hashes.astype(np.uint32)
+        values = self.hashes.astype(np.uint32)
         minima = [
             self._reduce(np.minimum, values * factor)
             for factor in odd_constants(length).astype(np.uint32)
@@ -53,13 +56,13 @@ class ShingleSets:
 
     def fingerprints(self) -> np.ndarray:
         """Per set, 128 bits that tell it from any other set."""
-        halves = [self._reduce(np.add, self._hashes), self._reduce(np.add, scramble(self._hashes))]
+        halves = [self._reduce(np.add, self.hashes), self._reduce(np.add, scramble(self.hashes))]
         return np.stack(halves, axis=1)
 
     def similar(self, chosen: slice, threshold: Fraction) -> np.ndarray:
         """Which two of the ``chosen`` sets have a Jaccard similarity of ``threshold`` or more."""
         sizes = self.sizes[chosen]
-        hashes = self._hashes[self._bounds[chosen.start] : self._bounds[chosen.stop]]
+        hashes = self.hashes[self._bounds[chosen.start] : self._bounds[chosen.stop]]
         _, shingle, holders = np.unique(hashes, return_inverse=True, return_counts=True)
         # A shingle of one set alone adds to no intersection, so it gets no column.
         is_shared = holders > 1
@@ -81,6 +84,28 @@ class ShingleSets:
         return result
 
 
+@dataclass(frozen=True)
+class SignatureBuckets:
+    """Signatures collide if they agree in all the places that some row of ``masks`` lists, and
+    are close if they differ in at most ``max_distance`` places overall."""
+
+    masks: np.ndarray
+    max_distance: int
+
+    def keys(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """``key, node`` for each mask and each row of ``node, signature``."""
+        signatures = to_signatures(batch["signature"])
+        keys = np.tile(odd_constants(len(self.masks)), (len(batch), 1))
+        for places in self.masks.T:
+            keys = scramble(keys + signatures[:, places])
+        nodes = np.repeat(batch["node"].to_numpy(), len(self.masks))
+        return pa.record_batch({"key": keys.ravel().view(np.int64), "node": nodes})
+
+    def close(self, values: pa.Array) -> Callable[[int], np.ndarray]:
+        signatures = to_signatures(values)
+        return lambda one: (signatures != signatures[one]).sum(axis=1) <= self.max_distance
+
+
 def odd_constants(count: int) -> np.ndarray:
     """Fixed multipliers that look random; multiplying by one permutes the machine's integers."""
     return scramble(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)

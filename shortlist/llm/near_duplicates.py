@@ -8,15 +8,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shortlist.llm import similarity
 from shortlist.llm.documents import ids_and_texts, map_texts, one_per_id, store, utf8, without
-from shortlist.llm.minhash import ShingleSets, chance_beyond, to_binary
-from shortlist.llm.similarity import confirmed_clusters, neighbourhoods
+from shortlist.llm.minhash import ShingleSets, SignatureBuckets, chance_beyond, to_binary
 
-SKETCH = "doc_id long, bytes int, n_shingles long, fingerprint binary, signature binary"
+SKETCH = f"{similarity.SET_FACTS}, signature binary"
 MAX_SIGNATURE_LENGTH = 128
 
 
@@ -99,33 +97,16 @@ def _classes(
 ) -> DataFrame:
     index = index or HammingIndex.for_similarity(threshold)
     sketches = store(map_texts(texts, partial(_sketch, shingle_words, index), SKETCH), "sketches")
-    # However many documents have the same set, the first of them stands for all.
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "bytes", "signature"))
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first.alias("first"))
-    sets = store(sets.select("fingerprint", "first.*"), "distinct-sets")
-
-    members = neighbourhoods(sets, index.masks(), index.max_distance)
-    members = texts.toDF("node", "payload").join(members.hint("shuffle_hash"), "node")
-    clusters = confirmed_clusters(members, shingle_words, threshold)
-
-    roots = sets.select("fingerprint", "node").join(clusters, "node", "left")
-    component = F.coalesce("root", "node", "doc_id")
-    return sketches.join(roots, "fingerprint", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"),
+    sets = similarity.distinct_sets(sketches)
+    buckets = SignatureBuckets(index.masks(), index.max_distance)
+    members = similarity.with_texts(similarity.minhash_neighbourhoods(sets, buckets), texts)
+    clusters = similarity.confirmed_clusters(members, shingle_words, threshold)
+    return similarity.with_component_ids(sketches, sets, clusters).selectExpr(
+        "doc_id", "n_shingles", "component_id", "component_id = doc_id AS kept"
     )
 
 
 def _sketch(shingle_words: int, index: HammingIndex, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = ShingleSets.of_texts(utf8(batch["text"]), shingle_words)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "bytes": pc.binary_length(batch["text"]).cast(pa.int32()),
-            "n_shingles": sets.sizes,
-            "fingerprint": to_binary(sets.fingerprints()),
-            "signature": to_binary(sets.signatures(index.length, index.bits)),
-        }
-    )
+    signatures = to_binary(sets.signatures(index.length, index.bits))
+    return pa.record_batch(similarity.set_facts(batch, sets) | {"signature": signatures})

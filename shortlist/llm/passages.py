@@ -33,8 +33,8 @@ from shortlist.llm.documents import (
     utf8,
     whole_text,
 )
-from shortlist.llm.minhash import ShingleSets, chance_beyond, to_binary
-from shortlist.llm.similarity import confirmed_clusters, neighbourhoods
+from shortlist.llm.minhash import ShingleSets, SignatureBuckets, chance_beyond, to_binary
+from shortlist.llm.similarity import confirmed_clusters, minhash_neighbourhoods
 from shortlist.llm.words import Words
 from shortlist.operators.skew import lookup
 
@@ -109,7 +109,8 @@ def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Every paragraph that an earlier document has too, with that document's id."""
     written = store(map_texts(texts, partial(_written_paragraphs, rules), WRITTEN), "paragraphs")
     distinct = _distinct_paragraphs(written)
-    members = neighbourhoods(distinct, rules.bands(), rules.max_distance())
+    buckets = SignatureBuckets(rules.bands(), rules.max_distance())
+    members = minhash_neighbourhoods(distinct, buckets)
     members = members.join(distinct.select("node", "doc_id", "begin", "bytes"), "node")
 
     runs = store_result(lambda: _colliding_runs(texts, rules), "colliding-runs")
@@ -119,7 +120,7 @@ def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
     suspects = _suspects(texts, members, versions)
     payload = F.col("text").cast("binary").substr(F.col("begin") + 1, F.col("bytes"))
     members = suspects.join(members.hint("shuffle_hash"), "doc_id").select(
-        "group", "node", "load", "first", "blocks", payload.alias("payload")
+        "group", "node", "load", "blocks", payload.alias("payload")
     )
     clusters = confirmed_clusters(members, rules.shingle_words, rules.threshold)
     floating = store_result(lambda: _repeated_floating(suspects, rules), "verbatim")

@@ -1,7 +1,7 @@
-"""From MinHash signatures to clusters of texts whose similarity is confirmed on the full sets.
+"""From sketches of texts to clusters whose similarity is confirmed on the full shingle sets.
 
-Signatures first gather texts into neighbourhoods. Only then are texts moved, each of them once
-and only if it has a neighbour.
+Sketches first gather texts into neighbourhoods. Only then are texts moved, each of them once and
+only if it has a neighbour. An operator brings its own sketch, bucket keys and test of closeness.
 """
 
 from __future__ import annotations
@@ -12,85 +12,121 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist import settings, workers
-from shortlist.kernels.arrays import scramble
 from shortlist.llm.components import connected_components
 from shortlist.llm.documents import store, store_result, utf8
 from shortlist.llm.linking import planned, spanning_links
-from shortlist.llm.minhash import ShingleSets, odd_constants, to_signatures
+from shortlist.llm.minhash import ShingleSets, SignatureBuckets, to_binary
+from shortlist.llm.prefix_filter import regroup_by_rare_shingles
 
 BLOCK_BYTES = 2 * 2**20
+SET_FACTS = "doc_id long, bytes int, n_shingles long, fingerprint binary"
 
+# Given the signatures of one tile, says for each of them which ones are close to it.
+Closeness = Callable[[pa.Array], Callable[[int], np.ndarray]]
 
-def neighbourhoods(sketches: DataFrame, masks: np.ndarray, max_distance: int) -> DataFrame:
+
+def exact_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"a similarity must be above 0 and at most 1: {threshold}")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def set_facts(batch: pa.RecordBatch, sets: ShingleSets) -> dict[str, object]:
+    """The columns of ``SET_FACTS`` for a batch of documents with these sets."""
+    return {
+        "doc_id": batch["doc_id"],
+        "bytes": pc.binary_length(batch["text"]).cast(pa.int32()),
+        "n_shingles": sets.sizes,
+        "fingerprint": to_binary(sets.fingerprints()),
+    }
+
+
+def distinct_sets(sketches: DataFrame) -> DataFrame:
+    """However many ``copies`` have the same set, the first of them stands for all as ``node``."""
+    sketch = sketches.drop("doc_id", "n_shingles", "fingerprint").columns
+    first = F.min(F.struct(F.col("doc_id").alias("node"), *sketch)).alias("first")
+    filled = sketches.where("n_shingles > 0")
+    sets = filled.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    return store(sets.select("fingerprint", "copies", "first.*"), "distinct-sets")
+
+
+def with_component_ids(sketches: DataFrame, sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add to each document the ``node`` of its set, its ``copies`` and its ``component_id``."""
+    roots = sets.select("fingerprint", "node", "copies").join(clusters, "node", "left")
+    component = F.coalesce("root", "node", "doc_id")
+    return sketches.join(roots, "fingerprint", "left").withColumn("component_id", component)
+
+
+def minhash_neighbourhoods(sketches: DataFrame, buckets: SignatureBuckets) -> DataFrame:
+    signatures = sketches.select("node", "signature")
+    keys = workers.map_batches(signatures, buckets.keys, "key long, node long")
+    return neighbourhoods(sketches, keys, buckets.close)
+
+
+def neighbourhoods(sketches: DataFrame, keys: DataFrame, close: Closeness) -> DataFrame:
     """Group the nodes of a stored table of ``node``, ``signature`` and ``bytes``.
 
-    Two nodes are neighbours if their signatures agree in all the places that some row of
-    ``masks`` lists, and differ in at most ``max_distance`` places overall. A ``group`` is a
-    connected component of neighbours; nodes without any get no row. With a ``payload`` of text
-    added, the rows are what ``confirmed_clusters`` takes.
+    Two nodes are neighbours if they share one of the ``keys`` and are ``close``. In a bucket too
+    large for one task all are neighbours, since their texts can be told apart in linear time and
+    their signatures can't. A ``group`` is a connected component of neighbours; nodes without any
+    get no row. With a ``payload`` of text added, the rows are what ``confirmed_clusters`` takes.
     """
 
     def find() -> DataFrame:
-        members = _collisions(sketches, masks)
-        roots = connected_components(spanning_links(members, partial(_close, max_distance)))
-        load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(_row_load(sketches.sparkSession)))
-        loads = sketches.select("node", F.least(load, F.lit(1.0)).alias("load"))
-        return planned(roots.toDF("node", "group").join(loads, "node"))
+        loaded = sketches.select("node", block_share(sketches.sparkSession), "signature")
+        members = planned(_collisions(keys).join(loaded.toDF("node", "load", "payload"), "node"))
+        screened = spanning_links(members.where("blocks = 1"), partial(_close_pairs, close))
+        crowded = members.where("blocks > 1").select("node", "group")
+        roots = connected_components(screened.union(crowded))
+        return planned(roots.toDF("node", "group").join(loaded.drop("signature"), "node"))
 
     return store_result(find, "neighbourhoods")
 
 
+def with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add as ``payload`` the text of the document that each ``node`` is."""
+    return texts.toDF("node", "payload").join(members.hint("shuffle_hash"), "node")
+
+
 def confirmed_clusters(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each ``node`` that has a similar text, with the smallest ``root`` that such links lead to."""
-    judge = partial(_similar, shingle_words, Fraction(threshold).limit_denominator(10**6))
-    return store_result(lambda: connected_components(spanning_links(members, judge)), "clusters")
+    rules = shingle_words, exact_ratio(threshold)
+    judge, regroup = partial(_similar, *rules), partial(regroup_by_rare_shingles, *rules)
+    return store_result(
+        lambda: connected_components(spanning_links(members, judge, regroup)), "clusters"
+    )
 
 
-def _row_load(spark: SparkSession) -> float:
-    """A block has as many pairs of members as other blocks of work have rows."""
-    return settings.block_rows(spark) ** -0.5
+def block_share(spark: SparkSession) -> Column:
+    """A text's ``load``. A block has as many pairs of members as other blocks of work have rows."""
+    load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(settings.block_rows(spark) ** -0.5))
+    return F.least(load, F.lit(1.0)).alias("load")
 
 
-def _collisions(sketches: DataFrame, masks: np.ndarray) -> DataFrame:
-    """The members of buckets of two or more. Signatures are attached only to these.
+def _collisions(keys: DataFrame) -> DataFrame:
+    """``group, node`` of the members of buckets of two or more.
 
-    Close signatures meet in dozens of buckets, which mostly have the same first member. Such
+    Close sketches meet in dozens of buckets, which mostly have the same first member. Such
     buckets are searched as one group, so a signature travels only a few times.
     """
-    signatures = sketches.select("node", F.col("signature").alias("payload"))
-    keys = workers.map_batches(signatures, partial(_bucket_keys, masks), "key long, node long")
     buckets = keys.groupBy("key").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     shared = store(buckets.where("size > 1").drop("size"), "buckets").hint("shuffle_hash")
-    members = keys.join(shared, "key").select("group", "node").distinct()
-    load = F.lit(_row_load(sketches.sparkSession))
-    return planned(members.withColumn("load", load)).join(signatures, "node")
-
-
-def _bucket_keys(masks: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    signatures = to_signatures(batch["payload"])
-    keys = np.tile(odd_constants(len(masks)), (len(batch), 1))
-    for places in masks.T:
-        keys = scramble(keys + signatures[:, places])
-    nodes = np.repeat(batch["node"].to_numpy(), len(masks))
-    return pa.record_batch({"key": keys.ravel().view(np.int64), "node": nodes})
-
+    return keys.join(shared, "key").select("group", "node").distinct()
 
-def _close(max_distance: int, payloads: pa.Array) -> Callable[[slice], np.ndarray]:
-    signatures = to_signatures(payloads)
 
+def _close_pairs(close: Closeness, signatures: pa.Array) -> Callable[[slice], np.ndarray]:
     def linked(tile: slice) -> np.ndarray:
-        own = signatures[tile]
+        close_to = close(signatures[tile])
         # Those close to the first are connected through it, and need not be compared.
-        close = np.ones((len(own), len(own)), bool)
-        far = np.flatnonzero((own != own[0]).sum(axis=1) > max_distance)
-        if len(far):
-            close[far] = (own[far, None] != own).sum(axis=2, dtype=np.uint16) <= max_distance
-            close[:, far] = close[far].T
-        return close
+        pairs = np.ones([tile.stop - tile.start] * 2, bool)
+        for far in np.flatnonzero(~close_to(0)):
+            pairs[far] = pairs[:, far] = close_to(far)
+        return pairs
 
     return linked
 

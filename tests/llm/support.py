@@ -7,7 +7,10 @@ from itertools import combinations
 import pyarrow as pa
 
 # Names that operators use for their own columns; a table may have them too.
-CLASHING = ("row", "node", "group", "count", "kept", "size", "removed", "ids", "language", "words")
+CLASHING = (
+    *("row", "node", "group", "count", "kept", "size", "removed", "ids", "language", "words"),
+    *("leaf", "tree", "index", "proof", "phrase", "block", "keys"),
+)
 SCHEMA = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -84,11 +87,14 @@ def smallest_reachable(nodes, links):
     return {node: find(node) for node in roots}
 
 
-def similar_classes(sets):
-    """Components under a Jaccard similarity of 0.8, from all pairs."""
-    links = (
+def similar_pairs(sets, percent=80):
+    return [
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
-        if a and 100 * len(a & b) >= 80 * len(a | b)
-    )
-    return smallest_reachable(sets, links)
+        if a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
+    ]
+
+
+def similar_classes(sets, percent=80):
+    """Components under a Jaccard similarity, from all pairs."""
+    return smallest_reachable(sets, similar_pairs(sets, percent))
