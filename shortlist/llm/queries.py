@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from shortlist import workers
 from shortlist.kernels.arrays import to_ragged
 from shortlist.llm import bpe
 from shortlist.llm.chat import rotate_perspectives
+from shortlist.llm.collocations import mine_collocations, top_collocations
 from shortlist.llm.decontamination import find_leaks
+from shortlist.llm.jaccard_join import jaccard_classes
 from shortlist.llm.language import fit_trigram_model, identify_languages
 from shortlist.llm.licenses import scan_licenses
 from shortlist.llm.near_duplicates import near_duplicate_classes
@@ -31,6 +34,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SHARDS = 40
+PHRASES_PER_LANGUAGE = 2000
 # The four most common notices, which the licence report also counts on their own.
 BASE_PHRASES = ("apache license", "cc by", "gnu general public license", "mit license")
 
@@ -152,6 +156,73 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents, shingle_words=4, threshold=0.8)
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class in the exact join on three-word shingles at a similarity of 0.9."""
+    documents = load_table(spark, data_dir, "documents")
+    return jaccard_classes(documents, shingle_words=3, threshold=0.9)
+
+
+_LOWER_CASED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') w FROM documents),
+starts AS (SELECT doc_id, [w[i:i + 2] FOR i IN range(1, greatest(len(w) - 1, 2))] s FROM texts),
+shingles AS (SELECT DISTINCT doc_id, shingle FROM starts, unnest(s) t(shingle) WHERE shingle <> []),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT x.doc_id, y.doc_id AS other FROM sized x JOIN sized y USING (shingle)
+    GROUP BY x.doc_id, y.doc_id, x.n, y.n HAVING 100 * count(*) >= 90 * (x.n + y.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS root FROM documents
+    UNION SELECT other, root FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(root) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    collocations = mine_collocations(load_table(spark, data_dir, "documents"))
+    return top_collocations(collocations, PHRASES_PER_LANGUAGE)
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM documents, unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) t(piece)
+),
+phrases AS (
+    SELECT lang, unnest([w[i:i + more] FOR i IN range(1, len(w) - more + 1)]) AS w
+    FROM pieces, range(3) t(more)
+),
+counts AS (SELECT lang, w, count(*) AS f FROM phrases GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(w) = 1 GROUP BY lang),
+candidates AS (SELECT lang, w, f AS a FROM counts WHERE len(w) > 1 AND f >= 10),
+around AS (
+    SELECT lang, unnest([w[1:2], w[2:3]]) AS w, a AS f FROM candidates WHERE len(w) = 3
+),
+cuts AS (
+    SELECT lang, w, a, unnest(range(1, len(w))) AS k FROM candidates c
+    ANTI JOIN around o ON c.lang = o.lang AND c.w = o.w AND 100 * o.f >= 50 * c.a
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.w, ' ') AS phrase, a, x.f AS l, y.f AS r,
+        (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.w = c.w[1:k]
+    JOIN counts y ON y.lang = c.lang AND y.w = c.w[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.w ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= {PHRASES_PER_LANGUAGE}
+"""
+
+
 def _checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
     lengths, ids = to_ragged(batch["ids"])
     documents = np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 from shortlist.kernels.arrays import owners_of, places_of, scramble, starts_of
 
@@ -13,13 +14,13 @@ BASE = 0x9E3779B97F4A7C15
 SPACE = ord(" ")
 
 
-def _folding(separators: bytes) -> bytes:
+def folding_at(separators: bytes) -> bytes:
     """A table for ``bytes.translate`` that lower-cases A-Z and turns separators into spaces."""
     return bytes(SPACE if byte in separators else byte for byte in range(256)).lower()
 
 
-AT_WHITESPACE = _folding(b" \t\n\v\f\r")
-AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AT_WHITESPACE = folding_at(b" \t\n\v\f\r")
+AT_PUNCTUATION = folding_at(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
 class Words:
@@ -59,6 +60,12 @@ class Words:
         hashes[longer] += np.add.reduceat(tails, starts_of(further))
         return scramble(hashes)
 
+    def spellings(self) -> pa.Array:
+        """The words themselves, as folded."""
+        letters = pa.py_buffer(self._folded.replace(b" ", b""))
+        offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(self.ends - self.begins)]))
+        return pa.LargeStringArray.from_buffers(len(self), offsets, letters)
+
     def run_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Hashes of runs of words; equal runs hash alike wherever they stand."""
         sums, inverse_powers = self._polynomial
