@@ -56,9 +56,11 @@ def extended(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     ``number``. Those are merge-joined with themselves on the piece and the next position, which
     needs no shuffle and no sort, as a piece lies in one block and the order carries over.
     """
+    # Storing these frees the semi-join's shuffle before the next one is written.
+    kept = store(frequent.selectExpr("block AS home", "group", "number"), "frequent-groups")
     blocks = spread_by(relation.select("block", "occurrences"), "block").groupBy("block")
-    kept = spread_by(frequent.selectExpr("block AS home", "group", "number"), "home")
-    return _stored(blocks.cogroup(kept.groupBy("home")).applyInArrow(_extend, BLOCK))
+    sides = blocks.cogroup(spread_by(kept, "home").groupBy("home"))
+    return _stored(sides.applyInArrow(_extend, BLOCK))
 
 
 def _stored(blocks: DataFrame) -> DataFrame:
@@ -72,7 +74,8 @@ def _list_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     ends = np.flatnonzero(ends_piece[np.frombuffer(words.data, np.uint8)])
     piece = np.searchsorted(ends, words.begins)
     langs, spellings = batch["lang"].dictionary_encode(), words.spellings().dictionary_encode()
-    group, lang, word = _grouped(langs.indices.to_numpy()[words.owners], spellings.indices)
+    codes = langs.indices.to_numpy()[words.owners], spellings.indices.to_numpy()
+    group, lang, word = _grouped(*codes)
     key = {
         "lang": langs.dictionary.take(lang).cast(pa.string()),
         "phrase": spellings.dictionary.take(word).cast(pa.string()),
@@ -93,10 +96,13 @@ def _extend(block: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.table(_block(piece[left], position[left], group, key))
 
 
-def _grouped(firsts: np.ndarray, seconds: np.ndarray | pa.Array) -> tuple[np.ndarray, ...]:
-    """Number the distinct pairs of 32-bit codes: each pair's number, and each number's codes."""
-    pairs = pa.array(firsts.astype(np.int64) << 32 | np.asarray(seconds)).dictionary_encode()
-    return pairs.indices.to_numpy(), *np.divmod(pairs.dictionary.to_numpy(), 2**32)
+def _grouped(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number the distinct pairs of 32-bit codes: each pair's number, and each number's codes.
+
+    They are numbered in sorted order, in which they compress far better on disk and in a shuffle.
+    """
+    pairs, numbers = np.unique(firsts.astype(np.int64) << 32 | seconds, return_inverse=True)
+    return numbers.astype(np.int32), pairs >> 32, pairs & (2**32 - 1)
 
 
 def _block(piece: np.ndarray, position: np.ndarray, group: np.ndarray, key: dict) -> pa.RecordBatch:
