@@ -1,29 +1,28 @@
 """Removing repeated passages from documents, by MinHash banding of their paragraphs.
 
-Paragraphs come in two kinds, and both are hashed, joined where they collide, and then verified:
-
-- A *written* paragraph is a line of at least ``min_words`` words. It gets enough bands to find
-  edited copies. Collisions are verified by exact Jaccard similarity and clustered by components.
-- A *floating* paragraph is any ``min_words`` words in a row, since a passage is often pasted into
-  the middle of a line or across several. It gets a single band, which finds every verbatim copy.
-  Neighbours with the same MinHash travel as one *run*, about one row per dozen words. Equal runs
-  are settled whole, and only the different versions of a run are compared paragraph by paragraph.
+Paragraphs are cut in two ways, and have ``min_words`` words or more:
+
+- A *written* paragraph is a long line, or a block of shorter lines up to a blank or long one.
+- A *floating* paragraph is a stretch that runs alike in two documents, cut out of both. A passage
+  is often pasted into the middle of a line, or wrapped anew together with its surroundings.
+
+Both kinds then take the same way: signatures, bands tuned for recall, exact Jaccard similarity of
+the paragraphs that collide, and components. Nothing is removed by any other route.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.columns import evaluated_once
-from shortlist.kernels.arrays import owners_of, to_ragged
+from shortlist.llm.alignment import Stretch, edited_stretches, verbatim_stretches
 from shortlist.llm.documents import (
     ids_and_texts,
     map_texts,
@@ -33,25 +32,28 @@ from shortlist.llm.documents import (
     utf8,
     whole_text,
 )
+from shortlist.llm.excerpts import excerpt, facing_excerpts
 from shortlist.llm.minhash import ShingleSets, SignatureBuckets, chance_beyond, to_binary
-from shortlist.llm.similarity import confirmed_clusters, minhash_neighbourhoods
+from shortlist.llm.similarity import confirmed_clusters, exact_ratio, minhash_neighbourhoods
 from shortlist.llm.words import Words
 from shortlist.operators.skew import lookup
 
-WRITTEN = "doc_id long, begin int, end int, fingerprint binary, signature binary"
-FLOATING = "doc_id long, begin int, end int, band long, fingerprint long"
-SAME_WORDS = ["band", "fingerprint"]
+PARAGRAPH = "doc_id long, begin int, end int, fingerprint binary, signature binary"
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """``recall`` is the chance that two paragraphs right at ``threshold`` share a band."""
+    """``recall`` is the chance that two paragraphs right at ``threshold`` share a band.
+
+    A floating paragraph runs on across edits of up to ``edit_words`` words; with 0 it is verbatim.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
     max_hashes: int = 64
+    edit_words: int = 5
 
     def bands(self) -> np.ndarray:
         """Signature places by band: the longest bands, and the fewest, that reach ``recall``."""
@@ -73,10 +75,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text`` and the spans ``removed`` from it.
 
-    A paragraph goes if a document with a smaller id holds it too or, for a written paragraph,
-    holds one of its cluster. Repeats within one document stay. Spans are merged and in order; each
-    has ``begin`` and ``end`` in UTF-8 bytes, and in ``source_doc_id`` a document it repeats.
-    Words are compared with A-Z lower-cased, whatever white space parts them.
+    A paragraph goes if a document with a smaller id holds one of its cluster, so every
+    ``min_words`` words in a row that such a document has are certain to go. Repeats within one
+    document stay. Spans are merged and in order; each has ``begin`` and ``end`` in UTF-8 bytes, and
+    in ``source_doc_id`` the first document it repeats. Words are compared with A-Z lower-cased,
+    whatever white space parts them.
 
     Null, empty and short texts come back unchanged, and texts of any length are read whole. Null
     and repeated ids are settled by ``one_per_id``, other columns are ignored, and no documents
@@ -99,6 +102,13 @@ def strip_repeated_passages(
     return rows.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
+def cut_paragraphs(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The written and the floating paragraphs of keyed texts, as rows of ``PARAGRAPH``."""
+    excerpts = facing_excerpts(texts, rules.min_words)
+    floating = map_texts(excerpts, partial(_floating_paragraphs, rules), PARAGRAPH).distinct()
+    return map_texts(texts, partial(_written_paragraphs, rules), PARAGRAPH).union(floating)
+
+
 def _with_spans(documents: DataFrame, rules: PassageRules) -> DataFrame:
     spans = store_result(lambda: _merged(_repeats(ids_and_texts(documents), rules)), "spans")
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
@@ -106,76 +116,33 @@ def _with_spans(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every paragraph that an earlier document has too, with that document's id."""
-    written = store(map_texts(texts, partial(_written_paragraphs, rules), WRITTEN), "paragraphs")
-    distinct = _distinct_paragraphs(written)
+    """Every paragraph whose cluster begins in an earlier document, with that document's id."""
+    paragraphs = store_result(partial(cut_paragraphs, texts, rules), "paragraphs")
+    distinct = _distinct_paragraphs(paragraphs)
     buckets = SignatureBuckets(rules.bands(), rules.max_distance())
     members = minhash_neighbourhoods(distinct, buckets)
-    members = members.join(distinct.select("node", "doc_id", "begin", "bytes"), "node")
-
-    runs = store_result(lambda: _colliding_runs(texts, rules), "colliding-runs")
-    versions = store(runs.groupBy(*SAME_WORDS).agg(F.min("doc_id").alias("doc_id")), "versions")
-    equal_runs = runs.join(versions.withColumnRenamed("doc_id", "source_doc_id"), SAME_WORDS)
-
-    suspects = _suspects(texts, members, versions)
-    payload = F.col("text").cast("binary").substr(F.col("begin") + 1, F.col("bytes"))
-    members = suspects.join(members.hint("shuffle_hash"), "doc_id").select(
-        "group", "node", "load", "blocks", payload.alias("payload")
-    )
+    placed = members.join(distinct.select("node", "doc_id", "begin", "end"), "node")
+    with_texts = texts.join(placed.hint("shuffle_hash"), "doc_id")
+    members = with_texts.select(*members.columns, excerpt().alias("payload"))
     clusters = confirmed_clusters(members, rules.shingle_words, rules.threshold)
-    floating = store_result(lambda: _repeated_floating(suspects, rules), "verbatim")
-    verbatim = _later_copies(equal_runs).union(floating)
-    return _repeated_written(written, distinct, clusters).union(verbatim)
-
-
-def _distinct_paragraphs(written: DataFrame) -> DataFrame:
-    """The first of all written paragraphs with the same shingles, numbered by ``node``."""
-    first = F.min(F.struct("doc_id", "begin", "end", "signature"))
-    distinct = written.groupBy("fingerprint").agg(first.alias("first"))
-    numbered = distinct.select("fingerprint", "first.*").withColumns(
-        {"node": F.monotonically_increasing_id(), "bytes": F.col("end") - F.col("begin")}
-    )
-    return store(numbered, "distinct-paragraphs")
-
-
-def _colliding_runs(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    runs = store(map_texts(texts, partial(_floating_runs, rules), FLOATING), "runs")
-    return runs.join(_shared(runs, ["band"]), "band", "left_semi")
-
-
-def _suspects(texts: DataFrame, members: DataFrame, versions: DataFrame) -> DataFrame:
-    """The texts to verify, and the ``bands`` under which each has one of several versions."""
-    contested = versions.join(_shared(versions, ["band"]), "band", "left_semi")
-    wanted = contested.unionByName(members.select("doc_id"), allowMissingColumns=True)
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))
-    return store(texts.join(wanted.hint("shuffle_hash"), "doc_id"), "suspects")
-
-
-def _shared(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys found in several documents, with the first as ``source_doc_id``."""
-    holders = rows.groupBy(*key).agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")
-    )
-    return store(holders.where("source_doc_id < last").drop("last"), "shared").hint("shuffle_hash")
-
 
-def _repeated_written(written: DataFrame, distinct: DataFrame, clusters: DataFrame) -> DataFrame:
     clustered = distinct.join(clusters, "node", "left").select(
         "fingerprint", "doc_id", F.coalesce("root", "node").alias("cluster")
     )
     sources = clustered.groupBy("cluster").agg(F.min("doc_id").alias("source_doc_id"))
     sourced = lookup(clustered.drop("doc_id"), sources, "cluster", "inner")
-    return _later_copies(written.join(sourced, "fingerprint"))
-
-
-def _repeated_floating(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    floating = map_texts(suspects, partial(_contested_floating, rules), FLOATING)
-    return _later_copies(floating.join(_shared(floating, SAME_WORDS), SAME_WORDS))
+    later = paragraphs.join(sourced, "fingerprint").where("doc_id > source_doc_id")
+    return later.select("doc_id", "begin", "end", "source_doc_id")
 
 
-def _later_copies(paragraphs: DataFrame) -> DataFrame:
-    later = paragraphs.where("doc_id > source_doc_id")
-    return later.select("doc_id", "begin", "end", "source_doc_id")
+def _distinct_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """The first of all paragraphs with the same shingles, numbered by ``node``."""
+    first = F.min(F.struct("doc_id", "begin", "end", "signature"))
+    distinct = paragraphs.groupBy("fingerprint").agg(first.alias("first"))
+    numbered = distinct.select("fingerprint", "first.*").withColumns(
+        {"node": F.monotonically_increasing_id(), "bytes": F.col("end") - F.col("begin")}
+    )
+    return store(numbered, "distinct-paragraphs")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -212,66 +179,62 @@ def _remaining_text() -> Column:
 def _written_paragraphs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(utf8(batch["text"]))
     line_feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-    firsts = np.concatenate([[0], np.searchsorted(words.begins, line_feeds)])
-    lengths = np.diff(firsts, append=len(words))
-    firsts, lengths = firsts[lengths >= rules.min_words], lengths[lengths >= rules.min_words]
-    sets = ShingleSets(words, firsts, lengths, rules.shingle_words)
-    begins, ends = words.byte_spans(firsts, lengths)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(words.owners[firsts]),
-            "begin": begins,
-            "end": ends,
-            "fingerprint": to_binary(sets.fingerprints()),
-            "signature": to_binary(sets.signatures(rules.bands().size)),
-        }
+    lines = np.r_[0, np.searchsorted(words.begins, line_feeds), len(words)]
+    stands_alone = (np.diff(lines) == 0) | (np.diff(lines) >= rules.min_words)
+    cuts = np.unique(np.r_[words.firsts, lines[:-1][stands_alone], lines[1:][stands_alone]])
+    lengths = np.diff(cuts, append=len(words))
+    offsets = np.zeros(len(batch), np.int32)
+    return _paragraph_rows(rules, batch["doc_id"], offsets, words, cuts, lengths)
+
+
+def _floating_paragraphs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, count = Words([*utf8(batch["text"]), *utf8(batch["source_text"])]), len(batch)
+    found = [
+        (copy, stretch.first, stretch.length, count + copy, *stretch[2:])
+        for copy in range(count)
+        for stretch in _stretches(rules, words, copy, count + copy)
+    ]
+    text, first, lengths = np.array(found, np.int64).reshape(-1, 3).T
+    doc_ids, offsets = (
+        pa.concat_arrays([batch[name], batch["source"].field(name)]) for name in ("doc_id", "begin")
     )
+    firsts = words.firsts[text] + first
+    return _paragraph_rows(rules, doc_ids, offsets.to_numpy(), words, firsts, lengths)
 
 
-def _floating_paragraphs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each floating paragraph's first word, and the MinHash of its shingles of half its length."""
-    firsts, width = words.windows(length), math.ceil(length / 2)
-    minima = words.run_hashes(np.arange(len(words) - width + 1), width)
-    covered, shingles = 1, length - width + 1
-    while covered < shingles:
-        step = min(covered, shingles - covered)
-        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-    return firsts, minima[firsts].view(np.int64)
-
-
-def _floating_runs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words(utf8(batch["text"]))
-    firsts, bands = _floating_paragraphs(words, rules.min_words)
-    is_new = np.ones(len(firsts), bool)
-    is_new[1:] = (bands[1:] != bands[:-1]) | (np.diff(words.owners[firsts]) > 0)
-    lengths = np.diff(np.flatnonzero(is_new), append=len(firsts)) + rules.min_words - 1
-    return _floating_rows(batch, words, firsts[is_new], lengths, bands[is_new])
-
+def _stretches(rules: PassageRules, words: Words, *pair: int) -> Iterator[Stretch]:
+    def runs_of(width: int) -> list[list[int]]:
+        starts = (words.firsts[text] + np.arange(words.counts[text] - width + 1) for text in pair)
+        return [words.run_hashes(firsts, width).tolist() for firsts in starts]
 
-def _contested_floating(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words(utf8(batch["text"]))
-    firsts, bands = _floating_paragraphs(words, rules.min_words)
-    counts, contested = to_ragged(batch["bands"])
-    # Adding a text's number to a band keeps one text's bands from matching another's.
-    wanted = pc.is_in(bands + words.owners[firsts], pa.array(contested + owners_of(counts)))
-    wanted = wanted.to_numpy(zero_copy_only=False)
-    return _floating_rows(batch, words, firsts[wanted], rules.min_words, bands[wanted])
+    copy, source = (words.hashes[words.firsts[text] :][: words.counts[text]] for text in pair)
+    if np.array_equal(copy, source):
+        yield Stretch(0, len(copy), 0, len(source))
+        return
+    yield from verbatim_stretches(*runs_of(rules.min_words), rules.min_words)
+    if rules.edit_words:
+        width, threshold = rules.shingle_words, exact_ratio(rules.threshold)
+        yield from edited_stretches(*runs_of(width), width, rules.edit_words, threshold)
 
 
-def _floating_rows(
-    batch: pa.RecordBatch,
+def _paragraph_rows(
+    rules: PassageRules,
+    doc_ids: pa.Array,
+    offsets: np.ndarray,
     words: Words,
     firsts: np.ndarray,
-    lengths: np.ndarray | int,
-    bands: np.ndarray,
+    lengths: np.ndarray,
 ) -> pa.RecordBatch:
+    """The runs of ``words`` that are long enough; each text lies at an offset in its document."""
+    firsts, lengths = firsts[lengths >= rules.min_words], lengths[lengths >= rules.min_words]
+    sets, text = ShingleSets(words, firsts, lengths, rules.shingle_words), words.owners[firsts]
     begins, ends = words.byte_spans(firsts, lengths)
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"].take(words.owners[firsts]),
-            "begin": begins,
-            "end": ends,
-            "band": bands,
-            "fingerprint": words.run_hashes(firsts, lengths).view(np.int64),
+            "doc_id": doc_ids.take(text),
+            "begin": offsets[text] + begins,
+            "end": offsets[text] + ends,
+            "fingerprint": to_binary(sets.fingerprints()),
+            "signature": to_binary(sets.signatures(rules.bands().size)),
         }
     )

@@ -1,5 +1,18 @@
-from shortlist.llm import queries
-from shortlist.llm.passages import PassageRules, remove_repeated_passages, strip_repeated_passages
+import re
+from fractions import Fraction
+from itertools import groupby
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from shortlist.llm import excerpts, queries
+from shortlist.llm.alignment import edited_stretches, verbatim_stretches
+from shortlist.llm.passages import (
+    PassageRules,
+    cut_paragraphs,
+    remove_repeated_passages,
+    strip_repeated_passages,
+)
 from shortlist.sources.tables import load_table
 from tests.llm.support import (
     AWKWARD_TEXTS,
@@ -13,32 +26,96 @@ from tests.llm.support import (
 )
 
 
-def remaining_words(texts):
-    """Compares every window of 50 words and every pair of long lines."""
-    sources, gone, lines = {}, {doc_id: set() for doc_id in texts}, {}
-    for doc_id, text in sorted(texts.items()):
-        data = (text or "").encode()
-        words, first = data.lower().split(), 0
-        for at in range(len(words) - 49):
-            if sources.setdefault(hash(tuple(words[at : at + 50])), doc_id) < doc_id:
-                gone[doc_id].update(range(at, at + 50))
-        for line in data.split(b"\n"):
-            if (count := len(line.split())) >= 50:
-                lines[doc_id, first, count] = shingles(line.decode(), 5)
-            first += count
-    for (doc_id, first, count), root in similar_classes(lines).items():
-        if root[0] < doc_id:
-            gone[doc_id].update(range(first, first + count))
-    return {
-        doc_id: [w for at, w in enumerate((text or "").encode().split()) if at not in gone[doc_id]]
-        for doc_id, text in texts.items()
-    }
+def runs(words, width):
+    return [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
+
+
+def written_paragraphs(data):
+    """The byte spans of long lines, and of blocks of short ones."""
+    lines = re.finditer(rb"^.*$", data, re.MULTILINE)
+    for is_short, own in groupby(lines, lambda line: 0 < len(line[0].split()) < 50):
+        spans = [line.span() for line in own]
+        yield from [(spans[0][0], spans[-1][1])] if is_short else spans
+
+
+def remaining_words(texts, floating=()):
+    """Compares every window of 50 words, and every two of the written and the given paragraphs."""
+    data = {doc_id: (text or "").encode() for doc_id, text in sorted(texts.items())}
+    left, sources = {doc_id: bytearray(own) for doc_id, own in data.items()}, {}
+
+    def blank(doc_id, begin, end):
+        left[doc_id][begin:end] = b" " * (end - begin)
+
+    for doc_id, own in data.items():
+        spans = word_spans(texts[doc_id])
+        for at, window in enumerate(runs(own.lower().split(), 50)):
+            if sources.setdefault(window, doc_id) < doc_id:
+                blank(doc_id, spans[at][0], spans[at + 49][1])
+    written = ((doc_id, *span) for doc_id, own in data.items() for span in written_paragraphs(own))
+    parts = {place: data[place[0]][place[1] : place[2]] for place in (*written, *floating)}
+    sets = {at: shingles(part.decode(), 5) for at, part in parts.items() if len(part.split()) >= 50}
+    for place, root in similar_classes(sets).items():
+        if root[0] < place[0]:
+            blank(*place)
+    return {doc_id: bytes(own).split() for doc_id, own in left.items()}
 
 
 def words_by_id(rows):
     return {doc_id: (row["text"] or "").encode().split() for doc_id, row in rows.items()}
 
 
+def wrapped(words, width):
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("ab", max_size=40), st.text("ab", max_size=40), st.integers(1, 6))
+def test_verbatim_stretches_are_equal_and_cover_every_shared_window(copy, source, width):
+    found = list(verbatim_stretches(runs(copy, width), runs(source, width), width))
+    assert all(copy[at:][:length] == source[to:][:other] for at, length, to, other in found)
+    for start in range(len(copy) - width + 1):
+        covered = any(at <= start <= at + length - width for at, length, _, _ in found)
+        assert covered == (copy[start : start + width] in source)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(5, 120), st.integers(0, 5), st.integers(1, 5)), max_size=6))
+def test_edited_stretches_reach_the_threshold_and_are_whole_if_they_can_be(edits):
+    copy, source = prose("start", 30), prose("start", 30)
+    for at, (kept, added, dropped) in enumerate(edits):
+        copy += [*prose(f"new{at}", added), *prose(at, kept)]
+        source += [*prose(f"old{at}", dropped), *prose(at, kept)]
+
+    def similar(one, other):
+        one, other = set(runs(one, 5)), set(runs(other, 5))
+        return 5 * len(one & other) >= 4 * len(one | other)
+
+    found = list(edited_stretches(runs(copy, 5), runs(source, 5), 5, 5, Fraction(4, 5)))
+    assert all(similar(copy[at:][:length], source[to:][:other]) for at, length, to, other in found)
+    if edits and similar(copy, source):
+        assert found == [(0, len(copy), 0, len(source))]
+
+
+def test_an_edited_paragraph_goes_however_it_is_wrapped(spark, monkeypatch):
+    monkeypatch.setattr(excerpts, "EXCERPT_BYTES", 4096)
+    layouts = [
+        lambda before, words, after: "\n\n".join(wrapped(own, 12) for own in (before, words, after)),
+        lambda before, words, after: f"{' '.join(before)}\n{wrapped(words, 12)}\n{' '.join(after)}",
+        lambda before, words, after: wrapped(before + words + after, 7),
+        lambda before, words, after: " ".join(before + words + after),
+    ]
+    texts, wanted = [], []
+    for case in range(16):
+        paragraph = prose(f"paragraph{case}", 95 if case else 3000)
+        changed = [*paragraph[:47], *["new"][: case % 3], *paragraph[48:]]
+        for words, layout in zip((paragraph, changed), divmod(case, 4)):
+            before, after = prose(f"a{len(texts)}", 40), prose(f"b{len(texts)}", 30)
+            texts.append(layouts[layout](before, words, after))
+            wanted.append(before + (words if words is paragraph else []) + after)
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[at]["text"].split() for at in range(len(texts))] == wanted
+
+
 def test_bands_reach_the_recall_with_none_to_spare():
     bands, rows = PassageRules().bands().shape
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 > 1 - (1 - 0.8**rows) ** (bands - 1)
@@ -77,9 +154,10 @@ def test_pasted_and_edited_paragraphs_go_and_nothing_else(spark):
 
 
 def test_query_equals_brute_force(spark, small_dir):
-    texts = dict(load_table(spark, small_dir, "documents").select("doc_id", "text").collect())
-    found = by_id(queries.passages_removed(spark, small_dir))
-    assert words_by_id(found) == remaining_words(texts)
+    table = load_table(spark, small_dir, "documents").select("doc_id", "text")
+    texts, found = dict(table.collect()), by_id(queries.passages_removed(spark, small_dir))
+    cuts = cut_paragraphs(table, PassageRules()).select("doc_id", "begin", "end").collect()
+    assert words_by_id(found) == remaining_words(texts, map(tuple, cuts))
     for doc_id, row in found.items():
         assert row["removed_bytes"] == len(texts[doc_id].encode()) - len(row["text"].encode())
 
