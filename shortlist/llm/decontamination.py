@@ -1,55 +1,53 @@
 """Finding benchmark items in documents, also with words changed, added or left out.
 
-An item that may differ by k edits is cut into k + 1 pieces. Any k edits leave one piece intact,
-so exact hits of pieces point to every place where the item can stand. Myers' bit-parallel
-algorithm then measures the edit distance there.
+An item that may differ by k edits is given k + 1 pieces. Any k edits leave one piece intact, so
+exact hits of pieces point to every place where the item can stand. Myers' bit-parallel algorithm
+then measures the edit distance there.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist import settings, workers
-from shortlist.kernels.arrays import owners_of, places_of
+from shortlist.kernels.arrays import owners_of, places_of, single_batch, starts_of, to_ragged
 from shortlist.llm.documents import (
     ids_and_texts,
     map_texts,
     one_per_id,
+    runs_within,
     store_result,
-    utf8,
-    whole_text,
     without,
 )
-from shortlist.llm.words import AT_PUNCTUATION, Words
+from shortlist.llm.edit_distance import Runs, closest_ends
+from shortlist.llm.pieces import cut_items, plain_words
+from shortlist.llm.words import Words
+from shortlist.operators.skew import lookup, never_broadcast
 
 MATCH = "doc_id long, item_id long, item_words long, edits long, first_word long, last_word long"
-INDEX_BYTES_PER_TEXT_BYTE = 8
-OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
-UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+INDEX_BYTES = "8 * size(words) + 32 * size(pieces) + 24"
+SCREEN_BITS_PER_PIECE = 64
+HITS_AT_ONCE = 2**18
+WORDS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """An item of n words may differ by ``n * edit_percent // 100`` words.
-
-    Items of fewer than ``min_words`` words turn up by chance, and are no evidence of a leak.
-    """
+    """An item of n words may differ by ``n * edit_percent // 100`` words."""
 
     edit_percent: int = 20
-    min_words: int = 8
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent < 100 and self.min_words > 0):
+        if not 0 <= self.edit_percent < 100:
             raise ValueError(f"an item must keep at least one word: {self}")
 
 
@@ -57,25 +55,16 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     """One row for each document and item (``item_id``, ``text``) that it holds.
 
     The row gives the closest match, the earliest of equals: its ``edits`` and its ``first_word``
-    and ``last_word``, counted from 0. Case and punctuation are ignored; in scripts without spaces
-    each character is a word. Items are measured, then broadcast in as many blocks as the
-    broadcast limit asks for; documents are scanned once per block and never shuffled.
+    and ``last_word``, counted from 0. Every item with a word is sought; since very short ones turn
+    up by chance, ``item_words`` lets a caller discount them. Case and punctuation are ignored; in
+    scripts without spaces each character is a word. Items that measure within the broadcast limit
+    go to the documents, which are scanned once. More items are joined on their pieces' hashes.
 
     Null and empty texts match nothing, and texts of any length are read whole. Repeated items
     count once. Each document row is matched on its own, whatever its id. Other columns are
     ignored, and if either table is empty there are no rows.
     """
-    texts = ids_and_texts(documents)
-    items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    limit = settings.broadcast_bytes(documents.sparkSession)
-    blocks = math.ceil(size * INDEX_BYTES_PER_TEXT_BYTE / limit)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [
-        store_result(partial(_scan, texts, items.where(block_of == block), rules), "leaks")
-        for block in range(blocks)
-    ]
-    return reduce(DataFrame.union, found)
+    return store_result(partial(_matches, ids_and_texts(documents), items, rules), "leaks")
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -84,102 +73,159 @@ def drop_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     return without(documents, partial(find_leaks, documents, items, rules))
 
 
-def edit_distances(pattern: Sequence, text: Sequence) -> Iterator[int]:
-    """For each place in ``text``, the fewest edits from ``pattern`` to a run that ends there.
+class Hits(NamedTuple):
+    """Where in a text an item would start, if a hit of one of its pieces were the only guide."""
 
-    Myers (1999): a column of the distance table is held as two bit vectors, which mark where it
-    steps up and down. Python's integers serve as machine words of any width.
-    """
-    places: dict[object, int] = defaultdict(int)
-    for at, symbol in enumerate(pattern):
-        places[symbol] |= 1 << at
-    distance = len(pattern)
-    every, last = (1 << distance) - 1, 1 << (distance - 1)
-    up, down = every, 0
-    for symbol in text:
-        equal = places.get(symbol, 0)
-        level = (((equal & up) + up) ^ up) | equal | down
-        rises, falls = down | ~(level | up), up & level
-        distance += bool(rises & last) - bool(falls & last)
-        up = ((falls << 1) | ~(level | (rises << 1))) & every
-        down = (rises << 1) & level & every
-        yield distance
+    text: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
 
 
-class PieceIndex:
-    """A block of items with the sorted hashes of their pieces."""
-
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        words = _plain_words(items["text"])
-        self._ids, self._words = items["item_id"].combine_chunks(), words.hashes
-        self._firsts, self._lengths = words.firsts, words.counts
-        self._budgets = words.counts * rules.edit_percent // 100
-
-        pieces = np.where(words.counts >= rules.min_words, self._budgets + 1, 0)
-        item, number = owners_of(pieces), places_of(pieces)
-        offsets = number * words.counts[item] // pieces[item]
-        widths = (number + 1) * words.counts[item] // pieces[item] - offsets
-        hashes = words.run_hashes(words.firsts[item] + offsets, widths)
-        order = np.argsort(hashes)
-        self._pieces, self._items, self._offsets = hashes[order], item[order], offsets[order]
-        self._widths = np.unique(widths).tolist()
-        # A table of the hashes' top bits turns away nearly all runs ahead of the binary search.
-        bits = len(hashes).bit_length() + 5
-        self._shift = 64 - bits
-        self._screen = np.zeros(2**bits, bool)
-        self._screen[hashes >> self._shift] = True
-
-    def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, rows = _plain_words(batch["text"]), []
-        for (text, item), starts in self._alignments(words).items():
-            own = words.hashes[words.firsts[text] :][: words.counts[text]]
-            if match := self._closest(item, own, sorted(starts)):
-                rows.append((text, item, self._lengths[item], *match))
-        text, item, *figures = np.array(rows, np.int64).reshape(-1, 6).T
-        names = [field.split()[0] for field in MATCH.split(",")]
-        return pa.record_batch([batch["doc_id"].take(text), self._ids.take(item), *figures], names)
-
-    def _alignments(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """Per text and item, where the item would start if a piece's hit were its only guide."""
-        starts = defaultdict(set)
-        for width in self._widths:
+class PieceScreen(NamedTuple):
+    """The widths in use, and a bit for each piece's hash. Its size is within the broadcast limit."""
+
+    widths: list[int]
+    bits: np.ndarray
+
+    @classmethod
+    def of_pieces(cls, pieces: DataFrame) -> PieceScreen:
+        widths = dict(pieces.groupBy("width").count().collect())
+        wanted = sum(widths.values()) * SCREEN_BITS_PER_PIECE // 64
+        cells = 2 ** min(wanted, settings.broadcast_bytes(pieces.sparkSession) // 32).bit_length()
+        by_cell = pieces.groupBy(F.expr(f"shiftright(hash, 6) & {cells - 1}"))
+        cell, marks = by_cell.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow()
+        bits = np.zeros(cells, np.int64)
+        bits[cell.to_numpy()] = marks.to_numpy()
+        return cls(sorted(widths), bits)
+
+    def likely_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every run that is a piece, and of a few others."""
+        found = [np.empty((2, 0), np.int64)]
+        for width in self.widths:
             firsts = words.windows(width)
-            hashes = words.run_hashes(firsts, width)
-            likely = self._screen[hashes >> self._shift]
-            low = np.searchsorted(self._pieces, hashes[likely], "left")
-            hits = np.searchsorted(self._pieces, hashes[likely], "right") - low
-            piece, first = np.repeat(low, hits) + places_of(hits), np.repeat(firsts[likely], hits)
+            hashes = words.run_hashes(firsts, width).view(np.int64)
+            likely = self.bits[hashes >> 6 & len(self.bits) - 1] >> (hashes & 63) & 1 == 1
+            found.append([firsts[likely], hashes[likely]])
+        return tuple(np.hstack(found))
+
+
+class PieceIndex:
+    """Cut items, with the sorted hashes of their pieces."""
+
+    def __init__(self, items: pa.RecordBatch):
+        self.ids, self.words = items["item_id"], items["words"]
+        hashes, offsets, _ = map(np.asarray, items["pieces"].flatten().flatten())
+        owners, order = owners_of(items["pieces"].value_lengths().to_numpy()), np.argsort(hashes)
+        self._hashes, self._items, self._offsets = hashes[order], owners[order], offsets[order]
+
+    def hits(self, words: Words, firsts: np.ndarray, hashes: np.ndarray) -> Iterator[Hits]:
+        lows = np.searchsorted(self._hashes, hashes, "left")
+        counts = np.searchsorted(self._hashes, hashes, "right") - lows
+        for run in runs_within(counts, HITS_AT_ONCE):
+            piece = np.repeat(lows[run], counts[run]) + places_of(counts[run])
+            first = np.repeat(firsts[run], counts[run])
             text = words.owners[first]
-            start = first - words.firsts[text] - self._offsets[piece]
-            for *pair, at in zip(text.tolist(), self._items[piece].tolist(), start.tolist()):
-                starts[tuple(pair)].add(at)
-        return starts
-
-    def _closest(self, item: int, text: np.ndarray, starts: list[int]) -> tuple[int, ...] | None:
-        """The edits, first word and last word of the best match within the item's budget."""
-        length, budget = int(self._lengths[item]), int(self._budgets[item])
-        pattern = self._words[self._firsts[item] :][:length].tolist()
-        stretches: list[list[int]] = []
-        for start in starts:
-            if not stretches or start - budget > stretches[-1][1]:
-                stretches.append([max(start - budget, 0), 0])
-            stretches[-1][1] = start + length + budget
-        edits, last = min(
-            (distance, at)
-            for begin, end in stretches
-            for at, distance in enumerate(edit_distances(pattern, text[begin:end].tolist()), begin)
-        )
-        if edits > budget:
-            return None
-        backwards = edit_distances(pattern[::-1], text[last::-1][: length + budget].tolist())
-        return edits, last - list(backwards).index(edits), last
-
-
-def _scan(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    index = workers.share(texts.sparkSession, PieceIndex(items.toArrow(), rules))
-    return map_texts(texts, lambda batch: index.value.matches(batch), MATCH)
-
-
-def _plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_PUNCTUATION, " ")
-    return Words(utf8(pc.replace_substring_regex(texts, UNSPACED_SCRIPTS, r" \0 ")), AT_PUNCTUATION)
+            yield Hits(text, self._items[piece], first - words.firsts[text] - self._offsets[piece])
+
+
+def _matches(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    spark = texts.sparkSession
+    items = store_result(partial(cut_items, items, rules.edit_percent), "cut-items")
+    screen = PieceScreen.of_pieces(items.select(F.inline("pieces")))
+    size = items.agg(F.sum(F.expr(INDEX_BYTES))).first()[0] or 0
+    if (shares := math.ceil(size / settings.broadcast_bytes(spark))) > 1:
+        return _joined_matches(texts, items, screen, shares, rules)
+    shared = workers.share(spark, (screen, PieceIndex(single_batch(items.toArrow()))))
+
+    def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, (screen, index) = plain_words(batch["text"]), shared.value
+        hits = index.hits(words, *screen.likely_runs(words))
+        return _verified(batch["doc_id"], words, index.ids, index.words, hits, rules)
+
+    return map_texts(texts, scan, MATCH)
+
+
+def _joined_matches(
+    texts: DataFrame, items: DataFrame, screen: PieceScreen, shares: int, rules: LeakRules
+) -> DataFrame:
+    """Send each text the items that it hits, at most one of their ``shares`` in a row."""
+    shared = workers.share(texts.sparkSession, screen)
+
+    def list_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(batch["text"])
+        firsts, hashes = shared.value.likely_runs(words)
+        text = words.owners[firsts]
+        places = firsts - words.firsts[text]
+        return pa.record_batch({"key": batch["key"].take(text), "hash": hashes, "word": places})
+
+    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
+        item_ids, item_words, starts = batch["suspects"].flatten().flatten()
+        counts, starts = to_ragged(starts)
+        item, text = owners_of(counts), owners_of(batch["suspects"].value_lengths().to_numpy())
+        words, hits = plain_words(batch["text"]), [Hits(text[item], item, starts)]
+        return _verified(batch["doc_id"], words, item_ids, item_words, hits, rules)
+
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    runs = map_texts(keyed, list_runs, "key long, hash long, word long")
+    hits = runs.join(never_broadcast(items.select("item_no", F.inline("pieces"))), "hash")
+    starts = hits.groupBy("key", "item_no").agg(F.expr("collect_set(word - offset) AS starts"))
+    suspects = (
+        lookup(starts, never_broadcast(items.drop("pieces")), "item_no", "inner")
+        .groupBy("key", F.pmod(F.xxhash64("item_no"), F.lit(shares)).alias("share"))
+        .agg(F.collect_list(F.struct("item_id", "words", "starts")).alias("suspects"))
+    )
+    return map_texts(keyed.join(never_broadcast(suspects), "key"), verify, MATCH)
+
+
+def _verified(
+    doc_ids: pa.Array,
+    words: Words,
+    item_ids: pa.Array,
+    item_words: pa.ListArray,
+    hits: Iterable[Hits],
+    rules: LeakRules,
+) -> pa.RecordBatch:
+    """The rows of ``MATCH`` that the hits lead to."""
+    lengths, symbols = to_ragged(item_words)
+    items = Runs(symbols.view(np.uint64), starts_of(lengths), lengths)
+    budgets, found = lengths * rules.edit_percent // 100, [np.empty((5, 0), np.int64)]
+    for some in hits:
+        text, item, stretches = _stretches(words, lengths, budgets, some)
+        for run in runs_within(stretches.lengths + lengths[item], WORDS_AT_ONCE):
+            pair, *match = _closest(items.take(item[run]), stretches.take(run), budgets[item[run]])
+            found.append(_best_per_pair(np.stack([text[run][pair], item[run][pair], *match])))
+    text, item, edits, last, first = _best_per_pair(np.hstack(found))
+    places = first - words.firsts[text], last - words.firsts[text]
+    columns = [doc_ids.take(text), item_ids.take(item), lengths[item], edits, *places]
+    return pa.record_batch(columns, [field.split()[0] for field in MATCH.split(",")])
+
+
+def _stretches(
+    words: Words, lengths: np.ndarray, budgets: np.ndarray, hits: Hits
+) -> tuple[np.ndarray, np.ndarray, Runs]:
+    """Texts, items and the words to search; hits that lie close together share a stretch."""
+    text, item, start = np.stack(hits)[:, np.lexsort(hits[::-1])]
+    leads = _run_starts(np.stack([text, item, start // lengths[item]]))
+    text, item, latest = text[leads], item[leads], np.maximum.reduceat(start, leads)
+    begin = np.maximum(start[leads] - budgets[item], 0)
+    size = np.minimum(latest + lengths[item] + budgets[item], words.counts[text]) - begin
+    fits = size >= lengths[item] - budgets[item]
+    return text[fits], item[fits], Runs(words.hashes, words.firsts[text] + begin, size).take(fits)
+
+
+def _closest(items: Runs, stretches: Runs, budgets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs that match within their budget, with their edits, last word and first word."""
+    edits, ends = closest_ends(items, stretches)
+    pair = np.flatnonzero(edits <= budgets)
+    backwards = stretches._replace(lengths=ends + 1).take(pair).reversed()
+    _, steps = closest_ends(items.take(pair).reversed(), backwards)
+    return pair, edits[pair], backwards.firsts, backwards.firsts - steps
+
+
+def _best_per_pair(matches: np.ndarray) -> np.ndarray:
+    in_order = matches[:, np.lexsort(matches[::-1])]
+    return in_order[:, _run_starts(in_order[:2])]
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(keys, prepend=keys[:, :1] - 1).any(axis=0))

@@ -1,19 +1,23 @@
+import random
+import re
+from functools import cache
+
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shortlist.kernels.arrays import single_batch, starts_of
 from shortlist.llm import queries
-from shortlist.llm.decontamination import (
-    LeakRules,
-    PieceIndex,
-    drop_leaks,
-    edit_distances,
-    find_leaks,
-)
+from shortlist.llm.decontamination import LeakRules, PieceIndex, PieceScreen, drop_leaks, find_leaks
+from shortlist.llm.documents import store
+from shortlist.llm.edit_distance import Runs, closest_ends
+from shortlist.llm.pieces import WIDTHS, cheapest_pieces, cut_items, plain_words
 from shortlist.settings import BROADCAST_BYTES
 from shortlist.sources.tables import load_table
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, edited, prose
-from tests.support import session_settings
+from tests.support import assert_same_rows, session_settings
 
 ITEMS = "item_id long, text string"
 
@@ -28,35 +32,83 @@ def distance_table(pattern, text):
     return last_row
 
 
+def match_by_table(item, text, percent):
+    """``item_words, edits, first_word, last_word``, or None."""
+    distances = distance_table(item, text)
+    if not item or (edits := min(distances, default=len(item))) > len(item) * percent // 100:
+        return None
+    last = distances.index(edits)
+    return len(item), edits, last - distance_table(item[::-1], text[last::-1]).index(edits), last
+
+
+def runs_of(strings):
+    lengths = np.array(list(map(len, strings)))
+    return Runs(np.array(list("".join(strings).encode()), np.uint64), starts_of(lengths), lengths)
+
+
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=90), st.text("abcd", max_size=120))
-def test_bit_parallel_distances_equal_the_table(pattern, text):
-    assert list(edit_distances(pattern, text)) == distance_table(pattern, text)
-
-
-@settings(max_examples=150, deadline=None, database=None)
-@given(
-    st.lists(st.text("abc", max_size=14), max_size=4),
-    st.lists(st.text("abc", max_size=60), min_size=1, max_size=4),
-    st.sampled_from([0, 20, 45]),
-)
-def test_pieces_lead_to_every_match_within_the_budget(items, texts, percent):
-    def table(key, values):
-        spaced = pa.array(map(" ".join, values), pa.string())
-        return {key: pa.array(range(len(values)), pa.int64()), "text": spaced}
-
-    index = PieceIndex(pa.table(table("item_id", items)), LeakRules(percent, min_words=3))
-    found = index.matches(pa.record_batch(table("doc_id", texts))).to_pylist()
-    wanted = set()
-    for item_id, item in enumerate(items):
-        for doc_id, text in enumerate(texts):
-            distances = distance_table(item, text) or [99]
-            if len(item) >= 3 and min(distances) <= len(item) * percent // 100:
-                wanted.add((doc_id, item_id, min(distances), distances.index(min(distances))))
-    assert {(r["doc_id"], r["item_id"], r["edits"], r["last_word"]) for r in found} == wanted
-
-
-def test_odd_rows_with_items_in_several_blocks(spark):
+@given(st.lists(st.sampled_from([1, 2, 9, 63, 64, 65, 130]), min_size=1, max_size=5), st.integers())
+def test_bit_parallel_distances_equal_the_table(lengths, seed):
+    draw = random.Random(seed)
+    patterns = ["".join(draw.choices("abc", k=length)) for length in lengths]
+    texts = ["".join(draw.choices("abcd", k=draw.randint(1, 150))) for _ in lengths]
+    tables = list(map(distance_table, patterns, texts))
+    found = closest_ends(runs_of(patterns), runs_of(texts)).T.tolist()
+    assert found == [[min(row), row.index(min(row))] for row in tables]
+
+
+@pytest.mark.parametrize("length, count", [(1, 1), (4, 1), (6, 6), (13, 3), (30, 7)])
+def test_the_chosen_pieces_are_disjoint_and_none_are_cheaper(length, count):
+    costs = np.random.default_rng(length).random((len(WIDTHS), 20, length))
+
+    @cache
+    def least(run, start, left):
+        options = (
+            costs[at, run, end] + least(run, end + 1, left - 1)
+            for at, width in enumerate(WIDTHS)
+            for end in range(start + width - 1, length)
+        )
+        return min(options, default=np.inf) if left else 0
+
+    for run, (offsets, widths) in enumerate(zip(*cheapest_pieces(costs, count))):
+        assert (np.r_[offsets, length] >= np.r_[0, offsets + widths]).all()
+        paid = costs[[WIDTHS.index(width) for width in widths], run, offsets + widths - 1]
+        assert paid.sum() == pytest.approx(least(run, 0, count))
+
+
+@pytest.mark.parametrize("percent, limit", [(0, 10**8), (20, 10**8), (45, 10**8), (20, 2000)])
+def test_pieces_lead_to_every_match_of_the_full_table(spark, percent, limit):
+    draw = random.Random(percent)
+    items = [draw.choices("abc", k=length) for length in [*range(20), *range(20), 70]]
+    texts = [draw.choices("abc", k=length) for length in range(60)]
+    items.append(prose("long", 400))
+    texts += [edited(items[-1], 0, 80), edited(items[-1], 1, 81), items[-1], items[-2][5:] * 2]
+    table = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    with session_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        found = find_leaks(documents(spark, map(" ".join, texts)), table, LeakRules(percent))
+    wanted = [
+        (doc_id, item_id, *match)
+        for item_id, item in enumerate(items)
+        for doc_id, text in enumerate(texts)
+        if (match := match_by_table(item, text, percent))
+    ]
+    assert_same_rows(found, wanted)
+
+
+def test_an_opening_that_all_items_share_leads_to_none_of_them(spark):
+    # The questions are made up for the test.
+    opening = "which of the following statements is true".split()
+    rows = [(at, " ".join(opening + prose(at, 3 + at % 25))) for at in range(5000)]
+    items = store(cut_items(spark.createDataFrame(rows, ITEMS), 20), "items")
+    screen = PieceScreen.of_pieces(items.selectExpr("inline(pieces)"))
+    clean = " ".join([*prose("before", 150), *opening, *prose("after", 150)])
+    words = plain_words(pa.array([clean, rows[24][1]]))
+    [hits] = PieceIndex(single_batch(items.toArrow())).hits(words, *screen.likely_runs(words))
+    assert set(hits.text) == {1} and len(set(hits.item)) == 1
+
+
+@pytest.mark.parametrize("limit", ["100000000", "300"], ids=["broadcast", "joined"])
+def test_odd_rows(spark, limit):
     item, unspaced = prose("item", 20), "東京は日本の首都であり最大の都市です"
     # The benchmark items are made up for the test.
     rows = [(1, " ".join(item))] * 2 + [(2, None), (3, ""), (4, "x"), (None, unspaced)]
@@ -70,18 +122,19 @@ def test_odd_rows_with_items_in_several_blocks(spark):
         *AWKWARD_TEXTS,
     ]
     table = documents(spark, [*texts, (None, texts[1]), (1, texts[1]), (3, texts[3])])
-    with session_settings(spark, {BROADCAST_BYTES: "1500"}):
+    with session_settings(spark, {BROADCAST_BYTES: limit}):
         found = sorted(map(tuple, find_leaks(table, items).collect()), key=str)
     assert found == [
         (0, 1, 20, 0, 70_000, 70_019),
         *[(1, 1, 20, 0, 0, 19)] * 2,
         (2, 1, 20, 4, 1, 19),
         (4, None, 18, 0, 2, 19),
+        (8, 4, 1, 0, 0, 0),
         (None, 1, 20, 0, 0, 19),
     ]
     kept = drop_leaks(table, items)
     assert kept.columns == table.columns
-    assert sorted(by_id(kept)) == [3, *range(5, len(texts))]
+    assert sorted(by_id(kept)) == [3, 5, 6, 7, *range(9, len(texts))]
 
 
 def test_empty_tables_give_no_rows(spark):
@@ -98,3 +151,27 @@ def test_query_flags_the_documents_that_hold_an_item(spark, learnable_dir):
         matches = found[row.doc_id]["matches"] or []
         assert sum(match["edits"] == 0 for match in matches) == verbatim
         assert found[row.doc_id]["contaminated"] == bool(matches)
+
+
+def test_query_equals_the_full_table_on_planted_edits(spark, small_dir, tmp_path):
+    def words_of(table, count):
+        rows = load_table(spark, small_dir, table).limit(count).collect()
+        return [re.findall(r"[^\W_]+", row.text.lower()) for row in rows]
+
+    items, hosts = words_of("benchmark", 8), words_of("documents", 40)
+    items.append("what is the capital of the moon".split())
+    # The items are corrupted on purpose, and the last one is made up for the test.
+    planted = (edited(items[at % 9], at, at % 7)[at % 5 % 3 :] for at in range(len(hosts)))
+    texts = [[*host[:30], *item, *host[30:60]] for host, item in zip(hosts, planted)]
+    documents(spark, map(" ".join, texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    table.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.benchmark_leaks(spark, str(tmp_path)).selectExpr("doc_id", "inline(matches)")
+    wanted = [
+        (doc_id, item_id, *match)
+        for item_id, item in enumerate(items)
+        for doc_id, text in enumerate(texts)
+        if (match := match_by_table(item, text, 20))
+    ]
+    assert {7} < {row[2] for row in wanted} and max(row[3] for row in wanted) > 2
+    assert_same_rows(found, wanted)
