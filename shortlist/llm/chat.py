@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from shortlist.functions.columns import evaluated_once, floor_div
 from shortlist.llm.documents import store, whole_text
 from shortlist.operators.ordering import count_before
+from shortlist.operators.skew import never_broadcast, repeat_rows, salted_lookup
 
 SYSTEM = "system"
 UNNAMED = "unknown"
+# A turn counts once more towards its part's size for each this many bytes.
+TURN_BYTES = 2**14
+PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -36,16 +40,19 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    max_turns: int = 512,
+    turns_per_part: int = 512,
 ) -> DataFrame:
-    """Render each dialogue once per participant, as the assistant among named users.
+    """Render each whole dialogue once per participant, as the assistant among named users.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the column named by ``speaker``. The result
-    has ``conv_id``, ``part``, ``participant``, ``n_turns``, the rendered ``text`` and two masks:
+    has ``conv_id``, ``participant``, ``n_turns``, the rendered ``text`` and two masks:
     ``turn_mask`` marks the participant's messages, and ``loss_spans`` gives the characters to
     learn from, ``begin`` up to ``end``: their texts with the closing marker. The speaker ``system``
-    keeps that role and has no point of view. A dialogue of over ``max_turns`` turns continues in
-    further parts, each rendered for those who speak in it, so no task holds a whole long one.
+    keeps that role and has no point of view.
+
+    So that no task holds a long dialogue, a rendering comes in ``n_parts`` rows. Joined in the
+    order of ``part``, their texts and masks are exactly those of the whole: spans count from the
+    dialogue's start, and ``offset`` is where the row's own text begins.
 
     Turns go by number, null first, then by speaker and text. Equal rows count once. A null or
     blank speaker is ``unknown``, a null text is empty, and long texts stay whole. Rows without a
@@ -58,33 +65,60 @@ def rotate_perspectives(
         F.when(name == "", UNNAMED).otherwise(template.defused(name)).alias("speaker"),
         template.defused(whole_text()).alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
-    dialogues = _into_parts(turns, max_turns).groupBy("conv_id", "part").agg(
-        in_order.alias("turns")
-    )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = dialogues.withColumn("participant", F.explode(participants))
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("participant"), template))
-    return views.withColumn("messages", messages).select(
+    weight = F.least(F.expr(f"1 + octet_length(text) div {TURN_BYTES}"), F.lit(turns_per_part))
+    sizes = turns.groupBy("conv_id").agg(F.sum(weight).alias("size"))
+    long_ids = store(sizes.where(F.col("size") > turns_per_part).drop("size"), "long-dialogues")
+    views = _whole_views(turns.join(long_ids, "conv_id", "left_anti"))
+    if not long_ids.isEmpty():
+        long = store(turns.join(long_ids, "conv_id", "left_semi").distinct(), "long-turns")
+        placed = count_before(long, ["conv_id"], ["turn", "speaker", "text"], "place", weight)
+        parts = placed.withColumn("part", floor_div(F.col("place"), turns_per_part))
+        parts = store(parts.groupBy(*PART).agg(_in_order()), "parts")
+        views = views.unionByName(_views_in_parts(parts, template))
+    return views.withColumn("messages", _messages(template)).select(
         "conv_id",
-        "part",
         "participant",
+        "part",
+        "n_parts",
+        "offset",
         F.size("turns").alias("n_turns"),
         F.array_join("messages.text", "").alias("text"),
         F.col("messages.is_own").alias("turn_mask"),
-        _loss_spans(F.col("messages"), template).alias("loss_spans"),
+        _loss_spans(F.col("messages"), F.col("offset"), template).alias("loss_spans"),
     )
 
 
-def _into_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    long_ids = turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id")
-    long_ids = store(long_ids, "long-dialogues")
-    short = turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    if long_ids.isEmpty():
-        return short
-    long = store(turns.join(long_ids, "conv_id", "left_semi").distinct(), "long-turns")
-    numbered = count_before(long, ["conv_id"], ["turn", "speaker", "text"], "part")
-    return short.unionByName(numbered.withColumn("part", floor_div(F.col("part"), max_turns)))
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns")
+
+
+def _participants() -> Column:
+    return F.explode(F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)).alias("participant")
+
+
+def _whole_views(turns: DataFrame) -> DataFrame:
+    views = turns.groupBy("conv_id").agg(_in_order()).select("*", _participants())
+    return views.selectExpr("*", "0L AS part", "1L AS n_parts", "0L AS offset")
+
+
+def _views_in_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every part for every participant of its dialogue, with the characters rendered before it."""
+    counts = parts.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    speakers = parts.select("conv_id", _participants()).distinct().join(counts, "conv_id")
+    views = repeat_rows(speakers.withColumn("copies", F.col("n_parts")), "copies")
+    views = store(views.withColumnRenamed("copy_no", "part"), "views")
+
+    def with_turns(rows: DataFrame) -> DataFrame:
+        return salted_lookup(rows, never_broadcast(parts), PART, F.xxhash64("participant"))
+
+    length = F.length(F.array_join(_messages(template)["text"], ""))
+    measured = store(with_turns(views).withColumn("length", length).drop("turns"), "lengths")
+    placed = count_before(measured, ["conv_id", "participant"], ["part"], "offset", F.col("length"))
+    return with_turns(store(placed.drop("length"), "offsets"))
+
+
+def _messages(template: ChatTemplate) -> Column:
+    return F.transform("turns", lambda turn: _message(turn, F.col("participant"), template))
 
 
 def _message(turn: Column, participant: Column, template: ChatTemplate) -> Column:
@@ -100,7 +134,7 @@ def _message(turn: Column, participant: Column, template: ChatTemplate) -> Colum
     return F.struct(F.concat(*parts).alias("text"), is_own.alias("is_own"))
 
 
-def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
+def _loss_spans(messages: Column, offset: Column, template: ChatTemplate) -> Column:
     lead = len(f"{template.opener}{template.own_header}\n")
 
     def advance(state: Column, message: Column) -> Column:
@@ -111,6 +145,6 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
 
         return evaluated_once(state["at"] + F.length(message["text"]), moved_to)
 
-    no_spans = F.array().cast("array<struct<begin: int, end: int>>")
-    start = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
+    no_spans = F.array().cast("array<struct<begin: long, end: long>>")
+    start = F.struct(offset.alias("at"), no_spans.alias("spans"))
     return F.aggregate(messages, start, advance)["spans"]
