@@ -4,6 +4,9 @@ Groups of equal texts are placed largest first, each where the dot product of it
 shard's remaining capacities is highest (Panigrahy et al., 2011). That rule is sequential. So the
 heavy groups, of which there can only be a few per shard, are placed first; the capacity that they
 leave is divided among lanes, and the lanes pack the light groups side by side.
+
+A group that exceeds an even share in some measure simply fills its shard in that measure, and the
+other shards share the rest.
 """
 
 from __future__ import annotations
@@ -34,17 +37,19 @@ def assign_shards(
     tokens: Column | None = None,
     weights: tuple[float, float, float] = (100.0, 10.0, 1.0),
     carry: Mapping[str, Column] | None = None,
+    cut_oversized: bool = False,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``tokens``, ``shard``, ``slot`` and those in ``carry``.
 
     ``size`` is the text's UTF-8 bytes plus 16. ``tokens`` counts a row's tokens, by default its
     words. ``weights`` say how much evenness in bytes, tokens and rows matters. ``slot`` numbers a
-    shard's documents from 0, in an order that looks random. Equal texts share a shard, unless
-    together they would overflow one; then they are cut into pieces.
+    shard's documents from 0, in an order that looks random. Equal texts share a shard, however
+    many they are. Only with ``cut_oversized`` is a group that exceeds a shard cut into pieces.
 
     A null text is empty, a null token count is 0, and a text larger than a shard is placed whole.
-    Ties go to the lower shard. Null and repeated ids are settled by ``one_per_id``, other columns
-    are ignored, and no documents give no rows. The texts are read once and not shuffled.
+    Groups of equal demand are taken in the order of their hashes, and of equally good shards the
+    lowest wins. Null and repeated ids are settled by ``one_per_id``, other columns are ignored,
+    and no documents give no rows. The texts are read once and not shuffled.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -58,12 +63,10 @@ def assign_shards(
         F.xxhash64(text).alias("item"),
         *(value.alias(f"carried_{name}") for name, value in carry.items()),
     )
-    measured = store(measured, "measured")
-    totals = measured.agg(*map(F.sum, MEASURES)).first()
-    capacity = [max(total or 0, 1) / shards for total in totals]
-    rows = _cut_oversized(measured, capacity)
-    placements = _place(store(_demands(rows, capacity), "demands"), shards, np.array(weights))
-    placed = store(rows.join(placements, "item"), "placed")
+    rows = store(measured, "measured")
+    if cut_oversized:
+        rows = _cut_oversized(rows, shards)
+    placed = store(_place(rows, shards, np.array(weights)), "placed")
     carried = (F.col(f"carried_{name}").alias(name) for name in carry)
     return _with_slots(placed).select("doc_id", "size", "tokens", "shard", "slot", *carried)
 
@@ -72,6 +75,9 @@ def write_shards(documents: DataFrame, assignments: DataFrame, folder: str) -> N
     """Publish Parquet under ``shard=N``, with each ``document`` beside its ``slot``.
 
     Ranges of slots are written in parallel; a shard's files in name order hold it in slot order.
+    A document keeps all its columns, whatever their names, and its text, whether null or long. Ids
+    are settled by ``one_per_id``, and a document without an assignment is left out. No documents
+    give an empty table.
     """
     rows = one_per_id(documents).select("doc_id", F.struct("*").alias("document"))
     rows = rows.join(assignments.select("doc_id", "shard", "slot"), "doc_id").drop("doc_id")
@@ -81,34 +87,63 @@ def write_shards(documents: DataFrame, assignments: DataFrame, folder: str) -> N
 
 
 def pack(demands: np.ndarray, room: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Choose a row of ``room`` for each row of ``demands``, and take the demand from it."""
+    """Choose a row of ``room`` for each row of ``demands``, and take the demand from it.
+
+    Only the weightiest measure can be overdrawn. In the others a full shard just has no room, so
+    one that a group of copies has filled with rows still gets its share of bytes.
+    """
     chosen = np.empty(len(demands), np.int32)
+    least_room = np.where(weights == weights.max(), -np.inf, 0.0)
     for item in np.argsort(-(demands @ weights), kind="stable").tolist():
         chosen[item] = best = (room @ (demands[item] * weights)).argmax()
-        room[best] -= demands[item]
+        room[best] = np.maximum(room[best] - demands[item], least_room)
     return chosen
 
 
-def _demands(rows: DataFrame, capacity: list[float]) -> DataFrame:
-    """Per item, each measure as a share of one shard."""
-    shares = ((F.sum(name) / limit).alias(name) for name, limit in zip(MEASURES, capacity))
-    return rows.groupBy("item").agg(*shares)
+def even_share(total: int, largest: list[int], shards: int) -> float:
+    """What a shard holds once each group that exceeds this has a shard of its own."""
+    for demand in sorted(largest, reverse=True):
+        if demand * shards <= total:
+            break
+        total, shards = total - demand, shards - 1
+    return max(total, 1) / shards
+
+
+def _group_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("item").agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+
+def _demands(rows: DataFrame, shards: int) -> DataFrame:
+    """Per item, each measure as a share of one shard, which it can at most fill."""
+    groups, shares = store(_group_sums(rows), "groups"), {}
+    for name, total in _totals(groups).items():
+        largest = groups.select(name).orderBy(F.desc(name)).limit(shards).toArrow()[0].to_pylist()
+        shares[name] = F.least(F.col(name) / even_share(total, largest, shards), F.lit(1.0))
+    return groups.withColumns(shares)
+
+
+def _totals(rows: DataFrame) -> dict[str, int]:
+    sums = rows.agg(*map(F.sum, MEASURES)).first()
+    return {name: total or 0 for name, total in zip(MEASURES, sums)}
 
 
-def _cut_oversized(rows: DataFrame, capacity: list[float]) -> DataFrame:
-    share = F.greatest(*MEASURES)
+def _cut_oversized(rows: DataFrame, shards: int) -> DataFrame:
+    shares = (F.col(name) * shards / max(total, 1) for name, total in _totals(rows).items())
+    share = F.greatest(*shares)
     pieces = F.ceil(share * PIECES_PER_SHARD).alias("pieces")
     # In each measure, fewer groups than there are shards can exceed a shard.
-    oversized = F.broadcast(_demands(rows, capacity).where(share > 1).select("item", pieces))
+    oversized = F.broadcast(_group_sums(rows).where(share > 1).select("item", pieces))
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
     return rows.join(oversized, "item", "left").withColumn("item", F.xxhash64("item", piece))
 
 
-def _place(demands: DataFrame, shards: int, weights: np.ndarray) -> DataFrame:
-    spark, is_heavy = demands.sparkSession, F.greatest(*MEASURES) >= HEAVY_SHARE
+def _place(rows: DataFrame, shards: int, weights: np.ndarray) -> DataFrame:
+    """Add each row's ``shard``. The rows of heavy groups get theirs without a shuffle."""
+    spark, demands = rows.sparkSession, _demands(rows, shards)
     # In each measure at most 64 items per shard are heavy, however large the table.
-    room = np.ones((shards, len(MEASURES)))
+    is_heavy, room = F.greatest(*MEASURES) >= HEAVY_SHARE, np.ones((shards, len(MEASURES)))
     heavy = _pack_table(demands.where(is_heavy).toArrow(), room, weights)
+    heavy = F.broadcast(spark.createDataFrame(heavy, PLACEMENT))
 
     light = demands.where(~is_heavy)
     lanes = max(1, math.ceil(light.count() / (GROUPS_PER_SHARD_AND_LANE * shards)))
@@ -116,7 +151,8 @@ def _place(demands: DataFrame, shards: int, weights: np.ndarray) -> DataFrame:
     in_lanes = light.groupBy(F.pmod("item", F.lit(lanes))).applyInArrow(
         lambda items: _pack_lane(items, room, weights), PLACEMENT
     )
-    return in_lanes.union(spark.createDataFrame(heavy, PLACEMENT))
+    light_rows = rows.join(heavy, "item", "left_anti").join(in_lanes, "item")
+    return rows.join(heavy, "item").union(light_rows)
 
 
 def _pack_lane(items: pa.Table, room: np.ndarray, weights: np.ndarray) -> pa.Table:
