@@ -40,6 +40,7 @@ PLACE = ("shard", "offset", "length")
 LOCATION = "doc_id long, shard int, offset long, length int"
 TEXT_BYTES_AT_ONCE = 2 * 2**20
 IDS_AT_ONCE = 2**20
+TEXT_BYTES_PER_SHARD = 256 * 2**20
 
 
 def write_token_store(
@@ -47,15 +48,16 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and publish the shards and their index in ``folder``.
 
-    ``shards`` defaults to the session's shuffle partitions. Executors write through pyarrow, so
-    the folder must be on a shared file system that it knows. A file gets its name only when it is
-    whole, and a repeated task writes the same bytes, so lost executors do no harm.
+    By default a shard holds about 256 MiB of text, or less if that keeps more cores busy. Executors
+    write through pyarrow, so the folder must be on a shared file system that it knows. A file gets
+    its name only when it is whole, and a repeated task writes the same bytes, so lost executors do
+    no harm.
 
     A null or empty text is the end id alone, and long texts are encoded whole. Null and repeated
     ids are settled by ``one_per_id``, other columns are ignored, and no documents give an empty
     store.
     """
-    spark, shards = documents.sparkSession, shards or settings.task_count(documents.sparkSession)
+    spark, shards = documents.sparkSession, shards or _shard_count(documents)
     with scratch.scratch_scope(), versions.publish(spark, folder) as path:
         definition = share_vocabulary(spark, tokenizer_path)
         largest = max(BatchEncoder(Path(tokenizer_path).read_bytes()).largest_id, end_id)
@@ -185,6 +187,11 @@ class TokenStore:
         return system.open_input_file(f"{folder}/{name}")
 
 
+def _shard_count(documents: DataFrame) -> int:
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(settings.task_count(documents.sparkSession), -(-size // TEXT_BYTES_PER_SHARD))
+
+
 def _write_shard(
     target: TokenStore, encoder: BatchEncoder, end_id: int, batches: workers.Batches
 ) -> workers.Batches:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shortlist.llm import bpe, perfect_hash, queries, tokenizing
+from shortlist.llm import bpe, perfect_hash, queries, token_store, tokenizing
 from shortlist.llm.token_store import TokenStore, write_token_store
 from shortlist.llm.vocabulary import vocabulary_path
 from shortlist.sources.tables import load_table
@@ -164,6 +164,13 @@ def test_a_new_version_replaces_the_store_even_if_empty(spark, tmp_path):
     assert store.fetch(store.keys(spark).union(spark.range(3))).collect() == []
 
 
+def test_the_number_of_shards_follows_the_size_of_the_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "TEXT_BYTES_PER_SHARD", 1000)
+    table = documents(spark, ["word " * 20] * 90)
+    written = write_token_store(table, str(tmp_path), TOKENIZER_PATH, end_id=2)
+    assert len(written.shard_tokens) == 9 and all(written.shard_tokens)
+
+
 def test_token_store_query(spark, small_dir, by_tokenizer):
     found, start = by_id(queries.stored_tokens(spark, small_dir)), 0
     for row in load_table(spark, small_dir, "documents").orderBy("doc_id").collect():
