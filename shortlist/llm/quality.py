@@ -54,7 +54,9 @@ def language_references(documents: DataFrame, common_words: int = 24) -> DataFra
     """A stored table with two histograms per ``lang``, counted over all its documents.
 
     ``reference_chars`` counts character classes. ``reference_words`` counts each of the
-    ``common_words``, as written, and last all other words together.
+    ``common_words``, as written, and last all other words together. Equally frequent words go by
+    their bytes. Rows without a ``lang`` are skipped, a null text is empty, a repeated row counts
+    each time, and a language without any word gets no row.
     """
     texts = documents.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     classes = texts.select("lang", F.explode(F.array(_character_counts(F.col("text")))).alias("n"))

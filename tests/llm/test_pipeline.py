@@ -1,9 +1,11 @@
 import hashlib
 import random
 
+import pytest
+
 import corpus_pipeline
 from shortlist.llm.documents import store
-from tests.llm.support import by_id, documents
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents
 
 
 def invented(seed, count):
@@ -52,6 +54,42 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         assert survivors[-1][doc_id]["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("language_id", {0, 1, 2, 4, 5, 6}),
+        ("near_dedup", {21}),
+        ("substring_dedup", {21}),
+        ("decontamination", {22}),
+        ("bpe_encoding", set()),
+    ],
+)
+def test_each_stage_takes_raw_odd_rows(spark, tmp_path, name, gone):
+    long, item = invented("long", 20_000), invented("item", 20)
+    rows = [*AWKWARD_TEXTS, (20, long, None, None), (21, long), *[(22, item)] * 2, (None, long)]
+    write_benchmark(spark, tmp_path, item, None, "")
+    table = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, table, str(tmp_path))
+    ids = sorted(result.toArrow()["doc_id"].to_pylist(), key=str)
+    if name == "bpe_encoding":
+        assert ids == sorted(table.toArrow()["doc_id"].to_pylist(), key=str)
+    else:
+        assert ids == sorted({*range(len(AWKWARD_TEXTS)), 20, 21, 22} - gone, key=str)
+        assert result.dtypes == table.dtypes
+
+
+def test_a_run_carries_documents_through_all_stages(spark, tmp_path):
+    passage, own, item = invented("passage", 60), invented("own", 90), invented("item", 20)
+    write_benchmark(spark, tmp_path, item)
+    texts = [passage, passage, f"{own}\n{passage}", item, None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    assert {doc_id: row["decoded_sha256"] for doc_id, row in found.items()} == {
+        doc_id: hashlib.sha256(text.encode()).hexdigest()
+        for doc_id, text in [(0, passage), (2, f"{own}\n")]
+    }
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")

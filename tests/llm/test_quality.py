@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,8 @@ from shortlist.sources.tables import load_table
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# The allowance for sampling noise, per histogram bin but one, in a text of one character or word.
+NOISE = 2 / (8 * np.log(2))
 
 
 def base_counts(text):
@@ -30,6 +33,20 @@ def base_counts(text):
     ]
 
 
+def character_class(char):
+    kind = unicodedata.category(char)
+    classes = [
+        char == " ",
+        kind in ("Ll", "Lo") or kind[0] == "M",
+        kind == "Lu",
+        kind[0] == "N",
+        char in """.,;:!?'"()。、，""" or kind in ("Pd", "Pi", "Pf"),
+        char in "#*$%&|<>",
+        char in "\t\n\v\f\r",
+    ]
+    return [*classes, True].index(True)
+
+
 def distance(one, other):
     p, q = (np.array(counts) / sum(counts) for counts in (one, other))
     return np.sqrt(
@@ -67,6 +84,7 @@ def test_query_equals_brute_force_without_python(spark, small_dir):
         own = {row: Counter(WORD.findall(row.text)) for row in rows if row.lang == lang}
         corpus = Counter(word for counts in own.values() for word in counts.elements())
         common = sorted(corpus, key=lambda word: (-corpus[word], word.encode()))[:24]
+        classes = {row: np.bincount([*map(character_class, row.text)], minlength=8) for row in own}
         for row, counts in own.items():
             assert list(found[row.doc_id].values())[1:7] == base_counts(row.text)
             tops = [[tally[word] for word in common] for tally in (counts, corpus)]
@@ -76,6 +94,15 @@ def test_query_equals_brute_force_without_python(spark, small_dir):
             guarded = pytest.approx(wanted) if counts.total() >= 30 else None
             assert found[row.doc_id]["word_distance"] == guarded
 
+            chars = distance(classes[row], sum(classes.values())) if len(row.text) >= 100 else None
+            assert found[row.doc_id]["character_distance"] == pytest.approx(chars)
+            strays = [
+                found[row.doc_id]["base_failed"],
+                chars and chars**2 > 0.25**2 + 7 * NOISE / len(row.text),
+                counts.total() >= 30 and wanted**2 > 0.2**2 + 24 * NOISE / counts.total(),
+            ]
+            assert found[row.doc_id]["kept"] == (not any(strays))
+
 
 def test_texts_unlike_their_language_go_unless_too_short_to_tell(spark, learnable_dir):
     corpus = load_table(spark, learnable_dir, "documents")
