@@ -1,8 +1,10 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. Rows without a ``doc_id`` go at the first stage,
-as do null and empty texts; of rows that share an id, one stays. An empty table passes through.
+the last return the columns that they were given, extra ones included, whatever their names. Rows
+without a ``doc_id`` go at the first stage, as do null and empty texts; of rows that share an id,
+the one with the least text stays. Among copies the smallest id wins, texts of any length are
+handled whole, and an empty table passes through. Each stage also takes such rows on its own.
 """
 
 from __future__ import annotations
