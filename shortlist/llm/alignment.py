@@ -1,4 +1,4 @@
-"""Where two excerpts run alike: the stretches that may be copies, verbatim or lightly edited."""
+"""Where two excerpts run alike: the stretches that are copies, verbatim or lightly edited."""
 
 from __future__ import annotations
 
@@ -17,6 +17,16 @@ class Stretch(NamedTuple):
     source_first: int
     source_length: int
 
+    def covers(self, other: Stretch) -> bool:
+        return self.first <= other.first and other.first + other.length <= self.first + self.length
+
+    def jaccard(self, copy: list[int], source: list[int], width: int) -> Fraction:
+        """The exact similarity of the two sides, given all shingles of ``width`` words."""
+        own = set(copy[self.first : self.first + self.length - width + 1])
+        other = set(source[self.source_first : self.source_first + self.source_length - width + 1])
+        common = len(own & other)
+        return Fraction(common, len(own) + len(other) - common)
+
 
 def verbatim_stretches(copy: list[int], source: list[int], width: int) -> Iterator[Stretch]:
     """Given all windows of ``width`` words, stretches that cover each that the source has too."""

@@ -24,8 +24,7 @@ from shortlist.operators.skew import never_broadcast, salted_lookup, spread_by
 
 # The bytes from ``begin`` to ``end`` are a run with its surroundings.
 RUN = "doc_id long, begin int, end int, key long, fingerprint long"
-SAME_WORDS = ["key", "fingerprint"]
-ANY_VERSION = 0
+WINDOW = "doc_id long, begin int, end int, fingerprint long"
 WINDOWS_AROUND = 2
 EXCERPT_BYTES = 2**18
 
@@ -37,7 +36,7 @@ def facing_excerpts(texts: DataFrame, length: int) -> DataFrame:
     a run faces the first one with its key, which is how edited copies come to light.
     """
     runs = store_result(partial(_colliding_runs, texts, length), "colliding-runs")
-    versions = store(_first_holders(runs), "versions")
+    versions = store(_first_holders(runs, F.min("key").alias("key")), "versions")
     suspects = _suspects(texts, runs, versions)
     pairs = store_result(partial(_paired_spans, runs, versions, suspects, length), "paired-spans")
 
@@ -66,14 +65,14 @@ def _with_shared_keys(rows: DataFrame) -> DataFrame:
     return rows.join(shared.hint("shuffle_hash"), "key", "left_semi")
 
 
-def _first_holders(rows: DataFrame) -> DataFrame:
+def _first_holders(rows: DataFrame, *more: Column) -> DataFrame:
     source = F.min(F.struct("doc_id", "begin", "end")).alias("source")
-    return rows.groupBy(*SAME_WORDS).agg(source, F.max("doc_id").alias("last"))
+    return rows.groupBy("fingerprint").agg(source, F.max("doc_id").alias("last"), *more)
 
 
 def _later_copies(rows: DataFrame, first_holders: DataFrame) -> DataFrame:
     shared = first_holders.where("source.doc_id < last").hint("shuffle_hash")
-    later = rows.join(shared, SAME_WORDS).where("doc_id > source.doc_id")
+    later = rows.join(shared, "fingerprint").where("doc_id > source.doc_id")
     return later.select("doc_id", "begin", "end", "source")
 
 
@@ -89,7 +88,7 @@ def _paired_spans(
     runs: DataFrame, versions: DataFrame, suspects: DataFrame, length: int
 ) -> DataFrame:
     rivals = suspects.where("size(keys) > 0")
-    windows = store(map_texts(rivals, partial(_list_windows, length), RUN), "windows")
+    windows = store(map_texts(rivals, partial(_list_windows, length), WINDOW), "windows")
     seeds = _later_copies(runs, versions).union(_later_copies(windows, _first_holders(windows)))
     return _chained(seeds.distinct())
 
@@ -138,18 +137,17 @@ def _list_runs(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _list_windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each run under one of its text's ``keys``, a row per window and one for any version."""
+    """For each run under one of its text's ``keys``, a row per window and one for the key."""
     words = Words(utf8(batch["text"]))
     firsts, counts, keys = _runs(words, length)
     listed, contested = to_ragged(batch["keys"])
     # Adding a text's number to a key keeps one text's keys from matching another's.
     wanted = pc.is_in(keys + words.owners[firsts], pa.array(contested + owners_of(listed)))
     firsts, counts, keys = (column[np.asarray(wanted)] for column in (firsts, counts, keys))
-    runs = _run_rows(batch, words, length, firsts, counts, keys).drop_columns("fingerprint")
+    runs = _run_rows(batch, words, length, firsts, counts, keys).select(["doc_id", "begin", "end"])
     windows = words.run_hashes(np.repeat(firsts, counts) + places_of(counts), length)
-    fingerprints = np.r_[windows.view(np.int64), np.full(len(runs), ANY_VERSION)]
     rows = runs.take(np.r_[owners_of(counts), np.arange(len(runs))])
-    return rows.append_column("fingerprint", pa.array(fingerprints))
+    return rows.append_column("fingerprint", pa.array(np.r_[windows.view(np.int64), keys]))
 
 
 def _run_rows(

@@ -2,17 +2,18 @@
 
 Paragraphs are cut in two ways, and have ``min_words`` words or more:
 
-- A *written* paragraph is a long line, or a block of shorter lines up to a blank or long one.
-- A *floating* paragraph is a stretch that runs alike in two documents, cut out of both. A passage
-  is often pasted into the middle of a line, or wrapped anew together with its surroundings.
-
-Both kinds then take the same way: signatures, bands tuned for recall, exact Jaccard similarity of
-the paragraphs that collide, and components. Nothing is removed by any other route.
+- A *written* paragraph is a long line, or a block of shorter lines up to a blank or long one. It
+  gets as many bands as it takes to find edited copies with the wanted recall.
+- A *floating* paragraph may begin anywhere, since a passage is often pasted into the middle of a
+  line, or wrapped anew with its surroundings. Its windows get one band, which finds every verbatim
+  copy and most edited ones. Where they collide, it is cut out of both texts by aligning them.
+
+Either way, colliding paragraphs are linked only if their exact Jaccard similarity reaches the
+threshold, and the components of those links decide what is removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.columns import evaluated_once
 from shortlist.llm.alignment import Stretch, edited_stretches, verbatim_stretches
+from shortlist.llm.components import connected_components
 from shortlist.llm.documents import (
     ids_and_texts,
     map_texts,
@@ -34,11 +36,13 @@ from shortlist.llm.documents import (
 )
 from shortlist.llm.excerpts import excerpt, facing_excerpts
 from shortlist.llm.minhash import ShingleSets, SignatureBuckets, chance_beyond, to_binary
-from shortlist.llm.similarity import confirmed_clusters, exact_ratio, minhash_neighbourhoods
+from shortlist.llm.similarity import confirmed_links, exact_ratio, minhash_neighbourhoods
 from shortlist.llm.words import Words
 from shortlist.operators.skew import lookup
 
-PARAGRAPH = "doc_id long, begin int, end int, fingerprint binary, signature binary"
+PARAGRAPH = "doc_id long, begin int, end int, fingerprint binary"
+WRITTEN = f"{PARAGRAPH}, signature binary"
+FLOATING_PAIR = f"copy struct<{PARAGRAPH}>, source struct<{PARAGRAPH}>"
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,10 @@ class PassageRules:
     max_hashes: int = 64
     edit_words: int = 5
 
+    def __post_init__(self) -> None:
+        if not 0 < self.shingle_words <= self.min_words:
+            raise ValueError(f"a paragraph must hold at least one shingle: {self}")
+
     def bands(self) -> np.ndarray:
         """Signature places by band: the longest bands, and the fewest, that reach ``recall``."""
         for rows in range(self.max_hashes, 0, -1):
@@ -102,11 +110,10 @@ def strip_repeated_passages(
     return rows.where(F.col("removed").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def cut_paragraphs(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The written and the floating paragraphs of keyed texts, as rows of ``PARAGRAPH``."""
+def floating_pairs(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each floating paragraph of keyed texts as ``copy``, with a verified, earlier ``source``."""
     excerpts = facing_excerpts(texts, rules.min_words)
-    floating = map_texts(excerpts, partial(_floating_paragraphs, rules), PARAGRAPH).distinct()
-    return map_texts(texts, partial(_written_paragraphs, rules), PARAGRAPH).union(floating)
+    return map_texts(excerpts, partial(_aligned_pairs, rules), FLOATING_PAIR)
 
 
 def _with_spans(documents: DataFrame, rules: PassageRules) -> DataFrame:
@@ -117,15 +124,17 @@ def _with_spans(documents: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Every paragraph whose cluster begins in an earlier document, with that document's id."""
-    paragraphs = store_result(partial(cut_paragraphs, texts, rules), "paragraphs")
+    pairs = store_result(partial(floating_pairs, texts, rules), "floating-pairs")
+    written = store(map_texts(texts, partial(_written_paragraphs, rules), WRITTEN), "paragraphs")
+    floating = pairs.select("copy.*").union(pairs.select("source.*").distinct())
+    paragraphs = written.unionByName(floating, allowMissingColumns=True)
     distinct = _distinct_paragraphs(paragraphs)
-    buckets = SignatureBuckets(rules.bands(), rules.max_distance())
-    members = minhash_neighbourhoods(distinct, buckets)
-    placed = members.join(distinct.select("node", "doc_id", "begin", "end"), "node")
-    with_texts = texts.join(placed.hint("shuffle_hash"), "doc_id")
-    members = with_texts.select(*members.columns, excerpt().alias("payload"))
-    clusters = confirmed_clusters(members, rules.shingle_words, rules.threshold)
 
+    def cluster() -> DataFrame:
+        links = _written_links(texts, distinct, rules).union(_floating_links(pairs, distinct))
+        return connected_components(links)
+
+    clusters = store_result(cluster, "clusters")
     clustered = distinct.join(clusters, "node", "left").select(
         "fingerprint", "doc_id", F.coalesce("root", "node").alias("cluster")
     )
@@ -137,14 +146,32 @@ def _repeats(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 def _distinct_paragraphs(paragraphs: DataFrame) -> DataFrame:
     """The first of all paragraphs with the same shingles, numbered by ``node``."""
-    first = F.min(F.struct("doc_id", "begin", "end", "signature"))
-    distinct = paragraphs.groupBy("fingerprint").agg(first.alias("first"))
-    numbered = distinct.select("fingerprint", "first.*").withColumns(
+    first = F.min(F.struct("doc_id", "begin", "end")).alias("first")
+    distinct = paragraphs.groupBy("fingerprint").agg(first, F.max("signature").alias("signature"))
+    numbered = distinct.select("fingerprint", "signature", "first.*").withColumns(
         {"node": F.monotonically_increasing_id(), "bytes": F.col("end") - F.col("begin")}
     )
     return store(numbered, "distinct-paragraphs")
 
 
+def _written_links(texts: DataFrame, distinct: DataFrame, rules: PassageRules) -> DataFrame:
+    buckets = SignatureBuckets(rules.bands(), rules.max_distance())
+    members = minhash_neighbourhoods(distinct.where("signature IS NOT NULL"), buckets)
+    placed = members.join(distinct.select("node", "doc_id", "begin", "end"), "node")
+    with_texts = texts.join(placed.hint("shuffle_hash"), "doc_id")
+    members = with_texts.select(*members.columns, excerpt().alias("payload"))
+    return confirmed_links(members, rules.shingle_words, rules.threshold)
+
+
+def _floating_links(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs with equal sets are one node already."""
+    links = pairs.select("copy.fingerprint", "source.fingerprint").toDF("one", "other")
+    nodes = distinct.select("fingerprint", "node")
+    numbered = links.where("one <> other").join(nodes.toDF("one", "node"), "one")
+    numbered = numbered.join(nodes.toDF("other", "root"), "other")
+    return store(numbered.select("node", "root"), "floating-links")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Per document, the union of its spans as the sorted array ``removed``."""
     in_order = Window.partitionBy("doc_id").orderBy("begin", "end")
@@ -183,58 +210,62 @@ def _written_paragraphs(rules: PassageRules, batch: pa.RecordBatch) -> pa.Record
     stands_alone = (np.diff(lines) == 0) | (np.diff(lines) >= rules.min_words)
     cuts = np.unique(np.r_[words.firsts, lines[:-1][stands_alone], lines[1:][stands_alone]])
     lengths = np.diff(cuts, append=len(words))
-    offsets = np.zeros(len(batch), np.int32)
-    return _paragraph_rows(rules, batch["doc_id"], offsets, words, cuts, lengths)
+    firsts, lengths = cuts[lengths >= rules.min_words], lengths[lengths >= rules.min_words]
+    sets, offsets = ShingleSets(words, firsts, lengths, rules.shingle_words), np.zeros(len(batch))
+    columns = _paragraph_columns(batch["doc_id"], offsets, words, firsts, lengths, sets)
+    return pa.record_batch(columns | {"signature": to_binary(sets.signatures(rules.bands().size))})
 
 
-def _floating_paragraphs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words, count = Words([*utf8(batch["text"]), *utf8(batch["source_text"])]), len(batch)
+def _aligned_pairs(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+    copies, sources = (Words(utf8(batch[name])) for name in ("text", "source_text"))
     found = [
-        (copy, stretch.first, stretch.length, count + copy, *stretch[2:])
-        for copy in range(count)
-        for stretch in _stretches(rules, words, copy, count + copy)
+        (row, *stretch)
+        for row in range(len(batch))
+        for stretch in _verified_stretches(rules, row, copies, sources)
     ]
-    text, first, lengths = np.array(found, np.int64).reshape(-1, 3).T
-    doc_ids, offsets = (
-        pa.concat_arrays([batch[name], batch["source"].field(name)]) for name in ("doc_id", "begin")
-    )
-    firsts = words.firsts[text] + first
-    return _paragraph_rows(rules, doc_ids, offsets.to_numpy(), words, firsts, lengths)
+    rows, *stretches = np.array(found, np.int64).reshape(-1, 1 + len(Stretch._fields)).T
 
+    def side(origin: pa.RecordBatch, words: Words, first: np.ndarray, lengths: np.ndarray):
+        firsts, offsets = words.firsts[rows] + first, origin["begin"].to_numpy()
+        sets = ShingleSets(words, firsts, lengths, rules.shingle_words)
+        columns = _paragraph_columns(origin["doc_id"], offsets, words, firsts, lengths, sets)
+        return pa.record_batch(columns).to_struct_array()
 
-def _stretches(rules: PassageRules, words: Words, *pair: int) -> Iterator[Stretch]:
+    source = side(pa.RecordBatch.from_struct_array(batch["source"]), sources, *stretches[2:])
+    return pa.record_batch({"copy": side(batch, copies, *stretches[:2]), "source": source})
+
+
+def _verified_stretches(rules: PassageRules, row: int, *sides: Words) -> list[Stretch]:
     def runs_of(width: int) -> list[list[int]]:
-        starts = (words.firsts[text] + np.arange(words.counts[text] - width + 1) for text in pair)
-        return [words.run_hashes(firsts, width).tolist() for firsts in starts]
+        starts = (words.firsts[row] + np.arange(words.counts[row] - width + 1) for words in sides)
+        return [words.run_hashes(firsts, width).tolist() for words, firsts in zip(sides, starts)]
 
-    copy, source = (words.hashes[words.firsts[text] :][: words.counts[text]] for text in pair)
+    copy, source = (words.hashes[words.firsts[row] :][: words.counts[row]] for words in sides)
     if np.array_equal(copy, source):
-        yield Stretch(0, len(copy), 0, len(source))
-        return
-    yield from verbatim_stretches(*runs_of(rules.min_words), rules.min_words)
-    if rules.edit_words:
-        width, threshold = rules.shingle_words, exact_ratio(rules.threshold)
-        yield from edited_stretches(*runs_of(width), width, rules.edit_words, threshold)
+        return [Stretch(0, len(copy), 0, len(source))]
+    width, threshold = rules.shingle_words, exact_ratio(rules.threshold)
+    shingles = runs_of(width)
+
+    def holds(stretch: Stretch) -> bool:
+        return stretch.length >= rules.min_words and stretch.jaccard(*shingles, width) >= threshold
 
+    bridged = edited_stretches(*shingles, width, rules.edit_words, threshold)
+    edited = list(filter(holds, bridged)) if rules.edit_words else []
+    verbatim = verbatim_stretches(*runs_of(rules.min_words), rules.min_words)
+    uncovered = (own for own in verbatim if not any(longer.covers(own) for longer in edited))
+    return [*edited, *filter(holds, uncovered)]
 
-def _paragraph_rows(
-    rules: PassageRules,
+
+def _paragraph_columns(
     doc_ids: pa.Array,
     offsets: np.ndarray,
     words: Words,
     firsts: np.ndarray,
     lengths: np.ndarray,
-) -> pa.RecordBatch:
-    """The runs of ``words`` that are long enough; each text lies at an offset in its document."""
-    firsts, lengths = firsts[lengths >= rules.min_words], lengths[lengths >= rules.min_words]
-    sets, text = ShingleSets(words, firsts, lengths, rules.shingle_words), words.owners[firsts]
-    begins, ends = words.byte_spans(firsts, lengths)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(text),
-            "begin": offsets[text] + begins,
-            "end": offsets[text] + ends,
-            "fingerprint": to_binary(sets.fingerprints()),
-            "signature": to_binary(sets.signatures(rules.bands().size)),
-        }
-    )
+    sets: ShingleSets,
+) -> dict[str, object]:
+    """Runs of ``words`` as ``PARAGRAPH``; each text lies at an offset in its document."""
+    text = words.owners[firsts]
+    begins, ends = (offsets[text] + words.byte_spans(firsts, lengths)).astype(np.int32)
+    fingerprints = to_binary(sets.fingerprints())
+    return {"doc_id": doc_ids.take(text), "begin": begins, "end": ends, "fingerprint": fingerprints}

@@ -93,13 +93,17 @@ def with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.toDF("node", "payload").join(members.hint("shuffle_hash"), "node")
 
 
-def confirmed_clusters(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each ``node`` that has a similar text, with the smallest ``root`` that such links lead to."""
+def confirmed_links(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Links of ``node`` and ``root`` that connect all the similar texts of each neighbourhood."""
     rules = shingle_words, exact_ratio(threshold)
     judge, regroup = partial(_similar, *rules), partial(regroup_by_rare_shingles, *rules)
-    return store_result(
-        lambda: connected_components(spanning_links(members, judge, regroup)), "clusters"
-    )
+    return spanning_links(members, judge, regroup)
+
+
+def confirmed_clusters(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each ``node`` that has a similar text, with the smallest ``root`` that such links lead to."""
+    links = partial(confirmed_links, members, shingle_words, threshold)
+    return store_result(lambda: connected_components(links()), "clusters")
 
 
 def block_share(spark: SparkSession) -> Column:

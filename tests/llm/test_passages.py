@@ -9,7 +9,7 @@ from shortlist.llm import excerpts, queries
 from shortlist.llm.alignment import edited_stretches, verbatim_stretches
 from shortlist.llm.passages import (
     PassageRules,
-    cut_paragraphs,
+    floating_pairs,
     remove_repeated_passages,
     strip_repeated_passages,
 )
@@ -21,7 +21,8 @@ from tests.llm.support import (
     edited,
     prose,
     shingles,
-    similar_classes,
+    similar_pairs,
+    smallest_reachable,
     word_spans,
 )
 
@@ -39,7 +40,7 @@ def written_paragraphs(data):
 
 
 def remaining_words(texts, floating=()):
-    """Compares every window of 50 words, and every two of the written and the given paragraphs."""
+    """Compares every window of 50 words, every two written paragraphs, and the given pairs."""
     data = {doc_id: (text or "").encode() for doc_id, text in sorted(texts.items())}
     left, sources = {doc_id: bytearray(own) for doc_id, own in data.items()}, {}
 
@@ -52,9 +53,17 @@ def remaining_words(texts, floating=()):
             if sources.setdefault(window, doc_id) < doc_id:
                 blank(doc_id, spans[at][0], spans[at + 49][1])
     written = ((doc_id, *span) for doc_id, own in data.items() for span in written_paragraphs(own))
-    parts = {place: data[place[0]][place[1] : place[2]] for place in (*written, *floating)}
-    sets = {at: shingles(part.decode(), 5) for at, part in parts.items() if len(part.split()) >= 50}
-    for place, root in similar_classes(sets).items():
+
+    def part(doc_id, begin, end):
+        return data[doc_id][begin:end].decode()
+
+    sets = {at: shingles(part(*at), 5) for at in written if len(word_spans(part(*at))) >= 50}
+    links, first_of_set = similar_pairs(sets), {}
+    for pair in floating:
+        sets |= (both := {at: shingles(part(*at), 5) for at in pair})
+        links += similar_pairs(both)
+    links += [(at, first_of_set.setdefault(frozenset(own), at)) for at, own in sets.items()]
+    for place, root in smallest_reachable(sets, links).items():
         if root[0] < place[0]:
             blank(*place)
     return {doc_id: bytes(own).split() for doc_id, own in left.items()}
@@ -156,8 +165,9 @@ def test_pasted_and_edited_paragraphs_go_and_nothing_else(spark):
 def test_query_equals_brute_force(spark, small_dir):
     table = load_table(spark, small_dir, "documents").select("doc_id", "text")
     texts, found = dict(table.collect()), by_id(queries.passages_removed(spark, small_dir))
-    cuts = cut_paragraphs(table, PassageRules()).select("doc_id", "begin", "end").collect()
-    assert words_by_id(found) == remaining_words(texts, map(tuple, cuts))
+    cut_out = floating_pairs(table, PassageRules()).collect()
+    pairs = [(copy[:3], source[:3]) for copy, source in cut_out]
+    assert words_by_id(found) == remaining_words(texts, pairs)
     for doc_id, row in found.items():
         assert row["removed_bytes"] == len(texts[doc_id].encode()) - len(row["text"].encode())
 
