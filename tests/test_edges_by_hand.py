@@ -1,4 +1,4 @@
-"""Small cases, worked out by hand, at the edges of the monitoring and matching rules."""
+"""Small cases, worked out by hand, at the edges of the queries' rules."""
 
 from datetime import date, datetime, timedelta, timezone
 
@@ -9,11 +9,16 @@ from shortlist.operators.indexing import IdMaps
 from shortlist.operators.monitoring import compare_features
 from shortlist.operators.retrieval import Retriever
 from shortlist.operators.splits import Splits
-from shortlist.queries import monitoring, ranking, streams
+from shortlist.queries import features, ingest, monitoring, ranking, streams
+from shortlist.queries.history import user_item_sets
 from shortlist.sources.tables import SCHEMAS, table_path
 from tests.support import assert_same_rows
 
 DAY = 86_400
+EXAMPLES = (
+    "example_id long, split_name string, user_id long, item_id long, label long, als_score double,"
+    " genre_spy byte"
+)
 
 
 def at(seconds: float) -> datetime:
@@ -24,7 +29,7 @@ def at(seconds: float) -> datetime:
 def tables(spark, tmp_path):
     def write(**contents) -> str:
         for name, rows in contents.items():
-            table = spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1)
+            table = spark.createDataFrame(rows, SCHEMAS.get(name, EXAMPLES)).coalesce(1)
             table.write.parquet(table_path(str(tmp_path), name))
         return str(tmp_path)
 
@@ -120,3 +125,85 @@ def test_drift_of_large_and_nearly_equal_counts_keeps_its_precision(spark):
         examples, Splits(cells, cells, None), catalog, Retriever(vectors), ["item_pop"]
     )
     assert drift.select("serve_mean", "serve_sd").collect() == [(10**9 + 1, 1.0)]
+
+
+def test_catalog_lines_split_from_the_left_and_keep_their_characters(spark, tables):
+    lines = [b' 007::"Caf\xe9: a\\ :::x\r', b"1::::", b"1::::", b" \t", b"2::a::b::c", b"-3::a::b"]
+    lines.append(b"%d::a::b" % 2**63)
+    assert_same_rows(
+        ingest.read_items(spark, tables(movie_lines=list(enumerate(lines)))),
+        [(7, '"Café: a\\ ', ":x", None), (1, None, None, None), (1, None, None, None)]
+        + [(None, None, None, line.decode()) for line in lines[4:]],
+    )
+
+
+def test_genres_are_neither_trimmed_nor_folded_and_go_by_code_point(spark, tables):
+    movies = [(1, None, "spy|SPY| spy||spy"), (2, None, None), (3, None, ""), (4, None, "🙂|ﬁ| ")]
+    assert_same_rows(
+        features.genre_vocabulary(spark, tables(movies=movies)),
+        [(" ", 0), (" spy", 1), ("SPY", 2), ("spy", 3), ("ﬁ", 4), ("🙂", 5)],
+    )
+
+
+@pytest.fixture
+def shown(tables):
+    """User 1 has train items 5 and 6, user 2 has item 8, and user 3 is cold."""
+    others = [(2, 8, 0), (2, 9, 1), (2, 4, 1), (3, 5, 0), (3, None, 1)]
+    ratings = history(6, 5, 6, 7, 5) + [(*pair, None, time, at(0)) for *pair, time in others]
+    lists = [(1, [5, None, 7, 8, 99, 8]), (2, [8, 5] * 101), (3, [5]), (None, [5]), (1, None)]
+    rows = [(no, "other", user, at(0), items, None) for no, (user, items) in enumerate(lists)]
+    return tables(ratings=ratings, ranked_lists=rows)
+
+
+def test_an_item_can_be_in_several_of_a_users_sets(spark, shown):
+    assert_same_rows(
+        user_item_sets(spark, shown),
+        [("train", 1, [5, 6]), ("val", 1, [7]), ("test", 1, [5]), ("test", 3, [5])]
+        + [("train", 2, [8]), ("val", 2, [4]), ("test", 2, [9])],
+    )
+
+
+def test_lists_are_cut_only_after_seen_and_unknown_items_have_gone(spark, shown):
+    assert_same_rows(
+        features.exclude_seen(spark, shown),
+        [(0, 1, True, [8, 8]), (1, 2, True, [5] * 100)]
+        + [(2, 3, False, []), (3, None, False, []), (4, 1, True, [])],
+    )
+
+
+def test_a_null_entry_holds_its_place_and_a_seen_one_is_labelled(spark, shown):
+    assert_same_rows(
+        features.label_candidates(spark, shown).where("list_id <> 1").drop("list_id", "user_id"),
+        [(1, 5, 0, 1), (3, 7, 1, 0), (4, 8, 0, 0), (5, 99, 0, 0), (6, 8, 0, 0)],
+    )
+
+
+@pytest.fixture
+def scored(tables):
+    """In val, user 1's last row is a positive. In test, item 3 comes twice and ties with 2."""
+    rows = [("val", 1, item, int(item == 100), -float(item), 0) for item in range(101)]
+    rows += [("test", 1, 3, 1, 0.5, 1), ("test", 1, 3, 1, 0.0, 1), ("test", 1, 2, 0, 0.5, 0)]
+    rows.append(("test", 2, 1, 0, 0.0, 0))
+    return tables(
+        ranker_examples=[(number, *row) for number, row in enumerate(rows)],
+        ranker_features=[("als_score", 3), ("genre_SPY", 0), ("genre_spy", 1), ("label", 2)],
+    )
+
+
+def test_features_are_matched_by_exact_name_and_never_taken_from_the_label(spark, scored):
+    aligned = features.align_features(spark, scored).where("example_id = 101")
+    assert_same_rows(aligned, [(101, 1, [0.0, 1.0, 0.0, 0.5])])
+
+
+def test_groups_count_repeated_items_and_stay_without_a_positive(spark, scored):
+    assert_same_rows(
+        features.query_groups(spark, scored),
+        [("val", 1, 101, 101, 1, 100), ("test", 1, 3, 2, 2, 2), ("test", 2, 1, 1, 0, 0)],
+    )
+
+
+def test_truth_reaches_beyond_the_top_list(spark, scored):
+    assert_same_rows(
+        features.top_k_per_user(spark, scored),
+        [("val", 1, [*range(100)], [100]), ("test", 1, [2, 3, 3], [3]), ("test", 2, [1], [])],
+    )
