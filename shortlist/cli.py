@@ -19,7 +19,7 @@ from shortlist.operators.events import complete_events, to_implicit
 from shortlist.operators.ranker_table import TableParams
 from shortlist.operators.retrieval import Retriever
 from shortlist.operators.splits import VAL
-from shortlist.plans import end_to_end, ranking, retrieval, serving, splits, upserts
+from shortlist.plans import end_to_end, neighbours, ranking, retrieval, serving, splits, upserts
 from shortlist.queries import find_query
 from shortlist.session import build_session
 from shortlist.sources import text
@@ -94,6 +94,12 @@ def retrain_retrieval(spark: SparkSession, args: Args):
     return retrieval.retrain_retrieval(history, saved, args.retrieval)
 
 
+@command("splits model output")
+def train_neighbours(spark: SparkSession, args: Args):
+    """Save each item's neighbours, then write and evaluate the candidates that they give."""
+    return neighbours.train_neighbours(spark, args.splits, args.model, args.output)
+
+
 @command("splits catalog retrieval tables", TableParams)
 def build_ranker_tables(spark: SparkSession, args: Args):
     """Store labelled candidates and negatives with their features."""
