@@ -82,7 +82,7 @@ class Hits(NamedTuple):
 
 
 class PieceScreen(NamedTuple):
-    """The widths in use, and a bit for each piece's hash. Its size is within the broadcast limit."""
+    """The widths in use, and a table within the broadcast limit with a bit set per piece."""
 
     widths: list[int]
     bits: np.ndarray

@@ -108,7 +108,7 @@ def test_edited_stretches_reach_the_threshold_and_are_whole_if_they_can_be(edits
 def test_an_edited_paragraph_goes_however_it_is_wrapped(spark, monkeypatch):
     monkeypatch.setattr(excerpts, "EXCERPT_BYTES", 4096)
     layouts = [
-        lambda before, words, after: "\n\n".join(wrapped(own, 12) for own in (before, words, after)),
+        lambda *paragraphs: "\n\n".join(wrapped(words, 12) for words in paragraphs),
         lambda before, words, after: f"{' '.join(before)}\n{wrapped(words, 12)}\n{' '.join(after)}",
         lambda before, words, after: wrapped(before + words + after, 7),
         lambda before, words, after: " ".join(before + words + after),
