@@ -128,8 +128,8 @@ def test_drift_of_large_and_nearly_equal_counts_keeps_its_precision(spark):
 
 
 def test_catalog_lines_split_from_the_left_and_keep_their_characters(spark, tables):
-    lines = [b' 007::"Caf\xe9: a\\ :::x\r', b"1::::", b"1::::", b" \t", b"2::a::b::c", b"-3::a::b"]
-    lines.append(b"%d::a::b" % 2**63)
+    lines = [b' 007::"Caf\xe9: a\\ :::x\r', b"1::::", b"1::::", b" \t", b"2::a::b::c"]
+    lines += [b"-3::a::b", b"%d::a::b" % 2**63]
     assert_same_rows(
         ingest.read_items(spark, tables(movie_lines=list(enumerate(lines)))),
         [(7, '"Café: a\\ ', ":x", None), (1, None, None, None), (1, None, None, None)]
