@@ -1,9 +1,10 @@
 """Pairing the parts of documents that may hold the same passage, whatever their line breaks.
 
-Every window of ``length`` words is keyed by its MinHash over shingles a third as long, so copies
-collide if they have that shingle intact. Neighbours with the same key travel as one *run*, about
-one row per 18 words. Equal runs are settled whole, and only the different versions of a run are
-compared window by window. So a passage in a million documents makes a million pairs, not all pairs.
+Every window of ``length`` words is keyed by the MinHash of its first three quarters, over shingles
+of one quarter. So an edited copy is certain to collide if it has three quarters of a window intact,
+and likely to with less. Neighbours with the same key travel as one *run*, about one row per dozen
+words. Equal runs are settled whole, and only the different versions of a run are compared window by
+window. So a passage in a million documents makes a million pairs, not all pairs.
 """
 
 from __future__ import annotations
@@ -120,9 +121,9 @@ def _chained(seeds: DataFrame) -> DataFrame:
 
 def _runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each run's first word, its number of windows and its key."""
-    firsts, width = words.windows(length), math.ceil(length / 3)
+    firsts, width = words.windows(length), math.ceil(length / 4)
     minima = words.run_hashes(np.arange(len(words) - width + 1), width)
-    covered, shingles = 1, length - width + 1
+    covered, shingles = 1, math.ceil(3 * length / 4) - width + 1
     while covered < shingles:
         step = min(covered, shingles - covered)
         minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
