@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.kernels.arrays import owners_of, places_of, to_ragged
+from shortlist.kernels.arrays import owners_of, places_of, single_batch, to_ragged
 from shortlist.llm.documents import map_texts, store, store_result, utf8
 from shortlist.llm.words import Words
 from shortlist.operators.skew import never_broadcast, salted_lookup, spread_by
@@ -138,7 +138,10 @@ def _list_runs(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _list_windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """For each run under one of its text's ``keys``, a row per window and one for the key."""
+    """For each run under one of its text's ``keys``, a row for the key and for each window.
+
+    A repetitive text makes one long run of a few windows, each of which is listed once.
+    """
     words = Words(utf8(batch["text"]))
     firsts, counts, keys = _runs(words, length)
     listed, contested = to_ragged(batch["keys"])
@@ -147,8 +150,14 @@ def _list_windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     firsts, counts, keys = (column[np.asarray(wanted)] for column in (firsts, counts, keys))
     runs = _run_rows(batch, words, length, firsts, counts, keys).select(["doc_id", "begin", "end"])
     windows = words.run_hashes(np.repeat(firsts, counts) + places_of(counts), length)
-    rows = runs.take(np.r_[owners_of(counts), np.arange(len(runs))])
-    return rows.append_column("fingerprint", pa.array(np.r_[windows.view(np.int64), keys]))
+    listed = {
+        "run": np.r_[owners_of(counts), np.arange(len(runs))],
+        "fingerprint": np.r_[windows.view(np.int64), keys],
+    }
+    run, fingerprint = single_batch(
+        pa.table(listed).group_by(list(listed), use_threads=False).aggregate([])
+    ).columns
+    return runs.take(run).append_column("fingerprint", fingerprint)
 
 
 def _run_rows(
