@@ -19,7 +19,16 @@ from shortlist.operators.events import complete_events, to_implicit
 from shortlist.operators.ranker_table import TableParams
 from shortlist.operators.retrieval import Retriever
 from shortlist.operators.splits import VAL
-from shortlist.plans import end_to_end, neighbours, ranking, retrieval, serving, splits, upserts
+from shortlist.plans import (
+    end_to_end,
+    erasure,
+    neighbours,
+    ranking,
+    retrieval,
+    serving,
+    splits,
+    upserts,
+)
 from shortlist.queries import find_query
 from shortlist.session import build_session
 from shortlist.sources import text
@@ -80,6 +89,13 @@ def merge_catalog(spark: SparkSession, args: Args):
     upserts.merge_catalog(text.read_catalog_lines(spark, args.feed), args.catalog, args.delivery)
 
 
+@command("users events lists examples popularity")
+def erase_users(spark: SparkSession, args: Args):
+    """Take a Parquet list of users out of the stores, and name the old folders to purge."""
+    stores = erasure.UserStores.open(spark, args.events, args.lists, args.examples, args.popularity)
+    return erasure.erase_users(spark.read.parquet(args.users), stores)
+
+
 @command("splits retrieval", AlsParams)
 def train_retrieval(spark: SparkSession, args: Args):
     """Fit, evaluate and save the retrieval model."""

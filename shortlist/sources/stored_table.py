@@ -49,10 +49,19 @@ class StoredTable:
     def has(self, label: str) -> bool:
         return label in versions.applied_changes(self.spark, self.folder)
 
+    def stamp(self) -> str:
+        """A label for the table as it stands; every write gives it a new one."""
+        return versions.current_path(self.spark, self.folder).rpartition("/")[2]
+
     def replace(self, rows: DataFrame, label: str = "run") -> None:
         """Start afresh from ``rows``; any earlier change can then be applied again."""
         self._publish(rows, label, versions.FULL)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, while its changes still count as applied."""
+        base = versions.live_versions(self.spark, self.folder)[0]
+        self._publish(rows, str(base.number), versions.FOLDED)
+
     def apply(self, rows: DataFrame, label: str) -> None:
         """Append or upsert ``rows``, unless a change with this ``label`` is already in."""
         applied = versions.applied_changes(self.spark, self.folder)

@@ -8,6 +8,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ FULL = "full"
 CHANGE = "change"
 # Stands for the live versions from the one whose number is its label.
 FOLDED = "folded"
+VERSION_NAME = re.compile(rf"\d+-({FULL}|{CHANGE}|{FOLDED})-[0-9a-f]{{8}}-")
 
 
 class Version(NamedTuple):
@@ -50,6 +52,13 @@ def live_versions(spark: SparkSession, folder: str) -> list[Version]:
     return live
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The version folders that no reader needs: replaced ones, and attempts of stopped jobs."""
+    live = {version.path for version in live_versions(spark, folder)}
+    names = filter(VERSION_NAME.match, files.list_names(spark, folder))
+    return sorted({f"{folder}/{name}" for name in names} - live)
+
+
 def applied_changes(spark: SparkSession, folder: str) -> list[str]:
     """The labels of the changes in the current result. Only a full version resets them."""
     return [version.label for version in _since_last_full(spark, folder) if version.kind == CHANGE]
