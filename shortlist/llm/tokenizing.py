@@ -1,4 +1,4 @@
-"""Encoding batches of texts with the ``tokenizers`` library, each distinct word only once."""
+"""Encoding batches of texts with the ``tokenizers`` library, which sees only unfamiliar words."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shortlist.kernels.arrays import from_ragged, slices, starts_of, to_ragged
+from shortlist.kernels.arrays import slices, starts_of, to_ragged
+from shortlist.llm.word_memo import Ragged, WordMemo, words_between
 
-KNOWN_WORDS = 500_000
-WORDS_PER_CALL = 512
+WORDS_PER_PHRASE = 32
+PHRASES_PER_CALL = 64
 
 
 class BatchEncoder:
@@ -27,52 +28,40 @@ class BatchEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_word = _never_merges_words(tokenizer)
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memo = WordMemo(self._encode_words)
 
     @property
     def largest_id(self) -> int:
         return len(self._token_bytes) - 1
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[bytes]) -> Ragged:
         """How many ids each text has, and the ids of them all."""
         if not self._by_word:
             lists = [self._library_ids(text) for text in texts]
-            return to_ragged(pa.array(lists, self._ids.type))
+            return to_ragged(pa.array(lists, pa.list_(pa.uint32())))
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
         is_cut = _sure_boundaries(data)
         is_cut[0] = is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        lengths, ids = self._look_up(
-            pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        )
+        lengths, ids = self._memo.look_up(data, cuts)
         ids_before = np.concatenate([[0], np.cumsum(lengths)])
         return np.diff(ids_before[np.searchsorted(cuts, text_ends)], prepend=0), ids
 
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > KNOWN_WORDS or self._words.nbytes > 32 * KNOWN_WORDS:
-            # The words met first are mostly the common ones.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = coded.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        return to_ragged(self._ids.take(coded.indices[known:]))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The library takes many words in a call; byte lengths tell where each one's ids end."""
-        ids = []
-        for part in slices(len(words), WORDS_PER_CALL):
-            batch = [words[part].cast(pa.large_string()).to_pylist()]
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The library is quicker with few long inputs, so words that it is sure to part again go
+        in as one phrase. Byte lengths tell where each one's ids end."""
+        data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
+        ends_phrase = ~_sure_boundaries(data)[word_ends]
+        ends_phrase[::WORDS_PER_PHRASE] = True
+        phrases, ids = words_between(data, np.append(0, word_ends[ends_phrase])), []
+        for part in slices(len(phrases), PHRASES_PER_CALL):
+            batch = [phrases[part].cast(pa.large_string()).to_pylist()]
             ids += self.tokenizer.encode_batch_fast(batch, True, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         id_ends = np.searchsorted(starts_of(self._token_bytes[ids]), word_ends)
-        return from_ragged(np.diff(id_ends, prepend=0), ids)
+        return np.diff(id_ends, prepend=0), ids
 
     def _library_ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shortlist.llm import bpe, perfect_hash, queries, token_store, tokenizing
+from shortlist.llm import bpe, perfect_hash, queries, token_store, tokenizing, word_memo
 from shortlist.llm.token_store import TokenStore, write_token_store
 from shortlist.llm.vocabulary import vocabulary_path
 from shortlist.sources.tables import load_table
@@ -119,7 +119,8 @@ def test_encoding_word_by_word_equals_the_library(batch_encoder, by_tokenizer, t
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_forgetting_words_and_other_tokenizers(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "KNOWN_WORDS", 10)
+    monkeypatch.setattr(word_memo, "SLOT_BITS", 3)
+    monkeypatch.setattr(word_memo, "POOL_IDS", 400)
     path = vocabulary_path(name)
     encoder, wanted = tokenizing.BatchEncoder(Path(path).read_bytes()), library_tokenizer(path)
     for seed in range(6):
