@@ -1,6 +1,7 @@
 """A batch reads the pages of its own keys, and a restart lays out no history again."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shortlist.operators.requests import distinct_requests
 from shortlist.operators.splits import cells_of_users, history_table
 from shortlist.plans import splits, upserts
 from shortlist.plans.serving import load_stream_recommender
-from shortlist.queries import inputs, streams
+from shortlist.queries import history, inputs, streams
 from shortlist.sources import key_layout, stored_table, versions
 from shortlist.sources.stored_table import StoredTable
 from shortlist.sources.tables import load_table
@@ -98,6 +99,20 @@ def test_a_restart_writes_only_what_the_splits_have_gained(spark, odd_dir, odd_e
     assert start(odd_dir)[1] == start(odd_dir)[1] == ["full", "change", "full"]
 
 
+def test_a_restart_takes_popularity_from_stored_counts(spark, odd_dir, tmp_path):
+    def popularity_at_start():
+        with mock.patch("shortlist.operators.recommender.Reranker") as reranker:
+            load_stream_recommender(spark, odd_dir, odd_dir, str(tmp_path))
+        return reranker.call_args.args[1]
+
+    popularity_at_start()
+    written = sorted(tmp_path.rglob("*"))
+    popularity = popularity_at_start()
+    assert sorted(tmp_path.rglob("*")) == written
+    assert {Path(file).parents[1].name for file in popularity.inputFiles()} == {"item_counts"}
+    assert_same_rows(popularity, run_sql(history.ITEM_POPULARITY_SQL, odd_dir))
+
+
 @pytest.mark.parametrize(
     "query, sql",
     [
