@@ -12,16 +12,17 @@ import base64
 import functools
 import heapq
 from collections.abc import Callable
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist import workers
 from shortlist.kernels.arrays import from_ragged
+from shortlist.llm.character_classes import Mask, tiktoken_mask
 from shortlist.llm.documents import ids_and_texts, map_texts
 from shortlist.llm.vocabulary import share_vocabulary
 
@@ -43,10 +44,10 @@ def encode(documents: DataFrame, ranks_path: str, and_decode: bool = False) -> D
     ``and_decode`` adds ``decoded``, as ``decode`` would, without a second trip through Python.
     There are no special tokens. Null and empty texts have no ids, and texts of any length are
     encoded whole. Each row is encoded on its own, whatever its id. Other columns are ignored, and
-    no documents give no rows. Nothing is shuffled. Which of the newest Unicode characters count
-    as letters depends on the version of the ``regex`` package.
+    no documents give no rows. Nothing is shuffled. Letters and digits are those of the installed
+    tiktoken's version of Unicode.
     """
-    task = _PerTask(share_vocabulary(documents.sparkSession, ranks_path))
+    task = _PerTask(documents.sparkSession, ranks_path)
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = [task.codec.encode(text) for text in batch["text"].to_pylist()]
@@ -65,7 +66,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     A null list is empty and null ids are skipped. An id outside the vocabulary is an error.
     """
-    task = _PerTask(share_vocabulary(encoded.sparkSession, ranks_path))
+    task = _PerTask(encoded.sparkSession, ranks_path)
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         decoded = _decode_lists(task.codec, batch["ids"])
@@ -77,8 +78,10 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 
 class Codec:
-    def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS):
-        self._leaf_chars = leaf_chars
+    def __init__(
+        self, ranks: dict[bytes, int], mask: Mask | None = None, leaf_chars: int = LEAF_CHARS
+    ):
+        self._mask, self._leaf_chars = mask or tiktoken_mask(), leaf_chars
         self._tokens = {data: chr(rank) for data, rank in ranks.items()}
         self._bytes = {token: data for data, token in self._tokens.items()}
         by_id = map(self._bytes.get, map(chr, range(max(ranks.values()) + 1)))
@@ -88,7 +91,7 @@ class Codec:
         self._windows = _Memo(self._encode_again, 150_000)
 
     def encode(self, text: str) -> np.ndarray:
-        tokens = "".join(map(self._pieces.__getitem__, self._split(text, 0, len(text))))
+        tokens = "".join(map(self._pieces.__getitem__, self._matches(text)))
         return np.frombuffer(np.array(tokens), np.int32, len(tokens))
 
     def decode(self, ids: pa.Array) -> bytes:
@@ -119,6 +122,15 @@ class Codec:
             back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
         return left + right
 
+    def _matches(self, text: str) -> list[str]:
+        """The text is cut wherever its masked form splits."""
+        masked = self._mask(text)
+        pieces = self._split(masked, 0, len(masked))
+        if masked == text:
+            return pieces
+        cuts = accumulate(map(len, pieces), initial=0)
+        return [text[start:stop] for start, stop in pairwise(cuts)]
+
     def _split(self, text: str, start: int, stop: int) -> list[str]:
         """The matches of the split pattern in ``text[start:stop]``."""
         if stop - start <= self._leaf_chars:
@@ -188,12 +200,13 @@ class _Memo(dict):
 class _PerTask:
     """Each task unpickles its own copy, so a worker does not carry the memos into later jobs."""
 
-    def __init__(self, vocabulary: Broadcast):
-        self._vocabulary = vocabulary
+    def __init__(self, spark: SparkSession, ranks_path: str):
+        self._vocabulary = share_vocabulary(spark, ranks_path)
+        self._mask = workers.share(spark, tiktoken_mask())
 
     @functools.cached_property
     def codec(self) -> Codec:
-        return Codec(parse_ranks(self._vocabulary.value))
+        return Codec(parse_ranks(self._vocabulary.value), self._mask.value)
 
 
 @functools.lru_cache(maxsize=1)

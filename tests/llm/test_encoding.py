@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shortlist.llm import bpe, perfect_hash, queries, token_store, tokenizing, word_memo
+from shortlist.llm.character_classes import tiktoken_mask
 from shortlist.llm.token_store import TokenStore, write_token_store
 from shortlist.llm.vocabulary import vocabulary_path
 from shortlist.sources.tables import load_table
@@ -67,19 +68,28 @@ def test_a_tree_down_to_single_characters_encodes_like_tiktoken(deep_codec, by_r
     assert deep_codec.decode(ids) == text.encode()
 
 
-def test_every_established_character_splits_as_in_tiktoken():
+def test_every_character_splits_as_in_tiktoken():
     # In this made-up vocabulary a token shows that two bytes are in one match of the pattern.
     tokens = [bytes([byte]) for byte in range(256)]
     tokens += [lead + token for lead in (b"a", b"1", b"!") for token in tokens]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     points, encoding, wrong = map(chr, range(sys.maxunicode + 1)), library_encoding(ranks), []
-    for point in (point for point in points if unicodedata.category(point) not in ("Cn", "Cs")):
-        joined = [lead for lead in "a1!" if bpe.SPLIT.match(lead + point).end() == 2] or "!"
+    for point in (point for point in points if unicodedata.category(point) != "Cs"):
+        masked = tiktoken_mask()(point)
+        joined = [lead for lead in "a1!" if bpe.SPLIT.match(lead + masked).end() == 2] or "!"
         if (encoding.encode_ordinary(joined[0] + point)[0] < 256) != (joined == "!"):
             wrong.append(hex(ord(point)))
     assert wrong == []
 
 
+def test_the_newest_letters_and_digits_encode_like_tiktoken(deep_codec, by_ranks):
+    newest = map(chr, sorted(tiktoken_mask().stand_ins))
+    text = "".join(f"x{character}'s {character}'ll 1{character}\n" for character in newest)
+    ids = deep_codec.encode(text)
+    assert ids.tolist() == by_ranks(text)
+    assert deep_codec.decode(ids) == text.encode()
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=6))
 def test_joins_are_right_under_any_order_of_merges(merged, text):
