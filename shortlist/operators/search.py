@@ -23,7 +23,7 @@ from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix, to_ragge
 from shortlist.kernels.resident import TINY, Resident
 from shortlist.operators.ordering import count_before
 from shortlist.operators.skew import never_broadcast, spread_by
-from shortlist.operators.tiles import Shards, Tiling
+from shortlist.operators.tiles import Shards, TileWork, Tiling
 from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import Generations, materialize
 
@@ -76,8 +76,9 @@ class ShardedIndex:
 
     Packed blocks of queries meet the shards in waves of growing size. After each wave a query
     keeps its best targets so far, and the last of them is the floor that later shards must beat to
-    report anything. No dot product exceeds the product of the norms, so a block also skips the
-    shards that are too short for all its floors (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015).
+    report anything. No dot product exceeds the product of the norms, so a floor tells the least
+    norm that a target needs (Teflioudi, Gemulla and Mykytiuk, LEMP, 2015). Each query is scored
+    only against the shards that are long enough for it, and leaves its block once none is left.
     """
 
     def __init__(self, targets: VectorTable):
@@ -101,10 +102,10 @@ class ShardedIndex:
         tiling = self._shards.tiling(queries.select(*carried, *keep), excluded, depth)
         search = partial(_search_shard, self._shards.width, decimals)
         lists, waves, wave = with_empty_lists(tiling.queries, depth), Generations(), range(1)
-        while wave:
+        while wave and not (unsettled := self._unsettled(lists, wave)).isEmpty():
             with waves.step():
-                asking = lists.select("block", "id", "factors", "depth", "floor")
-                found = tiling.run(search, asking, self._promising(lists, wave))
+                asking = unsettled.select("block", "id", "factors", "depth", "floor", "needed")
+                found = self._visit(tiling, search, asking, wave)
                 lists = merge_wave(tiling, lists, found, decimals)
             wave = range(wave.stop, min(WAVE_GROWTH * wave.stop, self._count))
         return lists.select("id", *keep, "target_ids", "scores")
@@ -119,22 +120,30 @@ class ShardedIndex:
                 "ahead": F.lit(0).cast("long"),
             }
         )
-        tiling = self._shards.tiling(marked, excluded, 1)
-        counts = tiling.run(
+        tiling, shards = self._shards.tiling(marked, excluded, 1), range(self._count)
+        counts = self._visit(
+            tiling,
             lambda block, shard: step(block, Resident.of_table(shard, width)),
-            tiling.queries,
-            self._promising(tiling.queries, range(self._count)),
+            self._unsettled(tiling.queries, shards),
+            shards,
         )
         return tiling.fold(_add_counts, tiling.queries, counts).select(*key, "ahead")
 
-    def _promising(self, queries: DataFrame, shards: range) -> DataFrame:
-        """The tiles in which some query could reach its floor."""
+    def _unsettled(self, queries: DataFrame, shards: range) -> DataFrame:
+        """The queries that could reach their floor in ``shards``, with the norm ``needed``."""
+        ahead = self._longest.where(F.col("shard") >= shards.start)
+        longest = ahead.agg(F.max("longest")).first()[0]
         needed = F.col("floor") / F.greatest(F.sqrt(squared_norm("factors")), F.lit(TINY))
-        blocks = queries.groupBy("block").agg(F.min(needed).alias("needed"))
+        return queries.withColumn("needed", needed).where(F.col("needed") <= longest)
+
+    def _visit(self, tiling: Tiling, work: TileWork, asking: DataFrame, shards: range) -> DataFrame:
+        """Run ``work`` on the tiles in which one of the unsettled queries could reach its floor."""
+        blocks = asking.groupBy("block").agg(F.min("needed").alias("needed"))
         tiles = blocks.withColumn(
             "shard", F.expr(f"explode(sequence({shards[0]}L, {shards[-1]}L))")
         )
-        return tiles.join(self._longest, "shard").where("longest >= needed")
+        promising = tiles.join(self._longest, "shard").where("longest >= needed")
+        return tiling.run(partial(_within_reach, work), asking, promising)
 
 
 Index = BroadcastIndex | ShardedIndex
@@ -189,6 +198,16 @@ def _best_at_hand(
     return selection.best_targets(queries, batch["partner_ids"], targets, depths, decimals, floors)
 
 
+def _within_reach(work: TileWork, block: pa.RecordBatch, shard: pa.Table) -> pa.RecordBatch:
+    """Apply ``work`` to the queries for which the shard is long enough.
+
+    Neighbouring queries are scored together until the last of them is settled, so they are sorted
+    by the norm that they need.
+    """
+    needed, longest = block["needed"].to_numpy(), -pc.min(shard["shortness"]).as_py()
+    return work(block.take(np.argsort(needed)[: np.count_nonzero(needed <= longest)]), shard)
+
+
 def _search_shard(
     width: int, decimals: int | None, block: pa.RecordBatch, shard: pa.Table
 ) -> pa.RecordBatch:
