@@ -211,7 +211,7 @@ def stream_recommend(spark: SparkSession, args: Args):
 @command("requests data output checkpoint_dir", Run)
 def stream_request_counts(spark: SparkSession, args: Args):
     """Count arriving requests per hour and outcome."""
-    known = serving.load_data(spark, args.data)[0].materialized().user_activity()
+    known = serving.load_known_users(spark, args.data, f"{args.checkpoint_dir}/known_users")
     stream = arriving(spark, args.requests, "requests")
     return requests.monitor_requests(stream, known, args.output, chosen(Run, args))
 

@@ -63,6 +63,12 @@ def cells_of_users(histories: StoredTable, users: DataFrame) -> DataFrame:
     return _sum_by(spread_by(theirs, "user_id", "item_id"), ["user_id", "item_id"], "strength")
 
 
+def known_among(known_users: StoredTable, users: DataFrame) -> DataFrame:
+    """Each ``user_id`` of ``users`` that the table has, read from just their pages of it."""
+    wanted = users.select("user_id").distinct()
+    return wanted.join(known_users.read(near=users), "user_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class Splits:
     """What models and features need of the splits: train counts and the held-out items.

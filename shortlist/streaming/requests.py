@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlist.operators.recommender import RESPONSE_SCHEMA, Recommender
 from shortlist.operators.requests import REQUEST_FIELDS, check_requests
 from shortlist.operators.skew import lookup
+from shortlist.operators.splits import known_among
 from shortlist.plans.serving import load_stream_recommender
 from shortlist.sources.stored_table import StoredTable
 from shortlist.streaming.batches import Run, arriving, first_arrivals
@@ -55,13 +56,14 @@ def hourly_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def monitor_requests(
-    requests: DataFrame, known_users: DataFrame, folder: str, run: Run
+    requests: DataFrame, known_users: StoredTable, folder: str, run: Run
 ) -> StreamingQuery:
     """Keep the number of requests and of distinct users per UTC hour and outcome.
 
     A request leaves two marks, one with its id and one without. The second is the same for all of
     a user's like requests in an hour, so counting new marks of each sort gives both numbers
-    exactly, and no set of users is ever held in one place.
+    exactly, and no set of users is ever held in one place. Of ``known_users``, which come from
+    ``load_known_users``, a batch reads only the pages of its own users.
     """
     table = hourly_table(requests.sparkSession, folder)
     micros = F.unix_micros("received_at")
@@ -71,10 +73,10 @@ def monitor_requests(
         "user_id",
         F.explode(F.array("request_id", F.lit(None))).alias("request_id"),
     )
-    known = known_users.select("user_id", F.lit(True).alias("known"))
     outcome = F.when(~F.col("valid"), "invalid").when(F.col("known"), "accepted")
 
     def add(new_marks: DataFrame, label: str) -> None:
+        known = known_among(known_users, new_marks).withColumn("known", F.lit(True))
         added = (
             lookup(new_marks, known, "user_id")
             .groupBy("hour_start", outcome.otherwise("unknown_user").alias("outcome"))

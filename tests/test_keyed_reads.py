@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shortlist import settings
 from shortlist.operators.events import to_implicit
 from shortlist.operators.requests import distinct_requests
-from shortlist.operators.splits import cells_of_users, history_table
+from shortlist.operators.splits import cells_of_users, history_table, known_among
 from shortlist.plans import splits, upserts
-from shortlist.plans.serving import load_stream_recommender
+from shortlist.plans.serving import load_known_users, load_stream_recommender
 from shortlist.queries import history, inputs, streams
 from shortlist.sources import key_layout, stored_table, versions
 from shortlist.sources.stored_table import StoredTable
@@ -63,6 +63,13 @@ def test_more_users_than_can_be_named_still_get_all_their_rows(spark, histories,
     assert scan_metric(cells, "numFiles") <= 5
 
 
+def test_telling_known_users_costs_a_few_percent_of_the_table(spark, histories):
+    numbers = range(0, 300 * 263, 263)
+    known = known_among(histories, batch_of(spark, [*numbers, 0, 0, None, -5, USERS]))
+    assert_same_rows(known, [(number * ID_STEP,) for number in numbers])
+    assert scan_metric(known, "numOutputRows") < 0.02 * ROWS
+
+
 def test_an_empty_batch_reads_nothing(spark, histories):
     assert scan_metric(histories.read(near=batch_of(spark, [])), "numOutputRows") == 0
 
@@ -99,6 +106,20 @@ def test_a_restart_writes_only_what_the_splits_have_gained(spark, odd_dir, odd_e
     assert start(odd_dir)[1] == start(odd_dir)[1] == ["full", "change", "full"]
 
 
+def test_known_users_follow_the_splits_and_each_counts_once(spark, odd_dir, tmp_path):
+    data, folder = f"{tmp_path}/data", f"{tmp_path}/known"
+    events = to_implicit(inputs.events(spark, odd_dir))
+    is_new = inputs.is_arrival(inputs.DELIVERY_START)
+    splits.store_splits(events.where(~is_new), f"{data}/splits")
+    load_known_users(spark, data, folder)
+    splits.add_arrivals(events.where(is_new), f"{data}/splits", "december")
+    load_known_users(spark, data, folder)
+    known = known_among(load_known_users(spark, data, folder), events)
+    assert_same_rows(known, inputs.splits(spark, odd_dir).user_activity().select("user_id"))
+    kinds = [version.kind for version in versions.committed_versions(spark, folder)]
+    assert kinds == ["full", "change"]
+
+
 def test_a_restart_takes_popularity_from_stored_counts(spark, odd_dir, tmp_path):
     def popularity_at_start():
         with mock.patch("shortlist.operators.recommender.Reranker") as reranker:
@@ -118,8 +139,9 @@ def test_a_restart_takes_popularity_from_stored_counts(spark, odd_dir, tmp_path)
     [
         (streams.stream_holdouts, streams.CURRENT_HOLDOUTS_SQL),
         (streams.stream_list_hits, streams.LIST_HITS_SQL),
+        (streams.stream_request_monitor, streams.HOURLY_REQUESTS_SQL),
     ],
-    ids=["holdouts", "list hits"],
+    ids=["holdouts", "list hits", "request counts"],
 )
 def test_streams_keep_their_results_when_reads_are_pruned(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(stored_table, "FOLD_EVERY", 2)
