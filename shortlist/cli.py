@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
-import json
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import fields
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.commands import Args, Program, chosen
 from shortlist.models.ranker import BoostingParams, Ranker
 from shortlist.models.retrieval import AlsParams, RetrievalModel
 from shortlist.operators import boosting
@@ -37,31 +30,8 @@ from shortlist.streaming import candidates, features, ingest, list_hits, request
 from shortlist.streaming.batches import Run, arriving, await_all
 from shortlist.streaming.retraining import LiveModels
 
-Args = argparse.Namespace
-Handler = Callable[[SparkSession, Args], object]
-
-
-class Command(NamedTuple):
-    handler: Handler
-    required: Sequence[str]
-    settings: Sequence[type]
-
-
-COMMANDS: dict[str, Command] = {}
-
-
-def command(required: str, *settings: type) -> Callable[[Handler], Handler]:
-    """Register a command with its required options, plus an option per field of ``settings``."""
-
-    def register(handler: Handler) -> Handler:
-        COMMANDS[handler.__name__.replace("_", "-")] = Command(handler, required.split(), settings)
-        return handler
-
-    return register
-
-
-def chosen(settings: type, args: Args):
-    return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})
+PROGRAM = Program("shortlist", "Two-stage recommendations on Spark.")
+command, main = PROGRAM.command, PROGRAM.main
 
 
 @command("ratings splits")
@@ -272,31 +242,3 @@ def stream_retrain(spark: SparkSession, args: Args):
         live.serve(arriving(spark, args.requests, "requests"), serving_run),
         live.retrain(ratings, training_run, chosen(BoostingParams, args)),
     )
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shortlist", description="Two-stage recommendations on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (handler, required, settings) in COMMANDS.items():
-        options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        defaults = {field.name: field.default for group in settings for field in fields(group)}
-        for option in dict.fromkeys([*required, *defaults]):
-            flag, default = f"--{option.replace('_', '-')}", defaults.get(option)
-            if option in required:
-                options.add_argument(flag, required=True)
-            else:
-                kind = str if default is None else type(default)
-                options.add_argument(flag, type=kind, default=default, help=f"default: {default}")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("shortlist").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"shortlist {args.command}")
-    result = COMMANDS[args.command].handler(spark, args)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        print(json.dumps(result, indent=1))
