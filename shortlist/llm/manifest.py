@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shortlist.llm import merkle
 from shortlist.llm.documents import store, store_result
 from shortlist.operators.ordering import count_before
 from shortlist.sources import files, versions
+from shortlist.sources.scratch import scratch_scope
 
 # Partitions' trees are named by "-" for null or by "=" and hex digits, which sort as the values do.
 TOP_TREE = "top"
@@ -43,6 +45,13 @@ class ManifestLayout:
         return merkle.digest_of(*(F.coalesce(field, F.lit("-")) for field in fields)).alias("leaf")
 
 
+class Audit(NamedTuple):
+    """Whether a copy is ``intact``, and else the ``doc_id``, ``leaf`` and ``finding`` of faults."""
+
+    intact: bool
+    findings: DataFrame
+
+
 @dataclass(frozen=True)
 class Manifest:
     """``entries`` has each row's ``doc_id``, ``leaf``, ``subroot`` and ``proof`` up to ``root``."""
@@ -89,6 +98,20 @@ class Manifest:
         """``doc_id`` and ``leaf`` of the distinct presented rows that were added or changed."""
         return self._differences(documents)[1]
 
+    def audit(self, documents: DataFrame) -> Audit:
+        """Check a whole copy against the root, and use the entries only to say where it differs.
+
+        Proofs vouch for the rows that are there. The copy's own root also gives away a row that
+        is there twice, or that was removed along with its entry; those two have no finding. A
+        listed row that is not there is ``missing``, the reverse ``unlisted``, a changed one both.
+        """
+        if root_of(documents, self.layout) == self.root:
+            nothing = self.entries.selectExpr("doc_id", "leaf", "'' AS finding").limit(0)
+            return Audit(True, nothing)
+        sides = zip(self._differences(documents), ("missing", "unlisted"))
+        missing, unlisted = (rows.withColumn("finding", F.lit(name)) for rows, name in sides)
+        return Audit(False, missing.union(unlisted))
+
     def _differences(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The leaves that only the manifest has, and those that only the documents have."""
         listed = self.entries.select("doc_id", "leaf", F.lit(True).alias("listed"))
@@ -114,14 +137,26 @@ def build_manifest(documents: DataFrame, layout: ManifestLayout = ManifestLayout
     return Manifest(first and first[0], proven, layout)
 
 
-def _proven_rows(documents: DataFrame, layout: ManifestLayout) -> DataFrame:
-    leaves = _numbered_leaves(documents, layout)
-    lower = merkle.grow_forest(leaves, layout.arity)
+def root_of(documents: DataFrame, layout: ManifestLayout = ManifestLayout()) -> str | None:
+    """The root that ``build_manifest`` gives any such table, without working out the proofs."""
+    with scratch_scope():
+        *_, upper = _grow_trees(_numbered_leaves(documents, layout), layout.arity)
+        top = upper.roots.first()
+    return top and top["digest"]
+
+
+def _grow_trees(leaves: DataFrame, arity: int) -> tuple[merkle.Forest, DataFrame, merkle.Forest]:
+    """The partitions' trees, their roots with the ``place`` of each, and the tree over those."""
+    lower = merkle.grow_forest(leaves, arity)
     subroots = count_before(store(lower.roots, "subroots"), [], ["tree"], "place")
-    subroots, top = store(subroots, "placed-subroots"), F.lit(TOP_TREE)
-    upper = merkle.grow_forest(
-        subroots.select(top.alias("tree"), F.col("place").alias("index"), "digest"), layout.arity
-    )
+    subroots = store(subroots, "placed-subroots")
+    tops = subroots.select(F.lit(TOP_TREE).alias("tree"), F.col("place").alias("index"), "digest")
+    return lower, subroots, merkle.grow_forest(tops, arity)
+
+
+def _proven_rows(documents: DataFrame, layout: ManifestLayout) -> DataFrame:
+    leaves, top = _numbered_leaves(documents, layout), F.lit(TOP_TREE)
+    lower, subroots, upper = _grow_trees(leaves, layout.arity)
 
     # A row points to its leaf, and a subroot to its place in the top tree, without a step.
     name, distance = merkle.node_name(), F.col("height") + 1
