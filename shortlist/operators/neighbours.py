@@ -9,11 +9,17 @@ best of the pairs that only they connect come from a search among the few distin
 from __future__ import annotations
 
 import math
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist import settings
+from shortlist import settings, workers
+from shortlist.kernels.arrays import places_of, slices
+from shortlist.kernels.votes import NeighbourLists
 from shortlist.operators.ordering import top_per_group
 from shortlist.operators.retrieval import TIE_DECIMALS
 from shortlist.operators.search import build_index
@@ -22,6 +28,10 @@ from shortlist.operators.vectors import VectorTable
 from shortlist.sources.scratch import materialize
 
 MASK_BITS = 63
+PAIR_LANES = 12
+BYTES_PER_NEIGHBOUR = 48
+USERS_AT_ONCE = 512
+CANDIDATES = "user_id long, rank_no int, item_id long, score double, supporters long"
 
 
 def fit_neighbours(cells: DataFrame, k: int = 50) -> DataFrame:
@@ -55,9 +65,44 @@ def neighbour_candidates(neighbours: DataFrame, cells: DataFrame, depth: int = 1
     """``user_id, rank_no, item_id, score, supporters``: the best unseen neighbours of a history.
 
     ``supporters`` are the user's items that have the candidate as a neighbour, and ``score`` is
-    the sum of their similarities. Seen items join the same aggregation with a null similarity, and
-    it goes by user and item, so a long history is summed by many tasks.
+    the sum of their similarities. A model that measures within the broadcast limit goes to the
+    histories, so that no row is made per vote.
     """
+    spark, links = cells.sparkSession, neighbours.select("item_id", "neighbour_id", "similarity")
+    if links.count() * BYTES_PER_NEIGHBOUR > settings.broadcast_bytes(spark):
+        return _candidates_by_join(links, cells, depth)
+    model = NeighbourLists.of_links(*(column.to_numpy() for column in links.toArrow().columns))
+    # Only the model's items matter, so its size bounds each history too.
+    named = links.selectExpr("explode(array(item_id, neighbour_id)) AS item_id").distinct()
+    histories = (
+        cells.join(F.broadcast(named), "item_id", "left_semi")
+        .selectExpr("bigint(user_id) AS user_id", "item_id")
+        .repartition(settings.sort_tasks(spark, cells.count()), "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("item_id").alias("item_ids"))
+    )
+    vote = partial(_vote, workers.share(spark, model), depth)
+    return workers.map_partitions(histories, vote, CANDIDATES)
+
+
+def _vote(model: Broadcast, depth: int, batches: workers.Batches) -> workers.Batches:
+    for users in (batch[part] for batch in batches for part in slices(len(batch), USERS_AT_ONCE)):
+        histories = (history.values.to_numpy() for history in users["item_ids"])
+        lists = [model.value.best(history, depth, TIE_DECIMALS) for history in histories]
+        lengths = np.array([len(item_ids) for item_ids, _, _ in lists])
+        entries = zip(("item_id", "score", "supporters"), map(np.concatenate, zip(*lists)))
+        yield pa.record_batch(
+            {
+                "user_id": np.repeat(users["user_id"].to_numpy(), lengths),
+                "rank_no": places_of(lengths).astype(np.int32) + 1,
+                **dict(entries),
+            }
+        )
+
+
+def _candidates_by_join(neighbours: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
+    """Seen items join the votes' aggregation with a null similarity, and it goes by user and item,
+    so a long history is summed by many tasks."""
     entry = F.struct(F.col("neighbour_id").alias("item_id"), "similarity")
     lists = neighbours.groupBy("item_id").agg(F.collect_list(entry).alias("entries"))
     backed = salted_lookup(cells, never_broadcast(lists), ["item_id"], F.xxhash64("user_id"))
@@ -86,21 +131,31 @@ def _busiest_users(sizes: DataFrame) -> DataFrame:
 
 
 def _rated_together(cells: DataFrame, chunk: int) -> DataFrame:
-    """``x, y`` with one ``shared`` user each time; these rows are summed before any shuffle.
+    """``x, y`` and their ``shared`` users, who may be divided between a pair's two orders.
 
     Histories are cut into chunks, and every two chunks of a user are one bounded piece of work.
+    The pieces are dealt into lanes by ``x`` before any pair is made. A task so meets the same pairs
+    again and again, and sums them in memory instead of spilling and shuffling them one by one.
     """
     count = F.ceil(F.col("size") / chunk)
     own = F.pmod(F.xxhash64("item_id"), count).alias("own")
     chunks = cells.groupBy("user_id", own).agg(F.collect_list("item_id").alias("items"))
     tiles = chunks.withColumn("other", F.explode(F.sequence(F.lit(0), "own")))
     partners = never_broadcast(chunks.toDF("user_id", "other", "partners"))
+    lane = f"pmod(hash(x), {PAIR_LANES})"
+    copies = -(-cells.sparkSession.sparkContext.defaultParallelism // PAIR_LANES)
+    task = f"lane * {copies} + pmod(hash(user_id, own, other), {copies}) AS task"
     return (
         spread_by(tiles.join(partners, ["user_id", "other"]), "user_id", "own", "other")
+        .withColumn("lane", F.expr(f"explode(array_distinct(transform(items, x -> {lane})))"))
+        .withColumn("items", F.expr(f"filter(items, x -> {lane} = lane)"))
+        .selectExpr(task, "other < own AS apart", "items", "partners")
+        .repartitionById(PAIR_LANES * copies, "task")
         .withColumn("x", F.explode("items"))
         .withColumn("y", F.explode("partners"))
-        .where("other < own OR x < y")
-        .selectExpr("x", "y", "1 AS shared")
+        .where("apart OR x < y")
+        .groupBy("x", "y")
+        .agg(F.count("*").alias("shared"))
     )
 
 
