@@ -25,7 +25,7 @@ from shortlist.operators.least_squares import (
     user_cells,
 )
 from shortlist.operators.lists import ranked_rows, without_seen
-from shortlist.operators.search import build_index, nearest_step
+from shortlist.operators.search import build_index, lists_fit, nearest_in_passing, nearest_step
 from shortlist.operators.skew import lookup, never_broadcast
 from shortlist.operators.splits import Splits
 from shortlist.operators.vectors import VectorStep, VectorTable, apply_to_lists
@@ -150,6 +150,15 @@ class Retriever:
 
     def audiences(self, cells: DataFrame, size: int) -> DataFrame:
         """``item_id, rank_no, user_id, als_score``: each item's best users who haven't seen it."""
+        if bounds_histories(self.items) and lists_fit(self.items, size):
+            solve = solve_step(self.regularisation, keeps=["id", "partner_ids"])
+            solved = solve.with_broadcast(
+                histories_within(user_cells(cells), self.items), self.items
+            )
+            users = solved.select("id", "factors", "partner_ids")
+            return nearest_in_passing(self.items, users, size, TIE_DECIMALS).selectExpr(
+                "id AS item_id", "rank_no", "target_id AS user_id", "score AS als_score"
+            )
         index = build_index(self._user_table(cells))
         hits = index.nearest(self.items.rows, item_cells(cells), size, TIE_DECIMALS)
         lists = hits.withColumnRenamed("id", "item_id")

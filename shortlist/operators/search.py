@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist import workers
+from shortlist import settings, workers
 from shortlist.functions.vectors import dot, squared_norm
 from shortlist.kernels import selection
 from shortlist.kernels.arrays import from_ragged, owners_of, to_matrix, to_ragged
 from shortlist.kernels.resident import TINY, Resident
-from shortlist.operators.ordering import count_before
+from shortlist.operators.ordering import count_before, top_per_group
 from shortlist.operators.skew import never_broadcast, spread_by
-from shortlist.operators.tiles import Shards, TileWork, Tiling
+from shortlist.operators.tiles import BYTES_PER_HIT, Shards, TileWork, Tiling
 from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import Generations, materialize
 
@@ -149,6 +149,52 @@ class ShardedIndex:
 Index = BroadcastIndex | ShardedIndex
 
 
+def lists_fit(queries: VectorTable, depth: int) -> bool:
+    """Whether a worker can hold all the queries, and a list of ``depth`` hits for each."""
+    limit = settings.broadcast_bytes(queries.rows.sparkSession)
+    return queries.fits and queries.count * depth * BYTES_PER_HIT <= limit
+
+
+def nearest_in_passing(
+    queries: VectorTable, targets: DataFrame, depth: int, decimals: int
+) -> DataFrame:
+    """``id, rank_no, target_id, score`` for queries whose ``lists_fit``, however many the targets.
+
+    A target is ``id, factors`` and the ``partner_ids`` of the queries that exclude it. Targets are
+    neither stored nor shuffled: each task keeps the best lists so far while its own pass by.
+    """
+    shared, width = queries.shared, queries.width
+
+    def scan(batches: workers.Batches) -> workers.Batches:
+        asking, best = shared.value, selection.Hits.joined([])
+        vectors, depths = asking.stored.astype(np.float64), np.full(len(asking.ids), depth)
+        for batch in filter(len, batches):
+            passing = Resident.of_table(pa.Table.from_batches([batch]), width)
+            owners, rows = selection.excluded_cells(batch["partner_ids"], asking)
+            barred = batch["id"].to_numpy()[owners[np.argsort(rows)]]
+            excluded = from_ragged(np.bincount(rows, minlength=len(depths)), barred)
+            floors = floors_of(best, depths, decimals)
+            hits = selection.best_targets(vectors, excluded, passing, depths, decimals, floors)
+            named = hits._replace(positions=passing.ids[hits.positions])
+            best = selection.Hits.joined([best, named]).best(depths, decimals)
+        columns = [asking.ids[best.rows].astype(np.int64), best.positions, best.scores]
+        yield pa.record_batch(columns, ["id", "target_id", "score"])
+
+    per_core = targets.coalesce(targets.sparkSession.sparkContext.defaultParallelism)
+    found = workers.map_partitions(per_core, scan, "id long, target_id long, score double")
+    falling = F.rint(F.col("score") * 10.0**decimals).desc()
+    return top_per_group(found, ["id"], [falling, "target_id"], depth)
+
+
+def floors_of(best: selection.Hits, depths: np.ndarray, decimals: int | None) -> np.ndarray:
+    """Per query, a score below which no target can enter its list of ``best`` hits."""
+    lengths, floors = np.bincount(best.rows, minlength=len(depths)), np.full(len(depths), -np.inf)
+    last = best.scores[np.cumsum(lengths)[lengths == depths] - 1]
+    slack = ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
+    floors[lengths == depths] = last - slack * (1 + np.abs(last))
+    return floors
+
+
 def with_empty_lists(queries: DataFrame, depth: int) -> DataFrame:
     return queries.withColumns(
         {
@@ -226,10 +272,8 @@ def _merge_hits(
         columns = pc.index_in(hits["id"], block["id"]), hits["target_id"], hits["score"]
         more = selection.Hits(*(column.to_numpy() for column in columns))
         best = selection.Hits.joined([best, more]).best(depths, decimals)
-    lengths, floors = np.bincount(best.rows, minlength=len(block)), np.full(len(block), -np.inf)
-    last = best.scores[np.cumsum(lengths)[lengths == depths] - 1]
-    slack = ROUNDING_SLACK + (0.0 if decimals is None else 10.0**-decimals)
-    floors[lengths == depths] = last - slack * (1 + np.abs(last))
+    lengths = np.bincount(best.rows, minlength=len(block))
+    floors = floors_of(best, depths, decimals)
     lists = (from_ragged(lengths, values) for values in (best.positions, best.scores))
     return _with_columns(block, floor=floors, **dict(zip(("target_ids", "scores"), lists)))
 
