@@ -8,6 +8,7 @@ import pytest
 from shortlist.kernels.binning import Binning
 from shortlist.models.ranker import BoostingParams
 from shortlist.operators import boosting, tree_passes
+from shortlist.operators.features import Examples
 from shortlist.operators.training_blocks import Blocks
 from shortlist.queries import inputs
 from shortlist.settings import BLOCK_ROWS, FINISH_ROWS
@@ -72,3 +73,19 @@ def test_narrowed_caches_and_mixed_passes_change_no_tree(spark, learnable_dir, m
     with session_settings(spark, {FINISH_ROWS: "400", BLOCK_ROWS: "1024"}):
         assert_same_rows(boosting.fit_ranker(val, params).nodes, wanted)
     assert calls.count("cached") > params.trees
+
+
+def test_tasks_with_many_rows_return_only_plain_histograms(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr(
+        "id AS example_id",
+        "id div 20 AS user_id",
+        "id % 20 AS item_id",
+        "bigint(id % 7 = 0) AS label",
+        *(f"hash(id, {slot}) AS feature{slot}" for slot in range(4)),
+    )
+    examples, params = Examples.of_table(rows), BoostingParams(trees=1, max_leaves=8)
+    wanted, sizes, total = rows_of(boosting.fit_ranker(examples, params).nodes), [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda *given: sizes.append(given[2]) or total(*given))
+    with session_settings(spark, {FINISH_ROWS: "0", BLOCK_ROWS: "128"}):
+        assert_same_rows(boosting.fit_ranker(examples, params).nodes, wanted)
+    assert 0 < sum(sizes) <= 2 * params.max_leaves * 3 * 4 * params.max_bins
