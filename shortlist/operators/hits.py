@@ -9,6 +9,7 @@ from shortlist.functions.columns import floor_div, next_whole_second
 from shortlist.operators.events import EVENT_KEY, SECONDS_PER_DAY, complete_events
 from shortlist.operators.lists import list_entries
 from shortlist.operators.skew import lookup, never_broadcast
+from shortlist.sources.scratch import materialize
 
 
 def shown_by_day(lists: DataFrame) -> DataFrame:
@@ -29,10 +30,17 @@ def timely_hits(shown: DataFrame, rated: DataFrame) -> DataFrame:
     """The list entries that one of these ratings followed in time, with the first to do so.
 
     A pair's rating times are gathered per day, at most 86,400 of them, so an entry meets two rows
-    however often the item was listed or rated.
+    however often the item was listed or rated. Ratings and whole lists are first narrowed to the
+    days on which their user has both, so only those lists are taken apart into entries.
     """
+    user_day = ["user_id", "day"]
+    open_lists = shown.withColumn("day", F.expr("explode(array(day, day + 1))"))
+    followed = lookup(rated, open_lists.select(*user_day).distinct(), user_day, "left_semi")
+    rated = materialize(followed, "timely-ratings")
     times = rated.groupBy("user_id", "item_id", "day").agg(F.collect_set("rated_at").alias("times"))
-    entries = list_entries(shown).withColumn("day", F.expr("explode(array(day, day + 1))"))
+    entries = list_entries(
+        lookup(open_lists, rated.select(*user_day).distinct(), user_day, "left_semi")
+    )
     opens = F.col("opens")
     in_time = F.filter("times", lambda at: (at >= opens) & (at < opens + SECONDS_PER_DAY))
     first = F.array_min(in_time).alias("first_rated_at")

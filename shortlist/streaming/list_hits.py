@@ -28,15 +28,19 @@ def track_hits(lists: DataFrame, ratings: DataFrame, folder: str, run: Run) -> S
     """
     spark, shown, rated = lists.sparkSession, shown_by_day(lists), rated_by_day(ratings)
     all_lists = StoredTable(spark, f"{folder}/lists", bucket_by=USER_DAY)
-    all_ratings = StoredTable(spark, f"{folder}/ratings", bucket_by=USER_DAY)
+    all_ratings = StoredTable(
+        spark, f"{folder}/ratings", schema=rated.schema.toDDL(), bucket_by=USER_DAY
+    )
     hits = hit_table(spark, folder)
 
     def merge(batch: DataFrame, label: str) -> None:
         new_lists = batch.where("list_id IS NOT NULL").select(*shown.columns)
         new_ratings = batch.where("list_id IS NULL").select(*rated.columns)
+        # Read ahead of the write, so that new lists meet new ratings only once.
+        earlier_ratings = _near(all_ratings, new_lists, 1)
         all_lists.apply(new_lists, label)
         all_ratings.apply(new_ratings, label)
-        of_new_lists = timely_hits(new_lists, _near(all_ratings, new_lists, 1))
+        of_new_lists = timely_hits(new_lists, earlier_ratings)
         of_new_ratings = timely_hits(_near(all_lists, new_ratings, -1), new_ratings)
         found = materialize(of_new_lists.unionByName(of_new_ratings), "hits")
         known = hits.read(near=found).join(found, list(hits.key), "left_semi")
