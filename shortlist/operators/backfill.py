@@ -2,7 +2,7 @@
 
 Entries and events are put on one timeline per item and one per user, so a list is never joined to
 its whole past. A long timeline is cut into stretches, each of which starts from the summed moments
-of those before it.
+of those before it. An entry takes what is known of it along, so no result is joined back.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from shortlist.sources.scratch import materialize
 
 LAST_SECOND = (2**63 - 1) // 10**6
 ENTRY = ["list_id", "item_id"]
+FACTS = [*ENTRY, "entry_no", "label", "item_pop"]
 
 
 def rows_as_shown(
@@ -43,38 +44,35 @@ def rows_as_shown(
     shown = lists.where("user_id IS NOT NULL").selectExpr(
         "list_id", "user_id", "item_ids", "unix_micros(shown_at) AS at"
     )
-    entries = list_entries(shown).groupBy(*ENTRY, "user_id", "at").agg(
-        F.expr("min(entry_no) entry_no")
-    )
+    hits = timely_hits(shown_by_day(lists), rated_by_day(log)).selectExpr(*ENTRY, "1L AS label")
+    firsts = spread_by(list_entries(shown), *ENTRY).groupBy(*ENTRY, "user_id", "at")
+    labelled = firsts.agg(F.expr("min(entry_no) entry_no")).join(hits.distinct(), ENTRY, "left")
+    entries = materialize(labelled.fillna(0, ["label"]), "entries")
     rated = f"1000000 * least(greatest(rated_at, -{LAST_SECOND}), {LAST_SECOND})"
     events = complete_events(log).selectExpr(
         "user_id", "item_id", f"greatest({rated}, unix_micros(loaded_at)) AS at"
     )
-    events = materialize(
-        events.groupBy(*events.columns).agg(F.count("*").alias("repeats")), "events"
-    )
 
-    entries = materialize(entries, "entries")
-    for owner, name in (("item_id", "item_pop"), ("user_id", "user_act")):
-        timeline = entries.unionByName(events, allowMissingColumns=True)
-        counted = count_before(timeline, [owner], ["at"], name, F.col("repeats"))
-        entries = materialize(counted.where("list_id IS NOT NULL").drop("repeats"), "entries")
-
-    hits = timely_hits(shown_by_day(lists), rated_by_day(log)).selectExpr(*ENTRY, "1L AS label")
-    rows = entries.join(_scores(entries, events, retriever), ENTRY).join(
-        hits.distinct(), ENTRY, "left"
-    )
-    return genres.attach(rows.fillna(0, ["label"])).select(
+    timeline = entries.unionByName(events.drop("user_id"), allowMissingColumns=True)
+    counted = count_before(timeline, ["item_id"], ["at"], "item_pop", F.isnull("entry_no"))
+    stretches = _stretches(counted.where("list_id IS NOT NULL"), _pasts(shown, events))
+    return genres.attach(_scored(stretches, retriever)).select(
         *ENTRY, "user_id", "entry_no", "label", "als_score", "item_pop", "user_act", "genre_flags"
     )
 
 
-def _scores(entries: DataFrame, events: DataFrame, retriever: Retriever) -> DataFrame:
+def _pasts(shown: DataFrame, events: DataFrame) -> DataFrame:
+    """The events that are in the past of one of their user's lists, with their ``repeats``."""
+    lasts = shown.groupBy("user_id").agg(F.max("at").alias("last"))
+    earlier = lookup(events, lasts, "user_id", "inner").where("at < last")
+    return materialize(earlier.groupBy(*events.columns).agg(F.expr("count(1) repeats")), "events")
+
+
+def _scored(stretches: DataFrame, retriever: Retriever) -> DataFrame:
+    """The stretches' entries with ``als_score`` and ``user_act``."""
     key, items = ["user_id", "stretch"], retriever.items
-    stretches = _stretches(entries, events)
-    followed = stretches.join(
-        stretches.selectExpr("user_id", "stretch - 1 AS stretch"), key, "left_semi"
-    )
+    previous = stretches.where("stretch > 0").selectExpr("user_id", "stretch - 1 AS stretch")
+    followed = stretches.join(materialize(previous, "followed"), key, "left_semi")
     reduce = VectorStep(_stretch_moments, "moments array<double>", key)
     so_far = F.sum("value").over(Window.partitionBy("user_id", "entry").orderBy("stretch"))
     carried = (
@@ -84,27 +82,28 @@ def _scores(entries: DataFrame, events: DataFrame, retriever: Retriever) -> Data
         .groupBy("user_id", (F.col("stretch") + 1).alias("stretch"))
         .agg(collect_in_order("entry", "value").alias("moments"))
     )
-    started = stretches.join(never_broadcast(materialize(carried, "moments")), key, "left")
+    moments = never_broadcast(materialize(carried, "moments"))
+    started = spread_by(stretches, *key).join(moments, key, "left")
     step = _scoring_step(items.gram, retriever.regularisation)
-    scored = apply_to_lists(step, spread_by(started, *key), key, "item_id", items)
-    return scored.select(F.inline(F.arrays_zip(*ENTRY, "als_score"))).where("list_id IS NOT NULL")
+    scored = apply_to_lists(step, started, key, "item_id", items)
+    steps = scored.select("user_id", F.inline(F.arrays_zip(*FACTS, "als_score", "user_act")))
+    return steps.where("entry_no IS NOT NULL")
 
 
 def _stretches(entries: DataFrame, events: DataFrame) -> DataFrame:
     """Parallel arrays in time order. A step is an entry, some ``repeats`` or a pair's ``debut``."""
-    theirs = lookup(events, entries.select("user_id").distinct(), "user_id", "left_semi")
-    debuts = theirs.groupBy("user_id", "item_id").agg(
+    debuts = events.groupBy("user_id", "item_id").agg(
         F.min("at").alias("at"), F.expr("1L AS debut")
     )
-    steps = entries.select("user_id", "at", *ENTRY)
-    for others in (theirs, debuts):
+    steps = entries.select("user_id", "at", *FACTS)
+    for others in (events, debuts):
         steps = steps.unionByName(others, allowMissingColumns=True)
     # At one instant entries come first, as its events are not yet in their past.
-    ties = {"is_event": F.isnull("list_id"), "lot": F.xxhash64(*ENTRY, "debut")}
-    steps = materialize(steps.withColumns(ties).fillna(0, ["repeats", "debut"]), "steps")
-    placed = count_before(steps, ["user_id"], ["at", *ties], "place")
+    steps = steps.withColumn("is_event", F.isnull("list_id"))
+    steps = materialize(steps.fillna(0, ["list_id", "repeats", "debut"]), "steps")
+    placed = count_before(steps, ["user_id"], ["at", "is_event", *ENTRY, "debut"], "place")
     stretch = F.expr(f"place div {settings.block_rows(entries.sparkSession)} AS stretch")
-    fields = [*ENTRY, "repeats", "debut"]
+    fields = [*FACTS, "repeats", "debut"]
     in_order = F.sort_array(F.collect_list(F.struct("place", *fields))).alias("steps")
     packed = placed.groupBy("user_id", stretch).agg(in_order)
     return materialize(
@@ -122,10 +121,11 @@ def _timelines(batch: pa.RecordBatch, items: Resident) -> Iterator[tuple[np.ndar
 
 
 def _moments(extended: np.ndarray, repeats: np.ndarray, debut: np.ndarray) -> np.ndarray:
-    """Rows of ``[sum r y y', sum (1 + r) y]``, and last a row that ends in the number of items."""
+    """Rows of ``[sum r y y', sum (1 + r) y]``, and last a row that starts with the number of
+    events and ends in the number of items."""
     moments = extended.T @ (extended * repeats[:, None])
     moments[:-1, -1] += debut @ extended[:, :-1]
-    moments[-1, -1] = debut @ extended[:, -1]
+    moments[-1, [0, -1]] = repeats.sum(), debut @ extended[:, -1]
     return moments
 
 
@@ -136,7 +136,7 @@ def _stretch_moments(batch: pa.RecordBatch, items: Resident) -> dict[str, object
 
 def _scoring_step(gram: np.ndarray, regularisation: float) -> VectorStep:
     def score(batch: pa.RecordBatch, items: Resident) -> dict[str, object]:
-        scores, ridge = [], regularisation * np.eye(len(gram))
+        scores, counts, ridge = [], [], regularisation * np.eye(len(gram))
         for (extended, repeats, debut), carried in zip(_timelines(batch, items), batch["moments"]):
             past = np.zeros((len(gram) + 1,) * 2)
             if carried.is_valid:
@@ -153,6 +153,11 @@ def _scoring_step(gram: np.ndarray, regularisation: float) -> VectorStep:
                         gram + past[:-1, :-1] + past[-1, -1] * ridge, past[:-1, -1]
                     )
                 scores.append(extended[run, :-1] @ user)
-        return {"als_score": from_ragged(to_ragged(batch["debut"])[0], np.concatenate(scores))}
-
-    return VectorStep(score, "als_score array<double>", ENTRY)
+                counts.append(int(past[-1, 0]))
+        lengths = to_ragged(batch["debut"])[0]
+        return {
+            "als_score": from_ragged(lengths, np.concatenate(scores)),
+            "user_act": from_ragged(lengths, np.repeat(counts, list(map(len, scores)))),
+        }
+
+    return VectorStep(score, "als_score array<double>, user_act array<long>", ["user_id", *FACTS])
