@@ -6,13 +6,14 @@ targets. The budget is measured rather than guessed: it is what a sample of quer
 the wanted recall against exact search. Returned scores are true dot products.
 
 Many clusters share a shard, and shards meet packed blocks of queries as in exact search. A first
-wave opens each query's few best clusters, which sets the floor for the second.
+wave opens each query's few best clusters, which sets the floor for the second. Targets that fit a
+worker are broadcast instead, and a query goes through both waves where it is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,10 +30,19 @@ from shortlist.kernels.arrays import from_matrix, owners_of, slices, to_matrix,
 from shortlist.kernels.resident import Resident
 from shortlist.operators.lists import collect_in_order
 from shortlist.operators.ordering import count_before
-from shortlist.operators.search import Index, hit_rows, merge_wave, with_empty_lists
+from shortlist.operators.search import (
+    HITS,
+    BroadcastIndex,
+    Index,
+    floors_of,
+    hit_lists,
+    hit_rows,
+    merge_wave,
+    with_empty_lists,
+)
 from shortlist.operators.skew import lookup
 from shortlist.operators.tiles import Shards
-from shortlist.operators.vectors import VectorTable, vector_capacity
+from shortlist.operators.vectors import VectorStep, VectorTable, vector_capacity
 from shortlist.sources.scratch import materialize
 
 CLUSTERS_PER_ROOT = 3
@@ -95,6 +105,8 @@ class ClusteredIndex:
         queries = materialize(queries.select("id", "factors", "partners"), "queries")
         budget = max(depth, self.calibrate(queries, excluded, depth, recall))
         cut_off = partial(_with_cutoffs, self._clusters, [min(3 * depth, budget), budget])
+        if isinstance(self._exact, BroadcastIndex):
+            return self._in_one_pass(self._exact.with_exclusions(queries, excluded), cut_off, depth)
         aimed = workers.map_batches(
             queries, cut_off, f"{queries.schema.toDDL()}, cutoffs array<double>"
         )
@@ -135,6 +147,22 @@ class ClusteredIndex:
         budgets = workers.map_batches(cases, needed, "budget long")
         return budgets.agg(F.percentile_approx("budget", recall)).first()[0] or 0
 
+    def _in_one_pass(
+        self, queries: DataFrame, cut_off: Callable[[pa.RecordBatch], pa.RecordBatch], depth: int
+    ) -> DataFrame:
+        homes = self._shards.rows.select("id", "cluster").toArrow()
+        clusters, groups = self._clusters, workers.share(queries.sparkSession, _groups(homes))
+
+        def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
+            sweep = partial(_sweep, clusters.value, cut_off(batch), targets, *groups.value)
+            best, depths = selection.Hits.joined([]), np.full(len(batch), depth)
+            for wave in range(2):
+                hits = sweep(wave, depths, floors_of(best, depths, None))
+                best = selection.Hits.joined([best, hits]).best(depths) if wave else hits
+            return hit_lists(best, len(batch), targets)
+
+        return VectorStep(search, HITS, ["id"]).with_broadcast(queries, self._exact.targets)
+
 
 def _fit_centres(targets: VectorTable, capacity: int, seed: int) -> np.ndarray:
     """Lloyd's algorithm on a sample no larger than a broadcast."""
@@ -199,17 +227,35 @@ def _open_clusters(
 ) -> pa.RecordBatch:
     known, found = clusters.value, []
     targets = Resident.of_table(shard, known.means.width)
-    homes = shard["cluster"].to_numpy()[np.argsort(shard["id"].to_numpy())]
-    present, sizes = np.unique(homes, return_counts=True)
-    members = np.split(np.argsort(homes, kind="stable"), np.cumsum(sizes)[:-1])
+    groups = _groups(shard)
     for run in slices(len(block), QUERIES_PER_SWEEP):
-        part = block[run]
-        queries, cutoffs = to_matrix(part["factors"], targets.width), to_matrix(part["cutoffs"], 3)
-        prospects = known.prospects(queries, known.means.locate(present)[1]).T
-        opened = (prospects < cutoffs[:, wave]) & (prospects >= cutoffs[:, wave + 1])
-        limits = (part[name].to_numpy() for name in ("depth", "floor"))
-        hits = selection.best_in_groups(
-            queries, part["partner_ids"], targets, members, opened, *limits
-        )
+        limits = (block[run][name].to_numpy() for name in ("depth", "floor"))
+        hits = _sweep(known, block[run], targets, *groups, wave, *limits)
         found.append(hits._replace(rows=hits.rows + run.start))
     return hit_rows(selection.Hits.joined(found), block, targets)
+
+
+def _groups(targets: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The clusters of these targets, and the positions in id order of each one's members."""
+    homes = targets["cluster"].to_numpy()[np.argsort(targets["id"].to_numpy())]
+    present, sizes = np.unique(homes, return_counts=True)
+    return present, np.split(np.argsort(homes, kind="stable"), np.cumsum(sizes)[:-1])
+
+
+def _sweep(
+    known: Clusters,
+    batch: pa.RecordBatch,
+    targets: Resident,
+    present: np.ndarray,
+    members: list[np.ndarray],
+    wave: int,
+    depths: np.ndarray,
+    floors: np.ndarray,
+) -> selection.Hits:
+    """Each query's best hits in those of the ``present`` clusters that it opens in this wave."""
+    queries, cutoffs = to_matrix(batch["factors"], targets.width), to_matrix(batch["cutoffs"], 3)
+    prospects = known.prospects(queries, known.means.locate(present)[1]).T
+    opened = (prospects < cutoffs[:, wave]) & (prospects >= cutoffs[:, wave + 1])
+    return selection.best_in_groups(
+        queries, batch["partner_ids"], targets, members, opened, depths, floors
+    )

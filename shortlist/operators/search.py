@@ -218,16 +218,20 @@ def hit_rows(hits: selection.Hits, block: pa.RecordBatch, targets: Resident) ->
     return pa.record_batch(columns, ["id", "target_id", "score"])
 
 
+def hit_lists(hits: selection.Hits, count: int, targets: Resident) -> dict[str, object]:
+    """The ``HITS`` columns of ``count`` queries."""
+    lengths = np.bincount(hits.rows, minlength=count)
+    return {
+        "target_ids": from_ragged(lengths, targets.ids[hits.positions]),
+        "scores": from_ragged(lengths, hits.scores),
+    }
+
+
 def nearest_step(depth: int, decimals: int | None, keeps: Sequence[str]) -> VectorStep:
     """Find each query's best targets at hand."""
 
     def search(batch: pa.RecordBatch, targets: Resident) -> dict[str, object]:
-        hits = _best_at_hand(batch, targets, depth, decimals)
-        lengths = np.bincount(hits.rows, minlength=len(batch))
-        return {
-            "target_ids": from_ragged(lengths, targets.ids[hits.positions]),
-            "scores": from_ragged(lengths, hits.scores),
-        }
+        return hit_lists(_best_at_hand(batch, targets, depth, decimals), len(batch), targets)
 
     return VectorStep(search, HITS, keeps)
 
