@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.columns import floor_div, next_whole_second
-from shortlist.operators.ordering import count_before
-from shortlist.operators.skew import lookup, repeat_rows
+from shortlist.operators.ordering import count_before, number_rows
+from shortlist.operators.skew import lookup
 from shortlist.sources.scratch import materialize
 
 EVENT_KEY = ("user_id", "item_id", "rated_at")
@@ -27,9 +27,8 @@ def to_implicit(events: DataFrame) -> DataFrame:
 
 def number_events(events: DataFrame) -> DataFrame:
     """Number each user's events from 1 by time, then item; copies get consecutive numbers."""
-    placed = count_before(events.select(*EVENT_KEY), ["user_id"], ["rated_at", "item_id"], "before")
-    copies = repeat_rows(placed.groupBy(*placed.columns).count(), "count")
-    return copies.selectExpr("user_id", "before + copy_no + 1 AS event_no", "item_id", "rated_at")
+    numbered = number_rows(events, ["user_id"], ["rated_at", "item_id"], "event_no")
+    return numbered.select("user_id", "event_no", "item_id", "rated_at")
 
 
 def counts_before_event(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from shortlist import settings
 from shortlist.functions.columns import array_literal
+from shortlist.operators.skew import repeat_rows
 
 SAMPLES_PER_CUT = 32
 MAX_CUTS = 2047
@@ -43,41 +44,78 @@ def count_before(
     by the rows of its group in earlier pieces. The sample only balances the work, and its size is
     bounded. ``rows`` is shuffled once but scanned four times, so it should be a stored table.
     """
-    cuts = _cut_points(rows.select(*keys, *order))
-    cut_array = array_literal(cuts, ArrayType(rows.select(*keys, *order).schema))
+    weight = F.lit(1) if counted is None else F.coalesce(counted.cast("long"), F.lit(0))
+    pieces, carried, tasks = _in_pieces(rows, keys, order, weight)
+    group = [*keys, "_piece", "_salt"]
+    window = Window.partitionBy(*group).orderBy(*order)
+    if counted is None:
+        local = F.rank().over(window) - 1
+    else:
+        ties = window.rangeBetween(Window.currentRow, Window.currentRow)
+        local = F.sum(weight).over(window) - F.sum(weight).over(ties)
+    placed = _widened(pieces, tasks, group).withColumn(name, local + carried)
+    return placed.drop("_passed", "_piece", "_salt")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``keys``, ``order`` and ``name``, which numbers a group's rows from 1, copies included.
+
+    It works in the pieces of ``count_before``. Rows equal to a cut could be any number, so they
+    are counted and written out again instead of being sorted.
+    """
+    rows, group = rows.select(*keys, *order), [*keys, "_piece"]
+    pieces, carried, tasks = _in_pieces(rows, keys, order, F.lit(1))
+    local = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    between = _widened(pieces.where("_salt = 0"), tasks, group)
+    copies = pieces.where("_salt > 0").groupBy(*rows.columns, carried.alias("_carried")).count()
+    return between.select(*rows.columns, (carried + local).alias(name)).union(
+        repeat_rows(copies, "count").select(*rows.columns, F.expr("_carried + copy_no + 1"))
+    )
+
+
+def _in_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+) -> tuple[DataFrame, Column, int]:
+    """The rows with ``_piece`` and ``_salt``, which is 0 unless they equal a cut; their group's
+    weight in earlier pieces; and the number of tasks to sort them in."""
+    places, count = rows.select(*keys, *order), rows.count()
+    tasks = settings.sort_tasks(rows.sparkSession, count)
+    cuts = _cut_points(places, count)
+    cut_array = array_literal(cuts, ArrayType(places.schema))
     pieces = _assign_pieces(rows, F.struct(*keys, *order), cut_array, len(cuts))
-    passed, piece = F.col("_passed"), F.col("_piece")
-    on_cut = piece % 2 == 1
+    passed, on_cut = F.col("_passed"), F.col("_piece") % 2 == 1
 
     def shares_keys_with(cut: Column) -> Column:
         if not keys:
             return F.lit(True)
         return F.struct(*keys) == F.struct(*(cut[key].alias(key) for key in keys))
 
-    weight = F.lit(1) if counted is None else F.coalesce(counted.cast("long"), F.lit(0))
     spills_over = on_cut | shares_keys_with(F.get(cut_array, passed))
     tails = pieces.groupBy("_piece").agg(F.sum(F.when(spills_over, weight).otherwise(0)))
     offsets = _carried_counts(cuts, keys, dict(tails.collect()))
     carried = F.when(
         shares_keys_with(F.get(cut_array, passed - 1)),
-        F.get(array_literal(offsets, "array<long>"), piece),
+        F.get(array_literal(offsets, "array<long>"), F.col("_piece")),
     ).otherwise(0)
 
     # Rows equal to a cut all tie, so however many there are, they need not meet in one task.
-    salted = pieces.withColumn("_salt", F.when(on_cut, F.spark_partition_id()).otherwise(0))
-    window = Window.partitionBy(*keys, "_piece", "_salt").orderBy(*order)
-    if counted is None:
-        local = F.rank().over(window) - 1
-    else:
-        ties = window.rangeBetween(Window.currentRow, Window.currentRow)
-        local = F.sum(weight).over(window) - F.sum(weight).over(ties)
-    return salted.withColumn(name, local + carried).drop("_passed", "_piece", "_salt")
+    # Filter by the salt: a filter by the piece is pushed down with the whole search unfolded in it.
+    salt = F.when(on_cut, F.spark_partition_id() + 1).otherwise(0)
+    return pieces.withColumn("_salt", salt), carried, tasks
+
+
+def _widened(rows: DataFrame, tasks: int, group: Sequence[str]) -> DataFrame:
+    """Spark merges shuffle partitions that are too small, but never adds any for a window."""
+    if tasks <= settings.task_count(rows.sparkSession):
+        return rows
+    return rows.repartition(tasks, *group)
 
 
-def _cut_points(places: DataFrame) -> list[dict]:
-    """About two sorted, distinct rows of ``places`` per task, up to ``MAX_CUTS``."""
-    wanted = min(2 * settings.task_count(places.sparkSession), MAX_CUTS) * SAMPLES_PER_CUT
-    sample = places.sample(fraction=min(1.0, wanted / max(places.count(), 1)), seed=0)
+def _cut_points(places: DataFrame, count: int | None = None) -> list[dict]:
+    """About two sorted, distinct rows of the ``count`` places per task, up to ``MAX_CUTS``."""
+    count = places.count() if count is None else count
+    wanted = min(2 * settings.sort_tasks(places.sparkSession, count), MAX_CUTS) * SAMPLES_PER_CUT
+    sample = places.sample(fraction=min(1.0, wanted / max(count, 1)), seed=0)
     ordered = F.sort_array(F.collect_list(F.struct("*")))
     spaced = F.filter(ordered, lambda _, at: at % SAMPLES_PER_CUT == SAMPLES_PER_CUT - 1)
     return json.loads(sample.agg(F.to_json(F.array_distinct(spaced))).first()[0])[:MAX_CUTS]
