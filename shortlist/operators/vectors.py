@@ -25,6 +25,7 @@ from shortlist.operators.skew import never_broadcast, spread_by
 from shortlist.sources.scratch import materialize, release_shuffles_with_scope, release_with_scope
 
 ENTRIES_AT_ONCE = 2**15
+ROWS_AT_ONCE = 2**10
 
 
 def vector_capacity(spark: SparkSession, width: int) -> int:
@@ -127,9 +128,18 @@ class VectorStep:
         return replace(following, compute=both)
 
     def with_broadcast(self, rows: DataFrame, table: VectorTable) -> DataFrame:
-        """Run against the whole of a table that fits; nothing is shuffled."""
-        shared, schema = table.shared, self._schema(rows)
-        return workers.map_batches(rows, lambda batch: self(batch, shared.value), schema)
+        """Run against the whole of a table that fits; nothing is shuffled.
+
+        A row's result can be far larger than the row, so results leave a few rows at a time.
+        """
+        shared = table.shared
+
+        def apply(batches: workers.Batches) -> workers.Batches:
+            for batch in batches:
+                for part in slices(len(batch), ROWS_AT_ONCE):
+                    yield self(batch[part], shared.value)
+
+        return workers.map_partitions(rows, apply, self._schema(rows))
 
     def by_block(
         self, rows: DataFrame, vectors: DataFrame, block: Sequence[str], width: int
