@@ -11,3 +11,12 @@ def test_a_step_holds_the_results_of_few_rows_however_large_the_batch(spark):
     found = step.with_broadcast(spark.range(0, 9000, 1, 1), table).toArrow()
     assert found["id"].to_pylist() == list(range(9000))
     assert max(found["held"].to_pylist()) <= 1024
+
+
+def test_a_step_that_follows_another_holds_few_rows_too(spark):
+    table = VectorTable.load(spark.range(1).selectExpr("id", "array(1D) AS factors"))
+    first = VectorStep(lambda batch, _: {"rows": [len(batch)] * len(batch)}, "rows long", ["id"])
+    second = VectorStep(lambda batch, _: {"held": batch["rows"]}, "held long", ["id"])
+    found = first.then(second).with_broadcast(spark.range(0, 9000, 1, 1), table).toArrow()
+    assert found["id"].to_pylist() == list(range(9000))
+    assert max(found["held"].to_pylist()) <= 1024
